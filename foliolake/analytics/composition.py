@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from foliolake.analytics.panel import read_raw, read_weights, snapshot_days, ticker_rows
 from foliolake.operators.cleaning import typed
 from foliolake.operators.top_k import top_k
+from foliolake.registry import query
 from foliolake.schemas import DAY, SNAPSHOT
 
 TOP_SIZE = 10
@@ -146,36 +147,43 @@ def presence_across_indexes(weights: DataFrame) -> DataFrame:
     return tickers.join(indexes, DAY).select(*tickers.columns, share.alias("index_share"))
 
 
+@query
 def class_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantity, weight and ticker count per share class and day, with a total line per snapshot."""
     return class_rollup(read_raw(spark, data_dir))
 
 
+@query
 def share_class_weight_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each index's daily split between common shares, preferred shares and units."""
     return weight_by_kind(read_raw(spark, data_dir))
 
 
+@query
 def company_weight_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Issuers that weigh more in an index than any one of their tickers shows."""
     return multi_ticker_companies(read_raw(spark, data_dir))
 
 
+@query
 def top_constituents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten heaviest constituents of every index and day, with cumulative weight and previous rank."""
     return ranked_leaders(read_weights(spark, data_dir))
 
 
+@query
 def index_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How concentrated each index is, day by day."""
     return concentration(read_weights(spark, data_dir))
 
 
+@query
 def capped_index_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every daily portfolio with no constituent above 10 percent."""
     return cap_weights(read_weights(spark, data_dir))
 
 
+@query
 def ticker_index_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every ticker and day, how many indexes hold it and where it weighs most."""
     return presence_across_indexes(read_weights(spark, data_dir))

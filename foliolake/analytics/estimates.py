@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from foliolake.analytics.panel import read_raw, ticker_rows
 from foliolake.functions.dates import days_from
 from foliolake.operators.cleaning import typed
+from foliolake.registry import query
 from foliolake.schemas import DAY, HOLDING, LOOKBACK_DAYS
 
 # 2**14 registers give a standard error of 0.8 percent.
@@ -66,11 +67,13 @@ def weight_quantiles(raw: DataFrame) -> DataFrame:
     )
 
 
+@query
 def approx_distinct_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct tickers and holdings across the lake, per day and per 7-day lookback."""
     return distinct_estimates(read_raw(spark, data_dir))
 
 
+@query
 def approx_weight_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated monthly distribution of weights for each share class across the lake."""
     return weight_quantiles(read_raw(spark, data_dir))

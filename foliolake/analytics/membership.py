@@ -14,6 +14,7 @@ from foliolake.analytics.panel import (
     snapshot_days,
     ticker_rows,
 )
+from foliolake.registry import query
 from foliolake.schemas import DAY, HOLDING, SNAPSHOT
 from foliolake.sources.tables import read_table
 
@@ -114,26 +115,31 @@ def revisions(raw: DataFrame) -> DataFrame:
     return revised.join(per_snapshot, SNAPSHOT).select(*revised.columns, ratio.alias("ratio"), "n_revised_in_index")
 
 
+@query
 def index_entries_exits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickers that joined or left each index from one snapshot to the next."""
     return entries_and_exits(holdings(read_raw(spark, data_dir)))
 
 
+@query
 def membership_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken periods that each ticker spent in each index."""
     return spells(holdings(read_raw(spark, data_dir)))
 
 
+@query
 def portfolio_as_of_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The portfolio in force on every trading session, carried over days that were not loaded."""
     return portfolios_in_force(holdings(read_raw(spark, data_dir)), read_table(spark, data_dir, "market_calendar"))
 
 
+@query
 def index_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each index's weight moved between successive snapshots."""
     return turnover(read_weights(spark, data_dir))
 
 
+@query
 def quantity_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebalances and splits: the days on which a constituent's theoretical quantity changed."""
     return revisions(read_raw(spark, data_dir))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from foliolake.analytics.panel import read_raw, ticker_rows
 from foliolake.operators.graphs import connected_components
 from foliolake.operators.set_similarity import similar_sets
+from foliolake.registry import query
 from foliolake.schemas import DAY, HOLDING, SNAPSHOT
 from foliolake.sources.scratch import Scratch
 
@@ -53,11 +54,13 @@ def lineages(raw: DataFrame, scratch: Scratch) -> DataFrame:
     return members.select("ticker", "component").distinct().join(sizes, "component").drop("component")
 
 
+@query
 def index_overlap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of indexes that hold largely the same tickers."""
     return overlapping_indexes(read_raw(spark, data_dir), Scratch(spark))
 
 
+@query
 def company_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """One identity for all tickers that belong together through renames and ticker changes."""
     return lineages(read_raw(spark, data_dir), Scratch(spark))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from foliolake.analytics.panel import DECIMALS, calendar_frame, holding_history, read_weights
 from foliolake.operators.top_k import top_k
+from foliolake.registry import query
 from foliolake.schemas import DAY, HOLDING, LOOKBACK_DAYS
 from foliolake.sources.tables import read_table
 
@@ -120,31 +121,37 @@ def daily_movers(weights: DataFrame, k: int = 20) -> DataFrame:
     return ranked.select(DAY, "direction", "mover_rank", *HOLDING, "previous_weight", "weight", change)
 
 
+@query
 def rolling_metrics_seven_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moving average and volatility over seven observed trading sessions instead of seven calendar days."""
     return session_metrics(read_weights(spark, data_dir), read_table(spark, data_dir, "market_calendar"))
 
 
+@query
 def monthly_weight_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each constituent's daily weight as monthly open, high, low, close and mean."""
     return monthly_bars(read_weights(spark, data_dir))
 
 
+@query
 def moving_average_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a constituent's 7-day average weight crosses its 28-day average."""
     return crossovers(read_weights(spark, data_dir))
 
 
+@query
 def weight_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each constituent's deepest fall in weight from an earlier peak, and whether it recovered."""
     return drawdowns(read_weights(spark, data_dir))
 
 
+@query
 def weight_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A linear trend of every constituent's weight, to see which gain or lose ground."""
     return trend_lines(read_weights(spark, data_dir))
 
 
+@query
 def top_weight_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's twenty largest gains and losses of weight across all indexes."""
     return daily_movers(read_weights(spark, data_dir))

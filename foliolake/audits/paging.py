@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from foliolake.functions.json_text import parse_object
 from foliolake.functions.object_keys import snapshot_key
+from foliolake.registry import query
 from foliolake.schemas import DAY, FEED_FIELDS, FETCH
 from foliolake.sources.pages import is_answered, judge_fetches, walk_pages
 from foliolake.sources.tables import read_table
@@ -59,16 +60,19 @@ def field_usage(pages: DataFrame) -> DataFrame:
     ).where(F.col("field").isNotNull())
 
 
+@query
 def page_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages each fetch takes in and the records accumulated after each."""
     return taken_pages(read_table(spark, data_dir, "portfolio_pages"))
 
 
+@query
 def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every fetch, and the dated object key of a stored one."""
     return outcomes_with_keys(read_table(spark, data_dir, "portfolio_pages"), read_table(spark, data_dir, "index_buckets"))
 
 
+@query
 def page_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which record fields arrive each day, how often, and whether ingest keeps them."""
     return field_usage(read_table(spark, data_dir, "portfolio_pages"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliolake.functions.object_keys import day_text, has_day_folder, is_raw_parquet
+from foliolake.registry import query
 from foliolake.sources.notifications import accepted_requests, route_records
 from foliolake.sources.tables import read_table
 
@@ -20,11 +21,13 @@ def files_without_request(objects: DataFrame, notifications: DataFrame) -> DataF
     )
 
 
+@query
 def notification_routing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every notified record, whether it starts a refinement and, if not, why."""
     return route_records(read_table(spark, data_dir, "object_notifications")).drop("received_at", "job_date")
 
 
+@query
 def unnotified_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw files that never produced a refinement request, so that their days can be triggered by hand."""
     return files_without_request(

@@ -12,6 +12,7 @@ from foliolake.operators.cleaning import dated
 from foliolake.operators.graphs import find_roots
 from foliolake.operators.joins import join_null_safe
 from foliolake.operators.running_totals import running_totals
+from foliolake.registry import query
 from foliolake.schemas import DAY, LOOKBACK_DAYS, SNAPSHOT, SUCCEEDED
 from foliolake.sources.scratch import Scratch
 from foliolake.sources.tables import read_table
@@ -141,26 +142,31 @@ def _bucket_lookback():
     return Window.partitionBy("bucket").orderBy(F.unix_date(DAY)).rangeBetween(1 - LOOKBACK_DAYS, 0)
 
 
+@query
 def refine_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures that each day's refinement reports: rows produced and history read."""
     return run_volumes(read_table(spark, data_dir, "raw_snapshots"))
 
 
+@query
 def stale_refined_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days whose refined rows are missing, or older than a file in their lookback."""
     return stale_days(read_table(spark, data_dir, "raw_snapshots"), read_table(spark, data_dir, "refine_runs"))
 
 
+@query
 def refine_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per index, how long a landed snapshot takes to become queryable."""
     return serving_latency(read_table(spark, data_dir, "raw_snapshots"), read_table(spark, data_dir, "refine_runs"))
 
 
+@query
 def overlapping_refine_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs that wrote the same index's table at the same time and may have overwritten each other."""
     return overlapping_runs(read_table(spark, data_dir, "refine_runs"))
 
 
+@query
 def run_retry_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run traced back through its retries, and whether its chain ever succeeded."""
     return retry_chains(read_table(spark, data_dir, "refine_runs"), Scratch(spark))

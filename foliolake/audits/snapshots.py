@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from foliolake.functions.numbers import NumberFormat, parse_decimal, parse_integer
 from foliolake.operators.cleaning import dated, typed
 from foliolake.operators.deliveries import newest_deliveries, newest_rows
+from foliolake.registry import query
 from foliolake.schemas import DAY, SNAPSHOT
 from foliolake.sources.tables import read_table
 
@@ -142,27 +143,32 @@ def pending_changes(redeliveries: DataFrame, raw: DataFrame) -> DataFrame:
     return sides.where(F.col("change_type").isNotNull() | ~same).fillna("changed", "change_type")
 
 
+@query
 def number_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How weights and quantities fare as Brazilian or plain numbers, and what 32 bits would lose."""
     return number_readings(read_table(spark, data_dir, "raw_snapshots"))
 
 
+@query
 def snapshot_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per snapshot: repeated or missing tickers, unreadable numbers, and whether the weights make 100."""
     return snapshot_quality(read_table(spark, data_dir, "raw_snapshots"))
 
 
+@query
 def missing_session_gaps(spark: SparkSession, data_dir: str, last_due_day: date = DEFAULT_LAST_DUE_DAY) -> DataFrame:
     """The stretches of trading sessions for which an index has no snapshot, to plan backfills."""
     tables = (read_table(spark, data_dir, name) for name in ("index_buckets", "market_calendar", "raw_snapshots"))
     return session_gaps(*tables, last_due_day)
 
 
+@query
 def repeated_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshots that merely repeat the one before, which flatters volatility."""
     return unchanged_snapshots(read_table(spark, data_dir, "raw_snapshots"), read_table(spark, data_dir, "market_calendar"))
 
 
+@query
 def redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the corrected snapshots would change in the raw layer, before they are applied."""
     return pending_changes(read_table(spark, data_dir, "snapshot_redeliveries"), read_table(spark, data_dir, "raw_snapshots"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from foliolake.functions.dates import parse_day
 from foliolake.functions.object_keys import DAY_FOLDER_PREFIX, PARQUET_SUFFIX
 from foliolake.operators.cleaning import dated
+from foliolake.registry import query
 from foliolake.schemas import DAY
 from foliolake.sources.tables import read_table
 
@@ -57,11 +58,13 @@ def storage_rollup(objects: DataFrame) -> DataFrame:
     )
 
 
+@query
 def partition_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files, rows and landing times of the raw layer's day folders."""
     return folder_inventory(read_table(spark, data_dir, "raw_snapshots"))
 
 
+@query
 def raw_partition_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored objects that must go before each redelivered day is written."""
     return objects_to_replace(
@@ -69,6 +72,7 @@ def raw_partition_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
 def lake_storage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the lake's objects and bytes lie, and how many are tiny Parquet files."""
     return storage_rollup(read_table(spark, data_dir, "lake_objects"))

@@ -24,7 +24,7 @@ from foliolake.schemas import DAY, HOLDING, LOOKBACK_DAYS, SNAPSHOT
 SHARE_CLASS = [*SNAPSHOT, "tipo_acao"]
 
 _TYPED_COLUMNS = [*SNAPSHOT, "ticker", "nome_empresa", "tipo_acao", "percentual_part", "qtd_teorica", "dt"]
-_METRIC_NAMES = {"mean": "media_movel_part_7d", "stddev": "volatilidade_part_7d"}
+METRIC_NAMES = {"mean": "media_movel_part_7d", "stddev": "volatilidade_part_7d"}
 
 
 @dataclass(frozen=True)
@@ -86,6 +86,6 @@ def dependent_snapshots(changed: DataFrame, days: int = LOOKBACK_DAYS) -> DataFr
 
 
 def _enrich(rows: DataFrame, weights: DataFrame, weight_keys: list[str]) -> DataFrame:
-    metrics = weights.drop("n_values").withColumnsRenamed(_METRIC_NAMES)
+    metrics = weights.drop("n_values").withColumnsRenamed(METRIC_NAMES)
     with_metrics = join_null_safe(rows.select(*_TYPED_COLUMNS), metrics, weight_keys, "left")
     return join_null_safe(with_metrics, class_totals(rows), SHARE_CLASS, "left")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from foliolake.analytics.panel import read_raw, ticker_rows
 from foliolake.operators.cleaning import between_days
+from foliolake.registry import query
 from foliolake.schemas import DAY, HOLDING
 from foliolake.sources.lake import Lake
 from foliolake.sources.parquet_table import ParquetTable
@@ -108,6 +109,7 @@ def _two_loads(raw: DataFrame, second_load: date) -> list[DataFrame]:
     return [between_days(raw, last=second_load - timedelta(days=1)), between_days(raw, first=second_load)]
 
 
+@query
 def current_constituents_upsert(spark: SparkSession, data_dir: str, second_load: date = DEFAULT_SECOND_LOAD) -> DataFrame:
     """Merge the history before a date, then the rest, into a new lake and return the latest states."""
     with Lake.temporary(spark) as lake:
@@ -116,6 +118,7 @@ def current_constituents_upsert(spark: SparkSession, data_dir: str, second_load:
     return current_constituents(lake)
 
 
+@query
 def constituent_attribute_history(spark: SparkSession, data_dir: str, second_load: date = DEFAULT_SECOND_LOAD) -> DataFrame:
     """Merge the history before a date, then the rest, into a new lake and return the versions."""
     with Lake.temporary(spark) as lake:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from foliolake.functions.dates import parse_day
 from foliolake.functions.numbers import NumberFormat, parse_decimal, parse_integer
 from foliolake.operators.cleaning import dated, typed
+from foliolake.registry import query
 from foliolake.schemas import DAY, RAW_ROWS, RAW_VALUES, SNAPSHOT
 from foliolake.sources.lake import Lake
 from foliolake.sources.parquet_table import ParquetTable
@@ -87,11 +88,13 @@ def validate(raw: DataFrame, lake: Lake) -> dict[str, int]:
     return reasons
 
 
+@query
 def compact_raw_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the existing snapshots into a new lake and return what was dropped from every day."""
     return compact(read_table(spark, data_dir, "raw_snapshots"), Lake.temporary(spark))
 
 
+@query
 def validate_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the existing snapshots into a new lake and return the quarantined rows."""
     lake = Lake.temporary(spark)

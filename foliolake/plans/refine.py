@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliolake.functions.dates import parse_day, with_lookback
-from foliolake.operators.cleaning import dated
+from foliolake.operators.cleaning import dated, distinct_days
 from foliolake.operators.refining import dependent_snapshots, refine_one_day, refine_range, refine_snapshots
+from foliolake.registry import query
 from foliolake.schemas import DAY, SNAPSHOT, SUCCEEDED
 from foliolake.sources.lake import Lake
 from foliolake.sources.snapshots import SnapshotExport, SnapshotSource
@@ -108,11 +109,6 @@ def publish_snapshots(raw: SnapshotSource, lake: Lake, snapshots: DataFrame, cas
     return wanted.join(sizes, SNAPSHOT, "left").fillna(0, "output_rows")
 
 
-def distinct_days(rows: DataFrame) -> list[date]:
-    """The days that occur in ``rows``. The calendar bounds this list, however many rows there are."""
-    return sorted(row[DAY] for row in rows.select(DAY).distinct().collect())
-
-
 def backfill(raw: SnapshotSource, lake: Lake, first: date | None = None, last: date | None = None) -> BackfillSummary:
     """Rebuild the refined days from ``first`` to ``last``, by default all, in one pass.
 
@@ -141,6 +137,7 @@ def publish_latest_only(raw: SnapshotSource, lake: Lake) -> None:
     lake.refined.overwrite(refine_snapshots(history, latest, lake.rules))
 
 
+@query
 def refine_day(spark: SparkSession, data_dir: str, day: date = DEFAULT_PROCESS_DATE) -> DataFrame:
     """Load a day's lookback into a new lake, publish the day by ticker and return the refined table."""
     with Lake.temporary(spark, by_ticker=True) as lake:
@@ -149,6 +146,7 @@ def refine_day(spark: SparkSession, data_dir: str, day: date = DEFAULT_PROCESS_D
     return lake.refined.read()
 
 
+@query
 def refine_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the whole history of every index in a new lake and return the refined table."""
     with Lake.temporary(spark) as lake:
@@ -156,6 +154,7 @@ def refine_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.refined.read()
 
 
+@query
 def refine_latest_replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish only each index's newest day, by ticker, in a new lake and return the refined table."""
     with Lake.temporary(spark, by_ticker=True) as lake:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from foliolake.functions.dates import parse_day
 from foliolake.operators.deliveries import newest_deliveries, newest_rows
 from foliolake.plans.refine import publish_snapshots
+from foliolake.registry import query
 from foliolake.schemas import DAY, SNAPSHOT, SUCCEEDED
 from foliolake.sources.lake import Lake
 from foliolake.sources.parquet_table import ParquetTable
@@ -19,14 +20,19 @@ from foliolake.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 
+def replace_raw_days(redeliveries: DataFrame, lake: Lake) -> DataFrame:
+    """Let each day's newest delivery replace or add that raw day; return those bucket and day pairs."""
+    deliveries = lake.scratch.table(newest_deliveries(redeliveries))
+    lake.raw.replace_snapshots(newest_rows(redeliveries, deliveries), deliveries)
+    return deliveries.select(*SNAPSHOT)
+
+
 def apply_redeliveries(redeliveries: DataFrame, lake: Lake, cascade: bool = True) -> DataFrame:
-    """Let each day's newest delivery replace that raw day, and republish the days that depend on it.
+    """Correct the raw layer, and republish the corrected days with the days that look back on them.
 
     Returns the republished bucket and day pairs with their ``output_rows``.
     """
-    deliveries = lake.scratch.table(newest_deliveries(redeliveries))
-    lake.raw.replace_snapshots(newest_rows(redeliveries, deliveries), deliveries)
-    return publish_snapshots(lake.raw, lake, deliveries, cascade)
+    return publish_snapshots(lake.raw, lake, replace_raw_days(redeliveries, lake), cascade)
 
 
 def resumed_days(lake: Lake) -> ParquetTable:
@@ -60,6 +66,7 @@ def resume_unfinished(runs: DataFrame, raw: SnapshotSource, lake: Lake) -> int:
     return n_pending
 
 
+@query
 def refine_redelivered_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the redeliveries to a new lake that holds the existing snapshots; return the affected days."""
     with Lake.temporary(spark) as lake:
@@ -68,6 +75,7 @@ def refine_redelivered_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.refined.read()
 
 
+@query
 def refine_resume_unfinished(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the days that the run log leaves unfinished in a new lake and return them."""
     with Lake.temporary(spark) as lake:

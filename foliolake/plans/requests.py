@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from foliolake.functions.dates import parse_day
 from foliolake.plans.refine import publish_snapshots
+from foliolake.registry import query
 from foliolake.schemas import DAY, SNAPSHOT
 from foliolake.sources.lake import Lake
 from foliolake.sources.notifications import accepted_requests, route_records, unusable_records
@@ -75,6 +76,7 @@ def refine_requested(notifications: DataFrame, raw: SnapshotSource, lake: Lake,
     return report
 
 
+@query
 def notifications_to_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the requests that the notifications make in a new lake and return them."""
     with Lake.temporary(spark) as lake:
@@ -82,6 +84,7 @@ def notifications_to_run_requests(spark: SparkSession, data_dir: str) -> DataFra
     return run_requests(lake).read()
 
 
+@query
 def refine_on_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the days that the notifications ask for in a new lake and return the refined table."""
     with Lake.temporary(spark) as lake:

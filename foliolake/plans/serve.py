@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from foliolake.plans.refine import backfill
+from foliolake.registry import query
 from foliolake.sources.lake import Lake
 from foliolake.sources.snapshots import SnapshotExport
 
@@ -47,6 +48,7 @@ def run_sql(lake: Lake, text: str, parameters: Mapping[str, object] | None = Non
     return lake.spark.sql(query, {**(parameters or {}), "refined_table": lake.refined.name})
 
 
+@query
 def refined_adhoc_sql(
     spark: SparkSession,
     data_dir: str,
@@ -62,6 +64,7 @@ def refined_adhoc_sql(
     return run_sql(lake, text, {"min_weight": 5.0, **(parameters or {})})
 
 
+@query
 def refined_table_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the whole history in a new lake and answer the monthly share-class report from the catalog."""
     return refined_adhoc_sql(spark, data_dir, MONTHLY_CLASS_REPORT)

@@ -56,6 +56,13 @@ class Lake:
         suffix = uuid.uuid4().hex
         return cls(spark, f"{shared_folder(spark)}/lake-{suffix}", table_name=f"refined_{suffix}", **options)
 
+    def reopened(self) -> Lake:
+        """The same lake with intermediate tables of its own, for work that runs beside other work."""
+        by_ticker = isinstance(self.refined, RefinedTableByTicker)
+        return Lake(
+            self.spark, self.root, table_name=self.refined.name, by_ticker=by_ticker, shards=self._shards, rules=self.rules
+        )
+
     def table(self, name: str, schema: str, partition_by: Mapping[str, Column] | None = None) -> ParquetTable:
         """A table that a job keeps beside the two layers."""
         return ParquetTable(self.spark, f"{self.root}/{name}", schema, partition_by)

@@ -71,7 +71,7 @@ class ParquetTable:
         self._partition_by = dict(partition_by or {})
         self._levels = list(self._partition_by)
         self._cluster_by = list(cluster_by)
-        self._no_rows = spark.range(0).select(F.lit(None).cast(f"STRUCT<{schema}>").alias("row")).select("row.*")
+        self._no_rows = spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS STRUCT<{schema}>) AS row) LIMIT 0")
         self.columns = self._no_rows.columns
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
@@ -144,7 +144,7 @@ class ParquetTable:
         if self._cluster_by:
             stored = stored.sortWithinPartitions(*self._levels, *self._cluster_by)
         writer = stored.write.mode(mode).options(compression="snappy", **options)
-        with scoped_settings(self.spark, file_settings(self.spark)):
+        with scoped_settings(rows.sparkSession, file_settings(self.spark)):
             writer.partitionBy(*self._levels).parquet(self.path)
 
     def _swap(self, rows: DataFrame, folders: Sequence[str]) -> None:
