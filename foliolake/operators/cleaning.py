@@ -42,12 +42,17 @@ def renamed(raw: DataFrame) -> DataFrame:
     return raw.withColumnsRenamed(BUSINESS_NAMES)
 
 
-def typed(raw: DataFrame, number_format: NumberFormat = NumberFormat.BRAZILIAN) -> DataFrame:
-    """The validly dated rows, renamed, with weight and quantity as numbers, null where unreadable."""
-    return renamed(dated(raw)).withColumns(
+def with_types(dated_rows: DataFrame, number_format: NumberFormat = NumberFormat.BRAZILIAN) -> DataFrame:
+    """Dated rows renamed, with weight and quantity as numbers, null where they cannot be read."""
+    return renamed(dated_rows).withColumns(
         {
             "dt": F.col(DAY),
             "percentual_part": parse_decimal(F.col("percentual_part"), number_format),
             "qtd_teorica": parse_integer(F.col("qtd_teorica"), number_format),
         }
     )
+
+
+def typed(raw: DataFrame, number_format: NumberFormat = NumberFormat.BRAZILIAN) -> DataFrame:
+    """The validly dated raw rows, renamed and typed."""
+    return with_types(dated(raw), number_format)

@@ -1,70 +1,66 @@
 """The refinement: typed rows with their rolling weight metrics and share-class totals.
 
-Both kinds of figure are aggregated first and then joined back to the rows. Windows over the rows
-themselves would put a whole ticker or share class into one task; an aggregate shrinks it before the
-shuffle, and adaptive execution splits it in the join. Repeated rows are kept, and null tickers and
-null classes each form a group.
+Repeated rows are kept, and null tickers and null classes each form a group.
+
+No figure crosses from one index to another, so a small index is moved to one task, once, and both
+windows run there. That would not do for an index of any size, so the rows are counted first. For a
+large index the figures are aggregated and then joined back: aggregating shrinks a hot ticker or class
+before the shuffle, and adaptive execution splits it in the join.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliolake.functions.dates import days_from, lookback_start, with_lookback
 from foliolake.functions.numbers import NumberFormat
-from foliolake.operators.cleaning import between_days, typed
+from foliolake.operators.cleaning import between_days, dated, with_types
 from foliolake.operators.joins import join_null_safe
-from foliolake.operators.moments import group_statistics, rolling_statistics
+from foliolake.operators.moments import rolling_statistics
+from foliolake.operators.skew import LargeGroups
 from foliolake.schemas import DAY, HOLDING, LOOKBACK_DAYS, SNAPSHOT
 
 SHARE_CLASS = [*SNAPSHOT, "tipo_acao"]
+METRIC_NAMES = {"mean": "media_movel_part_7d", "stddev": "volatilidade_part_7d"}
 
 _TYPED_COLUMNS = [*SNAPSHOT, "ticker", "nome_empresa", "tipo_acao", "percentual_part", "qtd_teorica", "dt"]
-METRIC_NAMES = {"mean": "media_movel_part_7d", "stddev": "volatilidade_part_7d"}
 
 
 @dataclass(frozen=True)
 class Rules:
-    """How raw numbers are written, and how many calendar days the rolling metrics span."""
+    """How raw numbers are written, how many calendar days the rolling metrics span, and how many rows
+    of one index a single task may take on. The last affects the plan, never the result."""
 
     number_format: NumberFormat = NumberFormat.BRAZILIAN
     lookback_days: int = LOOKBACK_DAYS
+    small_index_rows: int = 500_000
 
     def __post_init__(self) -> None:
         if self.lookback_days < 1:
             raise ValueError(f"The lookback must span at least one day, not {self.lookback_days}")
 
 
-def refine_one_day(raw: DataFrame, day: date, rules: Rules = Rules()) -> DataFrame:
-    """Refine one day of every index. With a single frame per ticker, no window is needed."""
-    first = with_lookback([day], rules.lookback_days)[0]
-    history = typed(between_days(raw, first, day), rules.number_format)
-    rows = typed(between_days(raw, day, day), rules.number_format)
-    return _enrich(rows, group_statistics(history, HOLDING, "percentual_part"), HOLDING)
-
-
-def refine_range(
-    raw: DataFrame, first: date | None = None, last: date | None = None, rules: Rules = Rules()
-) -> DataFrame:
+def refine_range(raw: DataFrame, first: date | None = None, last: date | None = None, rules: Rules = Rules()) -> DataFrame:
     """Refine every day from ``first`` to ``last`` in one pass; by default the whole history."""
-    history_start = first and with_lookback([first], rules.lookback_days)[0]
-    history = typed(between_days(raw, history_start, last), rules.number_format)
-    rows = typed(between_days(raw, first, last), rules.number_format)
-    return _enrich(rows, rolling_weights(history, rules.lookback_days), [*HOLDING, DAY])
+    history = between_days(raw, first and with_lookback([first], rules.lookback_days)[0], last)
+    wanted = F.lit(True) if first is None else F.col("dt") >= first.isoformat()
+    return _refine(history, dated(history).withColumn("wanted", wanted), rules)
 
 
 def refine_snapshots(raw: DataFrame, snapshots: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Refine the bucket and day pairs of ``snapshots`` in one pass, aggregating only their lookbacks."""
+    """Refine the bucket and day pairs of ``snapshots`` in one pass, moving no rows but their lookbacks."""
     lookback = days_from(lookback_start(F.col(DAY), rules.lookback_days), rules.lookback_days)
-    needed = snapshots.select("bucket", F.explode(lookback).alias(DAY))
-    all_rows = typed(raw, rules.number_format)
-    history = all_rows.join(needed, SNAPSHOT, "left_semi")
-    rows = all_rows.join(snapshots, SNAPSHOT, "left_semi")
-    return _enrich(rows, rolling_weights(history, rules.lookback_days), [*HOLDING, DAY])
+    needed = (
+        snapshots.select("bucket", F.posexplode(lookback).alias("place", DAY))
+        .groupBy(*SNAPSHOT)
+        .agg((F.max("place") == rules.lookback_days - 1).alias("wanted"))
+    )
+    return _refine(raw, dated(raw).join(needed, SNAPSHOT), rules)
 
 
 def rolling_weights(rows: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
@@ -73,11 +69,8 @@ def rolling_weights(rows: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
 
 
 def class_totals(rows: DataFrame) -> DataFrame:
-    """Quantity and non-null tickers per bucket, day and share class. A sum beyond 64 bits is null."""
-    return rows.groupBy(*SHARE_CLASS).agg(
-        F.try_sum("qtd_teorica").alias("total_qtd_por_tipo"),
-        F.count("ticker").alias("contagem_papeis_tipo"),
-    )
+    """Quantity and non-null tickers per bucket, day and share class."""
+    return rows.groupBy(*SHARE_CLASS).agg(*[total.alias(name) for name, total in _class_aggregates().items()])
 
 
 def dependent_snapshots(changed: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
@@ -85,7 +78,37 @@ def dependent_snapshots(changed: DataFrame, days: int = LOOKBACK_DAYS) -> DataFr
     return changed.select("bucket", F.explode(days_from(F.col(DAY), days)).alias(DAY)).distinct()
 
 
-def _enrich(rows: DataFrame, weights: DataFrame, weight_keys: list[str]) -> DataFrame:
-    metrics = weights.drop("n_values").withColumnsRenamed(METRIC_NAMES)
-    with_metrics = join_null_safe(rows.select(*_TYPED_COLUMNS), metrics, weight_keys, "left")
+def _refine(raw: DataFrame, history: DataFrame, rules: Rules) -> DataFrame:
+    """Refine the ``wanted`` rows of ``history``, a dated part of ``raw``, which is cheaper to count."""
+    large = LargeGroups.count(raw, "bucket", rules.small_index_rows)
+    return large.apply(history, partial(_by_windows, rules=rules), partial(_by_joins, rules=rules))
+
+
+def _by_windows(history: DataFrame, rules: Rules) -> DataFrame:
+    lookback = Window.partitionBy(*HOLDING).orderBy(F.unix_date(DAY)).rangeBetween(1 - rules.lookback_days, 0)
+    share_class = Window.partitionBy(*SHARE_CLASS)
+    return (
+        with_types(history.repartition("bucket"), rules.number_format)
+        .select(
+            *_TYPED_COLUMNS,
+            F.avg("percentual_part").over(lookback).alias(METRIC_NAMES["mean"]),
+            F.stddev_samp("percentual_part").over(lookback).alias(METRIC_NAMES["stddev"]),
+            "wanted",
+        )
+        .where("wanted")
+        .drop("wanted")
+        .withColumns({name: total.over(share_class) for name, total in _class_aggregates().items()})
+    )
+
+
+def _by_joins(history: DataFrame, rules: Rules) -> DataFrame:
+    typed_history = with_types(history, rules.number_format)
+    rows = typed_history.where("wanted").select(*_TYPED_COLUMNS)
+    metrics = rolling_weights(typed_history, rules.lookback_days).drop("n_values").withColumnsRenamed(METRIC_NAMES)
+    with_metrics = join_null_safe(rows, metrics, [*HOLDING, DAY], "left")
     return join_null_safe(with_metrics, class_totals(rows), SHARE_CLASS, "left")
+
+
+def _class_aggregates() -> dict[str, Column]:
+    # A total beyond 64 bits becomes null instead of failing the job.
+    return {"total_qtd_por_tipo": F.try_sum("qtd_teorica"), "contagem_papeis_tipo": F.count("ticker")}

@@ -1,0 +1,38 @@
+"""Treating the few large groups of a table differently from the many small ones."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+Transform = Callable[[DataFrame], DataFrame]
+
+# The most group names that are collected. With more large groups than this, all count as large.
+MAX_LISTED_GROUPS = 1_000
+
+
+@dataclass(frozen=True)
+class LargeGroups:
+    """The values of ``key`` that have too many rows for one task; ``None`` if they are too many to list."""
+
+    key: str
+    values: list | None
+
+    @classmethod
+    def count(cls, rows: DataFrame, key: str, max_rows: int) -> LargeGroups:
+        """Find the groups above ``max_rows``, in a job that reads only the key, which must not be null."""
+        large = rows.groupBy(key).count().where(F.col("count") > max_rows)
+        values = [row[key] for row in large.orderBy(key).limit(MAX_LISTED_GROUPS + 1).collect()]
+        return cls(key, values if len(values) <= MAX_LISTED_GROUPS else None)
+
+    def apply(self, rows: DataFrame, to_small: Transform, to_large: Transform) -> DataFrame:
+        """Transform the small and the large groups each their own way and put the results together."""
+        if self.values is None:
+            return to_large(rows)
+        if not self.values:
+            return to_small(rows)
+        is_large = F.col(self.key).isin(self.values)
+        return to_small(rows.where(~is_large)).unionByName(to_large(rows.where(is_large)))

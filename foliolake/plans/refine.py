@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from foliolake.functions.dates import parse_day, with_lookback
 from foliolake.operators.cleaning import dated, distinct_days
-from foliolake.operators.refining import dependent_snapshots, refine_one_day, refine_range, refine_snapshots
+from foliolake.operators.refining import dependent_snapshots, refine_range, refine_snapshots
 from foliolake.registry import query
 from foliolake.schemas import DAY, SNAPSHOT, SUCCEEDED
 from foliolake.sources.lake import Lake
@@ -64,7 +64,7 @@ def publish_day(
     history = raw.read(with_lookback([day], lake.rules.lookback_days))
     if buckets:
         history = history.where(F.col("bucket").isin(*buckets))
-    rows = refine_one_day(history, day, lake.rules)
+    rows = refine_range(history, day, day, lake.rules)
     if replace_table:
         lake.refined.overwrite(rows)
     elif buckets:

@@ -16,7 +16,7 @@ from foliolake.operators.refining import (
     METRIC_NAMES,
     SHARE_CLASS,
     class_totals,
-    refine_one_day,
+    refine_range,
     refine_snapshots,
     rolling_weights,
 )
@@ -93,7 +93,7 @@ def class_ticker_count(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def process_date_filter(spark: SparkSession, data_dir: str, day: date = DEFAULT_PROCESS_DATE) -> DataFrame:
     """The refined rows of one day, computed from its lookback but not published."""
-    return refine_one_day(_raw(spark, data_dir), day)
+    return refine_range(_raw(spark, data_dir), day, day)
 
 
 @query

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -26,23 +26,31 @@ def evaluate_definition(name: str, data_dir: str | Path) -> pa.Table:
 
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows in any order; doubles may differ by rounding error."""
-    actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
-    assert [(field.name, field.type) for field in actual.schema] == [
-        (field.name, field.type) for field in expected.schema
-    ]
-    assert actual.num_rows == expected.num_rows
-    for left, right in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        assert left == right or all(map(_same_value, left, right)), f"{left} != {right}"
+    actual, expected = _sorted(actual), _sorted(expected)
+    assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
+    for name in actual.column_names:
+        row = _first_difference(actual[name], expected[name])
+        assert row is None, f"{name}: {actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}"
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
-    """Sorted by the exact columns first, so that rounding error cannot pair up the wrong rows."""
-    order = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
-    ordered = table.sort_by([(field.name, "ascending") for field in order])
-    return list(zip(*(column.to_pylist() for column in ordered.columns)))
+def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
+    return [(field.name, field.type) for field in table.schema]
 
 
-def _same_value(left: object, right: object) -> bool:
-    if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
-    return left == right
+def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
+    """Sorted by the exact columns first, so that rounding error cannot pair up the wrong rows."""
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
+    order = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    return table.combine_chunks().sort_by([(field.name, "ascending") for field in order])
+
+
+def _first_difference(left: pa.ChunkedArray, right: pa.ChunkedArray) -> int | None:
+    if left.equals(right):
+        return None
+    if pa.types.is_floating(left.type):
+        close = np.isclose(left.fill_null(0).to_numpy(), right.fill_null(0).to_numpy(), rtol=1e-9, atol=1e-9)
+        differs = ~close | (left.is_null().to_numpy() != right.is_null().to_numpy())
+    else:
+        differs = np.array([a != b for a, b in zip(left.to_pylist(), right.to_pylist())])
+    return int(differs.argmax()) if differs.any() else None
