@@ -26,7 +26,7 @@ from foliolake.registry import all_queries
 from foliolake.schemas import INPUT_TABLES, LOOKBACK_DAYS
 from foliolake.session import build_session
 from foliolake.sources.lake import DEFAULT_TABLE, Lake
-from foliolake.sources.snapshots import IndexFolder, SnapshotSource
+from foliolake.sources.snapshots import ChosenIndexes, IndexFolder, SnapshotSource
 from foliolake.sources.tables import file_stream
 from foliolake.streaming.arrivals import match_arrivals_to_runs, register_arrivals
 from foliolake.streaming.layers import apply_late_snapshots, ingest_as_pages_land, refine_on_arrival
@@ -104,7 +104,6 @@ def _add_refining_jobs(commands) -> None:
     day = _add_job(commands, "refine-day", "refine and publish one day", _refine_day, layout="ticker")
     day.add_argument("--job-name", required=True)
     day.add_argument("--date", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
-    day.add_argument("--bucket", action="append", default=[], help="refine only this index; may be repeated")
     day.add_argument("--replace-table", action="store_true", help="drop everything that was published before")
 
     history = _add_job(commands, "backfill", "rebuild a range of refined days, by default all", _backfill)
@@ -152,7 +151,9 @@ def _add_job(commands, name: str, purpose: str, job: Job, *inputs: str, layout:
 
 
 def _add_source_option(parser: ArgumentParser) -> None:
-    parser.add_argument(
+    source = parser.add_mutually_exclusive_group()
+    source.add_argument("--bucket", action="append", help="work on this index only; may be repeated")
+    source.add_argument(
         "--index-folder",
         type=_parameter,
         metavar="BUCKET=PATH",
@@ -194,7 +195,7 @@ def _raw(lake: Lake, args: Namespace) -> SnapshotSource:
         return IndexFolder(lake.spark, path, bucket)
     if not lake.raw.folder.exists():
         raise SystemExit(f"There is no raw layer at {lake.raw.path}")
-    return lake.raw
+    return ChosenIndexes(lake.raw, args.bucket) if getattr(args, "bucket", None) else lake.raw
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:
@@ -232,8 +233,7 @@ def _merge_constituents(lake: Lake, args: Namespace) -> None:
 
 
 def _refine_day(lake: Lake, args: Namespace) -> None:
-    buckets = args.bucket or ([args.index_folder[0]] if args.index_folder else [])
-    publish_day(_raw(lake, args), lake, args.date, args.job_name, buckets, args.replace_table)
+    publish_day(_raw(lake, args), lake, args.date, args.job_name, args.replace_table)
 
 
 def _backfill(lake: Lake, args: Namespace) -> None:

@@ -46,7 +46,7 @@ def risk_profiles(weights: DataFrame, scratch: Scratch, k: int = 4, starts: int
 
     standardised = [(value - mean) / (spread or 1.0) for value, mean, spread in zip(logs, means, spreads)]
     points = measures.withColumn("features", array_to_vector(F.array(*standardised)))
-    models = [KMeans(k=k, seed=seed, maxIter=50, tol=0.01).fit(points) for seed in range(starts)]
+    models = [KMeans(k=k, seed=seed, maxIter=50, tol=0.01, solver="row").fit(points) for seed in range(starts)]
     best = min(models, key=lambda model: model.summary.trainingCost)
 
     centres = [tuple(centre) for centre in best.clusterCenters()]

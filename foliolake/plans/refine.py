@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -17,7 +17,7 @@ from foliolake.operators.refining import dependent_snapshots, refine_range, refi
 from foliolake.registry import query
 from foliolake.schemas import DAY, SNAPSHOT, SUCCEEDED
 from foliolake.sources.lake import Lake
-from foliolake.sources.snapshots import SnapshotExport, SnapshotSource
+from foliolake.sources.snapshots import SnapshotExport, SnapshotSource, in_scope
 
 log = logging.getLogger(__name__)
 
@@ -47,31 +47,18 @@ class BackfillSummary:
     rows_with_invalid_date: int
 
 
-def publish_day(
-    raw: SnapshotSource,
-    lake: Lake,
-    day: date,
-    job_name: str,
-    buckets: Sequence[str] = (),
-    replace_table: bool = False,
-) -> RunSummary:
+def publish_day(raw: SnapshotSource, lake: Lake, day: date, job_name: str, replace_table: bool = False) -> RunSummary:
     """Refine one day from its lookback and publish it in place of that day's earlier rows.
 
-    With ``buckets``, only those indexes are refined and the others keep their rows. With
-    ``replace_table``, the result becomes the whole table and every other row is dropped.
+    With ``replace_table``, all other days that were published for the source's indexes are dropped.
     """
     started = time.monotonic()
     history = raw.read(with_lookback([day], lake.rules.lookback_days))
-    if buckets:
-        history = history.where(F.col("bucket").isin(*buckets))
     rows = refine_range(history, day, day, lake.rules)
     if replace_table:
-        lake.refined.overwrite(rows)
-    elif buckets:
-        named = lake.spark.range(1).select(F.explode(F.lit(list(buckets))).alias("bucket"), F.lit(day).alias(DAY))
-        lake.refined.replace_snapshots(rows, named)
+        _replace_everything(raw, lake, rows, [day])
     else:
-        lake.refined.replace_partitions(rows, [day])
+        _replace_days(raw, lake, rows, [day])
 
     output_rows, lookback_rows = count_run_rows(history, day).first()
     summary = RunSummary(
@@ -99,7 +86,7 @@ def publish_snapshots(raw: SnapshotSource, lake: Lake, snapshots: DataFrame, cas
     With ``cascade``, the later days whose lookback holds one of them are republished too. Returns each
     pair once with its ``output_rows``; a pair without raw rows has 0 and ends up with no refined rows.
     """
-    pairs = snapshots.select(*SNAPSHOT)
+    pairs = snapshots.select(*SNAPSHOT).where(in_scope(raw))
     wanted = lake.scratch.table(dependent_snapshots(pairs, lake.rules.lookback_days) if cascade else pairs.distinct())
     days = distinct_days(wanted)
     history = raw.read(with_lookback(days, lake.rules.lookback_days))
@@ -123,7 +110,7 @@ def backfill(raw: SnapshotSource, lake: Lake, first: date | None = None, last: d
     rows_per_day = dict(by_folder.groupBy(parse_day(F.col("dt"))).sum("count").collect())
     days = [day for day in rows_per_day if in_range(day)]
     published = [day for day in lake.refined.days() if in_range(day)]
-    lake.refined.replace_partitions(refine_range(everything, first, last, lake.rules), {*days, *published})
+    _replace_days(raw, lake, refine_range(everything, first, last, lake.rules), {*days, *published})
 
     summary = BackfillSummary(len(days), sum(rows_per_day[day] for day in days), rows_per_day.get(None, 0))
     log.info("%s", summary)
@@ -133,8 +120,26 @@ def backfill(raw: SnapshotSource, lake: Lake, first: date | None = None, last: d
 def publish_latest_only(raw: SnapshotSource, lake: Lake) -> None:
     """Make each index's newest day the whole refined table, dropping everything published before."""
     latest = lake.scratch.table(dated(raw.read()).groupBy("bucket").agg(F.max(DAY).alias(DAY)))
-    history = raw.read(with_lookback(distinct_days(latest), lake.rules.lookback_days))
-    lake.refined.overwrite(refine_snapshots(history, latest, lake.rules))
+    days = distinct_days(latest)
+    history = raw.read(with_lookback(days, lake.rules.lookback_days))
+    _replace_everything(raw, lake, refine_snapshots(history, latest, lake.rules), days)
+
+
+def _replace_days(raw: SnapshotSource, lake: Lake, rows: DataFrame, days: Collection[date]) -> None:
+    """Make ``rows`` all that the source's indexes have published for those days."""
+    if raw.buckets:
+        pairs = [(bucket, day) for bucket in raw.buckets for day in days]
+        lake.refined.replace_snapshots(rows, lake.spark.createDataFrame(pairs, f"bucket STRING, {DAY} DATE"))
+    else:
+        lake.refined.replace_partitions(rows, days)
+
+
+def _replace_everything(raw: SnapshotSource, lake: Lake, rows: DataFrame, days: Collection[date]) -> None:
+    """Make ``rows``, which lie on those days, all that the source's indexes have published."""
+    if raw.buckets:
+        _replace_days(raw, lake, rows, {*days, *lake.refined.days()})
+    else:
+        lake.refined.overwrite(rows)
 
 
 @query

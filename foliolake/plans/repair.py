@@ -14,7 +14,7 @@ from foliolake.registry import query
 from foliolake.schemas import DAY, SNAPSHOT, SUCCEEDED
 from foliolake.sources.lake import Lake
 from foliolake.sources.parquet_table import ParquetTable
-from foliolake.sources.snapshots import SnapshotExport, SnapshotSource
+from foliolake.sources.snapshots import SnapshotExport, SnapshotSource, in_scope
 from foliolake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -58,7 +58,7 @@ def resume_unfinished(runs: DataFrame, raw: SnapshotSource, lake: Lake) -> int:
     The days are recorded only once they are published, so a restart that stops is safe to repeat.
     """
     record = resumed_days(lake)
-    pending = lake.scratch.table(unfinished_days(runs, record.read()))
+    pending = lake.scratch.table(unfinished_days(runs.where(in_scope(raw)), record.read()))
     n_pending = pending.count()
     if n_pending:
         record.append(publish_snapshots(raw, lake, pending).join(pending, SNAPSHOT))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 from typing import Protocol
 
@@ -17,7 +17,13 @@ from foliolake.sources.tables import file_stream, read_table, stream_table
 
 
 class SnapshotSource(Protocol):
-    """Raw rows that can be read for some days only, and watched for new files."""
+    """Raw rows that can be read for some days only, and watched for new files.
+
+    A source that holds only some indexes names them in ``buckets``. The jobs then leave the published
+    rows of all others alone instead of taking them for withdrawn.
+    """
+
+    buckets: Sequence[str]
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows of those days; by default all rows, invalid ``dt`` included."""
@@ -39,6 +45,8 @@ def day_layout(folder: Folder, day: str, shards: int) -> dict[str, Column]:
 class RawLayer(ParquetTable):
     """The snapshots of all indexes, values uncast, as Snappy Parquet in ``dt=YYYY-MM-DD`` folders."""
 
+    buckets = ()
+
     def __init__(self, spark: SparkSession, path: str, shards: int = 1) -> None:
         super().__init__(spark, path, RAW_ROWS, day_layout(Folder(spark, path), "dt", shards), ["bucket"])
 
@@ -60,6 +68,8 @@ class RawLayer(ParquetTable):
 class SnapshotExport:
     """The table ``raw_snapshots`` of a data folder, where ``dt`` is an ordinary column."""
 
+    buckets = ()
+
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self._spark, self._data_dir = spark, data_dir
 
@@ -79,7 +89,8 @@ class IndexFolder:
     _SCHEMA = ", ".join(f"{column} STRING" for column in [*RAW_VALUES, "dt"])
 
     def __init__(self, spark: SparkSession, path: str, bucket: str) -> None:
-        self._spark, self._path, self._bucket = spark, str(path), bucket
+        self._spark, self._path = spark, str(path)
+        self.buckets = (bucket,)
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         return _on_days(self._load(self._spark.read.schema(self._SCHEMA)), days)
@@ -90,7 +101,7 @@ class IndexFolder:
     def _load(self, reader) -> DataFrame:
         files = reader.option("pathGlobFilter", "*.parquet").parquet(self._path)
         return files.select(
-            F.lit(self._bucket).alias("bucket"),
+            F.lit(self.buckets[0]).alias("bucket"),
             "dt",
             F.col("_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
@@ -98,6 +109,28 @@ class IndexFolder:
         )
 
 
+class ChosenIndexes:
+    """The part of another source that belongs to the given indexes."""
+
+    def __init__(self, source: SnapshotSource, buckets: Sequence[str]) -> None:
+        missing = set(buckets) - set(source.buckets or buckets)
+        if missing or not buckets:
+            raise ValueError(f"Choose at least one index, and none that the source lacks: {sorted(missing)}")
+        self._source = source
+        self.buckets = tuple(buckets)
+
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        return self._source.read(days).where(in_scope(self))
+
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        return self._source.stream(files_per_batch).where(in_scope(self))
+
+
+def in_scope(source: SnapshotSource) -> Column:
+    """Whether a row's bucket is one that the source speaks for."""
+    return F.col("bucket").isin(*source.buckets) if source.buckets else F.lit(True)
+
+
 def _on_days(raw: DataFrame, days: Collection[date] | None) -> DataFrame:
     if days is None:
         return raw

@@ -35,6 +35,20 @@ def ingest_as_pages_land(pages: DataFrame, lake: Lake, interval: str | None = No
     return start_stream(pages, lake, "ingest_pages", handle, interval)
 
 
+def stored_snapshots(lake: Lake) -> DataFrame:
+    """Each ingested snapshot of the raw layer with its fetch time and its pages, rows and tickers."""
+    snapshot = "bucket", F.col(DAY).alias("dt"), F.col("landed_at").alias("fetched_at")
+    return (
+        dated(lake.raw.read())
+        .groupBy(*snapshot)
+        .agg(
+            F.count_distinct("file_name").alias("n_pages"),
+            F.count("*").alias("n_rows"),
+            F.count_distinct("codigo").alias("n_tickers"),
+        )
+    )
+
+
 def refine_on_arrival(
     raw: SnapshotSource,
     lake: Lake,
@@ -75,16 +89,7 @@ def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed pages into a new lake and describe each snapshot that its raw layer then holds."""
     lake = Lake.temporary(spark)
     ingest_as_pages_land(stream_table(spark, data_dir, "portfolio_pages"), lake).awaitTermination()
-    snapshot = "bucket", F.col(DAY).alias("dt"), F.col("landed_at").alias("fetched_at")
-    return (
-        dated(lake.raw.read())
-        .groupBy(*snapshot)
-        .agg(
-            F.count_distinct("file_name").alias("n_pages"),
-            F.count("*").alias("n_rows"),
-            F.count_distinct("codigo").alias("n_tickers"),
-        )
-    )
+    return stored_snapshots(lake)
 
 
 @query
