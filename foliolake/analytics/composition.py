@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foliolake.analytics.panel import read_raw, read_weights, snapshot_days, ticker_rows
+from foliolake.analytics.panel import read_raw, read_weights, ticker_rows
+from foliolake.functions.share_classes import SHARE_KINDS, share_kind
 from foliolake.operators.cleaning import typed
+from foliolake.operators.joins import join_spread
 from foliolake.operators.top_k import top_k
 from foliolake.registry import query
 from foliolake.schemas import DAY, SNAPSHOT
@@ -32,13 +34,13 @@ def class_rollup(raw: DataFrame) -> DataFrame:
 
 def weight_by_kind(raw: DataFrame) -> DataFrame:
     """Each snapshot's weight in common shares (ON), preferred shares (PN…), units (UNT) and the rest."""
-    word = F.upper(F.substring_index(F.trim("tipo_acao"), " ", 1))
-    kind = F.when(word == "ON", "common").when(word.startswith("PN"), "preferred").when(word == "UNT", "unit")
+    classes = typed(raw).groupBy(*SNAPSHOT, share_kind(F.col("tipo_acao")).alias("kind"))
+    weights = classes.agg(F.sum("percentual_part").alias("weight"))
     totals = [
-        F.coalesce(F.sum(F.when(F.col("kind") == name, F.col("percentual_part"))), F.lit(0.0)).alias(f"{name}_weight")
-        for name in ("common", "preferred", "unit", "other")
+        F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("weight"))), F.lit(0.0)).alias(f"{kind}_weight")
+        for kind in SHARE_KINDS
     ]
-    return typed(raw).withColumn("kind", kind.otherwise("other")).groupBy(*SNAPSHOT).agg(*totals)
+    return weights.groupBy(*SNAPSHOT).agg(*totals)
 
 
 def multi_ticker_companies(raw: DataFrame) -> DataFrame:
@@ -72,22 +74,23 @@ def ranked_leaders(weights: DataFrame, k: int = TOP_SIZE) -> DataFrame:
     That earlier rank may lie far beyond ``k``. It is counted, as the tickers that outweighed the leader
     then, so that no snapshot has to be sorted whole.
     """
-    leaders = heaviest(weights, k).join(snapshot_days(weights).drop("next_day"), SNAPSHOT)
-    earlier = weights.select("bucket", F.col(DAY).alias("previous_day"), "ticker", F.col("weight").alias("was"))
-    rivals = earlier.withColumnsRenamed({"ticker": "rival", "was": "rival_weight"})
-    was, rival_weight = F.col("was"), F.col("rival_weight")
-    previous_ranks = (
-        leaders.join(earlier, ["bucket", "previous_day", "ticker"])
-        .join(rivals, ["bucket", "previous_day"])
-        .where((rival_weight > was) | ((rival_weight == was) & (F.col("rival") <= F.col("ticker"))))
-        .groupBy(*SNAPSHOT, "weight_rank")
-        .agg(F.count("*").cast("int").alias("previous_rank"))
-    )
     cumulative = F.sum("weight").over(Window.partitionBy(*SNAPSHOT).orderBy("weight_rank"))
+    earlier_days = Window.partitionBy("bucket").orderBy(F.unix_date(DAY)).rangeBetween(Window.unboundedPreceding, -1)
+    leaders = heaviest(weights, k).withColumn("cumulative_weight", cumulative)
+    earlier = weights.withColumnsRenamed({DAY: "previous_day", "weight": "was"})
+    dated_back = leaders.withColumn("previous_day", F.max(DAY).over(earlier_days))
+    placed = join_spread(dated_back, earlier, ["bucket", "previous_day", "ticker"], "left")
+
+    # A newcomer is counted on its own day instead, which keeps it in an inner join, and its count is dropped.
+    was_held = F.col("was").isNotNull()
+    contests = placed.withColumn("contest_day", F.when(was_held, F.col("previous_day")).otherwise(F.col(DAY)))
+    rivals = weights.withColumnsRenamed({DAY: "contest_day", "ticker": "rival", "weight": "rival_weight"})
+    own_weight, rival_weight = F.coalesce("was", "weight"), F.col("rival_weight")
     return (
-        heaviest(weights, k)
-        .select(*SNAPSHOT, "weight_rank", "ticker", "weight", cumulative.alias("cumulative_weight"))
-        .join(previous_ranks, [*SNAPSHOT, "weight_rank"], "left")
+        join_spread(rivals, contests, ["bucket", "contest_day"])
+        .where((rival_weight > own_weight) | ((rival_weight == own_weight) & (F.col("rival") <= F.col("ticker"))))
+        .groupBy(*SNAPSHOT, "weight_rank", "ticker", "weight", "cumulative_weight")
+        .agg(F.sum(F.when(was_held, 1)).cast("int").alias("previous_rank"))
     )
 
 
@@ -131,7 +134,7 @@ def cap_weights(weights: DataFrame, cap_percent: float = DEFAULT_CAP_PERCENT) ->
     capped = F.when(F.col("n") * cap_percent <= 100, 100 / F.col("n")).otherwise(
         F.least(F.lit(float(cap_percent)), F.col("factor") * F.col("weight"))
     )
-    return positive.join(factors, SNAPSHOT).select(*SNAPSHOT, "ticker", "weight", capped.alias("capped_weight"))
+    return join_spread(positive, factors, SNAPSHOT).select(*SNAPSHOT, "ticker", "weight", capped.alias("capped_weight"))
 
 
 def presence_across_indexes(weights: DataFrame) -> DataFrame:
@@ -144,7 +147,7 @@ def presence_across_indexes(weights: DataFrame) -> DataFrame:
     )
     indexes = weights.groupBy(DAY).agg(F.count_distinct("bucket").alias("all_indexes"))
     share = F.col("n_indexes") / F.col("all_indexes")
-    return tickers.join(indexes, DAY).select(*tickers.columns, share.alias("index_share"))
+    return join_spread(tickers, indexes, [DAY]).select(*tickers.columns, share.alias("index_share"))
 
 
 @query

@@ -14,6 +14,7 @@ from foliolake.analytics.panel import (
     snapshot_days,
     ticker_rows,
 )
+from foliolake.operators.joins import join_spread
 from foliolake.registry import query
 from foliolake.schemas import DAY, HOLDING, SNAPSHOT
 from foliolake.sources.tables import read_table
@@ -60,7 +61,7 @@ def portfolios_in_force(panel: DataFrame, calendar: DataFrame) -> DataFrame:
         .select(*SNAPSHOT, F.explode(in_force).alias("session_date"))
         .join(calendar.where("is_session").select(F.col("cal_date").alias("session_date")), "session_date", "left_semi")
     )
-    return panel.join(sessions, SNAPSHOT).select(
+    return join_spread(panel, sessions, SNAPSHOT).select(
         "bucket",
         "session_date",
         "ticker",
@@ -111,8 +112,7 @@ def revisions(raw: DataFrame) -> DataFrame:
         .where(F.col("old_quantity") != F.col("new_quantity"))
     )
     per_snapshot = revised.groupBy(*SNAPSHOT).agg(F.count("*").alias("n_revised_in_index"))
-    ratio = F.try_divide("new_quantity", "old_quantity")
-    return revised.join(per_snapshot, SNAPSHOT).select(*revised.columns, ratio.alias("ratio"), "n_revised_in_index")
+    return join_spread(revised.withColumn("ratio", F.try_divide("new_quantity", "old_quantity")), per_snapshot, SNAPSHOT)
 
 
 @query

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from foliolake.operators.cleaning import typed
+from foliolake.operators.joins import join_spread
 from foliolake.schemas import DAY, HOLDING, SNAPSHOT
 from foliolake.sources.tables import read_table
 
@@ -70,7 +71,7 @@ def in_sequence(panel: DataFrame, days: DataFrame | None = None) -> DataFrame:
     history = holding_history()
     held_before = F.coalesce(F.lag(DAY).over(history) == F.col("previous_day"), F.lit(False))
     held_after = F.coalesce(F.lead(DAY).over(history) == F.col("next_day"), F.lit(False))
-    return panel.join(snapshot_days(panel) if days is None else days, SNAPSHOT).withColumns(
+    return join_spread(panel, snapshot_days(panel) if days is None else days, SNAPSHOT).withColumns(
         {
             "held_before": held_before,
             "held_after": held_after,

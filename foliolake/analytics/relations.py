@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from foliolake.analytics.panel import read_raw, ticker_rows
 from foliolake.operators.graphs import connected_components
+from foliolake.operators.joins import join_spread
 from foliolake.operators.set_similarity import similar_sets
 from foliolake.registry import query
 from foliolake.schemas import DAY, HOLDING, SNAPSHOT
@@ -18,7 +19,8 @@ from foliolake.sources.scratch import Scratch
 def latest_portfolios(raw: DataFrame) -> DataFrame:
     """The distinct tickers of each bucket on its own latest day."""
     last_seen = ticker_rows(raw).groupBy(*HOLDING).agg(F.max(DAY).alias(DAY))
-    return last_seen.join(last_seen.groupBy("bucket").agg(F.max(DAY).alias(DAY)), SNAPSHOT, "left_semi").drop(DAY)
+    latest_days = last_seen.groupBy("bucket").agg(F.max(DAY).alias(DAY))
+    return join_spread(last_seen, latest_days, SNAPSHOT, "left_semi").drop(DAY)
 
 
 def overlapping_indexes(raw: DataFrame, scratch: Scratch, threshold: Fraction = Fraction(1, 2)) -> DataFrame:
@@ -38,12 +40,13 @@ def overlapping_indexes(raw: DataFrame, scratch: Scratch, threshold: Fraction =
 def lineages(raw: DataFrame, scratch: Scratch) -> DataFrame:
     """Every ticker with its lineage: all tickers joined to it, in any number of steps, by a shared name."""
     name = F.nullif(F.trim("acao"), F.lit("")).alias("name")
-    names = scratch.table(raw.where(F.col("codigo").isNotNull()).select(F.col("codigo").alias("ticker"), name).distinct())
+    listed = raw.where(F.col("codigo").isNotNull())
+    names = scratch.table(listed.select(F.col("codigo").alias("ticker"), name).distinct())
     # Linking a name's tickers to the first of them connects them with one edge each, not one per pair.
     firsts = names.where(F.col("name").isNotNull()).groupBy("name").agg(F.min("ticker").alias("first"))
-    components = connected_components(names.join(firsts, "name").select("first", "ticker"), scratch)
+    components = connected_components(join_spread(names, firsts, ["name"]).select("first", "ticker"), scratch)
 
-    members = names.join(components.toDF("ticker", "component"), "ticker", "left").withColumn(
+    members = join_spread(names, components.toDF("ticker", "component"), ["ticker"], "left").withColumn(
         "component", F.coalesce("component", "ticker")
     )
     sizes = members.groupBy("component").agg(
@@ -51,7 +54,7 @@ def lineages(raw: DataFrame, scratch: Scratch) -> DataFrame:
         F.count_distinct("ticker").alias("n_tickers"),
         F.count_distinct("name").alias("n_names"),
     )
-    return members.select("ticker", "component").distinct().join(sizes, "component").drop("component")
+    return join_spread(members.select("ticker", "component").distinct(), sizes, ["component"]).drop("component")
 
 
 @query

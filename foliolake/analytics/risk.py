@@ -18,6 +18,7 @@ from foliolake.analytics.panel import (
     ticker_rows,
 )
 from foliolake.functions.dates import week_start
+from foliolake.operators.joins import join_spread
 from foliolake.operators.moments import group_statistics
 from foliolake.operators.ranking import with_rank_counts
 from foliolake.operators.refining import rolling_weights
@@ -116,10 +117,10 @@ def leader_correlations(weights: DataFrame, k: int = 10, min_days: int = 20) ->
     Only the leaders are paired, so a snapshot gives at most k(k-1)/2 pairs whatever its size.
     """
     days = snapshot_days(weights)
-    leaders = heaviest(weights.join(days.where(F.col("next_day").isNull()), SNAPSHOT, "left_semi"), k)
+    leaders = heaviest(join_spread(weights, days.where(F.col("next_day").isNull()), SNAPSHOT, "left_semi"), k)
     change = F.round(F.col("weight") - F.col("previous_weight"), DECIMALS).alias("change")
     snapshots = (
-        in_sequence(weights.join(leaders, HOLDING, "left_semi"), days)
+        in_sequence(join_spread(weights, leaders, HOLDING, "left_semi"), days)
         .where("held_before")
         .groupBy(*SNAPSHOT)
         .agg(F.sort_array(F.collect_list(F.struct("ticker", change))).alias("changes"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from foliolake.functions.json_text import parse_object
 from foliolake.functions.object_keys import snapshot_key
+from foliolake.operators.joins import join_spread
 from foliolake.registry import query
 from foliolake.schemas import DAY, FEED_FIELDS, FETCH
 from foliolake.sources.pages import is_answered, judge_fetches, walk_pages
@@ -22,11 +23,8 @@ def taken_pages(pages: DataFrame) -> DataFrame:
 def outcomes_with_keys(pages: DataFrame, indexes: DataFrame) -> DataFrame:
     """What became of every fetch, and the object key of a stored one whose index is registered."""
     key = F.when(F.col("outcome") == "stored", snapshot_key(F.col("index_code"), F.col("fetched_at")))
-    return (
-        judge_fetches(walk_pages(pages))
-        .join(indexes, "bucket", "left")
-        .select(*FETCH, F.col(DAY).alias("dt"), "outcome", "n_records", key.alias("object_key"))
-    )
+    fetches = join_spread(judge_fetches(walk_pages(pages)), indexes, ["bucket"], "left")
+    return fetches.select(*FETCH, F.col(DAY).alias("dt"), "outcome", "n_records", key.alias("object_key"))
 
 
 def field_usage(pages: DataFrame) -> DataFrame:

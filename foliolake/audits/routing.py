@@ -14,9 +14,10 @@ from foliolake.sources.tables import read_table
 def files_without_request(objects: DataFrame, notifications: DataFrame) -> DataFrame:
     """The stored raw files that no accepted record names."""
     key = F.col("object_key")
+    requested = accepted_requests(route_records(notifications)).select("bucket", key).distinct()
     return (
         objects.where(is_raw_parquet(key) & has_day_folder(key))
-        .join(accepted_requests(route_records(notifications)), ["bucket", "object_key"], "left_anti")
+        .join(requested, ["bucket", "object_key"], "left_anti")
         .select("bucket", key, day_text(key).alias("job_date"), "size_bytes", "last_modified")
     )
 

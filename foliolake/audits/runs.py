@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from foliolake.functions.dates import parse_day, seconds_between, time_slot
 from foliolake.operators.cleaning import dated
 from foliolake.operators.graphs import find_roots
-from foliolake.operators.joins import join_null_safe
+from foliolake.operators.joins import join_spread
 from foliolake.operators.running_totals import running_totals
 from foliolake.registry import query
 from foliolake.schemas import DAY, LOOKBACK_DAYS, SNAPSHOT, SUCCEEDED
 from foliolake.sources.scratch import Scratch
 from foliolake.sources.tables import read_table
 
-_SWEEP_BLOCK = timedelta(hours=1)
+_SWEEP_BLOCK = timedelta(minutes=1)
 
 
 def run_volumes(raw: DataFrame) -> DataFrame:
@@ -46,13 +46,15 @@ def serving_latency(raw: DataFrame, runs: DataFrame) -> DataFrame:
 
     The percentiles are exact; a bucket has one latency per day, so they take little memory.
     """
-    served_at = F.min(F.when(F.col("started_at") >= F.col("first_landed_at"), F.col("ended_at")))
-    days = (
-        _landings(raw)
-        .join(_successes(runs), SNAPSHOT, "left")
-        .groupBy(*SNAPSHOT, "first_landed_at")
-        .agg(seconds_between(F.col("first_landed_at"), served_at).alias("latency"))
+    landings = _landings(raw).select(*SNAPSHOT, "first_landed_at")
+    served = (
+        join_spread(_successes(runs), landings, SNAPSHOT)
+        .where(F.col("started_at") >= F.col("first_landed_at"))
+        .groupBy(*SNAPSHOT)
+        .agg(F.min("ended_at").alias("served_at"))
     )
+    latency = seconds_between(F.col("first_landed_at"), F.col("served_at"))
+    days = landings.join(served, SNAPSHOT, "left").withColumn("latency", latency)
     percentiles = F.percentile("latency", [0.5, 0.95])
     return days.groupBy("bucket").agg(
         F.count("*").alias("n_days"),
@@ -89,7 +91,7 @@ def overlapping_runs(runs: DataFrame) -> DataFrame:
     )
     count = F.when(is_start, -F.col("ended")).otherwise(F.col("started") - F.col("starts") - 1)
     return (
-        join_null_safe(events, totals, [*timeline, "at"])
+        join_spread(events, totals, [*timeline, "at"])
         .groupBy("run_id", "bucket", "job_date")
         .agg(
             F.sum(F.when(F.col("scope").isNull(), count)).alias("n_overlapping"),
@@ -106,7 +108,7 @@ def retry_chains(runs: DataFrame, scratch: Scratch) -> DataFrame:
     """
     parents = runs.select(F.col("run_id").alias("retry_of"), F.col("started_at").alias("parent_started_at"))
     links = (
-        runs.join(parents, "retry_of")
+        join_spread(runs.where(F.col("retry_of").isNotNull()), parents, ["retry_of"])
         .where(F.col("parent_started_at") < F.col("started_at"))
         .select(F.col("run_id").alias("node"), F.col("retry_of").alias("parent"))
     )
@@ -119,7 +121,7 @@ def retry_chains(runs: DataFrame, scratch: Scratch) -> DataFrame:
     chains = attempts.groupBy("first_run_id").agg(
         F.count("*").alias("chain_runs"), F.bool_or(F.col("state") == SUCCEEDED).alias("chain_succeeded")
     )
-    return attempts.join(chains, "first_run_id").select("run_id", "first_run_id", "attempt", "chain_runs", "chain_succeeded")
+    return join_spread(attempts.drop("state"), chains, ["first_run_id"])
 
 
 def _landings(raw: DataFrame) -> DataFrame:

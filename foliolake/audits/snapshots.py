@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from foliolake.functions.numbers import NumberFormat, parse_decimal, parse_integer
 from foliolake.operators.cleaning import dated, typed
 from foliolake.operators.deliveries import newest_deliveries, newest_rows
+from foliolake.operators.joins import join_spread
 from foliolake.registry import query
 from foliolake.schemas import DAY, SNAPSHOT
+from foliolake.sources.scratch import Scratch
 from foliolake.sources.tables import read_table
 
 DEFAULT_LAST_DUE_DAY = date(2024, 6, 28)
@@ -118,10 +120,10 @@ def unchanged_snapshots(raw: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
-def pending_changes(redeliveries: DataFrame, raw: DataFrame) -> DataFrame:
+def pending_changes(redeliveries: DataFrame, raw: DataFrame, scratch: Scratch) -> DataFrame:
     """The tickers that each day's newest redelivery would add, remove or change."""
-    deliveries = newest_deliveries(redeliveries)
-    old = typed(raw).join(deliveries, SNAPSHOT, "left_semi").withColumn("is_new", F.lit(False))
+    deliveries = scratch.table(newest_deliveries(redeliveries))
+    old = join_spread(typed(raw), deliveries, SNAPSHOT, "left_semi").withColumn("is_new", F.lit(False))
     new = typed(newest_rows(redeliveries, deliveries)).withColumn("is_new", F.lit(True))
 
     def greatest(column: str, is_new: bool) -> Column:
@@ -171,4 +173,5 @@ def repeated_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the corrected snapshots would change in the raw layer, before they are applied."""
-    return pending_changes(read_table(spark, data_dir, "snapshot_redeliveries"), read_table(spark, data_dir, "raw_snapshots"))
+    redeliveries = read_table(spark, data_dir, "snapshot_redeliveries")
+    return pending_changes(redeliveries, read_table(spark, data_dir, "raw_snapshots"), Scratch(spark))

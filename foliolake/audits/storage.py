@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from foliolake.functions.dates import parse_day
 from foliolake.functions.object_keys import DAY_FOLDER_PREFIX, PARQUET_SUFFIX
 from foliolake.operators.cleaning import dated
+from foliolake.operators.joins import join_spread
 from foliolake.registry import query
 from foliolake.schemas import DAY
 from foliolake.sources.tables import read_table
@@ -32,12 +33,14 @@ def folder_inventory(raw: DataFrame) -> DataFrame:
 def objects_to_replace(redeliveries: DataFrame, objects: DataFrame) -> DataFrame:
     """Everything stored under the day folders that the redeliveries cover. Nothing is deleted."""
     folder = ["bucket", "dt"]
-    doomed = objects.withColumn("dt", F.regexp_extract("object_key", f"^{DAY_FOLDER_PREFIX}([^/]*)/", 1)).join(
-        dated(redeliveries).select(*folder).distinct(), folder, "left_semi"
+    filed = objects.withColumn("dt", F.regexp_extract("object_key", f"^{DAY_FOLDER_PREFIX}([^/]*)/", 1))
+    totals = (
+        filed.groupBy(*folder)
+        .agg(F.count("*").alias("folder_objects"), F.sum("size_bytes").alias("folder_bytes"))
+        .join(dated(redeliveries.select(*folder).distinct()).withColumnRenamed(DAY, "day"), folder)
     )
-    totals = doomed.groupBy(*folder).agg(F.count("*").alias("folder_objects"), F.sum("size_bytes").alias("folder_bytes"))
-    return doomed.join(totals, folder).select(
-        "bucket", "object_key", F.col("dt").cast("date"), "size_bytes", "folder_objects", "folder_bytes"
+    return join_spread(filed, totals, folder).select(
+        "bucket", "object_key", F.col("day").alias("dt"), "size_bytes", "folder_objects", "folder_bytes"
     )
 
 

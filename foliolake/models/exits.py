@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from foliolake.analytics.panel import read_raw, ticker_rows
 from foliolake.models.evaluation import HeldOutResult
+from foliolake.operators.joins import join_spread
 from foliolake.operators.ranking import with_rank_counts
 from foliolake.registry import query
 from foliolake.schemas import DAY, HOLDING
@@ -47,7 +48,7 @@ def month_end_cases(raw: DataFrame, scratch: Scratch) -> DataFrame:
     has_successor = F.lead("month").over(Window.partitionBy("bucket").orderBy("month")) == next_month
     stays = F.lead("month").over(Window.partitionBy(*HOLDING).orderBy("month")).eqNullSafe(next_month)
     cases = scratch.table(
-        tickers.join(months.withColumn("has_successor", has_successor), ["bucket", "month"])
+        join_spread(tickers, months.withColumn("has_successor", has_successor), ["bucket", "month"])
         .where(F.col(f"last.{DAY}") == F.col("as_of"))
         .withColumn("exited", ~stays)
         .where("has_successor")

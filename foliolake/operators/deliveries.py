@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliolake.operators.cleaning import dated
+from foliolake.operators.joins import join_spread
 from foliolake.schemas import SNAPSHOT
 
 
@@ -17,4 +18,4 @@ def newest_deliveries(raw: DataFrame) -> DataFrame:
 def newest_rows(raw: DataFrame, deliveries: DataFrame | None = None) -> DataFrame:
     """The rows of each day's newest delivery. Pass ``deliveries`` if they are already computed."""
     deliveries = newest_deliveries(raw) if deliveries is None else deliveries
-    return dated(raw).join(deliveries, [*SNAPSHOT, "landed_at"], "left_semi")
+    return join_spread(dated(raw), deliveries, [*SNAPSHOT, "landed_at"], "left_semi")

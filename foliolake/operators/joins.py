@@ -1,4 +1,4 @@
-"""Joins on keys that may be null."""
+"""Joins on keys that may be hot or null."""
 
 from __future__ import annotations
 
@@ -8,8 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on ``keys`` with null equal to null, keeping the left side's copy of the keys."""
+def join_spread(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys``, null equal to null, so that a key with very many left rows is spread over many tasks.
+
+    Adaptive execution splits a hot key only if both sides are shuffled for the join itself and no later
+    step counts on the join's partitioning. A plain join to an aggregate on the same keys fails the first
+    condition, and one that is aggregated afterwards fails the second. Null-safe equality partitions by
+    derived keys and so meets both. The result has the left columns, then the right ones less the keys.
+    """
     aliases = {key: f"_right_{key}" for key in keys}
     same_keys = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())

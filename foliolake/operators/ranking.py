@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foliolake.operators.joins import join_spread
 from foliolake.operators.running_totals import running_totals
 
 
@@ -19,15 +20,12 @@ def with_rank_counts(rows: DataFrame, keys: Sequence[str], value: str, block: Co
     """
     levels = rows.groupBy(*keys, value).agg(F.count("*").alias("_n_equal"))
     sizes = levels.groupBy(*keys).agg(F.sum("_n_equal").alias("n_rows"))
-    ranks = (
-        running_totals(levels, keys, value, block, {"_up_to": F.col("_n_equal")})
-        .join(sizes, list(keys))
-        .select(
-            *keys,
-            value,
-            (F.col("_up_to") - F.col("_n_equal")).alias("n_below"),
-            (F.col("n_rows") - F.col("_up_to")).alias("n_above"),
-            "n_rows",
-        )
+    counted = running_totals(levels, keys, value, block, {"_up_to": F.col("_n_equal")})
+    ranks = join_spread(counted, sizes, keys).select(
+        *keys,
+        value,
+        (F.col("_up_to") - F.col("_n_equal")).alias("n_below"),
+        (F.col("n_rows") - F.col("_up_to")).alias("n_above"),
+        "n_rows",
     )
-    return rows.join(ranks, [*keys, value])
+    return join_spread(rows, ranks, [*keys, value])

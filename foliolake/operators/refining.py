@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from foliolake.functions.dates import days_from, lookback_start, with_lookback
 from foliolake.functions.numbers import NumberFormat
 from foliolake.operators.cleaning import between_days, dated, with_types
-from foliolake.operators.joins import join_null_safe
+from foliolake.operators.joins import join_spread
 from foliolake.operators.moments import rolling_statistics
 from foliolake.operators.skew import LargeGroups
 from foliolake.schemas import DAY, HOLDING, LOOKBACK_DAYS, SNAPSHOT
@@ -60,7 +60,7 @@ def refine_snapshots(raw: DataFrame, snapshots: DataFrame, rules: Rules = Rules(
         .groupBy(*SNAPSHOT)
         .agg((F.max("place") == rules.lookback_days - 1).alias("wanted"))
     )
-    return _refine(raw, dated(raw).join(needed, SNAPSHOT), rules)
+    return _refine(raw, join_spread(dated(raw), needed, SNAPSHOT), rules)
 
 
 def rolling_weights(rows: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
@@ -105,8 +105,8 @@ def _by_joins(history: DataFrame, rules: Rules) -> DataFrame:
     typed_history = with_types(history, rules.number_format)
     rows = typed_history.where("wanted").select(*_TYPED_COLUMNS)
     metrics = rolling_weights(typed_history, rules.lookback_days).drop("n_values").withColumnsRenamed(METRIC_NAMES)
-    with_metrics = join_null_safe(rows, metrics, [*HOLDING, DAY], "left")
-    return join_null_safe(with_metrics, class_totals(rows), SHARE_CLASS, "left")
+    with_metrics = join_spread(rows, metrics, [*HOLDING, DAY], "left")
+    return join_spread(with_metrics, class_totals(rows), SHARE_CLASS, "left")
 
 
 def _class_aggregates() -> dict[str, Column]:

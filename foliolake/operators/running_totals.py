@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foliolake.operators.joins import join_null_safe
+from foliolake.operators.joins import join_spread
 
 
 def running_totals(
@@ -38,7 +38,7 @@ def running_totals(
     )
     within_block = blocked.withColumns({name: F.sum(value).over(so_far) for name, value in totals.items()})
     return (
-        join_null_safe(within_block, carries, block_keys, "left")
+        join_spread(within_block, carries, block_keys, "left")
         .withColumns({name: F.coalesce(name, F.lit(0)) + F.coalesce(carried[name], F.lit(0)) for name in totals})
         .drop("_block", *carried.values())
     )

@@ -7,6 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foliolake.operators.joins import join_spread
 from foliolake.operators.running_totals import running_totals
 from foliolake.sources.scratch import Scratch
 
@@ -44,9 +45,9 @@ def similar_sets(members: DataFrame, threshold: Fraction, scratch: Scratch) -> D
         .distinct()
     )
     holdings = items.select("owner", "item")
+    items_of_a = join_spread(candidates, holdings.toDF("a", "item"), ["a"])
     return (
-        candidates.join(holdings.toDF("a", "item"), "a")
-        .join(holdings.toDF("b", "item"), ["b", "item"], "left_semi")
+        join_spread(items_of_a, holdings.toDF("b", "item"), ["b", "item"], "left_semi")
         .groupBy("a", "b", "n_a", "n_b")
         .agg(F.count("*").alias("n_shared"))
         .where(F.col("n_shared") * (p + q) >= p * (n_a + n_b))
@@ -58,6 +59,8 @@ def _shared_items(members: DataFrame) -> DataFrame:
     many of its items are this one or come after it in the order from rare to common."""
     holders = members.groupBy("item").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
     sizes = members.groupBy("owner").agg(F.count("*").alias("n"))
-    common_first = -F.col("holders") * _BLOCKS_PER_FREQUENCY + F.pmod(F.xxhash64("item"), F.lit(_BLOCKS_PER_FREQUENCY))
-    counted = running_totals(members.join(holders, "item"), ["owner"], "item", common_first, {"items_left": F.lit(1)})
-    return counted.join(sizes, "owner")
+    piece = F.pmod(F.xxhash64("item"), F.lit(_BLOCKS_PER_FREQUENCY))
+    common_first = -F.col("holders") * _BLOCKS_PER_FREQUENCY + piece
+    shared = join_spread(members, holders, ["item"])
+    counted = running_totals(shared, ["owner"], "item", common_first, {"items_left": F.lit(1)})
+    return join_spread(counted, sizes, ["owner"])

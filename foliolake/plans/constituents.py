@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from foliolake.analytics.panel import read_raw, ticker_rows
 from foliolake.operators.cleaning import between_days
+from foliolake.operators.joins import join_spread
 from foliolake.registry import query
 from foliolake.schemas import DAY, HOLDING
 from foliolake.sources.lake import Lake
@@ -45,7 +46,7 @@ def current_constituents(lake: Lake) -> DataFrame:
     states = constituent_states(lake).read().drop("landed_at")
     latest = states.groupBy("bucket").agg(F.max("last_seen").alias("latest_day"))
     is_member = F.col("last_seen") == F.col("latest_day")
-    return states.join(latest, "bucket").select(*states.columns, is_member.alias("is_member"))
+    return join_spread(states, latest, ["bucket"]).select(*states.columns, is_member.alias("is_member"))
 
 
 def _latest_states(states: DataFrame) -> DataFrame:

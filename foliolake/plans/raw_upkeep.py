@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from foliolake.functions.dates import parse_day
 from foliolake.functions.numbers import NumberFormat, parse_decimal, parse_integer
 from foliolake.operators.cleaning import dated, typed
+from foliolake.operators.joins import join_spread
 from foliolake.registry import query
 from foliolake.schemas import DAY, RAW_ROWS, RAW_VALUES, SNAPSHOT
 from foliolake.sources.lake import Lake
@@ -35,7 +36,7 @@ def compact(raw: DataFrame, lake: Lake) -> DataFrame:
     days = lake.scratch.table(sizes.join(newest.select(*SNAPSHOT, "newest.*"), SNAPSHOT))
 
     delivery = [*SNAPSHOT, "landed_at"]
-    kept = rows.select(*delivery, "dt", *RAW_VALUES).distinct().join(days.select(*delivery, "file_name"), delivery)
+    kept = join_spread(rows.select(*delivery, "dt", *RAW_VALUES).distinct(), days.select(*delivery, "file_name"), delivery)
     lake.raw.replace_snapshots(kept, days)
 
     written = dated(lake.raw.read()).groupBy(*SNAPSHOT).agg(F.count("*").alias("rows_after"))
@@ -54,11 +55,16 @@ def with_rejection_reason(raw: DataFrame, number_format: NumberFormat = NumberFo
     """The raw rows with the first ``reason`` why each cannot be trusted, null for a clean row."""
     weight = parse_decimal(F.col("participacao"), number_format)
     quantity = parse_integer(F.col("qtd_teorica"), number_format)
-    reason = F.coalesce(
-        F.when(parse_day(F.col("dt")).isNull(), "bad_date"),
-        F.when(F.col("codigo").isNull() | (F.trim("codigo") == ""), "no_ticker"),
-        F.when(weight.isNull(), "bad_weight").when(~weight.between(0, 100), "weight_out_of_range"),
-        F.when(quantity.isNull(), "bad_quantity").when(quantity < 0, "negative_quantity"),
+    has_day, has_ticker = parse_day(F.col("dt")).isNotNull(), F.trim("codigo") != ""
+    # The first branch settles nearly all rows while reading each value as few times as possible.
+    reason = (
+        F.when(has_day & has_ticker & weight.between(0, 100) & (quantity >= 0), None)
+        .when(~has_day, "bad_date")
+        .when(~has_ticker.eqNullSafe(True), "no_ticker")
+        .when(weight.isNull(), "bad_weight")
+        .when(~weight.between(0, 100), "weight_out_of_range")
+        .when(quantity.isNull(), "bad_quantity")
+        .otherwise("negative_quantity")
     )
     return raw.withColumn("reason", reason)
 

@@ -15,7 +15,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliolake.operators.joins import join_null_safe
+from foliolake.operators.joins import join_spread
 from foliolake.session import scoped_settings
 from foliolake.sources.folders import Folder
 
@@ -107,7 +107,7 @@ class ParquetTable:
         """
         folders = self._folders_of(keys)
         if folders:
-            kept = join_null_safe(self._read(folders), keys, keys.columns, "left_anti")
+            kept = join_spread(self._read(folders), keys, keys.columns, "left_anti")
             rows = kept.unionByName(rows.select(*self.columns))
         self._swap(rows, folders)
 
@@ -119,8 +119,8 @@ class ParquetTable:
             self.write_partitions(combine(rows))
             return
         stored, changed = self._read(folders), rows.select(*keys)
-        merged = combine(join_null_safe(stored, changed, keys, "left_semi").unionByName(rows))
-        kept = join_null_safe(stored, changed, keys, "left_anti")
+        merged = combine(join_spread(stored, changed, keys, "left_semi").unionByName(rows))
+        kept = join_spread(stored, changed, keys, "left_anti")
         self.write_partitions(kept.unionByName(merged.select(*self.columns)))
 
     def _to_stored(self, rows: DataFrame) -> DataFrame:

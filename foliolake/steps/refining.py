@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from foliolake.functions.dates import lookback_start, parse_day, with_lookback
 from foliolake.functions.numbers import NumberFormat, parse_decimal, parse_integer
 from foliolake.operators.cleaning import between_days, dated, renamed, typed
-from foliolake.operators.joins import join_null_safe
+from foliolake.operators.joins import join_spread
 from foliolake.operators.refining import (
     METRIC_NAMES,
     SHARE_CLASS,
@@ -159,4 +159,4 @@ def _rolling_metric(raw: DataFrame, statistic: str) -> DataFrame:
 
 def _with_class_total(raw: DataFrame, total: str) -> DataFrame:
     rows = typed(raw)
-    return join_null_safe(rows, class_totals(rows), SHARE_CLASS).select(*SHARE_CLASS, "ticker", total)
+    return join_spread(rows, class_totals(rows), SHARE_CLASS).select(*SHARE_CLASS, "ticker", total)

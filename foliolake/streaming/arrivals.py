@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from foliolake.functions.dates import parse_day, time_slot
 from foliolake.functions.object_keys import DAY_FOLDER_PREFIX, PARQUET_SUFFIX, day_text
+from foliolake.operators.joins import join_spread
 from foliolake.registry import query
 from foliolake.schemas import DAY
 from foliolake.sources.lake import Lake
@@ -79,7 +80,7 @@ def match_arrivals_to_runs(objects: DataFrame, runs: DataFrame, lake: Lake, inte
         inbox = Inbox(lake, "match_inbox", _EVENTS, parse_day(F.col("job_date")))
         inbox.add(batch, batch_id)
         touched = lake.scratch.table(batch.select(*_REQUEST).distinct())
-        events = lake.scratch.table(inbox.read(touched).join(touched, _REQUEST, "left_semi").distinct())
+        events = lake.scratch.table(join_spread(inbox.read(touched), touched, _REQUEST, "left_semi").distinct())
         run_matches(lake).replace_keys(match_runs(events), touched)
 
     return start_stream(files.unionByName(starts, allowMissingColumns=True), lake, "run_matches", handle, interval)
@@ -111,7 +112,7 @@ def match_runs(events: DataFrame, window: timedelta = MATCH_WINDOW) -> DataFrame
     n_own, n_next = both_sides(F.sum("n_own"), F.sum("n_next"))
     first = F.least(*both_sides(F.min("own"), F.min("next")))
     matches = instants.select(*_REQUEST, at, (n_own + n_next).alias("n_runs"), first.alias("first"))
-    return files.join(matches, [*_REQUEST, "at"]).select(*_REQUEST, "object_key", "n_runs", "first.*")
+    return join_spread(files, matches, [*_REQUEST, "at"]).select(*_REQUEST, "object_key", "n_runs", "first.*")
 
 
 @query

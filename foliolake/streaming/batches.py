@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from foliolake.operators.joins import join_null_safe
+from foliolake.operators.joins import join_spread
 from foliolake.sources.lake import Lake
 from foliolake.sources.parquet_table import ParquetTable
 
@@ -51,7 +51,7 @@ def merge_once(
     """
     stamp = {"batch_id": F.lit(batch_id).cast("bigint")}
     applied = table.read_near(changes).where(F.col("batch_id") == batch_id).select(*keys)
-    pending = join_null_safe(changes, applied, keys, "left_anti")
+    pending = join_spread(changes, applied, keys, "left_anti")
     table.merge(pending.withColumns(stamp), keys, lambda rows: combine(rows).withColumns(stamp))
 
 

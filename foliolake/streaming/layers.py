@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from foliolake.operators.cleaning import dated
+from foliolake.operators.joins import join_spread
 from foliolake.plans.ingest import ingest
 from foliolake.plans.refine import backfill, publish_snapshots
 from foliolake.plans.repair import apply_redeliveries
@@ -30,7 +31,7 @@ def ingest_as_pages_land(pages: DataFrame, lake: Lake, interval: str | None = No
         inbox.add(batch, batch_id)
         touched = lake.scratch.table(batch.select("bucket", "fetched_at").distinct())
         known = inbox.read(touched).withColumn(DAY, day)
-        ingest(known.join(touched.withColumn(DAY, day), SNAPSHOT, "left_semi"), lake, retract=True)
+        ingest(join_spread(known, touched.withColumn(DAY, day).select(*SNAPSHOT).distinct(), SNAPSHOT, "left_semi"), lake, retract=True)
 
     return start_stream(pages, lake, "ingest_pages", handle, interval)
 
@@ -79,7 +80,7 @@ def apply_late_snapshots(redeliveries: DataFrame, lake: Lake, interval: str | No
         inbox = Inbox(lake, "redelivery_inbox", RAW_ROWS, F.col("dt").try_cast("date"))
         inbox.add(batch, batch_id)
         touched = lake.scratch.table(batch.select("bucket", "dt").distinct())
-        apply_redeliveries(inbox.read(touched).join(touched, ["bucket", "dt"], "left_semi"), lake)
+        apply_redeliveries(join_spread(inbox.read(touched), touched, ["bucket", "dt"], "left_semi"), lake)
 
     return start_stream(dated(redeliveries), lake, "late_snapshots", handle, interval)
 
