@@ -30,9 +30,9 @@ def distinct_estimates(raw: DataFrame) -> DataFrame:
             F.hll_sketch_agg(F.xxhash64(*HOLDING), _LOG2_REGISTERS).alias("holdings"),
         )
     )
-    is_own_day = F.col("age") == 0
+    is_own_day, later_days = F.col("age") == 0, days_from(F.col(DAY), LOOKBACK_DAYS)
     return (
-        daily.select("n_rows", "tickers", "holdings", F.posexplode(days_from(F.col(DAY), LOOKBACK_DAYS)).alias("age", DAY))
+        daily.select("n_rows", "tickers", "holdings", F.posexplode(later_days).alias("age", DAY))
         .groupBy(DAY)
         .agg(
             F.max(F.when(is_own_day, F.col("n_rows"))).alias("n_rows"),

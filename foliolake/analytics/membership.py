@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foliolake.analytics.panel import (
+    daily_quantities,
     holding_history,
     holdings,
     in_sequence,
+    quantity_steps,
     read_raw,
     read_weights,
     snapshot_days,
-    ticker_rows,
 )
 from foliolake.operators.joins import join_spread
 from foliolake.registry import query
@@ -24,7 +25,7 @@ def entries_and_exits(panel: DataFrame) -> DataFrame:
     """The tickers that are in exactly one of two successive snapshots, dated by the later one."""
 
     def change(kind: str, applies: Column, day: str, previous_day: str) -> Column:
-        fields = F.col(day).alias("day"), F.col(previous_day).alias("since"), F.lit(kind).alias("change_type")
+        fields = F.col(day).alias(DAY), F.col(previous_day).alias("previous_day"), F.lit(kind).alias("change_type")
         return F.when(applies, F.struct(*fields))
 
     entry = change("entry", F.col("previous_day").isNotNull() & ~F.col("held_before"), DAY, "previous_day")
@@ -33,12 +34,15 @@ def entries_and_exits(panel: DataFrame) -> DataFrame:
         in_sequence(panel)
         .where(~(F.col("held_before") & F.col("held_after")))
         .select(*HOLDING, "weight", F.inline(F.array_compact(F.array(entry, leaving))))
-        .select("bucket", F.col("day").alias(DAY), "ticker", F.col("since").alias("previous_day"), "change_type", "weight")
+        .select("bucket", DAY, "ticker", "previous_day", "change_type", "weight")
     )
 
 
 def spells(panel: DataFrame) -> DataFrame:
-    """The longest runs of a bucket's successive snapshots that all hold the ticker, numbered from 1."""
+    """The longest runs of a bucket's successive snapshots that all hold the ticker, numbered from 1.
+
+    A spell ``is_open`` if it reaches the bucket's latest snapshot, and ``is_initial`` if it began with its first.
+    """
     spell_number = F.count_if(~F.col("held_before")).over(holding_history()).cast("int")
     return (
         in_sequence(panel)
@@ -49,10 +53,29 @@ def spells(panel: DataFrame) -> DataFrame:
             F.max(DAY).alias("last_day"),
             F.count("*").alias("n_snapshots"),
             F.bool_or(F.col("next_day").isNull()).alias("is_open"),
+            F.bool_or(F.col("previous_day").isNull()).alias("is_initial"),
         )
     )
 
 
+def survival_curves(membership: DataFrame) -> DataFrame:
+    """Per bucket, the Kaplan-Meier estimate of the chance that a newcomer outlasts each number of snapshots.
+
+    An open spell is at risk for as long as it has lasted and is no exit. An initial one began at an
+    unknown time and is left out.
+    """
+    lengths = (
+        membership.where(~F.col("is_initial"))
+        .groupBy("bucket", "n_snapshots")
+        .agg(F.count("*").alias("n_spells"), F.count_if(~F.col("is_open")).alias("n_exits"))
+    )
+    bucket = Window.partitionBy("bucket")
+    survival = F.product(1 - F.col("n_exits") / F.col("n_at_risk")).over(bucket.orderBy("n_snapshots"))
+    return lengths.withColumn("n_at_risk", F.sum("n_spells").over(bucket.orderBy(F.desc("n_snapshots")))).select(
+        "bucket", "n_snapshots", "n_at_risk", "n_exits", survival.alias("survival")
+    )
+
+
 def portfolios_in_force(panel: DataFrame, calendar: DataFrame) -> DataFrame:
     """For every trading session within a bucket's history, the whole of its latest snapshot by then."""
     in_force = F.sequence(F.col(DAY), F.coalesce(F.date_sub("next_day", 1), F.col(DAY)))
@@ -94,25 +117,14 @@ def turnover(weights: DataFrame) -> DataFrame:
     ).where(F.col("previous_day").isNotNull())
 
 
-def revisions(raw: DataFrame) -> DataFrame:
+def revisions(quantities: DataFrame) -> DataFrame:
     """The days on which a holding's theoretical quantity changed; many at once mark a rebalance."""
-    history = holding_history()
     revised = (
-        ticker_rows(raw)
-        .groupBy(*HOLDING, DAY)
-        .agg(F.max("qtd_teorica").alias("new_quantity"))
-        .where(F.col("new_quantity").isNotNull())
-        .select(
-            *HOLDING,
-            DAY,
-            F.lag(DAY).over(history).alias("previous_day"),
-            F.lag("new_quantity").over(history).alias("old_quantity"),
-            "new_quantity",
-        )
+        quantity_steps(quantities)
         .where(F.col("old_quantity") != F.col("new_quantity"))
+        .withColumn("ratio", F.try_divide("new_quantity", "old_quantity"))
     )
-    per_snapshot = revised.groupBy(*SNAPSHOT).agg(F.count("*").alias("n_revised_in_index"))
-    return join_spread(revised.withColumn("ratio", F.try_divide("new_quantity", "old_quantity")), per_snapshot, SNAPSHOT)
+    return join_spread(revised, revised.groupBy(*SNAPSHOT).agg(F.count("*").alias("n_revised_in_index")), SNAPSHOT)
 
 
 @query
@@ -124,7 +136,13 @@ def index_entries_exits(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def membership_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken periods that each ticker spent in each index."""
-    return spells(holdings(read_raw(spark, data_dir)))
+    return spells(holdings(read_raw(spark, data_dir))).drop("is_initial")
+
+
+@query
+def membership_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long newcomers stay in each index, as a survival curve that allows for those still in it."""
+    return survival_curves(spells(holdings(read_raw(spark, data_dir))))
 
 
 @query
@@ -142,4 +160,4 @@ def index_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def quantity_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebalances and splits: the days on which a constituent's theoretical quantity changed."""
-    return revisions(read_raw(spark, data_dir))
+    return revisions(daily_quantities(read_raw(spark, data_dir)))

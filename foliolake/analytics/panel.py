@@ -35,6 +35,24 @@ def daily_weights(raw: DataFrame) -> DataFrame:
     return holdings(raw).where(F.col("weight").isNotNull())
 
 
+def daily_quantities(raw: DataFrame) -> DataFrame:
+    """Every holding's greatest readable ``quantity`` on each day on which it has one."""
+    quantities = ticker_rows(raw).groupBy(*HOLDING, DAY).agg(F.max("qtd_teorica").alias("quantity"))
+    return quantities.where(F.col("quantity").isNotNull())
+
+
+def quantity_steps(quantities: DataFrame) -> DataFrame:
+    """Each quantity but a holding's first, as ``new_quantity``, beside the ``old_quantity`` of its ``previous_day``."""
+    history = holding_history()
+    return quantities.select(
+        *HOLDING,
+        DAY,
+        F.lag(DAY).over(history).alias("previous_day"),
+        F.lag("quantity").over(history).alias("old_quantity"),
+        F.col("quantity").alias("new_quantity"),
+    ).where(F.col("previous_day").isNotNull())
+
+
 def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows of a data folder."""
     return read_table(spark, data_dir, "raw_snapshots")

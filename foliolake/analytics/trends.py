@@ -94,13 +94,14 @@ def trend_lines(weights: DataFrame, min_days: int = 5) -> DataFrame:
     """The least-squares line of each holding's weight on calendar days since its first."""
     day, weight = F.unix_date(DAY), F.col("weight")
     is_flat, slope = F.min(weight) == F.max(weight), F.regr_slope(weight, day)
+    intercept = F.avg(weight) - slope * (F.avg(day) - F.min(day))
     return (
         weights.groupBy(*HOLDING)
         .agg(
             F.min(DAY).alias("first_day"),
             F.count("*").alias("n_days"),
             F.when(is_flat, 0.0).otherwise(slope).alias("slope"),
-            F.when(is_flat, F.min(weight)).otherwise(F.avg(weight) - slope * (F.avg(day) - F.min(day))).alias("intercept"),
+            F.when(is_flat, F.min(weight)).otherwise(intercept).alias("intercept"),
             F.when(~is_flat, F.try_divide(slope * F.covar_pop(weight, day), F.var_pop(weight))).alias("r_squared"),
         )
         .where(F.col("n_days") >= min_days)

@@ -67,7 +67,8 @@ def page_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every fetch, and the dated object key of a stored one."""
-    return outcomes_with_keys(read_table(spark, data_dir, "portfolio_pages"), read_table(spark, data_dir, "index_buckets"))
+    pages = read_table(spark, data_dir, "portfolio_pages")
+    return outcomes_with_keys(pages, read_table(spark, data_dir, "index_buckets"))
 
 
 @query

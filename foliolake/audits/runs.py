@@ -1,19 +1,19 @@
-"""Audits of the refinement runs: their volume, freshness, latency, collisions and retries."""
+"""Audits of the refinement runs: their volume, freshness, latency, collisions, failures and retries."""
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from foliolake.functions.dates import parse_day, seconds_between, time_slot
+from foliolake.functions.dates import parse_day, seconds_between, time_slot, week_start
 from foliolake.operators.cleaning import dated
 from foliolake.operators.graphs import find_roots
 from foliolake.operators.joins import join_spread
 from foliolake.operators.running_totals import running_totals
 from foliolake.registry import query
-from foliolake.schemas import DAY, LOOKBACK_DAYS, SNAPSHOT, SUCCEEDED
+from foliolake.schemas import DAY, LOOKBACK_DAYS, RUNNING, SNAPSHOT, SUCCEEDED
 from foliolake.sources.scratch import Scratch
 from foliolake.sources.tables import read_table
 
@@ -81,7 +81,9 @@ def overlapping_runs(runs: DataFrame) -> DataFrame:
         "run_id", "bucket", "job_date", "scope", F.inline(edges)
     )
     timeline, is_start = ["bucket", "scope"], F.col("is_start")
-    instants = events.groupBy(*timeline, "at").agg(F.count_if(is_start).alias("starts"), F.count_if(~is_start).alias("ends"))
+    instants = events.groupBy(*timeline, "at").agg(
+        F.count_if(is_start).alias("starts"), F.count_if(~is_start).alias("ends")
+    )
     totals = running_totals(
         instants,
         timeline,
@@ -101,6 +103,63 @@ def overlapping_runs(runs: DataFrame) -> DataFrame:
     )
 
 
+def daily_peaks(runs: DataFrame) -> DataFrame:
+    """Per day, the finished runs of all buckets that were in progress, the most at once, and when that first was.
+
+    A run is cut at midnight, which gives every day a timeline of its own.
+    """
+    start, end, day = F.col("started_at"), F.col("ended_at"), F.col("run_day")
+    from_here = F.greatest(start, day.cast("timestamp_ntz"))
+    edges = F.array(
+        F.struct(from_here.alias("at"), F.lit(1).alias("step")), F.struct(end.alias("at"), F.lit(-1).alias("step"))
+    )
+    instants = (
+        runs.where(end > start)
+        .withColumn("run_day", F.explode(F.sequence(start.cast("date"), end.cast("date"))))
+        .where(from_here < end)
+        .select(day, F.inline(edges))
+        .where(F.col("at").cast("date") == day)
+        .groupBy(day, "at")
+        .agg(F.sum("step").alias("step"), F.count_if(F.col("step") > 0).alias("starts"))
+    )
+    block = time_slot(F.col("at"), _SWEEP_BLOCK)
+    return (
+        running_totals(instants, ["run_day"], "at", block, {"in_progress": F.col("step")})
+        .groupBy(day)
+        .agg(
+            F.sum("starts").alias("n_runs"),
+            F.max("in_progress").alias("peak_runs"),
+            F.min(F.struct(-F.col("in_progress"), "at"))["at"].alias("peak_at"),
+        )
+    )
+
+
+def failure_causes(runs: DataFrame) -> DataFrame:
+    """Per week, state and first line of the error: the failed runs, the time lost, and how many were made good.
+
+    A failure is made good if a run for the same bucket and date started later and succeeded.
+    """
+    request, start = ["bucket", "job_date"], F.col("started_at")
+    successes = runs.where(F.col("state") == SUCCEEDED).groupBy(*request).agg(F.max(start).alias("last_success_at"))
+    failures = runs.where(~F.col("state").isin(SUCCEEDED, RUNNING)).select(
+        *request,
+        start,
+        "state",
+        F.substring_index("error_text", "\n", 1).alias("cause"),
+        F.greatest(seconds_between(start, F.col("ended_at")), F.lit(0.0)).alias("seconds"),
+    )
+    return (
+        join_spread(failures, successes, request, "left")
+        .groupBy(week_start(start.cast("date")).alias("week_start"), "state", "cause")
+        .agg(
+            F.count("*").alias("n_runs"),
+            F.count_distinct("bucket").alias("n_indexes"),
+            F.sum("seconds").alias("lost_seconds"),
+            F.count_if(F.col("last_success_at") > start).alias("n_made_good"),
+        )
+    )
+
+
 def retry_chains(runs: DataFrame, scratch: Scratch) -> DataFrame:
     """Every run's first attempt, its place in that chain, the chain's size and whether it ever succeeded.
 
@@ -140,7 +199,7 @@ def _successes(runs: DataFrame) -> DataFrame:
     return succeeded.select("bucket", parse_day(F.col("job_date")).alias(DAY), "started_at", "ended_at")
 
 
-def _bucket_lookback():
+def _bucket_lookback() -> WindowSpec:
     return Window.partitionBy("bucket").orderBy(F.unix_date(DAY)).rangeBetween(1 - LOOKBACK_DAYS, 0)
 
 
@@ -168,6 +227,18 @@ def overlapping_refine_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlapping_runs(read_table(spark, data_dir, "refine_runs"))
 
 
+@query
+def peak_run_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most runs that were in progress at once on each day, to size the job service's limit."""
+    return daily_peaks(read_table(spark, data_dir, "refine_runs"))
+
+
+@query
+def run_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why runs failed each week, how much time that cost, and how many failures a later run made good."""
+    return failure_causes(read_table(spark, data_dir, "refine_runs"))
+
+
 @query
 def run_retry_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run traced back through its retries, and whether its chain ever succeeded."""

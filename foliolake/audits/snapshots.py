@@ -68,7 +68,8 @@ def snapshot_quality(raw: DataFrame) -> DataFrame:
         F.sum(n - F.col("n_quantities")).alias("n_bad_quantities"),
         F.sum("weight").alias("weight_sum"),
     )
-    return report.withColumn("sums_to_100", F.coalesce(F.round("weight_sum", 6).between(*WEIGHT_SUM_RANGE), F.lit(False)))
+    is_complete = F.round("weight_sum", 6).between(*WEIGHT_SUM_RANGE)
+    return report.withColumn("sums_to_100", F.coalesce(is_complete, F.lit(False)))
 
 
 def session_gaps(indexes: DataFrame, calendar: DataFrame, raw: DataFrame, last_due_day: date) -> DataFrame:
@@ -167,7 +168,8 @@ def missing_session_gaps(spark: SparkSession, data_dir: str, last_due_day: date
 @query
 def repeated_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshots that merely repeat the one before, which flatters volatility."""
-    return unchanged_snapshots(read_table(spark, data_dir, "raw_snapshots"), read_table(spark, data_dir, "market_calendar"))
+    raw = read_table(spark, data_dir, "raw_snapshots")
+    return unchanged_snapshots(raw, read_table(spark, data_dir, "market_calendar"))
 
 
 @query

@@ -44,6 +44,21 @@ def objects_to_replace(redeliveries: DataFrame, objects: DataFrame) -> DataFrame
     )
 
 
+def listing_mismatches(raw: DataFrame, objects: DataFrame) -> DataFrame:
+    """The raw files that hold rows but are ``not_listed``, and the listed Parquet files with ``no_rows``."""
+    key, folder_key = F.col("object_key"), F.concat(F.lit(DAY_FOLDER_PREFIX), "dt", F.lit("/"), "file_name")
+    files = raw.groupBy("bucket", folder_key.alias("object_key")).agg(F.count("*").alias("n_rows"))
+    listed = objects.where(key.startswith(DAY_FOLDER_PREFIX)).select("bucket", key, "size_bytes")
+    problem = F.when(F.col("size_bytes").isNull(), "not_listed").when(
+        F.col("n_rows").isNull() & key.endswith(PARQUET_SUFFIX), "no_rows"
+    )
+    return (
+        files.join(listed, ["bucket", "object_key"], "full")
+        .select("bucket", key, problem.alias("problem"), "n_rows", "size_bytes")
+        .where(F.col("problem").isNotNull())
+    )
+
+
 def storage_rollup(objects: DataFrame) -> DataFrame:
     """Objects and bytes per bucket and top folder, with totals in which the other column is null."""
     key, size = F.col("object_key"), F.col("size_bytes")
@@ -75,6 +90,12 @@ def raw_partition_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
+def raw_listing_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw files that the storage listing lacks, and listed raw files that gave no rows."""
+    return listing_mismatches(read_table(spark, data_dir, "raw_snapshots"), read_table(spark, data_dir, "lake_objects"))
+
+
 @query
 def lake_storage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the lake's objects and bytes lie, and how many are tiny Parquet files."""

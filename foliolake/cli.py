@@ -18,8 +18,8 @@ from foliolake.plans.constituents import merge_states, merge_versions
 from foliolake.plans.daily_load import daily_load
 from foliolake.plans.ingest import ingest
 from foliolake.plans.raw_upkeep import compact, validate
-from foliolake.plans.refine import backfill, publish_day, publish_latest_only
-from foliolake.plans.repair import apply_redeliveries, resume_unfinished
+from foliolake.plans.refine import backfill, publish_day, publish_latest_only, publish_snapshots
+from foliolake.plans.repair import apply_redeliveries, resume_unfinished, verify
 from foliolake.plans.requests import refine_requested, store_requests
 from foliolake.plans.serve import run_sql
 from foliolake.registry import all_queries
@@ -111,7 +111,10 @@ def _add_refining_jobs(commands) -> None:
     latest = _add_job(commands, "publish-latest", "publish only each index's newest day", _latest, layout="ticker")
     requested = _add_job(commands, "refine-requested", "refine the notified days", _refine_requested, "notifications")
     resume = _add_job(commands, "resume", "refine the days whose runs never succeeded", _resume, "runs")
-    for job in (day, history, latest, requested, resume):
+    check = _add_job(commands, "verify", "compare the published days with the raw rows; fail if any differ", _verify)
+    check.add_argument("--repair", action="store_true", help="republish the days that differ instead of failing")
+    _add_range_options(check)
+    for job in (day, history, latest, requested, resume, check):
         _add_source_option(job)
 
     load = _add_job(commands, "daily-load", "ingest pages, then publish their days", _daily_load, "pages")
@@ -143,7 +146,9 @@ def _add_job(commands, name: str, purpose: str, job: Job, *inputs: str, layout:
     lake = parser.add_argument_group("lake")
     lake.add_argument("--lake", required=True, metavar="URI", help="the target location")
     lake.add_argument("--table", default=DEFAULT_TABLE, help="the refined table's catalog name (%(default)s)")
-    lake.add_argument("--layout", choices=["day", "ticker"], default=layout, help="of a new refined table (%(default)s)")
+    lake.add_argument(
+        "--layout", choices=["day", "ticker"], default=layout, help="of a new refined table (%(default)s)"
+    )
     lake.add_argument("--shards", type=int, default=1, help="folders per day in a new lake (%(default)s)")
     lake.add_argument("--numbers", choices=[kind.value for kind in NumberFormat], default=NumberFormat.BRAZILIAN.value)
     lake.add_argument("--lookback-days", type=int, default=LOOKBACK_DAYS, metavar="N")
@@ -252,6 +257,17 @@ def _resume(lake: Lake, args: Namespace) -> None:
     resume_unfinished(_input(lake, args, "runs"), _raw(lake, args), lake)
 
 
+def _verify(lake: Lake, args: Namespace) -> None:
+    raw = _raw(lake, args)
+    differing = verify(raw, lake, args.first, args.last)
+    if differing.isEmpty():
+        return
+    differing.show(truncate=False)
+    if not args.repair:
+        raise SystemExit(f"{differing.count()} published days differ from the raw rows")
+    publish_snapshots(raw, lake, differing)
+
+
 def _daily_load(lake: Lake, args: Namespace) -> None:
     daily_load(_input(lake, args, "pages"), lake, args.cascade)
 

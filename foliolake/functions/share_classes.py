@@ -14,3 +14,8 @@ def share_kind(share_class: Column) -> Column:
     """One of :data:`SHARE_KINDS`, whatever the case and spacing; ``other`` also for null."""
     matches = [F.when(share_class.rlike(rf"(?i)^ *{word}( |\z)"), kind) for kind, word in _KIND_WORDS.items()]
     return F.coalesce(*matches, F.lit("other"))
+
+
+def payout_flag(share_class: Column) -> Column:
+    """The word such as ``ED`` or ``EJ`` that marks a share as trading without a payout; null if it has none."""
+    return F.upper(F.regexp_substr(share_class, F.lit(r"(?i)(?<= )E[A-Z]{1,3}(?= |\z)")))

@@ -43,7 +43,9 @@ def month_end_cases(raw: DataFrame, scratch: Scratch) -> DataFrame:
     tickers = scratch.table(
         rows.groupBy(*HOLDING, "month").agg(F.max(F.struct(DAY, "percentual_part")).alias("last"), days_seen)
     )
-    months = tickers.groupBy("bucket", "month").agg(F.max(f"last.{DAY}").alias("as_of"), F.bit_or("days_seen").alias("days"))
+    months = tickers.groupBy("bucket", "month").agg(
+        F.max(f"last.{DAY}").alias("as_of"), F.bit_or("days_seen").alias("days")
+    )
     next_month = F.add_months("month", 1)
     has_successor = F.lead("month").over(Window.partitionBy("bucket").orderBy("month")) == next_month
     stays = F.lead("month").over(Window.partitionBy(*HOLDING).orderBy("month")).eqNullSafe(next_month)
@@ -77,7 +79,10 @@ def estimate_exit_risk(raw: DataFrame, first_held_out_day: date, scratch: Scratc
     has_both_outcomes = dict(cases.groupBy(is_training).agg(F.min("label") < F.max("label")).collect())
 
     if has_both_outcomes.get(True):
-        stages = [VectorAssembler(inputCols=_FEATURES, outputCol="features"), LogisticRegression(regParam=1e-3, tol=1e-5)]
+        stages = [
+            VectorAssembler(inputCols=_FEATURES, outputCol="features"),
+            LogisticRegression(regParam=1e-3, tol=1e-5),
+        ]
         scored = Pipeline(stages=stages).fit(training).transform(held_out)
         scored = scored.withColumn("exit_risk", vector_to_array("probability")[1])
     else:
@@ -92,6 +97,8 @@ def estimate_exit_risk(raw: DataFrame, first_held_out_day: date, scratch: Scratc
 
 
 @query
-def index_exit_risk(spark: SparkSession, data_dir: str, first_held_out_day: date = DEFAULT_FIRST_HELD_OUT_DAY) -> DataFrame:
+def index_exit_risk(
+    spark: SparkSession, data_dir: str, first_held_out_day: date = DEFAULT_FIRST_HELD_OUT_DAY
+) -> DataFrame:
     """Each constituent's chance of being out of its index a month later, on the months not trained on."""
     return estimate_exit_risk(read_raw(spark, data_dir), first_held_out_day, Scratch(spark)).predictions

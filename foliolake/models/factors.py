@@ -67,7 +67,9 @@ def fit_factors(weights: DataFrame, scratch: Scratch, n_factors: int = 3, min_da
 
     days = distinct_days(series.select(F.inline("changes")))
     all_days = F.split(F.lit(",".join(map(str, days))), ",").cast("array<date>")
-    unseen = F.transform(F.array_except(all_days, f"changes.{DAY}"), lambda day: F.struct(day.alias(DAY), F.lit(0.0).alias("change")))
+    unseen = F.transform(
+        F.array_except(all_days, f"changes.{DAY}"), lambda day: F.struct(day.alias(DAY), F.lit(0.0).alias("change"))
+    )
     vectors = series.withColumn("values", F.sort_array(F.concat("changes", unseen))["change"])
 
     # PCA subtracts each day's mean, which would hide a market-wide factor. Mirrored rows have mean 0.

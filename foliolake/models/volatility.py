@@ -68,12 +68,20 @@ def forecast_volatility(weights: DataFrame, first_held_out_week: date, scratch:
     if training.isEmpty():
         predicted = held_out.withColumn("prediction", F.col("recent_volatility"))
     else:
-        stages = [VectorAssembler(inputCols=_FEATURES, outputCol="features"), LinearRegression(solver="normal", regParam=1e-4)]
+        stages = [
+            VectorAssembler(inputCols=_FEATURES, outputCol="features"),
+            LinearRegression(solver="normal", regParam=1e-4),
+        ]
         predicted = Pipeline(stages=stages).fit(training).transform(held_out)
 
     forecast = F.least(F.greatest(F.exp("prediction") - TICK, F.lit(0.0)), F.lit(100.0))
-    predictions = predicted.select(*HOLDING, "week_start", "current_volatility", "next_volatility", forecast.alias("forecast"))
-    errors = [F.avg(F.abs(_log(F.col(guess)) - _log(F.col("next_volatility")))) for guess in ("forecast", "current_volatility")]
+    predictions = predicted.select(
+        *HOLDING, "week_start", "current_volatility", "next_volatility", forecast.alias("forecast")
+    )
+    errors = [
+        F.avg(F.abs(_log(F.col(guess)) - _log(F.col("next_volatility"))))
+        for guess in ("forecast", "current_volatility")
+    ]
     model_error, baseline_error = predictions.agg(*errors).first()
     log.info("Held-out error: forecast %s, current volatility %s", model_error, baseline_error)
     return HeldOutResult(predictions, model_error, baseline_error)

@@ -11,7 +11,7 @@ before the shuffle, and adaptive execution splits it in the join.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import MAXYEAR, MINYEAR, date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -45,7 +45,9 @@ class Rules:
             raise ValueError(f"The lookback must span at least one day, not {self.lookback_days}")
 
 
-def refine_range(raw: DataFrame, first: date | None = None, last: date | None = None, rules: Rules = Rules()) -> DataFrame:
+def refine_range(
+    raw: DataFrame, first: date | None = None, last: date | None = None, rules: Rules = Rules()
+) -> DataFrame:
     """Refine every day from ``first`` to ``last`` in one pass; by default the whole history."""
     history = between_days(raw, first and with_lookback([first], rules.lookback_days)[0], last)
     wanted = F.lit(True) if first is None else F.col("dt") >= first.isoformat()
@@ -54,12 +56,7 @@ def refine_range(raw: DataFrame, first: date | None = None, last: date | None =
 
 def refine_snapshots(raw: DataFrame, snapshots: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Refine the bucket and day pairs of ``snapshots`` in one pass, moving no rows but their lookbacks."""
-    lookback = days_from(lookback_start(F.col(DAY), rules.lookback_days), rules.lookback_days)
-    needed = (
-        snapshots.select("bucket", F.posexplode(lookback).alias("place", DAY))
-        .groupBy(*SNAPSHOT)
-        .agg((F.max("place") == rules.lookback_days - 1).alias("wanted"))
-    )
+    needed = lookback_snapshots(snapshots, rules.lookback_days)
     return _refine(raw, join_spread(dated(raw), needed, SNAPSHOT), rules)
 
 
@@ -73,9 +70,21 @@ def class_totals(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*SHARE_CLASS).agg(*[total.alias(name) for name, total in _class_aggregates().items()])
 
 
+def lookback_snapshots(snapshots: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
+    """The bucket and day pairs that refining the given ones reads, each once; the given ones are ``wanted``."""
+    lookback = days_from(lookback_start(F.col(DAY), days), days)
+    return (
+        snapshots.select("bucket", F.posexplode(lookback).alias("place", DAY))
+        .where(F.year(DAY) >= MINYEAR)
+        .groupBy(*SNAPSHOT)
+        .agg((F.max("place") == days - 1).alias("wanted"))
+    )
+
+
 def dependent_snapshots(changed: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
     """The changed bucket and day pairs, and the later days whose lookback holds one of them."""
-    return changed.select("bucket", F.explode(days_from(F.col(DAY), days)).alias(DAY)).distinct()
+    later = changed.select("bucket", F.explode(days_from(F.col(DAY), days)).alias(DAY))
+    return later.where(F.year(DAY) <= MAXYEAR).distinct()
 
 
 def _refine(raw: DataFrame, history: DataFrame, rules: Rules) -> DataFrame:

@@ -103,7 +103,8 @@ def _merged_versions(versions: DataFrame) -> DataFrame:
         F.lead("valid_from").over(history) <= last_day
     )
     spans = F.when(overlaps, F.transform("days", lambda day: F.array(day))).otherwise(F.array("days"))
-    return _versions(versions.withColumn("spans", spans).select(*HOLDING, *_ATTRIBUTES, F.explode("spans").alias("days")))
+    reopened = versions.withColumn("spans", spans).select(*HOLDING, *_ATTRIBUTES, F.explode("spans").alias("days"))
+    return _versions(reopened)
 
 
 def _two_loads(raw: DataFrame, second_load: date) -> list[DataFrame]:
@@ -111,7 +112,9 @@ def _two_loads(raw: DataFrame, second_load: date) -> list[DataFrame]:
 
 
 @query
-def current_constituents_upsert(spark: SparkSession, data_dir: str, second_load: date = DEFAULT_SECOND_LOAD) -> DataFrame:
+def current_constituents_upsert(
+    spark: SparkSession, data_dir: str, second_load: date = DEFAULT_SECOND_LOAD
+) -> DataFrame:
     """Merge the history before a date, then the rest, into a new lake and return the latest states."""
     with Lake.temporary(spark) as lake:
         for load in _two_loads(read_raw(spark, data_dir), second_load):
@@ -120,7 +123,9 @@ def current_constituents_upsert(spark: SparkSession, data_dir: str, second_load:
 
 
 @query
-def constituent_attribute_history(spark: SparkSession, data_dir: str, second_load: date = DEFAULT_SECOND_LOAD) -> DataFrame:
+def constituent_attribute_history(
+    spark: SparkSession, data_dir: str, second_load: date = DEFAULT_SECOND_LOAD
+) -> DataFrame:
     """Merge the history before a date, then the rest, into a new lake and return the versions."""
     with Lake.temporary(spark) as lake:
         for load in _two_loads(read_raw(spark, data_dir), second_load):

@@ -36,7 +36,8 @@ def compact(raw: DataFrame, lake: Lake) -> DataFrame:
     days = lake.scratch.table(sizes.join(newest.select(*SNAPSHOT, "newest.*"), SNAPSHOT))
 
     delivery = [*SNAPSHOT, "landed_at"]
-    kept = join_spread(rows.select(*delivery, "dt", *RAW_VALUES).distinct(), days.select(*delivery, "file_name"), delivery)
+    distinct = rows.select(*delivery, "dt", *RAW_VALUES).distinct()
+    kept = join_spread(distinct, days.select(*delivery, "file_name"), delivery)
     lake.raw.replace_snapshots(kept, days)
 
     written = dated(lake.raw.read()).groupBy(*SNAPSHOT).agg(F.count("*").alias("rows_after"))
@@ -105,4 +106,4 @@ def validate_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the existing snapshots into a new lake and return the quarantined rows."""
     lake = Lake.temporary(spark)
     validate(read_table(spark, data_dir, "raw_snapshots"), lake)
-    return quarantine(lake).read().select("bucket", "dt", "file_name", "codigo", "participacao", "qtd_teorica", "reason")
+    return quarantine(lake).read().drop("landed_at", "acao", "tipo")

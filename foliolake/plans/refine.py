@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from foliolake.functions.dates import parse_day, with_lookback
 from foliolake.operators.cleaning import dated, distinct_days
-from foliolake.operators.refining import dependent_snapshots, refine_range, refine_snapshots
+from foliolake.operators.refining import dependent_snapshots, lookback_snapshots, refine_range, refine_snapshots
 from foliolake.registry import query
 from foliolake.schemas import DAY, SNAPSHOT, SUCCEEDED
 from foliolake.sources.lake import Lake
-from foliolake.sources.snapshots import SnapshotExport, SnapshotSource, in_scope
+from foliolake.sources.snapshots import SnapshotExport, SnapshotSource
 
 log = logging.getLogger(__name__)
 
@@ -56,7 +56,7 @@ def publish_day(raw: SnapshotSource, lake: Lake, day: date, job_name: str, repla
     history = raw.read(with_lookback([day], lake.rules.lookback_days))
     rows = refine_range(history, day, day, lake.rules)
     if replace_table:
-        _replace_everything(raw, lake, rows, [day])
+        _replace_everything(raw, lake, rows)
     else:
         _replace_days(raw, lake, rows, [day])
 
@@ -86,10 +86,9 @@ def publish_snapshots(raw: SnapshotSource, lake: Lake, snapshots: DataFrame, cas
     With ``cascade``, the later days whose lookback holds one of them are republished too. Returns each
     pair once with its ``output_rows``; a pair without raw rows has 0 and ends up with no refined rows.
     """
-    pairs = snapshots.select(*SNAPSHOT).where(in_scope(raw))
+    pairs = snapshots.select(*SNAPSHOT).where(raw.speaks_for())
     wanted = lake.scratch.table(dependent_snapshots(pairs, lake.rules.lookback_days) if cascade else pairs.distinct())
-    days = distinct_days(wanted)
-    history = raw.read(with_lookback(days, lake.rules.lookback_days))
+    history = raw.read_covering(lookback_snapshots(wanted, lake.rules.lookback_days))
     lake.refined.replace_snapshots(refine_snapshots(history, wanted, lake.rules), wanted)
 
     sizes = dated(history).groupBy(*SNAPSHOT).agg(F.count("*").alias("output_rows"))
@@ -120,9 +119,8 @@ def backfill(raw: SnapshotSource, lake: Lake, first: date | None = None, last: d
 def publish_latest_only(raw: SnapshotSource, lake: Lake) -> None:
     """Make each index's newest day the whole refined table, dropping everything published before."""
     latest = lake.scratch.table(dated(raw.read()).groupBy("bucket").agg(F.max(DAY).alias(DAY)))
-    days = distinct_days(latest)
-    history = raw.read(with_lookback(days, lake.rules.lookback_days))
-    _replace_everything(raw, lake, refine_snapshots(history, latest, lake.rules), days)
+    history = raw.read_covering(lookback_snapshots(latest, lake.rules.lookback_days))
+    _replace_everything(raw, lake, refine_snapshots(history, latest, lake.rules))
 
 
 def _replace_days(raw: SnapshotSource, lake: Lake, rows: DataFrame, days: Collection[date]) -> None:
@@ -134,10 +132,11 @@ def _replace_days(raw: SnapshotSource, lake: Lake, rows: DataFrame, days: Collec
         lake.refined.replace_partitions(rows, days)
 
 
-def _replace_everything(raw: SnapshotSource, lake: Lake, rows: DataFrame, days: Collection[date]) -> None:
-    """Make ``rows``, which lie on those days, all that the source's indexes have published."""
+def _replace_everything(raw: SnapshotSource, lake: Lake, rows: DataFrame) -> None:
+    """Make ``rows`` all that the source's indexes have published."""
     if raw.buckets:
-        _replace_days(raw, lake, rows, {*days, *lake.refined.days()})
+        rows = lake.scratch.table(rows)
+        _replace_days(raw, lake, rows, {*distinct_days(rows), *lake.refined.days()})
     else:
         lake.refined.overwrite(rows)
 

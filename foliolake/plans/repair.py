@@ -1,20 +1,23 @@
-"""Repairs of the refined table: corrected snapshots, and runs that never finished."""
+"""Repairs of the refined table: corrected snapshots, runs that never finished, and days that are out of date."""
 
 from __future__ import annotations
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foliolake.audits.restatements import differing_snapshots
 from foliolake.functions.dates import parse_day
 from foliolake.operators.deliveries import newest_deliveries, newest_rows
+from foliolake.operators.refining import refine_range
 from foliolake.plans.refine import publish_snapshots
 from foliolake.registry import query
 from foliolake.schemas import DAY, SNAPSHOT, SUCCEEDED
 from foliolake.sources.lake import Lake
 from foliolake.sources.parquet_table import ParquetTable
-from foliolake.sources.snapshots import SnapshotExport, SnapshotSource, in_scope
+from foliolake.sources.snapshots import SnapshotExport, SnapshotSource
 from foliolake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -58,7 +61,7 @@ def resume_unfinished(runs: DataFrame, raw: SnapshotSource, lake: Lake) -> int:
     The days are recorded only once they are published, so a restart that stops is safe to repeat.
     """
     record = resumed_days(lake)
-    pending = lake.scratch.table(unfinished_days(runs.where(in_scope(raw)), record.read()))
+    pending = lake.scratch.table(unfinished_days(runs.where(raw.speaks_for()), record.read()))
     n_pending = pending.count()
     if n_pending:
         record.append(publish_snapshots(raw, lake, pending).join(pending, SNAPSHOT))
@@ -66,6 +69,16 @@ def resume_unfinished(runs: DataFrame, raw: SnapshotSource, lake: Lake) -> int:
     return n_pending
 
 
+def verify(raw: SnapshotSource, lake: Lake, first: date | None = None, last: date | None = None) -> DataFrame:
+    """The bucket and day pairs, by default of all days, whose published rows are not what the raw rows give.
+
+    Passing the result to ``publish_snapshots`` puts exactly those right.
+    """
+    days = [day for day in lake.refined.days() if (first or date.min) <= day <= (last or date.max)]
+    published = lake.refined.read(days).where(raw.speaks_for())
+    return lake.scratch.table(differing_snapshots(published, refine_range(raw.read(), first, last, lake.rules)))
+
+
 @query
 def refine_redelivered_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the redeliveries to a new lake that holds the existing snapshots; return the affected days."""

@@ -15,7 +15,7 @@ from foliolake.schemas import DAY, SNAPSHOT
 from foliolake.sources.lake import Lake
 from foliolake.sources.notifications import accepted_requests, route_records, unusable_records
 from foliolake.sources.parquet_table import ParquetTable
-from foliolake.sources.snapshots import SnapshotExport, SnapshotSource, in_scope
+from foliolake.sources.snapshots import SnapshotExport, SnapshotSource
 from foliolake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -60,7 +60,8 @@ def store_requests(notifications: DataFrame, lake: Lake) -> dict[str, int]:
 
 def refine_requested(notifications: DataFrame, raw: SnapshotSource, lake: Lake, cascade: bool = False) -> RequestReport:
     """Refine every bucket and day that the notifications ask for, once, however often they ask."""
-    distinct = accepted_requests(route_records(notifications)).where(in_scope(raw)).select("bucket", "job_date").distinct()
+    accepted = accepted_requests(route_records(notifications)).where(raw.speaks_for())
+    distinct = accepted.select("bucket", "job_date").distinct()
     requests = lake.scratch.table(distinct.withColumn(DAY, parse_day(F.col("job_date"))))
     published = publish_snapshots(raw, lake, requests.where(F.col(DAY).isNotNull()), cascade)
 

@@ -14,8 +14,9 @@ FETCH = ["bucket", "fetched_at"]
 # The rolling metrics of a day cover that day and the six calendar days before it.
 LOOKBACK_DAYS = 7
 
-# The state of a refinement run that published its day.
+# The states of a refinement run that published its day, and of one that has not ended. Any other is a failure.
 SUCCEEDED = "SUCCEEDED"
+RUNNING = "RUNNING"
 
 # Record fields of the portfolio service, spelled as it sends them, and their raw column names.
 FEED_FIELDS = {

@@ -8,8 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 SETTINGS = {
-    # Rows meet their group's aggregates in joins so that a hot group can be split; this makes
-    # Spark split it even where that costs the next step a shuffle.
+    # Rows meet their group's aggregates in joins, so that adaptive execution can split a hot group.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -58,10 +58,8 @@ class Lake:
 
     def reopened(self) -> Lake:
         """The same lake with intermediate tables of its own, for work that runs beside other work."""
-        by_ticker = isinstance(self.refined, RefinedTableByTicker)
-        return Lake(
-            self.spark, self.root, table_name=self.refined.name, by_ticker=by_ticker, shards=self._shards, rules=self.rules
-        )
+        layout = {"by_ticker": isinstance(self.refined, RefinedTableByTicker), "shards": self._shards}
+        return Lake(self.spark, self.root, table_name=self.refined.name, rules=self.rules, **layout)
 
     def table(self, name: str, schema: str, partition_by: Mapping[str, Column] | None = None) -> ParquetTable:
         """A table that a job keeps beside the two layers."""

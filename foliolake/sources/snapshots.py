@@ -2,35 +2,45 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Collection, Sequence
 from datetime import date
-from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliolake.operators.cleaning import dated
+from foliolake.operators.cleaning import dated, distinct_days
 from foliolake.schemas import DAY, RAW_ROWS, RAW_VALUES
 from foliolake.sources.folders import Folder
 from foliolake.sources.parquet_table import ParquetTable, shard_level, stored_shards
 from foliolake.sources.tables import file_stream, read_table, stream_table
 
 
-class SnapshotSource(Protocol):
+class SnapshotSource(ABC):
     """Raw rows that can be read for some days only, and watched for new files.
 
     A source that holds only some indexes names them in ``buckets``. The jobs then leave the published
     rows of all others alone instead of taking them for withdrawn.
     """
 
-    buckets: Sequence[str]
+    buckets: Sequence[str] = ()
 
+    @abstractmethod
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows of those days; by default all rows, invalid ``dt`` included."""
 
+    @abstractmethod
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The rows as their files arrive."""
 
+    def read_covering(self, snapshots: DataFrame) -> DataFrame:
+        """The rows of those bucket and day pairs, and as few others as the source's layout allows."""
+        return self.read(distinct_days(snapshots))
+
+    def speaks_for(self) -> Column:
+        """Whether a row's bucket is one that this source holds."""
+        return F.col("bucket").isin(*self.buckets) if self.buckets else F.lit(True)
+
 
 def day_layout(folder: Folder, day: str, shards: int) -> dict[str, Column]:
     """Folder levels for rows that are replaced by bucket and day.
@@ -42,11 +52,9 @@ def day_layout(folder: Folder, day: str, shards: int) -> dict[str, Column]:
     return {day: F.col(day), **(shard_level(shards) if shards > 1 else {})}
 
 
-class RawLayer(ParquetTable):
+class RawLayer(ParquetTable, SnapshotSource):
     """The snapshots of all indexes, values uncast, as Snappy Parquet in ``dt=YYYY-MM-DD`` folders."""
 
-    buckets = ()
-
     def __init__(self, spark: SparkSession, path: str, shards: int = 1) -> None:
         super().__init__(spark, path, RAW_ROWS, day_layout(Folder(spark, path), "dt", shards), ["bucket"])
 
@@ -57,7 +65,10 @@ class RawLayer(ParquetTable):
 
     def replace_snapshots(self, rows: DataFrame, snapshots: DataFrame) -> None:
         """Make ``rows`` the only rows of the bucket and day pairs in ``snapshots``."""
-        self.replace_keys(rows, snapshots.select("bucket", F.col(DAY).cast("string").alias("dt")))
+        self.replace_keys(rows, _raw_keys(snapshots))
+
+    def read_covering(self, snapshots: DataFrame) -> DataFrame:
+        return self.read_near(_raw_keys(snapshots))
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The rows of new files. A rewritten folder has new files, so all its rows arrive again."""
@@ -65,11 +76,9 @@ class RawLayer(ParquetTable):
         return self._from_stored(reader.parquet(self.path))
 
 
-class SnapshotExport:
+class SnapshotExport(SnapshotSource):
     """The table ``raw_snapshots`` of a data folder, where ``dt`` is an ordinary column."""
 
-    buckets = ()
-
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self._spark, self._data_dir = spark, data_dir
 
@@ -80,7 +89,7 @@ class SnapshotExport:
         return stream_table(self._spark, self._data_dir, "raw_snapshots", files_per_batch)
 
 
-class IndexFolder:
+class IndexFolder(SnapshotSource):
     """One index's own ``dt=YYYY-MM-DD`` folders, written by another tool with the five raw columns only.
 
     The file name and landing time come from the files themselves.
@@ -109,7 +118,7 @@ class IndexFolder:
         )
 
 
-class ChosenIndexes:
+class ChosenIndexes(SnapshotSource):
     """The part of another source that belongs to the given indexes."""
 
     def __init__(self, source: SnapshotSource, buckets: Sequence[str]) -> None:
@@ -120,15 +129,17 @@ class ChosenIndexes:
         self.buckets = tuple(buckets)
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
-        return self._source.read(days).where(in_scope(self))
+        return self._source.read(days).where(self.speaks_for())
+
+    def read_covering(self, snapshots: DataFrame) -> DataFrame:
+        return self._source.read_covering(snapshots).where(self.speaks_for())
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        return self._source.stream(files_per_batch).where(in_scope(self))
+        return self._source.stream(files_per_batch).where(self.speaks_for())
 
 
-def in_scope(source: SnapshotSource) -> Column:
-    """Whether a row's bucket is one that the source speaks for."""
-    return F.col("bucket").isin(*source.buckets) if source.buckets else F.lit(True)
+def _raw_keys(snapshots: DataFrame) -> DataFrame:
+    return snapshots.select("bucket", F.col(DAY).cast("string").alias("dt"))
 
 
 def _on_days(raw: DataFrame, days: Collection[date] | None) -> DataFrame:

@@ -15,7 +15,9 @@ from foliolake.sources.tables import read_table
 def event_records_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per notified record, with its event, its bucket and its key as it was sent."""
     records = flatten_records(read_table(spark, data_dir, "object_notifications"))
-    return records.where(F.col("record_index") >= 0).select("delivery_id", "record_index", "event_name", "bucket", "encoded_key")
+    return records.where(F.col("record_index") >= 0).select(
+        "delivery_id", "record_index", "event_name", "bucket", "encoded_key"
+    )
 
 
 @query

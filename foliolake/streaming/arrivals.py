@@ -64,7 +64,9 @@ def run_matches(lake: Lake) -> ParquetTable:
     return lake.table("run_matches", schema, {"day": parse_day(F.col("job_date"))})
 
 
-def match_arrivals_to_runs(objects: DataFrame, runs: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
+def match_arrivals_to_runs(
+    objects: DataFrame, runs: DataFrame, lake: Lake, interval: str | None = None
+) -> StreamingQuery:
     """Keep every raw file matched with the runs for its bucket and date that started soon after it.
 
     An outer join of two streams needs a watermark and would lose late rows. Both streams go to one
@@ -77,10 +79,12 @@ def match_arrivals_to_runs(objects: DataFrame, runs: DataFrame, lake: Lake, inte
     starts = runs.select(*_REQUEST, F.col("started_at").alias("at"), "run_id")
 
     def handle(lake: Lake, batch: DataFrame, batch_id: int) -> None:
-        inbox = Inbox(lake, "match_inbox", _EVENTS, parse_day(F.col("job_date")))
+        day = parse_day(F.col("job_date"))
+        inbox = Inbox(lake, "match_inbox", _EVENTS, day)
         inbox.add(batch, batch_id)
         touched = lake.scratch.table(batch.select(*_REQUEST).distinct())
-        events = lake.scratch.table(join_spread(inbox.read(touched), touched, _REQUEST, "left_semi").distinct())
+        known = inbox.read(row[0] for row in touched.select(day).distinct().collect())
+        events = lake.scratch.table(join_spread(known, touched, _REQUEST, "left_semi").distinct())
         run_matches(lake).replace_keys(match_runs(events), touched)
 
     return start_stream(files.unionByName(starts, allowMissingColumns=True), lake, "run_matches", handle, interval)
@@ -101,7 +105,12 @@ def match_runs(events: DataFrame, window: timedelta = MATCH_WINDOW) -> DataFrame
         .unionByName(runs.select(*_REQUEST, (at - window).alias("at"), run.alias("next")), allowMissingColumns=True)
         .unionByName(files.select(*_REQUEST, at), allowMissingColumns=True)
         .groupBy(*_REQUEST, "at")
-        .agg(F.count("own").alias("n_own"), F.min("own").alias("own"), F.count("next").alias("n_next"), F.min("next").alias("next"))
+        .agg(
+            F.count("own").alias("n_own"),
+            F.min("own").alias("own"),
+            F.count("next").alias("n_next"),
+            F.min("next").alias("next"),
+        )
         .withColumn("slot", time_slot(at, window))
     )
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,13 +61,11 @@ class Inbox:
 
     def __init__(self, lake: Lake, name: str, schema: str, day: Column) -> None:
         self._table = lake.table(name, f"{schema}, batch_id BIGINT", {"day": day, "batch_id": F.col("batch_id")})
-        self._day = day
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
         """File a batch. It has folders of its own, so a replay replaces them."""
         self._table.write_partitions(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The rows of the days that ``keys`` belong to; by default all rows."""
-        days = None if keys is None else [row[0] for row in keys.select(self._day).distinct().collect()]
+    def read(self, days: Iterable[date | None] | None = None) -> DataFrame:
+        """The rows that are filed under those days; by default all rows."""
         return self._table.read(days).drop("batch_id")

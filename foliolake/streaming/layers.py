@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from foliolake.operators.cleaning import dated
+from foliolake.functions.dates import parse_day
+from foliolake.operators.cleaning import dated, distinct_days
 from foliolake.operators.joins import join_spread
 from foliolake.plans.ingest import ingest
 from foliolake.plans.refine import backfill, publish_snapshots
@@ -29,9 +30,9 @@ def ingest_as_pages_land(pages: DataFrame, lake: Lake, interval: str | None = No
         day = F.col("fetched_at").cast("date")
         inbox = Inbox(lake, "page_inbox", INPUT_TABLES["portfolio_pages"], day)
         inbox.add(batch, batch_id)
-        touched = lake.scratch.table(batch.select("bucket", "fetched_at").distinct())
-        known = inbox.read(touched).withColumn(DAY, day)
-        ingest(join_spread(known, touched.withColumn(DAY, day).select(*SNAPSHOT).distinct(), SNAPSHOT, "left_semi"), lake, retract=True)
+        touched = lake.scratch.table(batch.select("bucket", day.alias(DAY)).distinct())
+        known = inbox.read(distinct_days(touched)).withColumn(DAY, day)
+        ingest(join_spread(known, touched, SNAPSHOT, "left_semi"), lake, retract=True)
 
     return start_stream(pages, lake, "ingest_pages", handle, interval)
 
@@ -77,10 +78,11 @@ def apply_late_snapshots(redeliveries: DataFrame, lake: Lake, interval: str | No
     """
 
     def handle(lake: Lake, batch: DataFrame, batch_id: int) -> None:
-        inbox = Inbox(lake, "redelivery_inbox", RAW_ROWS, F.col("dt").try_cast("date"))
+        inbox = Inbox(lake, "redelivery_inbox", RAW_ROWS, parse_day(F.col("dt")))
         inbox.add(batch, batch_id)
-        touched = lake.scratch.table(batch.select("bucket", "dt").distinct())
-        apply_redeliveries(join_spread(inbox.read(touched), touched, ["bucket", "dt"], "left_semi"), lake)
+        touched = lake.scratch.table(batch.select(*SNAPSHOT).distinct())
+        known = dated(inbox.read(distinct_days(touched)))
+        apply_redeliveries(join_spread(known, touched, SNAPSHOT, "left_semi"), lake)
 
     return start_stream(dated(redeliveries), lake, "late_snapshots", handle, interval)
 

@@ -52,7 +52,9 @@ def deduplicate_requests(notifications: DataFrame, lake: Lake, interval: str | N
     def handle(lake: Lake, batch: DataFrame, batch_id: int) -> None:
         routed = lake.scratch.table(batch)
         set_aside(lake).add(unusable_records(routed), batch_id)
-        notices = accepted_requests(routed).withColumns({"first_received_at": F.col("received_at"), "n_notices": F.lit(1)})
+        notices = accepted_requests(routed).withColumns(
+            {"first_received_at": F.col("received_at"), "n_notices": F.lit(1)}
+        )
         merge_once(file_requests(lake), _notice_totals(notices), batch_id, _FILE, _notice_totals)
 
     return start_stream(route_records(notifications), lake, "file_requests", handle, interval)

@@ -35,7 +35,18 @@ def june(day: int) -> date:
     return date(2024, 6, day)
 
 
-def raw(day, ticker, weight="1,0", quantity="1.000", *, bucket="alpha", kind="ON", name="ACME", landed=None, file="a.parquet"):
+def raw(
+    day,
+    ticker,
+    weight="1,0",
+    quantity="1.000",
+    *,
+    bucket="alpha",
+    kind="ON",
+    name="ACME",
+    landed=None,
+    file="a.parquet",
+):
     """A raw row; an integer ``day`` is that day of June 2024."""
     dt = june(day).isoformat() if isinstance(day, int) else str(day)
     return bucket, dt, file, at(landed or "2024-06-30T18:00"), ticker, name, kind, weight, quantity
@@ -50,12 +61,18 @@ def page(page_id, number, records, total=1, *, bucket="alpha", fetched="2024-06-
     body = records
     if isinstance(records, list):
         results = [record(entry) if isinstance(entry, str) else entry for entry in records]
-        body = json.dumps({"results": results} if total is None else {"page": {"totalPages": total}, "results": results})
+        body = json.dumps(
+            {"results": results} if total is None else {"page": {"totalPages": total}, "results": results}
+        )
     return page_id, bucket, at(fetched), number, status, body
 
 
 def event(key, bucket="alpha", name="ObjectCreated:Put", time="2024-06-12T18:00:00.000", size=10) -> dict:
-    return {"eventName": name, "eventTime": time, "s3": {"bucket": {"name": bucket}, "object": {"key": key, "size": size}}}
+    return {
+        "eventName": name,
+        "eventTime": time,
+        "s3": {"bucket": {"name": bucket}, "object": {"key": key, "size": size}},
+    }
 
 
 def notification(delivery_id, events, received="2024-06-12T18:01"):
@@ -66,8 +83,8 @@ def notification(delivery_id, events, received="2024-06-12T18:01"):
     return delivery_id, at(received), payload
 
 
-def run(run_id, job_date, state, started="2024-06-12T18:05", ended=None, *, bucket="alpha", retry_of=None):
-    return run_id, bucket, job_date, at(started), ended and at(ended), state, retry_of, None
+def run(run_id, job_date, state, started="2024-06-12T18:05", ended=None, *, bucket="alpha", retry_of=None, error=None):
+    return run_id, bucket, job_date, at(started), ended and at(ended), state, retry_of, error
 
 
 def arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:

@@ -17,7 +17,8 @@ BAD_DAYS = ["oops", "", "2024-6-12", "2024-02-30", "2024-06-12 ", "2024-06-12\n"
 ODD_TICKERS = [None, "", " ", "007", "aaa3", "AAA3 ", "A/B=%2F", "AÇÃO3", "__HIVE_DEFAULT_PARTITION__", "L" * 300]
 ODD_NAMES = [None, "", "  ", " acme ", "ACME", "AÇO S/A", "AÇO S/A"]
 KINDS = ["ON", "ON", "ON NM", " on  nm", "PN", "PNA N1", "UNT", "UNTX", "", None]
-ODD_WEIGHTS = [None, "", "n/a", "NaN", "1e3", " 2,5 ", "2.875", "-1,5", "0,000", "-0,000", "150,0", "1,2,3", "1,5\n", ",5"]
+UNREADABLE_WEIGHTS = [None, "", "n/a", "NaN", "1e3", "1,2,3", "1,5\n", ",5"]
+ODD_WEIGHTS = [*UNREADABLE_WEIGHTS, " 2,5 ", "2.875", "-1,5", "0,000", "-0,000", "150,0"]
 ODD_QUANTITIES = [None, "", "0", "-5", "1,5", " 42 ", "4380195841", "99.999.999.999.999.999.999", "1.0.0"]
 
 
@@ -86,12 +87,37 @@ def _snapshots(rng: random.Random) -> list[tuple]:
             previous = current
         for text in BAD_DAYS:
             rows += _portfolio(rng, bucket, text, 2, datetime(2024, 6, 12, 18))
+    rows += _corporate_actions()
     rows += [raw(12, "HOT3", "0,1", bucket="beta")] * 700
     rows += [raw(day, None, "n/a", None, bucket="hollow", kind=None, name=None) for day in (11, 12)]
     rng.shuffle(rows)
     return rows
 
 
+def _corporate_actions() -> list[tuple]:
+    """One ticker in three indexes: a split that one sees late, a reverse split, a lone jump and two payouts."""
+    days = {
+        3: {"alpha": (100, "ON"), "beta": (70, "ON"), "gamma": (9, "ON")},
+        4: {"alpha": (200, "ON ED NM"), "beta": (140, "on  ed")},
+        5: {"gamma": (18, "ON ED")},
+        6: {"alpha": (1000, "ON EJ"), "beta": (140, "ON EJ"), "gamma": (0, "ON")},
+        7: {"alpha": (100, "ON EJ"), "beta": (14, "ON EXTRA"), "gamma": (-18, None)},
+        8: {"alpha": (200, "ON EJ")},
+    }
+    return [
+        raw(
+            day,
+            "SPLIT3",
+            quantity=str(quantity),
+            bucket=bucket,
+            kind=kind,
+            name="OTHER" if bucket == "gamma" else "SAME",
+        )
+        for day, buckets in days.items()
+        for bucket, (quantity, kind) in buckets.items()
+    ]
+
+
 def _redeliveries(rng: random.Random) -> list[tuple]:
     rows = []
     for _ in range(14):
@@ -102,8 +128,9 @@ def _redeliveries(rng: random.Random) -> list[tuple]:
 
 
 def _pages(rng: random.Random) -> list[tuple]:
-    broken_bodies = [None, "", "null", "[]", "<html>", '{"results": [{"cod": "A"', '{"results": [1]}', '{"results": [null]}']
-    broken_bodies += ['{"results": {}}', '{"page": 3, "results": []}', '{"page": {"totalPages": "2"}}', "{} {}", "{'a': 1}"]
+    broken_bodies = [None, "", "null", "[]", "<html>", "{} {}", "{'a': 1}", '{"results": [{"cod": "A"']
+    broken_bodies += ['{"results": [1]}', '{"results": [null]}', '{"results": {}}']
+    broken_bodies += ['{"page": 3, "results": []}', '{"page": {"totalPages": "2"}}']
     empty_bodies = ["{}", '{"results": null}', '{"page": null, "results": []}']
     ids, rows = count(1), []
     for _ in range(110):
@@ -113,7 +140,9 @@ def _pages(rng: random.Random) -> list[tuple]:
         total = rng.randint(1, 3)
         drift = rng.choice([{}] * 8 + [{"part": None}, {"Tipo": None, "": {"nested": [1]}}])
         for number in [*range(1, total + 1), *rng.choices(range(total + 2), k=rng.choice([0, 0, 1]))]:
-            records = [record(rng.choice(["T00", "T01", "T02", "", None]), rng.choice(["1,5", "2,5", "n/a"]), **drift)] * 2
+            records = [
+                record(rng.choice(["T00", "T01", "T02", "", None]), rng.choice(["1,5", "2,5", "n/a"]), **drift)
+            ] * 2
             body = rng.choice([records] * 12 + [[{}, *records], rng.choice(broken_bodies), rng.choice(empty_bodies)])
             if rng.random() < 0.95:
                 status = rng.choice([200] * 25 + [399, 400, None])
@@ -127,7 +156,11 @@ def _pages(rng: random.Random) -> list[tuple]:
 def _objects(rng: random.Random, snapshots: list[tuple]) -> list[tuple]:
     objects = {(bucket, f"raw/dt={dt}/{file}"): landed for bucket, dt, file, landed, *_ in snapshots if "\n" not in dt}
     keys = ["raw/", "top.parquet", "/rooted", "Raw/dt=2024-06-12/a.parquet", "raw/misc/a.parquet", "raw/dt=x.parquet"]
-    keys += ["raw/dt=2024-06-12=x/a b+c%zz é.parquet", "raw/old/raw/dt=2024-06-11/a.parquet", "refined/ticker=A/a.parquet"]
+    keys += [
+        "raw/dt=2024-06-12=x/a b+c%zz é.parquet",
+        "raw/old/raw/dt=2024-06-11/a.parquet",
+        "refined/ticker=A/a.parquet",
+    ]
     keys += [f"raw/dt={day}/_SUCCESS" for day in DAYS[::8]]
     objects.update({(bucket, key): datetime(2024, 6, 12, 18) for bucket in BUCKETS for key in keys})
     return [(bucket, key, rng.choice([0, 1_048_575, 1_048_576]), landed) for (bucket, key), landed in objects.items()]
@@ -144,19 +177,25 @@ def _notifications(rng: random.Random, objects: list[tuple]) -> list[tuple]:
 
     ids, rows = count(1), []
     for bucket, key, _, landed in rng.sample(objects, len(objects) // 2):
-        events = [notice(bucket, key, landed), *(notice(other[0], other[1], other[3]) for other in rng.sample(objects, 2))]
+        events = [
+            notice(bucket, key, landed),
+            *(notice(other[0], other[1], other[3]) for other in rng.sample(objects, 2)),
+        ]
         received = landed.replace(microsecond=landed.microsecond // 1000 * 1000) + timedelta(minutes=5)
         for _ in range(rng.choice([1, 1, 2, 4])):
             rows.append(notification(next(ids), events[: rng.choice([1, 1, 3])], received.isoformat()))
             received += rng.choice([timedelta(0), timedelta(minutes=10), timedelta(minutes=10, microseconds=1)])
     whole = json.dumps({"Records": [event("raw/dt=2024-06-12/a.parquet")]})
-    rows += [notification(next(ids), text) for text in [None, "", "{}", '{"Records": []}', whole[:-2], whole + whole, f"[{whole}]"]]
+    rows += [
+        notification(next(ids), text)
+        for text in [None, "", "{}", '{"Records": []}', whole[:-2], whole + whole, f"[{whole}]"]
+    ]
     rng.shuffle(rows)
     return rows
 
 
 def _runs(rng: random.Random, objects: list[tuple]) -> list[tuple]:
-    delays = [timedelta(microseconds=-1), timedelta(0), timedelta(minutes=4), timedelta(minutes=10), timedelta(seconds=600.000001)]
+    delays = [timedelta(seconds=seconds) for seconds in (-0.000001, 0, 240, 600, 600.000001)]
     lengths = [None, timedelta(0), timedelta(minutes=-1), timedelta(minutes=4), timedelta(minutes=6), timedelta(days=3)]
     rows: list[tuple] = []
     for bucket, key, _, landed in rng.choices([entry for entry in objects if entry[1].startswith("raw/dt=")], k=400):
@@ -164,9 +203,17 @@ def _runs(rng: random.Random, objects: list[tuple]) -> list[tuple]:
         run_id, state = len(rows) + 1, rng.choice(["SUCCEEDED", "SUCCEEDED", "FAILED", "RUNNING"])
         retry_of = rng.choice([None, None, run_id, run_id - 1, run_id + 1, 1, 10**9])
         ended = None if length is None else (started + length).isoformat()
-        rows.append(run(run_id, key[7:].split("/")[0], state, started.isoformat(), ended, bucket=bucket, retry_of=retry_of))
+        details = {
+            "bucket": bucket,
+            "retry_of": retry_of,
+            "error": rng.choice([None, "", "lost", "lost\n  at 1", "\n"]),
+        }
+        rows.append(run(run_id, key[7:].split("/")[0], state, started.isoformat(), ended, **details))
+    rows.append(run(900, "2024-06-20", "STOPPED", "2024-06-20T23:00", "2024-06-22T00:00"))
     for attempt in range(37):
         started = datetime(2024, 6, 13) + timedelta(seconds=attempt)
-        rows.append(run(1000 - attempt, "2024-06-12", "FAILED", started.isoformat(), bucket="gamma", retry_of=1001 - attempt))
+        rows.append(
+            run(1000 - attempt, "2024-06-12", "FAILED", started.isoformat(), bucket="gamma", retry_of=1001 - attempt)
+        )
     rng.shuffle(rows)
     return rows

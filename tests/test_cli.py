@@ -47,6 +47,8 @@ def test_from_pages_to_sql(command, tmp_path, caplog):
 
     assert "output_rows=2, lookback_rows=3" in caplog.text
     assert (tmp_path / "lake/refined/data_pregao=2024-06-12/ticker=A").is_dir()
+    with pytest.raises(SystemExit, match="1 published days differ"):
+        command("verify")
     text = "SELECT ticker, media_movel_part_7d FROM refined WHERE ticker = :ticker"
     assert answer(command, tmp_path, text, "--param", "ticker=A") == [("A", 2.0)]
 

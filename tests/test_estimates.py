@@ -12,7 +12,9 @@ from tests.builders import frame, june, raw, rows_of
 def test_distinct_counts_are_close_and_unmoved_by_repeats(spark):
     rng = random.Random(1)
     sizes = {1: 30_000, 3: 5, 7: 9_000, 8: 400, 20: 1}
-    seen = [(june(day), rng.choice("ab"), f"T{rng.randrange(50_000)}") for day, size in sizes.items() for _ in range(size)]
+    seen = [
+        (june(day), rng.choice("ab"), f"T{rng.randrange(50_000)}") for day, size in sizes.items() for _ in range(size)
+    ]
     seen.append((june(20), "a", ""))
     rows = [raw(day, ticker, bucket=bucket) for day, bucket, ticker in seen] + [raw(25, None), raw("oops", "A")]
     estimates = rows_of(distinct_estimates(frame(spark, "raw_snapshots", rows)))

@@ -1,6 +1,7 @@
 """Dates, numbers, object keys and JSON, value by value."""
 
 from datetime import date, timedelta
+from itertools import product
 from urllib.parse import unquote_plus
 
 from hypothesis import given, settings
@@ -40,7 +41,9 @@ def test_wall_clock_arithmetic_ignores_daylight_saving(spark):
     seconds = apply(spark, lambda end: seconds_between(start, end), instants, "TIMESTAMP_NTZ")
     assert list(seconds.values()) == [5399.999999, 5400.0, 10800.5]
     ten_minutes = timedelta(minutes=10)
-    slots = apply(spark, lambda it: time_slot(it, ten_minutes) - time_slot(start, ten_minutes), instants, "TIMESTAMP_NTZ")
+    slots = apply(
+        spark, lambda it: time_slot(it, ten_minutes) - time_slot(start, ten_minutes), instants, "TIMESTAMP_NTZ"
+    )
     assert list(slots.values()) == [8, 9, 18]
     keys = apply(spark, lambda it: snapshot_key(F.lit("IdX"), it), instants[:1], "TIMESTAMP_NTZ")
     assert list(keys.values()) == ["raw/dt=2024-03-10/idx_022959.parquet"]
@@ -69,13 +72,16 @@ def test_numbers_are_read_in_the_stated_format_only(spark):
     }
     unreadable = [None, "", "-", "n/a", "NaN", "Infinity", "1e3", "1d", "+1", "1,", ",5", "1,2,3", "\t1", "1\n", ". 5"]
     readings.update(dict.fromkeys(unreadable, (None,) * 4))
-    for position, (number_format, parse) in enumerate((kind, fn) for kind in NumberFormat for fn in (parse_decimal, parse_integer)):
+    for position, (number_format, parse) in enumerate(product(NumberFormat, (parse_decimal, parse_integer))):
         actual = apply(spark, lambda text: parse(text, number_format), readings)
         assert actual == {text: values[position] for text, values in readings.items()}
 
 
+KEY_PIECES = st.sampled_from([*"%+/=az2é", "%25", "%3D", "%c3", "%A9", "%FF", "%E2%82"])
+
+
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.lists(st.sampled_from([*"%+/=az2é", "%25", "%3D", "%c3", "%A9", "%FF", "%E2%82"])).map("".join), min_size=30))
+@given(st.lists(st.lists(KEY_PIECES).map("".join), min_size=30))
 def test_keys_decode_like_a_web_form(spark, keys):
     assert apply(spark, decode_key, keys) == {key: unquote_plus(key) for key in keys}
 
@@ -93,6 +99,7 @@ def test_the_first_day_segment_gives_the_date_text(spark):
 
 
 def test_a_document_is_one_whole_object_of_the_declared_shape(spark):
-    malformed = [None, "", "null", "3", '[{"a": 1}]', '{"a": 1', '{"a": "1"}', "{'a': 1}", '{"a": 1} x', '{"a": 1},{"a": 2}']
+    malformed = [None, "", "null", "3", '[{"a": 1}]', '{"a": 1', '{"a": "1"}', "{'a': 1}"]
+    malformed += ['{"a": 1} x', '{"a": 1},{"a": 2}']
     expected = {' {"a": 1, "extra": [2]}\n': {"a": 1}, "{}": {"a": None}, **dict.fromkeys(malformed)}
     assert apply(spark, lambda text: parse_object(text, "a INT"), expected) == expected

@@ -1,14 +1,15 @@
 """What the batch jobs publish, keep and report, also when they are run again."""
 
 import random
+from datetime import date
 
 import pytest
 from pyspark.errors import ParseException
 
 from foliolake.plans.constituents import attribute_history, current_constituents, merge_states, merge_versions
 from foliolake.plans.raw_upkeep import clean_rows, compact, quarantine, validate
-from foliolake.plans.refine import BackfillSummary, backfill, publish_day, publish_latest_only
-from foliolake.plans.repair import apply_redeliveries, resume_unfinished
+from foliolake.plans.refine import BackfillSummary, backfill, publish_day, publish_latest_only, publish_snapshots
+from foliolake.plans.repair import apply_redeliveries, resume_unfinished, verify
 from foliolake.plans.requests import (
     RequestReport,
     refine_requested,
@@ -18,8 +19,20 @@ from foliolake.plans.requests import (
     unserved_requests,
 )
 from foliolake.plans.serve import run_sql
-from foliolake.sources.snapshots import ChosenIndexes
-from tests.builders import data_files, event, frame, june, load, notification, raw, rewritten_folders, rows_of, run
+from foliolake.sources.snapshots import ChosenIndexes, SnapshotExport
+from tests.builders import (
+    data_files,
+    event,
+    frame,
+    june,
+    load,
+    notification,
+    raw,
+    rewritten_folders,
+    rows_of,
+    run,
+    write_table,
+)
 from tests.comparing import assert_same_table, evaluate_definition
 from tests.odd_tables import odd_tables
 
@@ -39,7 +52,9 @@ def test_a_rerun_replaces_only_its_day(any_lake):
     lake = load(any_lake, [raw(5, "A"), raw(11, "A"), raw(12, "A"), raw(12, "B"), raw(12, "B", bucket="beta")])
     publish_day(lake.raw, lake, june(11), "evening")
     summary = publish_day(lake.raw, lake, june(12), "evening")
-    assert (summary.job_name, summary.status, summary.output_rows, summary.lookback_rows) == ("evening", "SUCCEEDED", 3, 4)
+    assert (summary.job_name, summary.status, summary.output_rows, summary.lookback_rows) == (
+        "evening", "SUCCEEDED", 3, 4
+    )
     assert (summary.table, summary.path) == (lake.refined.name, lake.refined.path)
     assert summary.elapsed_seconds > 0
 
@@ -62,14 +77,18 @@ def test_no_job_takes_an_index_outside_its_source_for_withdrawn(spark, lake):
     backfill(lake.raw, lake)
     beta = ChosenIndexes(lake.raw, ["beta"])
     backfill(beta, lake)
-    refine_requested(frame(spark, "object_notifications", [notification(1, ["raw/dt=2024-06-12/a.parquet"])]), beta, lake)
+    refine_requested(
+        frame(spark, "object_notifications", [notification(1, ["raw/dt=2024-06-12/a.parquet"])]), beta, lake
+    )
     assert resume_unfinished(frame(spark, "refine_runs", [run(1, "2024-06-11", "FAILED")]), beta, lake) == 0
     publish_latest_only(beta, lake)
     assert published(lake) == [("alpha", 11, "A"), ("alpha", 12, "A"), ("beta", 12, "A")]
 
 
 def test_the_newest_days_can_become_the_whole_table(spark, any_lake):
-    lake = load(any_lake, [raw(10, "A", "1"), raw(12, "A", "3"), raw(10, "B", bucket="beta"), raw(11, "B", bucket="beta")])
+    lake = load(
+        any_lake, [raw(10, "A", "1"), raw(12, "A", "3"), raw(10, "B", bucket="beta"), raw(11, "B", bucket="beta")]
+    )
     backfill(lake.raw, lake)
     publish_latest_only(lake.raw, lake)
     assert published(lake, "media_movel_part_7d") == [("alpha", 12, "A", 2.0), ("beta", 11, "B", 1.0)]
@@ -77,17 +96,13 @@ def test_the_newest_days_can_become_the_whole_table(spark, any_lake):
     assert lake.refined.days() == [june(11), june(12)]
 
 
-def test_a_backfill_rebuilds_its_range_whatever_was_there(spark, any_lake):
-    class Export:
-        buckets = ()
-
-        def read(self, days=None):
-            return frame(spark, "raw_snapshots", [raw(10, "A", "1"), raw(11, "A", "3"), raw(13, "A"), raw("oops", "A")])
-
+def test_a_backfill_rebuilds_its_range_whatever_was_there(spark, any_lake, tmp_path):
+    write_table(tmp_path, "raw_snapshots", [raw(10, "A", "1"), raw(11, "A", "3"), raw(13, "A"), raw("oops", "A")])
+    export = SnapshotExport(spark, str(tmp_path))
     lake = load(any_lake, [raw(day, "STALE") for day in (10, 11, 12)])
     backfill(lake.raw, lake)
     for _ in range(2):
-        assert backfill(Export(), lake, june(11), june(12)) == BackfillSummary(1, 1, rows_with_invalid_date=1)
+        assert backfill(export, lake, june(11), june(12)) == BackfillSummary(1, 1, rows_with_invalid_date=1)
         assert published(lake, "media_movel_part_7d") == [("alpha", 10, "STALE", 1.0), ("alpha", 11, "A", 2.0)]
 
 
@@ -107,10 +122,15 @@ def test_notifications_replace_just_the_days_they_ask_for(spark, any_lake):
     backfill(lake.raw, lake)
     load(lake, [raw(day, "NEW", bucket=bucket) for day, bucket in snapshots])
     keys = [f"raw/dt={day}/a.parquet" for day in ("2024-06-12", "2024-06-12", "2024-06-20", "oops")]
-    report = refine_requested(frame(spark, "object_notifications", [notification(1, keys), notification(2, keys)]), lake.raw, lake)
+    report = refine_requested(
+        frame(spark, "object_notifications", [notification(1, keys), notification(2, keys)]), lake.raw, lake
+    )
     assert published(lake) == [("alpha", 11, "OLD"), ("alpha", 12, "NEW"), ("beta", 12, "OLD")]
     assert report == RequestReport(refined=1, invalid_date=1, no_raw_rows=1)
-    assert rows_of(unserved_requests(lake).read()) == [("alpha", "2024-06-20", "no_raw_rows"), ("alpha", "oops", "invalid_date")]
+    assert rows_of(unserved_requests(lake).read()) == [
+        ("alpha", "2024-06-20", "no_raw_rows"),
+        ("alpha", "oops", "invalid_date"),
+    ]
 
 
 def test_a_redelivery_republishes_the_days_that_look_back_on_it(spark, any_lake):
@@ -120,11 +140,18 @@ def test_a_redelivery_republishes_the_days_that_look_back_on_it(spark, any_lake)
     deliveries = [raw(4, "A", "9", landed="2024-06-01"), raw(4, "A", "3", landed="2024-06-02")]
     for _ in range(2):
         apply_redeliveries(frame(spark, "snapshot_redeliveries", deliveries), lake)
-        assert published(lake, "media_movel_part_7d") == [("alpha", day, "A", mean) for day, mean in {3: 1, 4: 2, 10: 2, 11: 1}.items()]
+        assert published(lake, "media_movel_part_7d") == [
+            ("alpha", day, "A", mean) for day, mean in {3: 1, 4: 2, 10: 2, 11: 1}.items()
+        ]
     assert rewritten_folders(before, data_files(lake.refined.path)) == ["2024-06-04", "2024-06-10"]
     assert rows_of(lake.raw.read([june(4)]), "participacao") == [("3",)]
 
 
+def test_the_first_and_last_days_of_the_calendar_can_be_corrected(spark, lake):
+    apply_redeliveries(frame(spark, "snapshot_redeliveries", [raw(date.min, "A"), raw(date.max, "Z")]), lake)
+    assert rows_of(spark.table(lake.refined.name), "data_pregao", "ticker") == [(date.min, "A"), (date.max, "Z")]
+
+
 def test_a_restart_redoes_the_unfinished_days_once(spark, new_lake):
     lake, leftovers = new_lake(), load(new_lake(), [raw(day, "LEFTOVER") for day in (10, 11, 12)])
     backfill(leftovers.raw, lake)
@@ -141,8 +168,27 @@ def test_a_restart_redoes_the_unfinished_days_once(spark, new_lake):
     assert resume_unfinished(frame(spark, "refine_runs", failed_again), lake.raw, lake) == 1
 
 
+def test_verifying_finds_exactly_the_days_that_are_out_of_date(lake):
+    backfill(load(lake, [raw(day, "A", "1") for day in (3, 4, 10, 11)] + [raw(4, "A", bucket="beta")]).raw, lake)
+    assert verify(lake.raw, lake).isEmpty()
+    load(lake, [raw(4, "A", "3"), raw(20, "B")])
+    differing = verify(lake.raw, lake, last=june(19))
+    assert rows_of(differing) == [
+        ("alpha", june(4), 1, 1, 0, None, None),
+        ("alpha", june(10), 0, 0, 1, 1.0, pytest.approx(2**0.5)),
+    ]
+    publish_snapshots(lake.raw, lake, differing)
+    assert rows_of(verify(lake.raw, lake), "data_pregao", "rows_added") == [(june(20), 1)]
+
+
 def test_compacting_in_place_twice_drops_nothing_more(lake):
-    newest = [raw(12, "A", file="b.parquet"), raw(12, "A", file="c.parquet"), raw(12, None), raw(12, None), raw(12, "A", "1,00")]
+    newest = [
+        raw(12, "A", file="b.parquet"),
+        raw(12, "A", file="c.parquet"),
+        raw(12, None),
+        raw(12, None),
+        raw(12, "A", "1,00"),
+    ]
     load(lake, [raw(12, "OLD", landed="2024-06-12", file="old.parquet"), *newest])
     assert rows_of(compact(lake.raw.read(), lake)) == [("alpha", june(12), 4, 6, 1, 2, 3)]
     assert rows_of(compact(lake.raw.read(), lake)) == [("alpha", june(12), 1, 3, 0, 0, 3)]
@@ -150,11 +196,27 @@ def test_compacting_in_place_twice_drops_nothing_more(lake):
 
 
 def test_validation_loses_no_row(spark, lake):
-    bad = [raw("oops", None), raw(12, " "), raw(12, "A", "n/a"), raw(12, "A", "100,1"), raw(12, "A", quantity="1,5"), raw(12, "A", quantity="-1")]
+    bad = [
+        raw("oops", None),
+        raw(12, " "),
+        raw(12, "A", "n/a"),
+        raw(12, "A", "100,1"),
+        raw(12, "A", quantity="1,5"),
+        raw(12, "A", quantity="-1"),
+    ]
     reasons = validate(frame(spark, "raw_snapshots", [raw(12, "A", "100", "0"), *bad, bad[0]]), lake)
-    assert reasons == {"bad_date": 2, "no_ticker": 1, "bad_weight": 1, "weight_out_of_range": 1, "bad_quantity": 1, "negative_quantity": 1}
+    assert reasons == {
+        "bad_date": 2,
+        "no_ticker": 1,
+        "bad_weight": 1,
+        "weight_out_of_range": 1,
+        "bad_quantity": 1,
+        "negative_quantity": 1,
+    }
     assert set(rows_of(quarantine(lake).read().drop("reason"))) == set(bad)
-    assert rows_of(clean_rows(lake).read(), "data_pregao", "ticker", "percentual_part", "qtd_teorica") == [(june(12), "A", 100.0, 0)]
+    assert rows_of(
+        clean_rows(lake).read(), "data_pregao", "ticker", "percentual_part", "qtd_teorica"
+    ) == [(june(12), "A", 100.0, 0)]
     assert all(file.startswith("data_pregao=2024-06-12/") for file in data_files(clean_rows(lake).path))
 
 
@@ -169,8 +231,14 @@ def test_constituent_tables_do_not_depend_on_how_rows_are_loaded(spark, new_lake
 
 
 def test_analysts_can_read_with_parameters_but_not_write(spark, lake):
-    backfill(load(lake, [raw(12, ticker, weight) for ticker, weight in {"A": "1", "B": "2", "C": "3"}.items()]).raw, lake)
-    text = "WITH heavy AS (SELECT * FROM refined WHERE percentual_part > :floor) SELECT ticker FROM heavy ORDER BY 1 DESC -- two\n;"
+    backfill(
+        load(lake, [raw(12, ticker, weight) for ticker, weight in {"A": "1", "B": "2", "C": "3"}.items()]).raw, lake
+    )
+    text = """
+        WITH heavy AS (SELECT * FROM refined WHERE percentual_part > :floor)
+        SELECT ticker FROM heavy ORDER BY 1 DESC -- two
+        ;
+    """
     assert [row.ticker for row in run_sql(lake, text, {"floor": 1.5}).collect()] == ["C", "B"]
     assert run_sql(lake, "SELECT * FROM refined WHERE ticker = :name", {"name": "A' OR '1' = '1"}).isEmpty()
 

@@ -39,7 +39,9 @@ def test_weekly_cases(spark, odd_data):
         for key in sorted(volatility)
         if (following := (*key[:2], key[2] + timedelta(7))) in volatility
     ]
-    assert rows_of(weekly_cases(weights), "bucket", "ticker", "week_start", "current_volatility", "next_volatility") == expected
+    assert rows_of(
+        weekly_cases(weights), "bucket", "ticker", "week_start", "current_volatility", "next_volatility"
+    ) == expected
 
 
 def test_the_forecast_beats_repeating_this_week_and_does_not_look_ahead(spark, sample, scratch):
@@ -69,7 +71,13 @@ def test_month_end_cases(spark, odd_data, scratch):
         snapshots[bucket, day][ticker] = weight or 0.0
     month_ends = {(bucket, day.month): day for bucket, day in sorted(snapshots)}
     expected = [
-        (bucket, day, ticker, ticker not in snapshots[bucket, month_ends[bucket, month + 1]], np.mean([w > weight for w in held.values()]))
+        (
+            bucket,
+            day,
+            ticker,
+            ticker not in snapshots[bucket, month_ends[bucket, month + 1]],
+            np.mean([w > weight for w in held.values()]),
+        )
         for (bucket, month), day in month_ends.items()
         if (bucket, month + 1) in month_ends
         for held in [snapshots[bucket, day]]
@@ -87,7 +95,11 @@ def test_exit_risk_ranks_held_out_months_as_well_as_the_baseline(spark, sample,
 
 
 def test_without_exits_to_learn_from_the_risk_is_the_baseline(spark, scratch):
-    rows = [raw(f"2024-0{month}-28", ticker, weight) for month in (3, 4, 5) for ticker, weight in {"A": "2", "B": None}.items()]
+    rows = [
+        raw(f"2024-0{month}-28", ticker, weight)
+        for month in (3, 4, 5)
+        for ticker, weight in {"A": "2", "B": None}.items()
+    ]
     result = estimate_exit_risk(frame(spark, "raw_snapshots", rows), date(2024, 4, 1), scratch)
     assert rows_of(result.predictions, "ticker", "exited", "exit_risk") == [("A", False, 0.0), ("B", False, 0.5)]
     assert result.model_score is result.baseline_score is None
@@ -106,7 +118,9 @@ def test_profiles_are_four_tight_clusters(spark, sample, scratch):
 
 def test_only_long_varying_and_plausible_series_get_a_profile(spark, scratch):
     series = {"KEPT": [1.0, 3.0] * 10 + [0.0, 101.0], "FLAT": [2.0] * 25, "SHORT": [1.0, 3.0] * 9 + [2.0, -1.0]}
-    rows = [("a", date(2024, 6, day + 1), ticker, weight) for ticker in series for day, weight in enumerate(series[ticker])]
+    rows = [
+        ("a", date(2024, 6, day + 1), ticker, weight) for ticker in series for day, weight in enumerate(series[ticker])
+    ]
     assert rows_of(risk_profiles(frame(spark, WEIGHTS, rows), scratch)) == [
         ("a", "KEPT", 2.0, pytest.approx(statistics.stdev([1, 3] * 10) / 2), 0)
     ]
@@ -118,8 +132,13 @@ def test_planted_factors_are_recovered(spark, scratch):
     changes = exposures @ moves + rng.normal(0, 0.001, (80, 60))
     levels = np.exp(np.c_[np.zeros(80), changes.cumsum(axis=1)])
     days = [date(2024, 1, 1) + timedelta(n) for n in range(61)]
-    rows = [(bucket, day, f"T{n:02}", weight) for bucket in "ab" for n in range(80) for day, weight in zip(days, levels[n])]
-    rows += [("a", day, "FLAT", 1.0) for day in days[:30]] + [("a", days[0], "BRIEF", 1.0), ("a", days[1], "BRIEF", 90.0)]
+    rows = [
+        (bucket, day, f"T{n:02}", weight) for bucket in "ab" for n in range(80) for day, weight in zip(days, levels[n])
+    ]
+    rows += [("a", day, "FLAT", 1.0) for day in days[:30]] + [
+        ("a", days[0], "BRIEF", 1.0),
+        ("a", days[1], "BRIEF", 90.0),
+    ]
 
     model = fit_factors(frame(spark, WEIGHTS, rows), scratch, n_factors=2)
     fitted = model.exposures.toPandas()

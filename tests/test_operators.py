@@ -27,7 +27,11 @@ def test_running_totals_carry_across_blocks(spark):
     rng = random.Random(1)
     rows = [(key, n, rng.choice([None, -2, 5])) for key in ("a", None) for n in rng.sample(range(-50, 50), 60)]
     totals = running_totals(
-        frame(spark, "key STRING, n INT, value INT", rows), ["key"], "n", F.floor(F.col("n") / 7), {"total": F.col("value")}
+        frame(spark, "key STRING, n INT, value INT", rows),
+        ["key"],
+        "n",
+        F.floor(F.col("n") / 7),
+        {"total": F.col("value")},
     )
     expected = {(key, n): sum(v or 0 for k, m, v in rows if k == key and m <= n) for key, n, _ in rows}
     assert {(key, n): total for key, n, total in rows_of(totals, "key", "n", "total")} == expected
@@ -36,7 +40,9 @@ def test_running_totals_carry_across_blocks(spark):
 def test_rank_counts_share_ties(spark):
     rng = random.Random(2)
     rows = [(rng.choice("ab"), rng.choice([-0.0, 0.0, 0.5, rng.uniform(-9, 9)])) for _ in range(200)]
-    ranked = rows_of(with_rank_counts(frame(spark, "key STRING, value DOUBLE", rows), ["key"], "value", F.floor("value")))
+    ranked = rows_of(
+        with_rank_counts(frame(spark, "key STRING, value DOUBLE", rows), ["key"], "value", F.floor("value"))
+    )
     assert len(ranked) == len(rows)
     for key, value, *counts in ranked:
         group = [other for other_key, other in rows if other_key == key]
@@ -47,10 +53,16 @@ def test_rank_counts_share_ties(spark):
 def test_rolling_statistics_span_calendar_days(spark, days):
     rng = random.Random(3)
     rows = [
-        (rng.choice(["a", "b", None]), june(rng.randint(1, 30)), rng.choice([None, 1e12, *[20 + rng.random() / 1000] * 20]))
+        (
+            rng.choice(["a", "b", None]),
+            june(rng.randint(1, 30)),
+            rng.choice([None, 1e12, *[20 + rng.random() / 1000] * 20]),
+        )
         for _ in range(120)
     ]
-    actual = rows_of(rolling_statistics(frame(spark, "key STRING, day DATE, x DOUBLE", rows), ["key"], "day", "x", days))
+    actual = rows_of(
+        rolling_statistics(frame(spark, "key STRING, day DATE, x DOUBLE", rows), ["key"], "day", "x", days)
+    )
     assert len(actual) == len({row[:2] for row in rows})
     for key, day, *figures in actual:
         inside = [x for k, d, x in rows if k == key and day - timedelta(days) < d <= day]
@@ -66,7 +78,9 @@ def test_equal_values_have_exactly_no_deviation(spark):
 def test_pooled_summaries_equal_the_summary_of_all_values(spark):
     rows = [(1, 2.0), (1, 4.5), (2, None), (3, -1.0), (4, 7.0), (4, 7.0)]
     parts = frame(spark, "part INT, x DOUBLE", rows).groupBy("part").agg(summarise("x").alias("summary"))
-    pooled = parts.agg(pool(F.collect_list(F.struct("summary"))["summary"]).alias("all")).select(statistics(F.col("all")))
+    pooled = parts.agg(
+        pool(F.collect_list(F.struct("summary"))["summary"]).alias("all")
+    ).select(statistics(F.col("all")))
     assert rows_of(pooled)[0] == pytest.approx(brute_statistics(x for _, x in rows))
 
 
@@ -103,7 +117,10 @@ def test_components_of_a_long_path_a_star_and_a_random_graph(spark, scratch):
 def test_similar_sets_miss_no_pair(spark, scratch, monkeypatch, threshold):
     monkeypatch.setattr(set_similarity, "_HOLDERS_PER_PIECE", 4)
     rng = random.Random(6)
-    sets = {f"s{n}": {"everywhere", *(f"i{int(rng.expovariate(0.2))}" for _ in range(rng.randint(0, 12)))} for n in range(80)}
+    sets = {
+        f"s{n}": {"everywhere", *(f"i{int(rng.expovariate(0.2))}" for _ in range(rng.randint(0, 12)))}
+        for n in range(80)
+    }
     members = frame(spark, "owner STRING, item STRING", [(owner, item) for owner in sets for item in sets[owner]])
     expected = {
         (frozenset((a, b)), len(sets[a] & sets[b]))

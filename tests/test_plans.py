@@ -3,13 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from foliolake.operators.joins import join_spread
 from foliolake.operators.refining import Rules, refine_range
 from foliolake.registry import all_queries
 from foliolake.session import scoped_settings
 from tests.builders import june, load, raw
 
-REPORTS = {name: query for name, query in all_queries().items() if query.__module__.split(".")[1] in ("analytics", "audits")}
+REPORTS = {
+    name: query for name, query in all_queries().items() if query.__module__.split(".")[1] in ("analytics", "audits")
+}
 
 
 def plan_of(rows) -> str:
@@ -19,7 +23,9 @@ def plan_of(rows) -> str:
 @pytest.fixture
 def without_broadcasts(spark):
     """Plans as they come out for large tables."""
-    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "9999"}):
+    with scoped_settings(
+        spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "9999"}
+    ):
         yield
 
 
@@ -38,14 +44,34 @@ def test_a_large_index_meets_no_window_before_it_is_aggregated(lake, without_bro
     assert "partial_count" in large_part.split("Window [")[1].split("FileScan")[0]
 
 
+def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, without_broadcasts):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1_000).alias("key")
+    rows = spark.range(0, 300_000, numPartitions=8).select(key, F.xxhash64("id").alias("value"))
+    joined = join_spread(rows, rows.groupBy("key").agg(F.max("value").alias("top")), ["key"])
+    gaps = joined.groupBy("key").agg(F.count_if(F.col("value") < F.col("top")).alias("n_below"))
+    # Thresholds scaled down to the test's size, and no setting that forces a split.
+    settings = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100KB",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+    with scoped_settings(spark, settings):
+        assert sum(row.n_below for row in gaps.collect()) == 300_000 - 1_000
+    assert "skew=true" in plan_of(gaps)
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_no_report_pairs_everything_or_funnels_into_one_task(spark, odd_data, without_broadcasts, name):
     plan = plan_of(REPORTS[name](spark, odd_data))
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BroadcastExchange|SinglePartition|BatchEvalPython", plan)
+    assert not re.search(
+        "CartesianProduct|BroadcastNestedLoopJoin|BroadcastExchange|SinglePartition|BatchEvalPython", plan
+    )
 
 
 @pytest.mark.parametrize(
-    "name", ["top_constituents", "most_volatile_tickers", "top_weight_movers", "index_concentration", "capped_index_weights"]
+    "name",
+    ["top_constituents", "most_volatile_tickers", "top_weight_movers", "index_concentration", "capped_index_weights"],
 )
 def test_rankings_are_cut_before_the_shuffle(spark, odd_data, without_broadcasts, name):
     plan = plan_of(REPORTS[name](spark, odd_data))

@@ -16,7 +16,10 @@ both_plans = pytest.mark.parametrize("small_index_rows", [1_000, 0], ids=["windo
 
 @both_plans
 def test_figures_of_one_day(spark, small_index_rows):
-    rows = [raw(day, "AAA3", weight, "1000") for day, weight in {5: "100", 6: "1", 7: "2", 10: "3", 11: "4", 12: "5", 13: "50"}.items()]
+    rows = [
+        raw(day, "AAA3", weight, "1000")
+        for day, weight in {5: "100", 6: "1", 7: "2", 10: "3", 11: "4", 12: "5", 13: "50"}.items()
+    ]
     rows += [
         raw(12, "BBB3", "2.5", "3000000000"),
         raw(10, "CCC4", "1", "500", kind="PN"),
@@ -49,7 +52,9 @@ def test_the_lookback_can_be_changed(spark, small_index_rows):
 @both_plans
 def test_a_total_beyond_64_bits_is_null(spark, small_index_rows):
     rows = frame(spark, "raw_snapshots", [raw(12, ticker, quantity=str(2**63 - 1)) for ticker in "AB"])
-    assert rows_of(refine_range(rows, rules=Rules(small_index_rows=small_index_rows)), "total_qtd_por_tipo") == [(None,)] * 2
+    assert rows_of(
+        refine_range(rows, rules=Rules(small_index_rows=small_index_rows)), "total_qtd_por_tipo"
+    ) == [(None,)] * 2
 
 
 @pytest.mark.parametrize("small_index_rows", [500, 0], ids=["mixed", "joins"])

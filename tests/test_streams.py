@@ -9,22 +9,43 @@ from foliolake.plans.refine import backfill
 from foliolake.sources.snapshots import SnapshotExport
 from foliolake.sources.tables import read_table, stream_table
 from foliolake.streaming import arrivals, layers, metrics, notices
-from tests.builders import data_files, june, load, local_path, notification, page, raw, rewritten_folders, rows_of, write_table
+from tests.builders import (
+    data_files,
+    june,
+    load,
+    local_path,
+    notification,
+    page,
+    raw,
+    rewritten_folders,
+    rows_of,
+    write_table,
+)
 from tests.comparing import assert_same_table, evaluate_definition
 from tests.odd_tables import odd_tables
 
 # Query: (streamed tables, the function that starts the stream, the function that reads its result).
 STREAMS = {
-    "stream_file_arrivals": (["raw_snapshots"], arrivals.register_arrivals, lambda lake: arrivals.file_register(lake).read()),
+    "stream_file_arrivals": (
+        ["raw_snapshots"], arrivals.register_arrivals, lambda lake: arrivals.file_register(lake).read()
+    ),
     "stream_arrival_run_match": (
         ["lake_objects", "refine_runs"],
         arrivals.match_arrivals_to_runs,
         lambda lake: arrivals.run_matches(lake).read(),
     ),
-    "stream_run_requests": (["object_notifications"], notices.deduplicate_requests, lambda lake: notices.file_requests(lake).read()),
-    "stream_request_bursts": (["object_notifications"], notices.fold_bursts, lambda lake: notices.request_bursts(lake).read()),
-    "stream_arrival_windows": (["object_notifications"], notices.monitor_traffic, lambda lake: notices.traffic_windows(lake).read()),
-    "stream_latest_ticker_metrics": (["raw_snapshots"], metrics.track_latest_metrics, lambda lake: metrics.latest_metrics(lake).read()),
+    "stream_run_requests": (
+        ["object_notifications"], notices.deduplicate_requests, lambda lake: notices.file_requests(lake).read()
+    ),
+    "stream_request_bursts": (
+        ["object_notifications"], notices.fold_bursts, lambda lake: notices.request_bursts(lake).read()
+    ),
+    "stream_arrival_windows": (
+        ["object_notifications"], notices.monitor_traffic, lambda lake: notices.traffic_windows(lake).read()
+    ),
+    "stream_latest_ticker_metrics": (
+        ["raw_snapshots"], metrics.track_latest_metrics, lambda lake: metrics.latest_metrics(lake).read()
+    ),
     "stream_ingest_pages": (["portfolio_pages"], layers.ingest_as_pages_land, layers.stored_snapshots),
     "stream_late_snapshots": (["snapshot_redeliveries"], layers.apply_late_snapshots, lambda lake: lake.refined.read()),
     "stream_refine_on_arrival": (["raw_snapshots"], None, lambda lake: lake.refined.read()),
