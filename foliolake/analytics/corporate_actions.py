@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from foliolake.analytics.panel import daily_quantities, quantity_steps, read_raw, ticker_rows
 from foliolake.functions.share_classes import payout_flag
 from foliolake.operators.joins import join_spread
+from foliolake.operators.skew import per_index
 from foliolake.operators.voting import majorities
 from foliolake.registry import query
 from foliolake.schemas import DAY, HOLDING
@@ -78,13 +79,13 @@ def flagged_periods(raw: DataFrame) -> DataFrame:
 @query
 def share_split_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Splits and reverse splits: whole-number jumps in a ticker's quantity that most of its indexes show."""
-    return splits(daily_quantities(read_raw(spark, data_dir)))
+    return splits(per_index(read_raw(spark, data_dir), daily_quantities))
 
 
 @query
 def split_adjusted_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every theoretical quantity restated in today's shares, so that it can be compared across splits."""
-    quantities = daily_quantities(read_raw(spark, data_dir))
+    quantities = per_index(read_raw(spark, data_dir), daily_quantities)
     return in_current_shares(quantities, splits(quantities))
 
 

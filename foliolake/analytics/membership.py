@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from foliolake.analytics.panel import (
     daily_quantities,
+    daily_weights,
     holding_history,
     holdings,
     in_sequence,
     quantity_steps,
     read_raw,
-    read_weights,
     snapshot_days,
 )
 from foliolake.operators.joins import join_spread
+from foliolake.operators.skew import per_index
 from foliolake.registry import query
 from foliolake.schemas import DAY, HOLDING, SNAPSHOT
 from foliolake.sources.tables import read_table
@@ -130,19 +131,19 @@ def revisions(quantities: DataFrame) -> DataFrame:
 @query
 def index_entries_exits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickers that joined or left each index from one snapshot to the next."""
-    return entries_and_exits(holdings(read_raw(spark, data_dir)))
+    return per_index(read_raw(spark, data_dir), holdings, entries_and_exits)
 
 
 @query
 def membership_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken periods that each ticker spent in each index."""
-    return spells(holdings(read_raw(spark, data_dir))).drop("is_initial")
+    return per_index(read_raw(spark, data_dir), holdings, spells).drop("is_initial")
 
 
 @query
 def membership_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long newcomers stay in each index, as a survival curve that allows for those still in it."""
-    return survival_curves(spells(holdings(read_raw(spark, data_dir))))
+    return per_index(read_raw(spark, data_dir), holdings, spells, survival_curves)
 
 
 @query
@@ -154,10 +155,10 @@ def portfolio_as_of_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def index_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each index's weight moved between successive snapshots."""
-    return turnover(read_weights(spark, data_dir))
+    return per_index(read_raw(spark, data_dir), daily_weights, turnover)
 
 
 @query
 def quantity_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebalances and splits: the days on which a constituent's theoretical quantity changed."""
-    return revisions(daily_quantities(read_raw(spark, data_dir)))
+    return per_index(read_raw(spark, data_dir), daily_quantities, revisions)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foliolake.analytics.panel import DECIMALS, calendar_frame, holding_history, read_weights
+from foliolake.analytics.panel import DECIMALS, calendar_frame, daily_weights, holding_history, read_raw
+from foliolake.operators.skew import per_index
 from foliolake.operators.top_k import top_k
 from foliolake.registry import query
 from foliolake.schemas import DAY, HOLDING, LOOKBACK_DAYS
@@ -108,51 +111,57 @@ def trend_lines(weights: DataFrame, min_days: int = 5) -> DataFrame:
     )
 
 
-def daily_movers(weights: DataFrame, k: int = 20) -> DataFrame:
-    """Each day's ``k`` largest gains and losses over all indexes, against a weight under a week old."""
-    history, change = holding_history(), F.col("weight_change")
+def weight_changes(weights: DataFrame) -> DataFrame:
+    """The weights that differ from their holding's ``previous_weight``, if that is under a week old."""
+    history = holding_history()
     is_recent = F.datediff(DAY, F.lag(DAY).over(history)) < LOOKBACK_DAYS
-    changes = (
+    return (
         weights.withColumn("previous_weight", F.when(is_recent, F.lag("weight").over(history)))
         .withColumn("weight_change", F.round(F.col("weight") - F.col("previous_weight"), DECIMALS))
-        .where(change != 0)
-        .withColumn("direction", F.when(change > 0, "gain").otherwise("loss"))
+        .where(F.col("weight_change") != 0)
     )
-    ranked = top_k(changes, [DAY, "direction"], [F.abs(change).desc(), *HOLDING], k, "mover_rank")
+
+
+def daily_movers(changes: DataFrame, k: int = 20) -> DataFrame:
+    """Each day's ``k`` largest gains and losses over all indexes."""
+    change = F.col("weight_change")
+    directed = changes.withColumn("direction", F.when(change > 0, "gain").otherwise("loss"))
+    ranked = top_k(directed, [DAY, "direction"], [F.abs(change).desc(), *HOLDING], k, "mover_rank")
     return ranked.select(DAY, "direction", "mover_rank", *HOLDING, "previous_weight", "weight", change)
 
 
 @query
 def rolling_metrics_seven_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moving average and volatility over seven observed trading sessions instead of seven calendar days."""
-    return session_metrics(read_weights(spark, data_dir), read_table(spark, data_dir, "market_calendar"))
+    metrics = partial(session_metrics, calendar=read_table(spark, data_dir, "market_calendar"))
+    return per_index(read_raw(spark, data_dir), daily_weights, metrics)
 
 
 @query
 def monthly_weight_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each constituent's daily weight as monthly open, high, low, close and mean."""
-    return monthly_bars(read_weights(spark, data_dir))
+    return per_index(read_raw(spark, data_dir), daily_weights, monthly_bars)
 
 
 @query
 def moving_average_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a constituent's 7-day average weight crosses its 28-day average."""
-    return crossovers(read_weights(spark, data_dir))
+    return per_index(read_raw(spark, data_dir), daily_weights, crossovers)
 
 
 @query
 def weight_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each constituent's deepest fall in weight from an earlier peak, and whether it recovered."""
-    return drawdowns(read_weights(spark, data_dir))
+    return per_index(read_raw(spark, data_dir), daily_weights, drawdowns)
 
 
 @query
 def weight_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A linear trend of every constituent's weight, to see which gain or lose ground."""
-    return trend_lines(read_weights(spark, data_dir))
+    return per_index(read_raw(spark, data_dir), daily_weights, trend_lines)
 
 
 @query
 def top_weight_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's twenty largest gains and losses of weight across all indexes."""
-    return daily_movers(read_weights(spark, data_dir))
+    return daily_movers(per_index(read_raw(spark, data_dir), daily_weights, weight_changes))

@@ -2,10 +2,9 @@
 
 Repeated rows are kept, and null tickers and null classes each form a group.
 
-No figure crosses from one index to another, so a small index is moved to one task, once, and both
-windows run there. That would not do for an index of any size, so the rows are counted first. For a
-large index the figures are aggregated and then joined back: aggregating shrinks a hot ticker or class
-before the shuffle, and adaptive execution splits it in the join.
+A small index is refined with two windows inside its one task. For a large index the figures are
+aggregated and then joined back: aggregating shrinks a hot ticker or class before the shuffle, and
+adaptive execution splits it in the join.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from foliolake.functions.numbers import NumberFormat
 from foliolake.operators.cleaning import between_days, dated, with_types
 from foliolake.operators.joins import join_spread
 from foliolake.operators.moments import rolling_statistics
-from foliolake.operators.skew import LargeGroups
+from foliolake.operators.skew import LargeIndexes
 from foliolake.schemas import DAY, HOLDING, LOOKBACK_DAYS, SNAPSHOT
 
 SHARE_CLASS = [*SNAPSHOT, "tipo_acao"]
@@ -33,12 +32,10 @@ _TYPED_COLUMNS = [*SNAPSHOT, "ticker", "nome_empresa", "tipo_acao", "percentual_
 
 @dataclass(frozen=True)
 class Rules:
-    """How raw numbers are written, how many calendar days the rolling metrics span, and how many rows
-    of one index a single task may take on. The last affects the plan, never the result."""
+    """How raw numbers are written, and how many calendar days the rolling metrics span."""
 
     number_format: NumberFormat = NumberFormat.BRAZILIAN
     lookback_days: int = LOOKBACK_DAYS
-    small_index_rows: int = 500_000
 
     def __post_init__(self) -> None:
         if self.lookback_days < 1:
@@ -89,15 +86,14 @@ def dependent_snapshots(changed: DataFrame, days: int = LOOKBACK_DAYS) -> DataFr
 
 def _refine(raw: DataFrame, history: DataFrame, rules: Rules) -> DataFrame:
     """Refine the ``wanted`` rows of ``history``, a dated part of ``raw``, which is cheaper to count."""
-    large = LargeGroups.count(raw, "bucket", rules.small_index_rows)
-    return large.apply(history, partial(_by_windows, rules=rules), partial(_by_joins, rules=rules))
+    return LargeIndexes.count(raw).apply(history, partial(_by_windows, rules=rules), partial(_by_joins, rules=rules))
 
 
 def _by_windows(history: DataFrame, rules: Rules) -> DataFrame:
     lookback = Window.partitionBy(*HOLDING).orderBy(F.unix_date(DAY)).rangeBetween(1 - rules.lookback_days, 0)
     share_class = Window.partitionBy(*SHARE_CLASS)
     return (
-        with_types(history.repartition("bucket"), rules.number_format)
+        with_types(history, rules.number_format)
         .select(
             *_TYPED_COLUMNS,
             F.avg("percentual_part").over(lookback).alias(METRIC_NAMES["mean"]),

@@ -1,4 +1,9 @@
-"""Treating the few large groups of a table differently from the many small ones."""
+"""Treating the few large indexes of a lake differently from the many small ones.
+
+Most work never crosses from one index to another. A small index is therefore moved to one task, once,
+and every later window and aggregate runs there without another shuffle. That would not do for an index
+of any size, so the rows are counted first, and the large indexes stay spread over the cluster.
+"""
 
 from __future__ import annotations
 
@@ -10,29 +15,41 @@ from pyspark.sql import functions as F
 
 Transform = Callable[[DataFrame], DataFrame]
 
-# The most group names that are collected. With more large groups than this, all count as large.
-MAX_LISTED_GROUPS = 1_000
+# The most rows of one index that go to a single task. It affects plans, never results.
+SMALL_INDEX_ROWS = 100_000
+# The most bucket names that are collected. With more large indexes than this, all count as large.
+MAX_LISTED_INDEXES = 1_000
 
 
 @dataclass(frozen=True)
-class LargeGroups:
-    """The values of ``key`` that have too many rows for one task; ``None`` if they are too many to list."""
+class LargeIndexes:
+    """The buckets that have too many rows for one task; ``None`` if they are too many to list."""
 
-    key: str
-    values: list | None
+    buckets: list[str] | None
 
     @classmethod
-    def count(cls, rows: DataFrame, key: str, max_rows: int) -> LargeGroups:
-        """Find the groups above ``max_rows``, in a job that reads only the key, which must not be null."""
-        large = rows.groupBy(key).count().where(F.col("count") > max_rows)
-        values = [row[key] for row in large.orderBy(key).limit(MAX_LISTED_GROUPS + 1).collect()]
-        return cls(key, values if len(values) <= MAX_LISTED_GROUPS else None)
+    def count(cls, rows: DataFrame) -> LargeIndexes:
+        """Find them in a job that reads only the bucket column."""
+        large = rows.groupBy("bucket").agg(F.count("bucket").alias("n_rows")).where(F.col("n_rows") > SMALL_INDEX_ROWS)
+        buckets = [row["bucket"] for row in large.orderBy("bucket").limit(MAX_LISTED_INDEXES + 1).collect()]
+        return cls(buckets if len(buckets) <= MAX_LISTED_INDEXES else None)
 
     def apply(self, rows: DataFrame, to_small: Transform, to_large: Transform) -> DataFrame:
-        """Transform the small and the large groups each their own way and put the results together."""
-        if self.values is None:
+        """Transform the small indexes, each gathered in one task, and the large ones; return both results."""
+        if self.buckets is None:
             return to_large(rows)
-        if not self.values:
-            return to_small(rows)
-        is_large = F.col(self.key).isin(self.values)
-        return to_small(rows.where(~is_large)).unionByName(to_large(rows.where(is_large)))
+        if not self.buckets:
+            return to_small(rows.repartition("bucket"))
+        is_large = F.col("bucket").isin(self.buckets)
+        return to_small(rows.where(~is_large).repartition("bucket")).unionByName(to_large(rows.where(is_large)))
+
+
+def per_index(rows: DataFrame, *steps: Transform) -> DataFrame:
+    """Apply the steps in turn. They must keep indexes apart, and be fit for an index of any size."""
+
+    def run(part: DataFrame) -> DataFrame:
+        for step in steps:
+            part = step(part)
+        return part
+
+    return LargeIndexes.count(rows).apply(rows, run, run)

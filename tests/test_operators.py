@@ -14,7 +14,7 @@ from foliolake.operators.graphs import connected_components, find_roots
 from foliolake.operators.moments import pool, rolling_statistics, statistics, summarise
 from foliolake.operators.ranking import with_rank_counts
 from foliolake.operators.running_totals import running_totals
-from foliolake.operators.skew import LargeGroups
+from foliolake.operators.skew import LargeIndexes
 from tests.builders import frame, june, rows_of
 
 
@@ -133,10 +133,11 @@ def test_similar_sets_miss_no_pair(spark, scratch, monkeypatch, threshold):
 
 
 @pytest.mark.parametrize(("max_rows", "large"), [(3, ""), (2, "c"), (1, "bc"), (0, "abc")])
-def test_every_group_is_treated_once_according_to_its_size(spark, monkeypatch, max_rows, large):
-    monkeypatch.setattr(skew, "MAX_LISTED_GROUPS", 2)
-    rows = frame(spark, "key STRING", [(key,) for key in "abbccc"])
-    marked = LargeGroups.count(rows, "key", max_rows).apply(
+def test_every_index_is_treated_once_according_to_its_size(spark, monkeypatch, small_index_rows, max_rows, large):
+    monkeypatch.setattr(skew, "MAX_LISTED_INDEXES", 2)
+    small_index_rows(max_rows)
+    rows = frame(spark, "bucket STRING", [(bucket,) for bucket in "abbccc"])
+    marked = LargeIndexes.count(rows).apply(
         rows, lambda small: small.withColumn("large", F.lit(False)), lambda big: big.withColumn("large", F.lit(True))
     )
-    assert rows_of(marked) == [(key, key in large) for key in "abbccc"]
+    assert rows_of(marked) == [(bucket, bucket in large) for bucket in "abbccc"]

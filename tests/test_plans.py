@@ -5,8 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from foliolake.operators import skew
 from foliolake.operators.joins import join_spread
-from foliolake.operators.refining import Rules, refine_range
+from foliolake.operators.refining import refine_range
 from foliolake.registry import all_queries
 from foliolake.session import scoped_settings
 from tests.builders import june, load, raw
@@ -29,6 +30,20 @@ def without_broadcasts(spark):
         yield
 
 
+@pytest.fixture
+def all_large(monkeypatch, small_index_rows):
+    """Plans as they come out when no index fits one task."""
+    monkeypatch.setattr(skew, "MAX_LISTED_INDEXES", 0)
+    small_index_rows(0)
+
+
+@pytest.mark.parametrize(
+    "name", ["top_constituents", "capped_index_weights", "most_volatile_tickers", "weight_drawdown"]
+)
+def test_a_report_shuffles_small_indexes_once(spark, odd_data, without_broadcasts, name):
+    assert plan_of(REPORTS[name](spark, odd_data)).count("Exchange") == 1
+
+
 def test_a_small_index_is_refined_with_one_shuffle_of_its_lookback(lake, without_broadcasts):
     plan = plan_of(refine_range(load(lake, [raw(12, "A")]).raw.read(), june(12), june(12)))
     assert plan.count("Exchange") == 1
@@ -37,8 +52,8 @@ def test_a_small_index_is_refined_with_one_shuffle_of_its_lookback(lake, without
     assert "file_name" not in plan.split("ReadSchema")[1]
 
 
-def test_a_large_index_meets_no_window_before_it_is_aggregated(lake, without_broadcasts):
-    refined = refine_range(load(lake, [raw(12, "A")]).raw.read(), rules=Rules(small_index_rows=0))
+def test_a_large_index_meets_no_window_before_it_is_aggregated(lake, without_broadcasts, all_large):
+    refined = refine_range(load(lake, [raw(12, "A")]).raw.read())
     large_part = plan_of(refined).split("SortMergeJoin", 1)[1]
     assert large_part.count("Window [") == 1
     assert "partial_count" in large_part.split("Window [")[1].split("FileScan")[0]
@@ -62,7 +77,7 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, without_bro
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_no_report_pairs_everything_or_funnels_into_one_task(spark, odd_data, without_broadcasts, name):
+def test_no_report_pairs_everything_or_funnels_into_one_task(spark, odd_data, without_broadcasts, all_large, name):
     plan = plan_of(REPORTS[name](spark, odd_data))
     assert not re.search(
         "CartesianProduct|BroadcastNestedLoopJoin|BroadcastExchange|SinglePartition|BatchEvalPython", plan
@@ -73,7 +88,7 @@ def test_no_report_pairs_everything_or_funnels_into_one_task(spark, odd_data, wi
     "name",
     ["top_constituents", "most_volatile_tickers", "top_weight_movers", "index_concentration", "capped_index_weights"],
 )
-def test_rankings_are_cut_before_the_shuffle(spark, odd_data, without_broadcasts, name):
+def test_rankings_are_cut_before_the_shuffle(spark, odd_data, without_broadcasts, all_large, name):
     plan = plan_of(REPORTS[name](spark, odd_data))
     assert len(re.findall(r"WindowGroupLimit .*Partial", plan)) == len(re.findall(r"Window \[row_number", plan)) > 0
 

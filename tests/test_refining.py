@@ -11,11 +11,13 @@ from tests.comparing import assert_same_table, evaluate_definition
 
 FIGURES = ["ticker", "media_movel_part_7d", "volatilidade_part_7d", "total_qtd_por_tipo", "contagem_papeis_tipo"]
 
-both_plans = pytest.mark.parametrize("small_index_rows", [1_000, 0], ids=["windows", "joins"])
 
+@pytest.fixture(params=[10_000, 0], ids=["windows", "joins"])
+def both_plans(request, small_index_rows):
+    small_index_rows(request.param)
 
-@both_plans
-def test_figures_of_one_day(spark, small_index_rows):
+
+def test_figures_of_one_day(spark, both_plans):
     rows = [
         raw(day, "AAA3", weight, "1000")
         for day, weight in {5: "100", 6: "1", 7: "2", 10: "3", 11: "4", 12: "5", 13: "50"}.items()
@@ -32,7 +34,7 @@ def test_figures_of_one_day(spark, small_index_rows):
         raw(11, "AAA3", "99", "1", bucket="other"),
         raw("2024-06-1", "AAA3", "99", "1"),
     ]
-    rules = Rules(NumberFormat.PLAIN, small_index_rows=small_index_rows)
+    rules = Rules(NumberFormat.PLAIN)
     assert rows_of(refine_range(frame(spark, "raw_snapshots", rows), june(12), june(12), rules), *FIGURES) == [
         ("AAA3", 3.0, pytest.approx(2.5**0.5), 3000001010, 2),
         ("BBB3", 2.5, None, 3000001010, 2),
@@ -42,34 +44,30 @@ def test_figures_of_one_day(spark, small_index_rows):
     ]
 
 
-@both_plans
-def test_the_lookback_can_be_changed(spark, small_index_rows):
+def test_the_lookback_can_be_changed(spark, both_plans):
     rows = frame(spark, "raw_snapshots", [raw(10, "A", "9"), raw(11, "A", "1"), raw(12, "A", "2")])
-    refined = refine_range(rows, june(12), rules=Rules(lookback_days=2, small_index_rows=small_index_rows))
+    refined = refine_range(rows, june(12), rules=Rules(lookback_days=2))
     assert rows_of(refined, "media_movel_part_7d") == [(1.5,)]
 
 
-@both_plans
-def test_a_total_beyond_64_bits_is_null(spark, small_index_rows):
+def test_a_total_beyond_64_bits_is_null(spark, both_plans):
     rows = frame(spark, "raw_snapshots", [raw(12, ticker, quantity=str(2**63 - 1)) for ticker in "AB"])
-    assert rows_of(
-        refine_range(rows, rules=Rules(small_index_rows=small_index_rows)), "total_qtd_por_tipo"
-    ) == [(None,)] * 2
+    assert rows_of(refine_range(rows), "total_qtd_por_tipo") == [(None,)] * 2
 
 
-@pytest.mark.parametrize("small_index_rows", [500, 0], ids=["mixed", "joins"])
-def test_large_indexes_get_the_same_result(spark, odd_data, small_index_rows):
-    refined = refine_range(read_table(spark, odd_data, "raw_snapshots"), rules=Rules(small_index_rows=small_index_rows))
+@pytest.mark.parametrize("limit", [500, 0], ids=["mixed", "joins"])
+def test_large_indexes_get_the_same_result(spark, odd_data, small_index_rows, limit):
+    small_index_rows(limit)
+    refined = refine_range(read_table(spark, odd_data, "raw_snapshots"))
     assert_same_table(refined, evaluate_definition("refine_backfill", odd_data))
 
 
-@both_plans
-def test_chosen_snapshots_equal_their_part_of_the_whole_history(spark, odd_data, small_index_rows):
+def test_chosen_snapshots_equal_their_part_of_the_whole_history(spark, odd_data, both_plans):
     rows = read_table(spark, odd_data, "raw_snapshots")
     pairs = [("alpha", june(12)), ("alpha", june(12)), ("alpha", june(14)), ("beta", june(1)), ("nowhere", june(1))]
     chosen = frame(spark, "bucket STRING, data_pregao DATE", pairs)
     assert_same_table(
-        refine_snapshots(rows.orderBy(F.rand(1)), chosen, Rules(small_index_rows=small_index_rows)),
+        refine_snapshots(rows.orderBy(F.rand(1)), chosen),
         refine_range(rows).join(chosen, chosen.columns, "left_semi"),
     )
 
