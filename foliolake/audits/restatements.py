@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from foliolake.operators.cleaning import dated
 from foliolake.operators.deliveries import newest_deliveries, newest_rows
 from foliolake.operators.joins import join_spread
-from foliolake.operators.refining import METRIC_NAMES, Rules, dependent_snapshots, refine_snapshots
+from foliolake.operators.refining import METRIC_NAMES, Rules, dependent_snapshots, lookback_snapshots, refine_snapshots
 from foliolake.registry import query
 from foliolake.schemas import SNAPSHOT
 from foliolake.sources.scratch import Scratch
@@ -66,10 +66,11 @@ def differing_snapshots(old: DataFrame, new: DataFrame) -> DataFrame:
 def correction_impact(redeliveries: DataFrame, raw: DataFrame, scratch: Scratch, rules: Rules = Rules()) -> DataFrame:
     """The :func:`differing_snapshots` of the refined rows before and after the redeliveries. Nothing is applied."""
     deliveries = scratch.table(newest_deliveries(redeliveries))
-    affected = scratch.table(dependent_snapshots(deliveries, rules.lookback_days))
+    affected = dependent_snapshots(deliveries, rules.lookback_days)
+    lookbacks = scratch.table(lookback_snapshots(affected, rules.lookback_days))
     kept = join_spread(dated(raw), deliveries, SNAPSHOT, "left_anti")
     corrected = kept.unionByName(newest_rows(redeliveries, deliveries))
-    return differing_snapshots(refine_snapshots(raw, affected, rules), refine_snapshots(corrected, affected, rules))
+    return differing_snapshots(refine_snapshots(raw, lookbacks, rules), refine_snapshots(corrected, lookbacks, rules))
 
 
 @query

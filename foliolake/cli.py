@@ -26,6 +26,7 @@ from foliolake.registry import all_queries
 from foliolake.schemas import INPUT_TABLES, LOOKBACK_DAYS
 from foliolake.session import build_session
 from foliolake.sources.lake import DEFAULT_TABLE, Lake
+from foliolake.sources.scratch import temporary_results
 from foliolake.sources.snapshots import ChosenIndexes, IndexFolder, SnapshotSource
 from foliolake.sources.tables import file_stream
 from foliolake.streaming.arrivals import match_arrivals_to_runs, register_arrivals
@@ -65,7 +66,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("foliolake").setLevel(logging.INFO)
     spark = build_session(getattr(args, "job_name", None) or f"foliolake {args.command}")
     if args.command == "query":
-        _deliver(all_queries()[args.name](spark, args.data), args)
+        with temporary_results():
+            _deliver(all_queries()[args.name](spark, args.data), args)
         return
     with _open_lake(spark, args) as lake:
         args.job(lake, args)

@@ -51,10 +51,9 @@ def refine_range(
     return _refine(history, dated(history).withColumn("wanted", wanted), rules)
 
 
-def refine_snapshots(raw: DataFrame, snapshots: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Refine the bucket and day pairs of ``snapshots`` in one pass, moving no rows but their lookbacks."""
-    needed = lookback_snapshots(snapshots, rules.lookback_days)
-    return _refine(raw, join_spread(dated(raw), needed, SNAPSHOT), rules)
+def refine_snapshots(raw: DataFrame, lookbacks: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """Refine the ``wanted`` pairs of :func:`lookback_snapshots` in one pass, moving no rows but those it lists."""
+    return _refine(raw, join_spread(dated(raw), lookbacks, SNAPSHOT), rules)
 
 
 def rolling_weights(rows: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:

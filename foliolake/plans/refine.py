@@ -86,10 +86,10 @@ def publish_snapshots(raw: SnapshotSource, lake: Lake, snapshots: DataFrame, cas
     With ``cascade``, the later days whose lookback holds one of them are republished too. Returns each
     pair once with its ``output_rows``; a pair without raw rows has 0 and ends up with no refined rows.
     """
-    pairs = snapshots.select(*SNAPSHOT).where(raw.speaks_for())
-    wanted = lake.scratch.table(dependent_snapshots(pairs, lake.rules.lookback_days) if cascade else pairs.distinct())
-    history = raw.read_covering(lookback_snapshots(wanted, lake.rules.lookback_days))
-    lake.refined.replace_snapshots(refine_snapshots(history, wanted, lake.rules), wanted)
+    pairs, days = snapshots.select(*SNAPSHOT).where(raw.speaks_for()), lake.rules.lookback_days
+    lookbacks = lake.scratch.table(lookback_snapshots(dependent_snapshots(pairs, days) if cascade else pairs, days))
+    history, wanted = raw.read_covering(lookbacks), lookbacks.where("wanted").drop("wanted")
+    lake.refined.replace_snapshots(refine_snapshots(history, lookbacks, lake.rules), wanted)
 
     sizes = dated(history).groupBy(*SNAPSHOT).agg(F.count("*").alias("output_rows"))
     return wanted.join(sizes, SNAPSHOT, "left").fillna(0, "output_rows")
@@ -118,9 +118,9 @@ def backfill(raw: SnapshotSource, lake: Lake, first: date | None = None, last: d
 
 def publish_latest_only(raw: SnapshotSource, lake: Lake) -> None:
     """Make each index's newest day the whole refined table, dropping everything published before."""
-    latest = lake.scratch.table(dated(raw.read()).groupBy("bucket").agg(F.max(DAY).alias(DAY)))
-    history = raw.read_covering(lookback_snapshots(latest, lake.rules.lookback_days))
-    _replace_everything(raw, lake, refine_snapshots(history, latest, lake.rules))
+    latest = dated(raw.read()).groupBy("bucket").agg(F.max(DAY).alias(DAY))
+    lookbacks = lake.scratch.table(lookback_snapshots(latest, lake.rules.lookback_days))
+    _replace_everything(raw, lake, refine_snapshots(raw.read_covering(lookbacks), lookbacks, lake.rules))
 
 
 def _replace_days(raw: SnapshotSource, lake: Lake, rows: DataFrame, days: Collection[date]) -> None:

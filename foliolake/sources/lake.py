@@ -11,7 +11,7 @@ from foliolake.operators.refining import Rules
 from foliolake.sources.folders import Folder
 from foliolake.sources.parquet_table import ParquetTable, shard_level, stored_shards
 from foliolake.sources.refined_table import RefinedTable, RefinedTableByTicker
-from foliolake.sources.scratch import Scratch, shared_folder
+from foliolake.sources.scratch import Scratch, clean_up_later, new_shared_folder
 from foliolake.sources.snapshots import RawLayer
 
 DEFAULT_TABLE = "default.refined_portfolios"
@@ -53,8 +53,10 @@ class Lake:
     @classmethod
     def temporary(cls, spark: SparkSession, **options) -> Lake:
         """A new, empty lake in the cluster's shared folder, with a catalog name of its own."""
-        suffix = uuid.uuid4().hex
-        return cls(spark, f"{shared_folder(spark)}/lake-{suffix}", table_name=f"refined_{suffix}", **options)
+        folder, table_name = new_shared_folder(spark, "lake"), f"refined_{uuid.uuid4().hex}"
+        clean_up_later(folder.remove)
+        clean_up_later(lambda: spark.sql(f"DROP TABLE IF EXISTS {table_name}"))
+        return cls(spark, folder.uri, table_name=table_name, **options)
 
     def reopened(self) -> Lake:
         """The same lake with intermediate tables of its own, for work that runs beside other work."""

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from foliolake.sources.folders import OwnFolder
 
+_CLEAN_UP: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
@@ -22,6 +27,28 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+@contextmanager
+def temporary_results() -> Iterator[None]:
+    """Remove, when the block ends, the temporary lakes and intermediate tables that were made inside it.
+
+    A named query's result is read from such files, so they cannot go before the caller is done with it.
+    """
+    with ExitStack() as clean_up:
+        clean_up.callback(_CLEAN_UP.reset, _CLEAN_UP.set(clean_up))
+        yield
+
+
+def clean_up_later(step: Callable[[], object]) -> None:
+    """Run the step when the enclosing :func:`temporary_results` block ends, if there is one."""
+    if (clean_up := _CLEAN_UP.get()) is not None:
+        clean_up.callback(step)
+
+
+def new_shared_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    """A new folder of this process's own inside the shared one."""
+    return OwnFolder(spark, f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}")
+
+
 class Scratch:
     """Parquet tables in the shared folder, for results that a job reads more than once.
 
@@ -36,7 +63,8 @@ class Scratch:
     def table(self, rows: DataFrame) -> DataFrame:
         """Write the rows and return them as read back. They stay valid until :meth:`clear`."""
         if self._folder is None:
-            self._folder = OwnFolder(self._spark, f"{shared_folder(self._spark)}/scratch-{uuid.uuid4().hex}")
+            self._folder = new_shared_folder(self._spark, "scratch")
+            clean_up_later(self.clear)
         path = f"{self._folder.uri}/{uuid.uuid4().hex}"
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)

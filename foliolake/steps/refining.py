@@ -16,6 +16,7 @@ from foliolake.operators.refining import (
     METRIC_NAMES,
     SHARE_CLASS,
     class_totals,
+    lookback_snapshots,
     refine_range,
     refine_snapshots,
     rolling_weights,
@@ -25,6 +26,7 @@ from foliolake.plans.serve import run_sql
 from foliolake.registry import query
 from foliolake.schemas import DAY, HOLDING, SNAPSHOT
 from foliolake.sources.lake import Lake
+from foliolake.sources.scratch import Scratch
 from foliolake.sources.snapshots import SnapshotExport
 from foliolake.sources.tables import read_table
 
@@ -100,7 +102,7 @@ def process_date_filter(spark: SparkSession, data_dir: str, day: date = DEFAULT_
 def refine_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refined rows of every bucket and day in the run log, computed in one pass but not published."""
     runs = read_table(spark, data_dir, "refine_runs").select("bucket", F.col("job_date").alias("dt"))
-    return refine_snapshots(_raw(spark, data_dir), dated(runs.distinct()).select(*SNAPSHOT))
+    return refine_snapshots(_raw(spark, data_dir), Scratch(spark).table(lookback_snapshots(dated(runs.distinct()))))
 
 
 @query

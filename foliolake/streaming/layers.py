@@ -64,8 +64,7 @@ def refine_on_arrival(
     """
 
     def handle(lake: Lake, batch: DataFrame, batch_id: int) -> None:
-        changed = lake.scratch.table(dated(batch).select(*SNAPSHOT).distinct())
-        publish_snapshots(raw, lake, changed, cascade)
+        publish_snapshots(raw, lake, dated(batch).select(*SNAPSHOT).distinct(), cascade)
 
     return start_stream(raw.stream(files_per_batch).select("bucket", "dt"), lake, "refine_on_arrival", handle, interval)
 

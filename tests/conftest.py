@@ -11,10 +11,13 @@ from pyspark.sql import SparkSession
 from foliolake.operators import skew
 from foliolake.session import build_session
 from foliolake.sources.lake import Lake
-from foliolake.sources.scratch import Scratch
+from foliolake.sources.scratch import Scratch, temporary_results
 from tests.builders import write_table
 from tests.odd_tables import odd_tables
 
+# The tests run thousands of tiny plans, which a quick compiler serves better than a thorough one.
+_JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -23,6 +26,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": _JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving, so that any use of the session's zone shows.
             "spark.sql.session.timeZone": "America/New_York",
@@ -37,6 +41,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def tidy() -> Iterator[None]:
+    with temporary_results():
+        yield
+
+
 @pytest.fixture(scope="session")
 def test_data() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""

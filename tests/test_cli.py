@@ -9,7 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from foliolake import cli
-from tests.builders import arrow_table, notification, page, raw, record, run, write_table
+from foliolake.sources.scratch import shared_folder
+from tests.builders import arrow_table, local_path, notification, page, raw, record, run, write_table
 
 
 @pytest.fixture
@@ -86,7 +87,14 @@ def test_refining_one_indexs_folder_leaves_the_others_alone(command, tmp_path):
     assert answer(command, tmp_path, "SELECT bucket, percentual_part FROM refined") == [("alpha", 1.5), ("beta", 1.5)]
 
 
-def test_a_named_query_prints_its_rows(spark, odd_data, monkeypatch, capsys):
+def test_a_named_query_prints_its_rows_and_leaves_nothing_behind(spark, odd_data, monkeypatch, capsys):
+    def traces():
+        return set(local_path(shared_folder(spark)).iterdir()), {table.name for table in spark.catalog.listTables()}
+
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    before = traces()
     cli.main(["query", "missing_session_gaps", "--data", odd_data])
     assert "never-loaded" in capsys.readouterr().out
+    cli.main(["query", "catalog_register", "--data", odd_data])
+    cli.main(["query", "redelivery_diff", "--data", odd_data])
+    assert traces() == before

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from foliolake.functions.numbers import NumberFormat
-from foliolake.operators.refining import Rules, refine_range, refine_snapshots
+from foliolake.operators.refining import Rules, lookback_snapshots, refine_range, refine_snapshots
 from foliolake.sources.tables import read_table
 from tests.builders import frame, june, raw, rows_of
 from tests.comparing import assert_same_table, evaluate_definition
@@ -67,7 +67,7 @@ def test_chosen_snapshots_equal_their_part_of_the_whole_history(spark, odd_data,
     pairs = [("alpha", june(12)), ("alpha", june(12)), ("alpha", june(14)), ("beta", june(1)), ("nowhere", june(1))]
     chosen = frame(spark, "bucket STRING, data_pregao DATE", pairs)
     assert_same_table(
-        refine_snapshots(rows.orderBy(F.rand(1)), chosen),
+        refine_snapshots(rows.orderBy(F.rand(1)), lookback_snapshots(chosen)),
         refine_range(rows).join(chosen, chosen.columns, "left_semi"),
     )
 
