@@ -1,4 +1,4 @@
-"""What belongs together: indexes that hold the same tickers, and tickers of the same company."""
+"""What belongs together: indexes that hold the same tickers or weights, and tickers of the same company."""
 
 from __future__ import annotations
 
@@ -7,10 +7,11 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliolake.analytics.panel import read_raw, ticker_rows
+from foliolake.analytics.panel import daily_weights, read_raw, ticker_rows
 from foliolake.operators.graphs import connected_components
 from foliolake.operators.joins import join_spread
 from foliolake.operators.set_similarity import similar_sets
+from foliolake.operators.skew import per_index
 from foliolake.registry import query
 from foliolake.schemas import DAY, HOLDING, SNAPSHOT
 from foliolake.sources.scratch import Scratch
@@ -37,6 +38,39 @@ def overlapping_indexes(raw: DataFrame, scratch: Scratch, threshold: Fraction =
     )
 
 
+def broadest_index(raw: DataFrame) -> str | None:
+    """The bucket with the most raw rows, the first of them in a tie; ``None`` if there are no rows."""
+    broadest = raw.groupBy("bucket").count().orderBy(F.desc("count"), "bucket").first()
+    return broadest and broadest["bucket"]
+
+
+def active_shares(raw: DataFrame, benchmark: str | None, scratch: Scratch) -> DataFrame:
+    """Per snapshot, the part of its weight that it would have to move to become the benchmark's of that day.
+
+    Positive weights are first rescaled to add up to 1. Days on which the benchmark has none give no row.
+    """
+    weights = scratch.table(per_index(raw, daily_weights).where(F.col("weight") > 0))
+    is_benchmark = F.col("bucket") == F.lit(benchmark)
+    yardstick = _shares(weights.where(is_benchmark)).select(DAY, "ticker", F.col("share").alias("benchmark_share"))
+    common = F.when(F.col("benchmark_share").isNotNull(), F.least("share", "benchmark_share")).otherwise(0.0)
+    snapshots = (
+        join_spread(_shares(weights.where(~is_benchmark)), yardstick, [DAY, "ticker"], "left")
+        .groupBy(*SNAPSHOT)
+        .agg(
+            F.lit(benchmark).cast("string").alias("benchmark"),
+            F.count("*").alias("n_tickers"),
+            F.count("benchmark_share").alias("n_in_benchmark"),
+            F.greatest(1 - F.sum(common), F.lit(0.0)).alias("active_share"),
+        )
+    )
+    return join_spread(snapshots, weights.where(is_benchmark).select(DAY).distinct(), [DAY], "left_semi")
+
+
+def _shares(weights: DataFrame) -> DataFrame:
+    totals = weights.groupBy(*SNAPSHOT).agg(F.sum("weight").alias("total"))
+    return join_spread(weights, totals, SNAPSHOT).withColumn("share", F.col("weight") / F.col("total"))
+
+
 def lineages(raw: DataFrame, scratch: Scratch) -> DataFrame:
     """Every ticker with its lineage: all tickers joined to it, in any number of steps, by a shared name."""
     name = F.nullif(F.trim("acao"), F.lit("")).alias("name")
@@ -63,6 +97,13 @@ def index_overlap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlapping_indexes(read_raw(spark, data_dir), Scratch(spark))
 
 
+@query
+def index_active_share(spark: SparkSession, data_dir: str, benchmark: str | None = None) -> DataFrame:
+    """How far each index's weights lie from a benchmark's each day; by default from the broadest index's."""
+    raw = read_raw(spark, data_dir)
+    return active_shares(raw, benchmark or broadest_index(raw), Scratch(spark))
+
+
 @query
 def company_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """One identity for all tickers that belong together through renames and ticker changes."""

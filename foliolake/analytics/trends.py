@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foliolake.analytics.panel import DECIMALS, calendar_frame, daily_weights, holding_history, read_raw
+from foliolake.analytics.panel import DECIMALS, calendar_frame, daily_weights, holding_history, holdings, read_raw
 from foliolake.operators.skew import per_index
 from foliolake.operators.top_k import top_k
 from foliolake.registry import query
@@ -111,6 +111,32 @@ def trend_lines(weights: DataFrame, min_days: int = 5) -> DataFrame:
     )
 
 
+def interpolated_gaps(panel: DataFrame, max_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """An estimate for each weight that is unreadable or not between 0 and 100, from the holding's good ones.
+
+    It lies on the line between the nearest good weights before and after, if both are within ``max_days``.
+    Otherwise it is the one that is, or null.
+    """
+    is_good = F.coalesce(F.col("weight").between(0, 100), F.lit(False))
+    good = F.when(is_good, F.struct(DAY, "weight"))
+    before, after = F.col("before"), F.col("after")
+    progress = F.datediff(DAY, before[DAY]) / F.datediff(after[DAY], before[DAY])
+    on_line = before["weight"] + (after["weight"] - before["weight"]) * progress
+    return (
+        panel.withColumn("before", F.max(good).over(calendar_frame(-max_days, -1)))
+        .withColumn("after", F.min(good).over(calendar_frame(1, max_days)))
+        .where(~is_good)
+        .select(
+            *HOLDING,
+            DAY,
+            "weight",
+            F.coalesce(on_line, before["weight"], after["weight"]).alias("estimate"),
+            before[DAY].alias("day_before"),
+            after[DAY].alias("day_after"),
+        )
+    )
+
+
 def weight_changes(weights: DataFrame) -> DataFrame:
     """The weights that differ from their holding's ``previous_weight``, if that is under a week old."""
     history = holding_history()
@@ -161,6 +187,12 @@ def weight_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_index(read_raw(spark, data_dir), daily_weights, trend_lines)
 
 
+@query
+def weight_gap_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stand-in for every unreadable or impossible weight, interpolated from the days around it."""
+    return per_index(read_raw(spark, data_dir), holdings, interpolated_gaps)
+
+
 @query
 def top_weight_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's twenty largest gains and losses of weight across all indexes."""

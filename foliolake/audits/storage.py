@@ -63,16 +63,22 @@ def storage_rollup(objects: DataFrame) -> DataFrame:
     """Objects and bytes per bucket and top folder, with totals in which the other column is null."""
     key, size = F.col("object_key"), F.col("size_bytes")
     layer = F.when(key.contains("/"), F.substring_index(key, "/", 1)).otherwise("")
+    # A cube of no rows has no overall total. One blank row, which counts for nothing, keeps it.
+    blank = objects.sparkSession.range(1).select()
     return (
         objects.withColumn("layer", layer)
+        .unionByName(blank, allowMissingColumns=True)
         .cube("bucket", "layer")
         .agg(
-            F.count("*").alias("n_objects"),
+            F.count(key).alias("n_objects"),
             F.sum(size).alias("total_bytes"),
             F.count_if(size == 0).alias("n_empty"),
             F.count_if(key.endswith(PARQUET_SUFFIX) & (size < SMALL_FILE_BYTES)).alias("n_small_parquet"),
             F.max("last_modified").alias("last_modified"),
+            (F.grouping_id() == 3).alias("is_overall"),
         )
+        .where((F.col("n_objects") > 0) | F.col("is_overall"))
+        .drop("is_overall")
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from foliolake.analytics.panel import read_raw, ticker_rows
 from foliolake.operators.cleaning import between_days
 from foliolake.operators.joins import join_spread
+from foliolake.operators.skew import per_index
 from foliolake.registry import query
 from foliolake.schemas import DAY, HOLDING
 from foliolake.sources.lake import Lake
@@ -70,8 +71,8 @@ def attribute_versions(lake: Lake) -> ParquetTable:
 
 def merge_versions(load: DataFrame, lake: Lake) -> None:
     """Extend, close and open versions according to a load of raw rows."""
-    days = ticker_rows(load).select(*HOLDING, *_ATTRIBUTES, F.array(DAY).alias("days"))
-    attribute_versions(lake).merge(lake.scratch.table(_versions(days)), HOLDING, _merged_versions)
+    loaded = lake.scratch.table(per_index(load, _single_days, _versions))
+    attribute_versions(lake).merge(loaded, HOLDING, _merged_versions)
 
 
 def attribute_history(lake: Lake) -> DataFrame:
@@ -79,6 +80,10 @@ def attribute_history(lake: Lake) -> DataFrame:
     return attribute_versions(lake).read().withColumn("n_days", F.size("days").cast("bigint")).drop("days")
 
 
+def _single_days(load: DataFrame) -> DataFrame:
+    return ticker_rows(load).select(*HOLDING, *_ATTRIBUTES, F.array(DAY).alias("days"))
+
+
 def _versions(spans: DataFrame) -> DataFrame:
     """Chain spans of ``days`` into versions. Two spans are either the same single day or apart in time."""
     history = Window.partitionBy(*HOLDING).orderBy("valid_from")

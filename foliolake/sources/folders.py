@@ -20,6 +20,10 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def create(self) -> None:
+        """Make the folder unless it is there."""
+        self._fs.mkdirs(self._path)
+
     def existing(self, names: Iterable[str]) -> list[str]:
         """The URIs of those of the relative paths that exist."""
         uris = (f"{self.uri}/{name}" for name in sorted(set(names)))
@@ -57,7 +61,7 @@ class OwnFolder(Folder):
         super().__init__(spark, location)
         if self.exists():
             raise FileExistsError(self.uri)
-        self._fs.mkdirs(self._path)
+        self.create()
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)

@@ -61,6 +61,7 @@ class RefinedTable(ParquetTable):
             if location is None or Folder(self.spark, location).uri != self.path:
                 raise ValueError(f"The catalog table {self.name} is stored at {location}, not at {self.path}")
             return False
+        self.folder.create()
         columns = ", ".join(f"{name} {kind}" for name, kind in self._to_stored(self._no_rows).dtypes)
         self._sql(
             f"CREATE TABLE IDENTIFIER(:name) ({columns}) USING parquet"
