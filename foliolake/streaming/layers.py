@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -61,12 +63,15 @@ def refine_on_arrival(
     """Republish the day of every raw file that arrives, however old, and the days that look back on it.
 
     The stream only tells which snapshots changed; their history is read from the same source in batch.
+    Each choice of indexes has a progress record of its own, since they may watch the same files.
     """
 
     def handle(lake: Lake, batch: DataFrame, batch_id: int) -> None:
         publish_snapshots(raw, lake, dated(batch).select(*SNAPSHOT).distinct(), cascade)
 
-    return start_stream(raw.stream(files_per_batch).select("bucket", "dt"), lake, "refine_on_arrival", handle, interval)
+    scope = hashlib.sha256(repr(sorted(raw.buckets)).encode()).hexdigest()[:16] if raw.buckets else "all"
+    arrivals = raw.stream(files_per_batch).select("bucket", "dt")
+    return start_stream(arrivals, lake, f"refine_on_arrival_{scope}", handle, interval)
 
 
 def apply_late_snapshots(redeliveries: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:

@@ -2,14 +2,16 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
 from foliolake.plans.ingest import failed_fetches
 from foliolake.plans.refine import backfill
-from foliolake.sources.snapshots import SnapshotExport
+from foliolake.sources.snapshots import ChosenIndexes, IndexFolder, SnapshotExport
 from foliolake.sources.tables import read_table, stream_table
 from foliolake.streaming import arrivals, layers, metrics, notices
 from tests.builders import (
+    arrow_table,
     data_files,
     june,
     load,
@@ -120,6 +122,32 @@ def test_the_lakes_own_raw_layer_can_be_watched(spark, new_lake, shards):
     ]
 
 
+def test_streams_for_different_indexes_do_not_share_their_progress(spark, lake):
+    load(lake, [raw(12, "A"), raw(12, "B", bucket="beta")])
+    for bucket in ("alpha", "beta"):
+        assert consume(layers.refine_on_arrival(ChosenIndexes(lake.raw, [bucket]), lake)) == 1
+    assert rows_of(lake.refined.read(), "bucket", "ticker") == [("alpha", "A"), ("beta", "B")]
+
+
+def test_another_tools_folder_can_be_watched_from_before_its_first_file(spark, lake, tmp_path):
+    columns = "codigo STRING, acao STRING, tipo STRING, participacao STRING, qtd_teorica STRING"
+    watched, staged = tmp_path / "watched", tmp_path / "staged"
+    watched.mkdir()
+    query = layers.refine_on_arrival(IndexFolder(spark, watched, "alpha"), lake, "200 milliseconds")
+    try:
+        for day, weight in {12: "3,0", 11: "1,0"}.items():
+            staged.mkdir()
+            pq.write_table(arrow_table(columns, [("007", "ACME", "ON", weight, "10")]), staged / "idx.parquet")
+            staged.rename(watched / f"dt={june(day)}")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(lake.refined.read(), "data_pregao", "ticker", "media_movel_part_7d") == [
+        (june(11), "007", 1.0),
+        (june(12), "007", 2.0),
+    ]
+
+
 def test_a_malformed_payload_is_set_aside(spark, lake, tmp_path):
     write_table(tmp_path, "object_notifications", [notification(1, '{"Records": [')])
     write_table(tmp_path, "object_notifications", [notification(2, ["raw/dt=2024-06-12/a.parquet"])])
