@@ -26,6 +26,7 @@ from foliolake.operators.skew import per_index
 from foliolake.operators.top_k import top_k
 from foliolake.registry import query
 from foliolake.schemas import DAY, HOLDING, SNAPSHOT
+from foliolake.sources.scratch import Scratch
 
 
 def least_stable(raw: DataFrame, k: int = 5) -> DataFrame:
@@ -89,14 +90,20 @@ def _smooth(series: Column, alpha: float) -> Column:
     return smooth(series)
 
 
-def quintile_transitions(raw: DataFrame) -> DataFrame:
-    """Per bucket, how often holdings move from one weekly volatility quintile to another the next week."""
+def weekly_volatilities(raw: DataFrame) -> DataFrame:
+    """Each holding's ``volatility`` in every ``week`` in which it has at least two readable weights."""
     rows = ticker_rows(raw).withColumn("week", week_start(F.col(DAY)))
-    weekly = (
+    return (
         group_statistics(rows, [*HOLDING, "week"], "percentual_part")
         .where(F.col("n_values") >= 2)
         .select(*HOLDING, "week", F.round("stddev", DECIMALS).alias("volatility"))
     )
+
+
+def quintile_transitions(raw: DataFrame, scratch: Scratch) -> DataFrame:
+    """Per bucket, how often holdings move from one weekly volatility quintile to another the next week."""
+    # Ranks are joined back by value, so each volatility is computed once rather than twice in different orders.
+    weekly = scratch.table(per_index(raw, weekly_volatilities))
     # At six decimals, a block of one percentage point holds at most a million distinct volatilities.
     ranked = with_rank_counts(weekly, ["bucket", "week"], "volatility", F.floor("volatility"))
     weeks = Window.partitionBy(*HOLDING).orderBy("week")
@@ -160,7 +167,7 @@ def ewma_weight_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def volatility_quintile_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How persistent risk is: moves between an index's volatility quintiles from week to week."""
-    return per_index(read_raw(spark, data_dir), quintile_transitions)
+    return quintile_transitions(read_raw(spark, data_dir), Scratch(spark))
 
 
 @query

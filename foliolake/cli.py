@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -56,6 +57,9 @@ STREAMS: dict[str, tuple[Callable[..., StreamingQuery], list[str]]] = {
     "run-matches": (match_arrivals_to_runs, ["objects", "runs"]),
 }
 
+# How the text of a named query's option is read, by the option's declared type.
+_OPTION_READERS = {"date": date.fromisoformat, "str": str, "str | None": str}
+
 Job = Callable[[Lake, Namespace], object]
 
 
@@ -66,8 +70,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("foliolake").setLevel(logging.INFO)
     spark = build_session(getattr(args, "job_name", None) or f"foliolake {args.command}")
     if args.command == "query":
-        with temporary_results():
-            _deliver(all_queries()[args.name](spark, args.data), args)
+        _query(spark, args)
         return
     with _open_lake(spark, args) as lake:
         args.job(lake, args)
@@ -87,7 +90,10 @@ def build_parser() -> ArgumentParser:
 
     named = commands.add_parser("query", help="run a named query on a folder of input tables")
     named.add_argument("name", choices=list(all_queries()), metavar="NAME", help="one of: %(choices)s")
-    named.add_argument("--data", required=True, metavar="FOLDER", help="holds each table as NAME.parquet")
+    named.add_argument("--data", required=True, metavar="FOLDER", help="holds each table as NAME.parquet, or is a lake")
+    named.add_argument(
+        "--param", action="append", default=[], type=_parameter, metavar="NAME=VALUE", help="sets one of its options"
+    )
     _add_output_options(named)
     return parser
 
@@ -212,6 +218,19 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
         result.show(args.show, truncate=False)
 
 
+def _query(spark: SparkSession, args: Namespace) -> None:
+    query = all_queries()[args.name]
+    readers = {
+        name: _OPTION_READERS[option.annotation]
+        for name, option in inspect.signature(query).parameters.items()
+        if option.default is not option.empty and option.annotation in _OPTION_READERS
+    }
+    if unknown := sorted(set(dict(args.param)) - set(readers)):
+        raise SystemExit(f"{args.name} has no option {', '.join(unknown)}; it has: {', '.join(readers) or 'none'}")
+    with temporary_results():
+        _deliver(query(spark, args.data, **{name: readers[name](value) for name, value in args.param}), args)
+
+
 def _ingest(lake: Lake, args: Namespace) -> None:
     ingest(_input(lake, args, "pages"), lake)
 

@@ -13,7 +13,8 @@ from foliolake.operators.running_totals import running_totals
 
 def with_rank_counts(rows: DataFrame, keys: Sequence[str], value: str, block: Column) -> DataFrame:
     """Add how many rows of the group have a smaller ``value`` (``n_below``), a greater one
-    (``n_above``), and how many it has in all (``n_rows``). Keys and values must not be null.
+    (``n_above``), and how many it has in all (``n_rows``). Keys and values must not be null,
+    and ``rows`` must give the very same values each time that it is read.
 
     Equal values are counted before anything is sorted. ``block`` is a non-decreasing function of the
     value that cuts its range into pieces, which are sorted apart.

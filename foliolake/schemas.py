@@ -27,6 +27,7 @@ FEED_FIELDS = {
     "theoricalQty": "qtd_teorica",
 }
 RAW_VALUES = list(FEED_FIELDS.values())
+RAW_COLUMNS = ["bucket", "dt", "file_name", "landed_at", *RAW_VALUES]
 
 # Raw columns and the names they take in the refined table.
 BUSINESS_NAMES = {

@@ -13,6 +13,7 @@ from foliolake.sources.parquet_table import ParquetTable, shard_level, stored_sh
 from foliolake.sources.refined_table import RefinedTable, RefinedTableByTicker
 from foliolake.sources.scratch import Scratch, clean_up_later, new_shared_folder
 from foliolake.sources.snapshots import RawLayer
+from foliolake.sources.tables import RAW_LAYER
 
 DEFAULT_TABLE = "default.refined_portfolios"
 
@@ -41,7 +42,7 @@ class Lake:
         self.rules = rules
         self._shards = shards
         self.scratch = Scratch(spark)
-        self.raw = RawLayer(spark, f"{self.root}/raw", shards)
+        self.raw = RawLayer(spark, f"{self.root}/{RAW_LAYER}", shards)
 
         refined_path = f"{self.root}/refined"
         levels = Folder(spark, refined_path).partition_columns()

@@ -1,11 +1,17 @@
-"""The input tables: a data folder holds each as ``NAME.parquet``, a file or a folder of files."""
+"""The input tables: a data folder holds each as ``NAME.parquet``, a file or a folder of files.
+
+A lake can serve as a data folder too: its raw layer then stands in for ``raw_snapshots``.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from foliolake.schemas import INPUT_TABLES
+from foliolake.schemas import INPUT_TABLES, RAW_COLUMNS
+from foliolake.sources.folders import Folder
+
+RAW_LAYER = "raw"
 
 _STREAM_OPTIONS = {
     # By default Spark skips a file that is a week older than the newest it has seen.
@@ -22,7 +28,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, under its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+    path, reader = table_path(data_dir, name), spark.read.schema(INPUT_TABLES[name])
+    if name == "raw_snapshots" and not Folder(spark, path).exists():
+        layer = Folder(spark, f"{data_dir}/{RAW_LAYER}")
+        if layer.exists():
+            return reader.parquet(layer.uri).select(*RAW_COLUMNS)
+    return reader.parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

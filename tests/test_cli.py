@@ -10,7 +10,7 @@ import pytest
 
 from foliolake import cli
 from foliolake.sources.scratch import shared_folder
-from tests.builders import arrow_table, local_path, notification, page, raw, record, run, write_table
+from tests.builders import arrow_table, june, load, local_path, notification, page, raw, record, run, write_table
 
 
 @pytest.fixture
@@ -98,3 +98,13 @@ def test_a_named_query_prints_its_rows_and_leaves_nothing_behind(spark, odd_data
     cli.main(["query", "catalog_register", "--data", odd_data])
     cli.main(["query", "redelivery_diff", "--data", odd_data])
     assert traces() == before
+
+
+def test_a_named_query_takes_options_and_reads_a_lake(spark, new_lake, monkeypatch, tmp_path):
+    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    lake, output = load(new_lake(shards=2), [raw(3, "007"), raw(12, "B")]), tmp_path / "answer"
+    query = ["query", "lookback_filter", "--data", lake.root]
+    cli.main([*query, "--param", "day=2024-06-05", "--output", str(output)])
+    assert [tuple(row.values()) for row in pq.read_table(output).to_pylist()] == [(*raw(3, "007"), june(3))]
+    with pytest.raises(SystemExit, match="no option date; it has: day"):
+        cli.main([*query, "--param", "date=2024-06-05"])
