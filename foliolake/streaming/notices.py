@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from foliolake.functions.dates import parse_day, parse_instant, time_slot
 from foliolake.registry import query
+from foliolake.session import scoped_settings
 from foliolake.sources.lake import Lake
 from foliolake.sources.notifications import (
     accepted_requests,
@@ -141,7 +142,10 @@ def monitor_traffic(notifications: DataFrame, lake: Lake, interval: str | None =
         updated = lake.scratch.table(batch)
         traffic_windows(lake).replace_keys(updated, updated.select("window_start"))
 
-    return start_stream(windows, lake, "traffic_windows", handle, interval, output_mode="update")
+    # Every batch writes a file per state partition, and so little state needs no more than one per core.
+    spark = notifications.sparkSession
+    with scoped_settings(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}):
+        return start_stream(windows, lake, "traffic_windows", handle, interval, output_mode="update")
 
 
 @query
