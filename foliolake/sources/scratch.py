@@ -60,11 +60,15 @@ class Scratch:
         self._spark = spark
         self._folder: OwnFolder | None = None
 
-    def table(self, rows: DataFrame) -> DataFrame:
-        """Write the rows and return them as read back. They stay valid until :meth:`clear`."""
+    def reserve(self) -> None:
+        """Make the folder now. It goes with the :func:`temporary_results` block in which it was made."""
         if self._folder is None:
             self._folder = new_shared_folder(self._spark, "scratch")
             clean_up_later(self.clear)
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Write the rows and return them as read back. They stay valid until :meth:`clear`."""
+        self.reserve()
         path = f"{self._folder.uri}/{uuid.uuid4().hex}"
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
