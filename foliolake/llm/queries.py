@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliolake.llm import lines, packing, quality, token_shards
+from foliolake.llm import decontamination, jaccard, language, language_model, lines, packing, quality, token_shards, warc
 from foliolake.llm.storage import Steps
 from foliolake.sources.scratch import clean_up_later, new_shared_folder
 from foliolake.sources.tables import table_path
@@ -16,6 +16,18 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def in_fold(fold: int, n_folds: int) -> Column:
+    """Whether the CRC-32 of ``doc_id``, as text, leaves that remainder. A null id is in no fold."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % n_folds == fold, F.lit(False))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language and score, learned from two thirds of them; the others are ``held_out``."""
+    documents = read(spark, data_dir, "documents").select("doc_id", "text", "lang", in_fold(1, 3).alias("held_out"))
+    classifier = language.train_classifier(documents.where(~F.col("held_out")))
+    return language.identify_languages(documents, classifier).select("doc_id", "held_out", "lang_pred", "score")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the 2048-token training sequences, with a checksum of its ids."""
     return pack_with_checksums(read(spark, data_dir, "documents"))
@@ -32,6 +44,31 @@ def token_shard_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return shards.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages, and return what each record says of its payload when the bundles are read back."""
+    records = warc.write_archive(read(spark, data_dir, "pages"), new_output(spark, "archive")).records()
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "record_id")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a model of nine tenths of them; the others are ``held_out``."""
+    corpus = language_model.encode_corpus(read(spark, data_dir, "documents"), held_out=in_fold(0, 10))
+    return language_model.score_corpus(corpus, language_model.train_model(corpus))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie in benchmark windows, from which items, and whether that is too many."""
+    found = decontamination.find_contamination(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    n_items = F.size("item_ids").cast("long").alias("n_items")
+    digest = F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256")
+    return found.select("doc_id", "n_words", "n_hit", n_items, digest, "contaminated", "longest_match")
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, at five-word shingles and a Jaccard index of 0.75."""
+    return jaccard.near_duplicate_groups(read(spark, data_dir, "documents")).drop("document")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's measurements and failure bits, and what the base and the standard policy make of them."""
     ledger = Steps(spark).table(quality.build_ledger(read(spark, data_dir, "documents")))
