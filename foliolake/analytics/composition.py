@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foliolake.analytics.panel import daily_weights, holding_history, read_raw, read_weights, ticker_rows
+from foliolake.analytics.panel import read_raw, read_weights, ticker_rows
+from foliolake.functions.numbers import exact_sum
 from foliolake.functions.share_classes import SHARE_KINDS, share_kind
 from foliolake.operators.cleaning import typed
 from foliolake.operators.joins import join_spread
-from foliolake.operators.skew import LargeIndexes, per_index
 from foliolake.operators.top_k import top_k
 from foliolake.registry import query
 from foliolake.schemas import DAY, SNAPSHOT
+from foliolake.sources.scratch import Scratch
 
 TOP_SIZE = 10
 DEFAULT_CAP_PERCENT = 10.0
@@ -25,7 +26,7 @@ def class_rollup(raw: DataFrame) -> DataFrame:
         .groupingSets([[*SNAPSHOT, "tipo_acao"], SNAPSHOT], *SNAPSHOT, "tipo_acao")
         .agg(
             (F.grouping("tipo_acao") == 1).alias("is_total"),
-            F.try_sum("qtd_teorica").alias("total_qtd_por_tipo"),
+            exact_sum("qtd_teorica").alias("total_qtd_por_tipo"),
             F.sum("percentual_part").alias("total_weight"),
             F.count("ticker").alias("contagem_papeis_tipo"),
         )
@@ -69,30 +70,12 @@ def heaviest(weights: DataFrame, k: int = TOP_SIZE) -> DataFrame:
     return top_k(weights, SNAPSHOT, [F.desc("weight"), "ticker"], k, "weight_rank")
 
 
-def ranked_leaders(raw: DataFrame, k: int = TOP_SIZE) -> DataFrame:
-    """The heaviest tickers with their cumulative weight and their rank, however low, on the previous snapshot."""
-    return LargeIndexes.count(raw).apply(
-        raw,
-        lambda small: _leaders_by_sorting(daily_weights(small), k),
-        lambda large: _leaders_by_counting(daily_weights(large), k),
-    )
-
+def ranked_leaders(weights: DataFrame, k: int = TOP_SIZE) -> DataFrame:
+    """The heaviest tickers with their cumulative weight and their rank, however low, on the previous snapshot.
 
-def _leaders_by_sorting(weights: DataFrame, k: int) -> DataFrame:
-    history, by_weight = holding_history(), Window.partitionBy(*SNAPSHOT).orderBy(F.desc("weight"), "ticker")
-    was_held = F.lag("snapshot_number").over(history) == F.col("snapshot_number") - 1
-    return (
-        weights.withColumn("weight_rank", F.row_number().over(by_weight))
-        .withColumn("cumulative_weight", F.sum("weight").over(by_weight.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("snapshot_number", F.dense_rank().over(Window.partitionBy("bucket").orderBy(DAY)))
-        .withColumn("previous_rank", F.when(was_held, F.lag("weight_rank").over(history)))
-        .where(F.col("weight_rank") <= k)
-        .select(*SNAPSHOT, "weight_rank", "ticker", "weight", "cumulative_weight", "previous_rank")
-    )
-
-
-def _leaders_by_counting(weights: DataFrame, k: int) -> DataFrame:
-    """No snapshot is sorted whole: an earlier rank is the number of tickers that outweighed the leader then."""
+    No snapshot is sorted whole: an earlier rank is the number of tickers that outweighed the leader then.
+    The weights are read three times, so pass them as a stored table.
+    """
     cumulative = F.sum("weight").over(Window.partitionBy(*SNAPSHOT).orderBy("weight_rank"))
     earlier_days = Window.partitionBy("bucket").orderBy(F.unix_date(DAY)).rangeBetween(Window.unboundedPreceding, -1)
     leaders = heaviest(weights, k).withColumn("cumulative_weight", cumulative)
@@ -130,42 +113,21 @@ def concentration(weights: DataFrame) -> DataFrame:
     )
 
 
-def cap_weights(raw: DataFrame, cap_percent: float = DEFAULT_CAP_PERCENT) -> DataFrame:
+def cap_weights(weights: DataFrame, cap_percent: float = DEFAULT_CAP_PERCENT) -> DataFrame:
     """Rescale each snapshot's positive weights to 100, passing on whatever exceeds the cap.
 
     No iteration is needed. If exactly the k heaviest tickers were capped, the others would be scaled by
     (100 - k * cap) / (their weight). The true factor is the greatest of these, and k stays below
     100 / cap. A snapshot with too few tickers to reach 100 under the cap is weighted equally.
     """
-
-    def positive(rows: DataFrame) -> DataFrame:
-        return daily_weights(rows).where(F.col("weight") > 0)
-
-    scaled = LargeIndexes.count(raw).apply(
-        raw,
-        lambda small: _factor_by_sorting(positive(small), cap_percent),
-        lambda large: _factor_by_tiers(positive(large), cap_percent),
-    )
+    scaled = _with_factor(weights.where(F.col("weight") > 0), cap_percent)
     capped = F.when(F.col("n") * cap_percent <= 100, 100 / F.col("n")).otherwise(
         F.least(F.lit(float(cap_percent)), F.col("factor") * F.col("weight"))
     )
     return scaled.select(*SNAPSHOT, "ticker", "weight", capped.alias("capped_weight"))
 
 
-def _factor_by_sorting(weights: DataFrame, cap_percent: float) -> DataFrame:
-    snapshot = Window.partitionBy(*SNAPSHOT)
-    lightest_first = snapshot.orderBy("weight").rowsBetween(Window.unboundedPreceding, 0)
-    n_heavier = F.col("n") - F.col("place")
-    return (
-        weights.withColumn("place", F.row_number().over(lightest_first))
-        .withColumn("from_here_down", F.sum("weight").over(lightest_first))
-        .withColumn("n", F.count("*").over(snapshot))
-        .withColumn("factor", F.max((100 - n_heavier * cap_percent) / F.col("from_here_down")).over(snapshot))
-        .drop("place", "from_here_down")
-    )
-
-
-def _factor_by_tiers(weights: DataFrame, cap_percent: float) -> DataFrame:
+def _with_factor(weights: DataFrame, cap_percent: float) -> DataFrame:
     # One tier for each ticker that might be capped, and one, with a null rank, for all the others.
     candidates = heaviest(weights, int(100 // cap_percent) + 1).drop("weight")
     tiers = (
@@ -210,25 +172,25 @@ def share_class_weight_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def company_weight_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Issuers that weigh more in an index than any one of their tickers shows."""
-    return per_index(read_raw(spark, data_dir), multi_ticker_companies)
+    return multi_ticker_companies(read_raw(spark, data_dir))
 
 
 @query
 def top_constituents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten heaviest constituents of every index and day, with cumulative weight and previous rank."""
-    return ranked_leaders(read_raw(spark, data_dir))
+    return ranked_leaders(Scratch(spark).table(read_weights(spark, data_dir)))
 
 
 @query
 def index_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How concentrated each index is, day by day."""
-    return per_index(read_raw(spark, data_dir), daily_weights, concentration)
+    return concentration(read_weights(spark, data_dir))
 
 
 @query
 def capped_index_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every daily portfolio with no constituent above 10 percent."""
-    return cap_weights(read_raw(spark, data_dir))
+    return cap_weights(Scratch(spark).table(read_weights(spark, data_dir)))
 
 
 @query

@@ -1,8 +1,8 @@
 """The daily panel that the analytics start from: one row per index, day and ticker.
 
 Repeated rows are folded first. After that a holding has at most one row per day, so the calendar
-bounds every window over a holding or over a bucket's days. A single snapshot has no such bound: unless
-its index was counted and found small, it is only ever aggregated, joined or cut to its top rows.
+bounds every window over a holding or over a bucket's days. A single snapshot has no such bound, so it
+is only ever aggregated, joined or cut to its top rows.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from foliolake.operators.cleaning import typed
 from foliolake.operators.joins import join_spread
-from foliolake.operators.skew import per_index
 from foliolake.schemas import DAY, HOLDING, SNAPSHOT
 from foliolake.sources.tables import read_table
 
@@ -61,7 +60,7 @@ def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The :func:`daily_weights` of a data folder."""
-    return per_index(read_raw(spark, data_dir), daily_weights)
+    return daily_weights(read_raw(spark, data_dir))
 
 
 def holding_history() -> WindowSpec:

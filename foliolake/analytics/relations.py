@@ -11,7 +11,6 @@ from foliolake.analytics.panel import daily_weights, read_raw, ticker_rows
 from foliolake.operators.graphs import connected_components
 from foliolake.operators.joins import join_spread
 from foliolake.operators.set_similarity import similar_sets
-from foliolake.operators.skew import per_index
 from foliolake.registry import query
 from foliolake.schemas import DAY, HOLDING, SNAPSHOT
 from foliolake.sources.scratch import Scratch
@@ -49,7 +48,7 @@ def active_shares(raw: DataFrame, benchmark: str | None, scratch: Scratch) -> Da
 
     Positive weights are first rescaled to add up to 1. Days on which the benchmark has none give no row.
     """
-    weights = scratch.table(per_index(raw, daily_weights).where(F.col("weight") > 0))
+    weights = scratch.table(daily_weights(raw).where(F.col("weight") > 0))
     is_benchmark = F.col("bucket") == F.lit(benchmark)
     yardstick = _shares(weights.where(is_benchmark)).select(DAY, "ticker", F.col("share").alias("benchmark_share"))
     common = F.when(F.col("benchmark_share").isNotNull(), F.least("share", "benchmark_share")).otherwise(0.0)

@@ -11,9 +11,9 @@ from foliolake.analytics.composition import heaviest
 from foliolake.analytics.panel import (
     DECIMALS,
     calendar_frame,
-    daily_weights,
     in_sequence,
     read_raw,
+    read_weights,
     snapshot_days,
     ticker_rows,
 )
@@ -22,7 +22,6 @@ from foliolake.operators.joins import join_spread
 from foliolake.operators.moments import group_statistics
 from foliolake.operators.ranking import with_rank_counts
 from foliolake.operators.refining import rolling_weights
-from foliolake.operators.skew import per_index
 from foliolake.operators.top_k import top_k
 from foliolake.registry import query
 from foliolake.schemas import DAY, HOLDING, SNAPSHOT
@@ -103,7 +102,7 @@ def weekly_volatilities(raw: DataFrame) -> DataFrame:
 def quintile_transitions(raw: DataFrame, scratch: Scratch) -> DataFrame:
     """Per bucket, how often holdings move from one weekly volatility quintile to another the next week."""
     # Ranks are joined back by value, so each volatility is computed once rather than twice in different orders.
-    weekly = scratch.table(per_index(raw, weekly_volatilities))
+    weekly = scratch.table(weekly_volatilities(raw))
     # At six decimals, a block of one percentage point holds at most a million distinct volatilities.
     ranked = with_rank_counts(weekly, ["bucket", "week"], "volatility", F.floor("volatility"))
     weeks = Window.partitionBy(*HOLDING).orderBy("week")
@@ -149,19 +148,19 @@ def leader_correlations(weights: DataFrame, k: int = 10, min_days: int = 20) ->
 @query
 def most_volatile_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each index's five least stable constituents per day, by 7-day volatility."""
-    return per_index(read_raw(spark, data_dir), least_stable)
+    return least_stable(read_raw(spark, data_dir))
 
 
 @query
 def weight_band_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights that jump out of their own recent band, whether by a market event or a feed error."""
-    return per_index(read_raw(spark, data_dir), daily_weights, band_breaches)
+    return band_breaches(read_weights(spark, data_dir))
 
 
 @query
 def ewma_weight_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each constituent's weight and volatility, smoothed exponentially with a span of seven days seen."""
-    return per_index(read_raw(spark, data_dir), daily_weights, exponentially_smoothed)
+    return exponentially_smoothed(read_weights(spark, data_dir))
 
 
 @query
@@ -173,4 +172,4 @@ def volatility_quintile_transitions(spark: SparkSession, data_dir: str) -> DataF
 @query
 def top_constituent_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of daily weight changes among each index's ten heaviest constituents."""
-    return per_index(read_raw(spark, data_dir), daily_weights, leader_correlations)
+    return leader_correlations(read_weights(spark, data_dir))

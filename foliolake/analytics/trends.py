@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foliolake.analytics.panel import DECIMALS, calendar_frame, daily_weights, holding_history, holdings, read_raw
-from foliolake.operators.skew import per_index
+from foliolake.analytics.panel import DECIMALS, calendar_frame, holding_history, holdings, read_raw, read_weights
 from foliolake.operators.top_k import top_k
 from foliolake.registry import query
 from foliolake.schemas import DAY, HOLDING, LOOKBACK_DAYS
@@ -159,41 +156,40 @@ def daily_movers(changes: DataFrame, k: int = 20) -> DataFrame:
 @query
 def rolling_metrics_seven_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moving average and volatility over seven observed trading sessions instead of seven calendar days."""
-    metrics = partial(session_metrics, calendar=read_table(spark, data_dir, "market_calendar"))
-    return per_index(read_raw(spark, data_dir), daily_weights, metrics)
+    return session_metrics(read_weights(spark, data_dir), read_table(spark, data_dir, "market_calendar"))
 
 
 @query
 def monthly_weight_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each constituent's daily weight as monthly open, high, low, close and mean."""
-    return per_index(read_raw(spark, data_dir), daily_weights, monthly_bars)
+    return monthly_bars(read_weights(spark, data_dir))
 
 
 @query
 def moving_average_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a constituent's 7-day average weight crosses its 28-day average."""
-    return per_index(read_raw(spark, data_dir), daily_weights, crossovers)
+    return crossovers(read_weights(spark, data_dir))
 
 
 @query
 def weight_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each constituent's deepest fall in weight from an earlier peak, and whether it recovered."""
-    return per_index(read_raw(spark, data_dir), daily_weights, drawdowns)
+    return drawdowns(read_weights(spark, data_dir))
 
 
 @query
 def weight_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A linear trend of every constituent's weight, to see which gain or lose ground."""
-    return per_index(read_raw(spark, data_dir), daily_weights, trend_lines)
+    return trend_lines(read_weights(spark, data_dir))
 
 
 @query
 def weight_gap_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stand-in for every unreadable or impossible weight, interpolated from the days around it."""
-    return per_index(read_raw(spark, data_dir), holdings, interpolated_gaps)
+    return interpolated_gaps(holdings(read_raw(spark, data_dir)))
 
 
 @query
 def top_weight_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's twenty largest gains and losses of weight across all indexes."""
-    return daily_movers(per_index(read_raw(spark, data_dir), daily_weights, weight_changes))
+    return daily_movers(weight_changes(read_weights(spark, data_dir)))

@@ -12,7 +12,6 @@ from foliolake.functions.numbers import NumberFormat, parse_decimal, parse_integ
 from foliolake.operators.cleaning import dated, typed
 from foliolake.operators.deliveries import newest_deliveries, newest_rows
 from foliolake.operators.joins import join_spread
-from foliolake.operators.skew import per_index
 from foliolake.registry import query
 from foliolake.schemas import DAY, SNAPSHOT
 from foliolake.sources.scratch import Scratch
@@ -157,7 +156,7 @@ def number_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def snapshot_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per snapshot: repeated or missing tickers, unreadable numbers, and whether the weights make 100."""
-    return per_index(read_table(spark, data_dir, "raw_snapshots"), snapshot_quality)
+    return snapshot_quality(read_table(spark, data_dir, "raw_snapshots"))
 
 
 @query
@@ -171,7 +170,7 @@ def missing_session_gaps(spark: SparkSession, data_dir: str, last_due_day: date
 def repeated_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshots that merely repeat the one before, which flatters volatility."""
     unchanged = partial(unchanged_snapshots, calendar=read_table(spark, data_dir, "market_calendar"))
-    return per_index(read_table(spark, data_dir, "raw_snapshots"), unchanged)
+    return unchanged(read_table(spark, data_dir, "raw_snapshots"))
 
 
 @query

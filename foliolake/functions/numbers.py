@@ -33,6 +33,11 @@ def parse_integer(text: Column, number_format: NumberFormat = NumberFormat.BRAZI
     return F.when(bare.rlike(r"^-?[0-9]+\z"), bare.try_cast("bigint"))
 
 
+def exact_sum(column: str) -> Column:
+    """An aggregate of 64-bit integers that is null if the sum does not fit, in whatever order they are added."""
+    return F.sum(F.col(column).cast("decimal(28, 0)")).try_cast("bigint")
+
+
 def _bare(text: Column, number_format: NumberFormat) -> Column:
     """The text without outer spaces and thousands separators."""
     trimmed = F.trim(text)

@@ -2,26 +2,23 @@
 
 Repeated rows are kept, and null tickers and null classes each form a group.
 
-A small index is refined with two windows inside its one task. For a large index the figures are
-aggregated and then joined back: aggregating shrinks a hot ticker or class before the shuffle, and
-adaptive execution splits it in the join.
+The figures are aggregated and then joined back: aggregating shrinks a hot ticker or class before the
+shuffle, and adaptive execution splits it in the join. The plan is the same for an index of any size.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import MAXYEAR, MINYEAR, date
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliolake.functions.dates import days_from, lookback_start, with_lookback
-from foliolake.functions.numbers import NumberFormat
+from foliolake.functions.numbers import NumberFormat, exact_sum
 from foliolake.operators.cleaning import between_days, dated, with_types
 from foliolake.operators.joins import join_spread
 from foliolake.operators.moments import rolling_statistics
-from foliolake.operators.skew import LargeIndexes
 from foliolake.schemas import DAY, HOLDING, LOOKBACK_DAYS, SNAPSHOT
 
 SHARE_CLASS = [*SNAPSHOT, "tipo_acao"]
@@ -48,12 +45,12 @@ def refine_range(
     """Refine every day from ``first`` to ``last`` in one pass; by default the whole history."""
     history = between_days(raw, first and with_lookback([first], rules.lookback_days)[0], last)
     wanted = F.lit(True) if first is None else F.col("dt") >= first.isoformat()
-    return _refine(history, dated(history).withColumn("wanted", wanted), rules)
+    return _refine(dated(history).withColumn("wanted", wanted), rules)
 
 
 def refine_snapshots(raw: DataFrame, lookbacks: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Refine the ``wanted`` pairs of :func:`lookback_snapshots` in one pass, moving no rows but those it lists."""
-    return _refine(raw, join_spread(dated(raw), lookbacks, SNAPSHOT), rules)
+    return _refine(join_spread(dated(raw), lookbacks, SNAPSHOT), rules)
 
 
 def rolling_weights(rows: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
@@ -63,7 +60,9 @@ def rolling_weights(rows: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
 
 def class_totals(rows: DataFrame) -> DataFrame:
     """Quantity and non-null tickers per bucket, day and share class."""
-    return rows.groupBy(*SHARE_CLASS).agg(*[total.alias(name) for name, total in _class_aggregates().items()])
+    return rows.groupBy(*SHARE_CLASS).agg(
+        exact_sum("qtd_teorica").alias("total_qtd_por_tipo"), F.count("ticker").alias("contagem_papeis_tipo")
+    )
 
 
 def lookback_snapshots(snapshots: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
@@ -83,36 +82,10 @@ def dependent_snapshots(changed: DataFrame, days: int = LOOKBACK_DAYS) -> DataFr
     return later.where(F.year(DAY) <= MAXYEAR).distinct()
 
 
-def _refine(raw: DataFrame, history: DataFrame, rules: Rules) -> DataFrame:
-    """Refine the ``wanted`` rows of ``history``, a dated part of ``raw``, which is cheaper to count."""
-    return LargeIndexes.count(raw).apply(history, partial(_by_windows, rules=rules), partial(_by_joins, rules=rules))
-
-
-def _by_windows(history: DataFrame, rules: Rules) -> DataFrame:
-    lookback = Window.partitionBy(*HOLDING).orderBy(F.unix_date(DAY)).rangeBetween(1 - rules.lookback_days, 0)
-    share_class = Window.partitionBy(*SHARE_CLASS)
-    return (
-        with_types(history, rules.number_format)
-        .select(
-            *_TYPED_COLUMNS,
-            F.avg("percentual_part").over(lookback).alias(METRIC_NAMES["mean"]),
-            F.stddev_samp("percentual_part").over(lookback).alias(METRIC_NAMES["stddev"]),
-            "wanted",
-        )
-        .where("wanted")
-        .drop("wanted")
-        .withColumns({name: total.over(share_class) for name, total in _class_aggregates().items()})
-    )
-
-
-def _by_joins(history: DataFrame, rules: Rules) -> DataFrame:
+def _refine(history: DataFrame, rules: Rules) -> DataFrame:
+    """Refine the ``wanted`` rows of ``history``, which are dated."""
     typed_history = with_types(history, rules.number_format)
     rows = typed_history.where("wanted").select(*_TYPED_COLUMNS)
     metrics = rolling_weights(typed_history, rules.lookback_days).drop("n_values").withColumnsRenamed(METRIC_NAMES)
     with_metrics = join_spread(rows, metrics, [*HOLDING, DAY], "left")
     return join_spread(with_metrics, class_totals(rows), SHARE_CLASS, "left")
-
-
-def _class_aggregates() -> dict[str, Column]:
-    # A total beyond 64 bits becomes null instead of failing the job.
-    return {"total_qtd_por_tipo": F.try_sum("qtd_teorica"), "contagem_papeis_tipo": F.count("ticker")}

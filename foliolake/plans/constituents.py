@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from foliolake.analytics.panel import read_raw, ticker_rows
 from foliolake.operators.cleaning import between_days
 from foliolake.operators.joins import join_spread
-from foliolake.operators.skew import per_index
 from foliolake.registry import query
 from foliolake.schemas import DAY, HOLDING
 from foliolake.sources.lake import Lake
@@ -71,7 +70,7 @@ def attribute_versions(lake: Lake) -> ParquetTable:
 
 def merge_versions(load: DataFrame, lake: Lake) -> None:
     """Extend, close and open versions according to a load of raw rows."""
-    loaded = lake.scratch.table(per_index(load, _single_days, _versions))
+    loaded = lake.scratch.table(_versions(_single_days(load)))
     attribute_versions(lake).merge(loaded, HOLDING, _merged_versions)
 
 

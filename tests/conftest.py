@@ -8,7 +8,6 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from foliolake.operators import skew
 from foliolake.session import build_session
 from foliolake.sources.lake import Lake
 from foliolake.sources.scratch import Scratch, temporary_results
@@ -82,12 +81,6 @@ def scratch(spark: SparkSession) -> Iterator[Scratch]:
     tables.clear()
 
 
-@pytest.fixture
-def small_index_rows(monkeypatch: pytest.MonkeyPatch) -> Callable[[int], None]:
-    """Set how many rows an index may have and still count as small."""
-    return lambda rows: monkeypatch.setattr(skew, "SMALL_INDEX_ROWS", rows)
-
-
 def pytest_addoption(parser: pytest.Parser) -> None:
     parser.addoption("--thorough", action="store_true", help="also run every query on the sample and on empty tables")
 

@@ -30,12 +30,6 @@ def test_odd_tables(spark, odd_data, name):
     assert_same_table(QUERIES[name](spark, odd_data), expected)
 
 
-@pytest.mark.parametrize("name", [name for name in defined_queries() if ".analytics." in QUERIES[name].__module__])
-def test_odd_tables_with_large_indexes(spark, odd_data, small_index_rows, name):
-    small_index_rows(150)
-    assert_same_table(QUERIES[name](spark, odd_data), evaluate_definition(name, odd_data))
-
-
 @pytest.mark.thorough
 @pytest.mark.parametrize("name", defined_queries())
 def test_sample_tables(spark, test_data, name):

@@ -9,12 +9,11 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from foliolake.operators import set_similarity, skew
+from foliolake.operators import set_similarity
 from foliolake.operators.graphs import connected_components, find_roots
 from foliolake.operators.moments import pool, rolling_statistics, statistics, summarise
 from foliolake.operators.ranking import with_rank_counts
 from foliolake.operators.running_totals import running_totals
-from foliolake.operators.skew import LargeIndexes
 from tests.builders import frame, june, rows_of
 
 
@@ -130,14 +129,3 @@ def test_similar_sets_miss_no_pair(spark, scratch, monkeypatch, threshold):
     pairs = rows_of(set_similarity.similar_sets(members, threshold, scratch), "a", "b", "n_shared")
     assert len(pairs) == len(expected) > 0
     assert {(frozenset((a, b)), shared) for a, b, shared in pairs} == expected
-
-
-@pytest.mark.parametrize(("max_rows", "large"), [(3, ""), (2, "c"), (1, "bc"), (0, "abc")])
-def test_every_index_is_treated_once_according_to_its_size(spark, monkeypatch, small_index_rows, max_rows, large):
-    monkeypatch.setattr(skew, "MAX_LISTED_INDEXES", 2)
-    small_index_rows(max_rows)
-    rows = frame(spark, "bucket STRING", [(bucket,) for bucket in "abbccc"])
-    marked = LargeIndexes.count(rows).apply(
-        rows, lambda small: small.withColumn("large", F.lit(False)), lambda big: big.withColumn("large", F.lit(True))
-    )
-    assert rows_of(marked) == [(bucket, bucket in large) for bucket in "abbccc"]

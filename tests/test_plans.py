@@ -5,11 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from foliolake.operators import skew
 from foliolake.operators.joins import join_spread
 from foliolake.operators.refining import refine_range
 from foliolake.registry import all_queries
 from foliolake.session import scoped_settings
+from foliolake.sources.tables import read_table
 from tests.builders import june, load, raw
 
 REPORTS = {
@@ -30,33 +30,24 @@ def without_broadcasts(spark):
         yield
 
 
-@pytest.fixture
-def all_large(monkeypatch, small_index_rows):
-    """Plans as they come out when no index fits one task."""
-    monkeypatch.setattr(skew, "MAX_LISTED_INDEXES", 0)
-    small_index_rows(0)
-
-
-@pytest.mark.parametrize(
-    "name", ["top_constituents", "capped_index_weights", "most_volatile_tickers", "weight_drawdown"]
-)
-def test_a_report_shuffles_small_indexes_once(spark, odd_data, without_broadcasts, name):
-    assert plan_of(REPORTS[name](spark, odd_data)).count("Exchange") == 1
+def test_a_day_is_refined_from_the_folders_and_columns_that_it_needs(lake, without_broadcasts):
+    plan = plan_of(refine_range(load(lake, [raw(12, "A")]).raw.read([june(12)]), june(12), june(12)))
+    scans = re.findall(r"PartitionFilters: \[.*", plan)
+    assert len(scans) == 3
+    assert all(re.search(r">= 2024-06-06.*<= 2024-06-12", scan) and "file_name" not in scan for scan in scans)
 
 
-def test_a_small_index_is_refined_with_one_shuffle_of_its_lookback(lake, without_broadcasts):
-    plan = plan_of(refine_range(load(lake, [raw(12, "A")]).raw.read(), june(12), june(12)))
-    assert plan.count("Exchange") == 1
-    assert plan.count("Window [") == 2
-    assert re.search(r"PartitionFilters: \[.*>= 2024-06-06.*<= 2024-06-12", plan)
-    assert "file_name" not in plan.split("ReadSchema")[1]
+def test_no_row_meets_a_window_before_it_is_aggregated(lake, without_broadcasts):
+    plan = plan_of(refine_range(load(lake, [raw(12, "A")]).raw.read()))
+    assert plan.count("Window [") == 1
+    assert "partial_count" in plan.split("Window [")[1].split("FileScan")[0]
 
 
-def test_a_large_index_meets_no_window_before_it_is_aggregated(lake, without_broadcasts, all_large):
-    refined = refine_range(load(lake, [raw(12, "A")]).raw.read())
-    large_part = plan_of(refined).split("SortMergeJoin", 1)[1]
-    assert large_part.count("Window [") == 1
-    assert "partial_count" in large_part.split("Window [")[1].split("FileScan")[0]
+def test_building_a_refinement_runs_no_job(spark, odd_data):
+    rows = read_table(spark, odd_data, "raw_snapshots")
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup()
+    refine_range(rows)
+    assert max(spark.sparkContext.statusTracker().getJobIdsForGroup(), default=0) == max(jobs, default=0)
 
 
 def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, without_broadcasts):
@@ -77,7 +68,7 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, without_bro
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_no_report_pairs_everything_or_funnels_into_one_task(spark, odd_data, without_broadcasts, all_large, name):
+def test_no_report_pairs_everything_or_funnels_into_one_task(spark, odd_data, without_broadcasts, name):
     plan = plan_of(REPORTS[name](spark, odd_data))
     assert not re.search(
         "CartesianProduct|BroadcastNestedLoopJoin|BroadcastExchange|SinglePartition|BatchEvalPython", plan
@@ -88,7 +79,7 @@ def test_no_report_pairs_everything_or_funnels_into_one_task(spark, odd_data, wi
     "name",
     ["top_constituents", "most_volatile_tickers", "top_weight_movers", "index_concentration", "capped_index_weights"],
 )
-def test_rankings_are_cut_before_the_shuffle(spark, odd_data, without_broadcasts, all_large, name):
+def test_rankings_are_cut_before_the_shuffle(spark, odd_data, without_broadcasts, name):
     plan = plan_of(REPORTS[name](spark, odd_data))
     assert len(re.findall(r"WindowGroupLimit .*Partial", plan)) == len(re.findall(r"Window \[row_number", plan)) > 0
 

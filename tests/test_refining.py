@@ -1,4 +1,4 @@
-"""The refinement's figures, and that every way of computing them agrees."""
+"""The refinement's figures, and that a day has the same ones however it is chosen."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,17 +7,12 @@ from foliolake.functions.numbers import NumberFormat
 from foliolake.operators.refining import Rules, lookback_snapshots, refine_range, refine_snapshots
 from foliolake.sources.tables import read_table
 from tests.builders import frame, june, raw, rows_of
-from tests.comparing import assert_same_table, evaluate_definition
+from tests.comparing import assert_same_table
 
 FIGURES = ["ticker", "media_movel_part_7d", "volatilidade_part_7d", "total_qtd_por_tipo", "contagem_papeis_tipo"]
 
 
-@pytest.fixture(params=[10_000, 0], ids=["windows", "joins"])
-def both_plans(request, small_index_rows):
-    small_index_rows(request.param)
-
-
-def test_figures_of_one_day(spark, both_plans):
+def test_figures_of_one_day(spark):
     rows = [
         raw(day, "AAA3", weight, "1000")
         for day, weight in {5: "100", 6: "1", 7: "2", 10: "3", 11: "4", 12: "5", 13: "50"}.items()
@@ -44,25 +39,30 @@ def test_figures_of_one_day(spark, both_plans):
     ]
 
 
-def test_the_lookback_can_be_changed(spark, both_plans):
+def test_the_lookback_can_be_changed(spark):
     rows = frame(spark, "raw_snapshots", [raw(10, "A", "9"), raw(11, "A", "1"), raw(12, "A", "2")])
     refined = refine_range(rows, june(12), rules=Rules(lookback_days=2))
     assert rows_of(refined, "media_movel_part_7d") == [(1.5,)]
 
 
-def test_a_total_beyond_64_bits_is_null(spark, both_plans):
+def test_a_total_beyond_64_bits_is_null(spark):
     rows = frame(spark, "raw_snapshots", [raw(12, ticker, quantity=str(2**63 - 1)) for ticker in "AB"])
     assert rows_of(refine_range(rows), "total_qtd_por_tipo") == [(None,)] * 2
 
 
-@pytest.mark.parametrize("limit", [500, 0], ids=["mixed", "joins"])
-def test_large_indexes_get_the_same_result(spark, odd_data, small_index_rows, limit):
-    small_index_rows(limit)
-    refined = refine_range(read_table(spark, odd_data, "raw_snapshots"))
-    assert_same_table(refined, evaluate_definition("refine_backfill", odd_data))
+def test_a_total_that_fits_survives_a_partial_sum_that_does_not(spark):
+    quantities = [2**63 - 1, 2**63 - 1, -(2**63) + 1]
+    rows = frame(spark, "raw_snapshots", [raw(12, "A", quantity=str(quantity)) for quantity in quantities])
+    assert rows_of(refine_range(rows.coalesce(1)), "total_qtd_por_tipo") == [(2**63 - 1,)] * 3
+
+
+def test_a_day_alone_has_exactly_the_figures_that_it_has_in_a_backfill(spark):
+    rows = frame(spark, "raw_snapshots", [raw(day, "A", "0,1") for day in (10, 11, 12)] + [raw(1, "A", "9")])
+    alone, whole = refine_range(rows, june(12), june(12)), refine_range(rows).where("dt = '2024-06-12'")
+    assert rows_of(alone, *FIGURES) == rows_of(whole, *FIGURES) == [("A", 0.1, 0.0, 1000, 1)]
 
 
-def test_chosen_snapshots_equal_their_part_of_the_whole_history(spark, odd_data, both_plans):
+def test_chosen_snapshots_equal_their_part_of_the_whole_history(spark, odd_data):
     rows = read_table(spark, odd_data, "raw_snapshots")
     pairs = [("alpha", june(12)), ("alpha", june(12)), ("alpha", june(14)), ("beta", june(1)), ("nowhere", june(1))]
     chosen = frame(spark, "bucket STRING, data_pregao DATE", pairs)
