@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from foliolake.llm.arrays import binary_rows, bounds_of, owners, sliced_batches
 from foliolake.llm.bins import best_fit, improve
 from foliolake.llm.columns import spare_name, text_or_empty
-from foliolake.llm.storage import Steps
+from foliolake.llm.storage import Steps, per_document
 from foliolake.llm.tokenizing import Encoder, share_tokenizer
 
 SEQUENCE_LENGTH = 2048
@@ -72,7 +72,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, group_size:
         .groupBy("group")
         .applyInArrow(place, f"{serial} long, sequence_id long, offset long")
     )
-    return numbered.drop("sequence_id", "offset").join(places, serial).drop(serial)
+    return numbered.drop("sequence_id", "offset").join(per_document(places), serial).drop(serial)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -34,6 +34,11 @@ class Steps(Scratch):
             return super().table(rows)
 
 
+def per_document(rows: DataFrame) -> DataFrame:
+    """Mark a narrow table with a row per document for its join with the texts: never broadcast, and no text sorted."""
+    return rows.hint("shuffle_hash")
+
+
 def spread(rows: DataFrame, rows_per_task: int) -> DataFrame:
     """Deal out a stored table of few rows that each stand for much work, such as a list of files."""
     return rows.repartition(max(1, math.ceil(rows.count() / rows_per_task)))

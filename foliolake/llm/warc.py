@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from foliolake.llm.columns import text_or_empty
 from foliolake.llm.seekable import SeekableReader, SeekableWriter
-from foliolake.llm.storage import Steps, open_file, spread, write_file
+from foliolake.llm.storage import Steps, open_file, per_document, spread, write_file
 from foliolake.operators.joins import join_spread
 from foliolake.sources.folders import Folder, OwnFolder
 
@@ -79,7 +79,8 @@ def write_archive(
             yield _batch([{**entry, "file": file} for entry in entries], _INDEX)
 
     # Revisits come back by record id, which no payload, however common, makes a hot key.
-    records.join(revisits, "record_id", "left").mapInArrow(write, _INDEX).write.parquet(f"{folder}/index")
+    decided = records.join(per_document(revisits), "record_id", "left")
+    decided.mapInArrow(write, _INDEX).write.parquet(f"{folder}/index")
     steps.clear()
     return Archive(spark, folder)
 
