@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliolake.llm.columns import WHITE_SPACE, document_key, let, spare_name, text_or_empty
-from foliolake.llm.storage import Steps
+from foliolake.llm.storage import Steps, per_document
 from foliolake.operators.joins import join_spread
 
 
@@ -50,7 +50,7 @@ def delete_repeated_runs(documents: DataFrame, shortest: ShortestRun = ShortestR
     text = F.when(F.col(deleted).isNull(), F.col("text")).otherwise(let(F.split("text", "\n"), kept))
     return (
         documents.withColumn(key, document_key())
-        .join(repeats, key, "left")
+        .join(per_document(repeats), key, "left")
         .withColumns({"text": text, "deleted_lines": F.coalesce(deleted, F.array().cast("array<int>"))})
         .drop(key, deleted)
     )

@@ -17,6 +17,9 @@ from foliolake.sources.scratch import Scratch
 _STEP_SETTINGS = {
     # Once a step's table is written nothing reads its shuffle again, so the disk holds one step's at a time.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both sides of every join here grow with the corpus, so a small corpus gets the plan of a large one.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
     "spark.sql.parquet.compression.codec": "zstd",
     "parquet.compression.codec.zstd.level": "1",
 }
