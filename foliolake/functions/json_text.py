@@ -10,21 +10,33 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+_SEAL = "_seal"
 
 
 def parse_object(text: Column, fields: str) -> Column:
     """The text as a struct of the declared ``fields``; null unless it is one JSON object of that shape.
 
     ``from_json`` alone keeps the readable half of a broken document and ignores whatever follows the
-    first value. Parsing the text as the only element of an array exposes both faults.
+    first value. The text is therefore parsed as the middle one of three array elements. The outer two
+    hold a hash of the text, which the text cannot contain, so it cannot close the array unnoticed.
     """
+    digest = F.md5(text)
+    seal = F.concat(F.lit(f'{{"{_SEAL}":"'), digest, F.lit('"}'))
     parsed = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit("]}")),
-        f"values ARRAY<STRUCT<{fields}>>, corrupt STRING",
+        F.concat(F.lit('{"values":['), F.concat_ws(",", seal, text, seal), F.lit("]}")),
+        f"values ARRAY<STRUCT<{fields}, {_SEAL} STRING>>, corrupt STRING",
         _STRICT,
     )
+
+    def middle(document: Column) -> Column:
+        values = document["values"]
+        is_sealed = (F.get(values, 0)[_SEAL] == digest) & (F.get(values, 2)[_SEAL] == digest)
+        return F.when(document["corrupt"].isNull() & (F.size(values) == 3) & is_sealed, values[1].dropFields(_SEAL))
+
     # Binding the result to a lambda variable makes Spark parse the text once, not once per use.
-    return F.transform(
-        F.array(parsed),
-        lambda it: F.when(it["corrupt"].isNull() & (F.size(it["values"]) == 1), it["values"][0]),
-    )[0]
+    return F.transform(F.array(parsed), middle)[0]
+
+
+def is_text_or_null(value: Column) -> Column:
+    """Whether a ``VARIANT`` field is a JSON string, null or absent. A ``STRING`` field would take any value as text."""
+    return F.coalesce(F.schema_of_variant(value).isin("STRING", "VOID"), F.lit(True))

@@ -8,7 +8,12 @@ WITH documents AS (
                AND coalesce(json_type(document, '$.page'), 'NULL') IN ('OBJECT', 'NULL')
                AND coalesce(json_type(document, '$.page.totalPages'), 'NULL') IN ('BIGINT', 'UBIGINT', 'NULL')
                AND coalesce(json_type(document, '$.results'), 'NULL') IN ('ARRAY', 'NULL')
-               AND list_has_all(['OBJECT'], json_type(document, '$.results[*]')),
+               AND list_has_all(['OBJECT'], json_type(document, '$.results[*]'))
+               AND list_has_all(['VARCHAR', 'NULL'], flatten([
+                   json_type(document, '$.results[*].cod'), json_type(document, '$.results[*].asset'),
+                   json_type(document, '$.results[*].type'), json_type(document, '$.results[*].part'),
+                   json_type(document, '$.results[*].theoricalQty')
+               ])),
                false
            ) AS well_formed
     FROM documents

@@ -1,5 +1,7 @@
 """Dates, numbers, object keys and JSON, value by value."""
 
+import json
+import random
 from datetime import date, timedelta
 from itertools import product
 from urllib.parse import unquote_plus
@@ -100,6 +102,27 @@ def test_the_first_day_segment_gives_the_date_text(spark):
 
 def test_a_document_is_one_whole_object_of_the_declared_shape(spark):
     malformed = [None, "", "null", "3", '[{"a": 1}]', '{"a": 1', '{"a": "1"}', "{'a': 1}"]
-    malformed += ['{"a": 1} x', '{"a": 1},{"a": 2}']
+    malformed += ['{"a": 1} x', '{"a": 1},{"a": 2}', '{"a": 1}]}', '{"a": 1}]} junk', '{"a": 1}],"x":[1']
+    malformed += ['{"a": 1}],"values":[{},{"a": 2}', '{"a": 1},{"_seal": ""}]}']
     expected = {' {"a": 1, "extra": [2]}\n': {"a": 1}, "{}": {"a": None}, **dict.fromkeys(malformed)}
     assert apply(spark, lambda text: parse_object(text, "a INT"), expected) == expected
+
+
+def test_mutated_json_is_accepted_exactly_when_the_standard_parser_accepts_it(spark):
+    rng, texts = random.Random(3), set()
+    for _ in range(3000):
+        text = '{"k": [1, {"v": "x"}], "values": [{}]}'
+        for _ in range(rng.randint(1, 3)):
+            place, piece = rng.randint(0, len(text)), rng.choice([*'{}[],:" 1', "]}", '],"x":[', "", ""])
+            text = text[:place] + piece + text[place + rng.randint(0, 2) :]
+        texts.add(text)
+
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    accepted = apply(spark, lambda text: parse_object(text, "a INT").isNotNull(), texts)
+    assert accepted == {text: is_object(text) for text in texts}
+    assert 100 < sum(accepted.values()) < len(texts) - 100
