@@ -16,9 +16,10 @@ from foliolake.operators.voting import majorities
 from foliolake.registry import query
 from foliolake.schemas import DAY, HOLDING
 
-# A split turns one share into 2 to 100, or the reverse. Quantities may miss that ratio by this share.
-SPLIT_SIZES = (2, 100)
+# A split turns one share into two or more, or the reverse. Quantities may miss that ratio by a thousandth of
+# it, and never by more than a hundredth of a share, so that a large ratio is not whole by chance.
 SPLIT_TOLERANCE = 0.001
+MAX_SPLIT_MISS = 0.01
 
 _TICKER_DAY = ["ticker", DAY]
 
@@ -32,7 +33,7 @@ def splits(quantities: DataFrame) -> DataFrame:
     old, new = F.col("old_quantity"), F.col("new_quantity")
     ratio = F.greatest(old, new) / F.least(old, new)
     size = F.round(ratio)
-    is_split = size.between(*SPLIT_SIZES) & (F.abs(ratio - size) <= SPLIT_TOLERANCE * size)
+    is_split = (size >= 2) & (F.abs(ratio - size) <= F.least(SPLIT_TOLERANCE * size, F.lit(MAX_SPLIT_MISS)))
     factor = F.when(is_split, F.when(new > old, size).otherwise(1 / size))
     return (
         quantity_steps(quantities.where(F.col("quantity") > 0))

@@ -61,11 +61,14 @@ def spells(panel: DataFrame) -> DataFrame:
 def survival_curves(membership: DataFrame) -> DataFrame:
     """Per bucket, the Kaplan-Meier estimate of the chance that a newcomer outlasts each number of snapshots.
 
-    An open spell is at risk for as long as it has lasted and is no exit. An initial one began at an
-    unknown time and is left out.
+    An open spell of n snapshots is known to have outlasted n - 1, so it is at risk up to there and is no exit.
+    An initial one began at an unknown time and is left out.
     """
+    known_length = (F.col("n_snapshots") - F.col("is_open").cast("int")).alias("n_snapshots")
     lengths = (
         membership.where(~F.col("is_initial"))
+        .select("bucket", known_length, "is_open")
+        .where(F.col("n_snapshots") > 0)
         .groupBy("bucket", "n_snapshots")
         .agg(F.count("*").alias("n_spells"), F.count_if(~F.col("is_open")).alias("n_exits"))
     )

@@ -4,13 +4,13 @@ WITH placed AS (
            max(day_number) OVER (PARTITION BY bucket) AS latest
     FROM holdings JOIN snapshot_days USING (bucket, data_pregao)
 ), spells AS (
-    SELECT bucket, count(*) AS length, max(day_number) < latest AS exited
+    SELECT bucket, max(day_number) < latest AS exited, count(*) - if(exited, 0, 1) AS length
     FROM placed
     GROUP BY bucket, ticker, absences, latest
     HAVING min(day_number) > 1
 ), points AS (
     SELECT bucket, n_snapshots, count(*) AS n_at_risk, count(*) FILTER (exited AND length = n_snapshots) AS n_exits
-    FROM (SELECT DISTINCT bucket, length AS n_snapshots FROM spells) JOIN spells USING (bucket)
+    FROM (SELECT DISTINCT bucket, length AS n_snapshots FROM spells WHERE length > 0) JOIN spells USING (bucket)
     WHERE length >= n_snapshots
     GROUP BY ALL
 )

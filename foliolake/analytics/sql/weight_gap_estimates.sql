@@ -8,7 +8,7 @@ WITH good AS (
            arg_max(good.weight, good.data_pregao) FILTER (good.data_pregao < gap.data_pregao) AS earlier,
            arg_min(good.weight, good.data_pregao) FILTER (good.data_pregao > gap.data_pregao) AS later
     FROM holdings AS gap
-    LEFT JOIN good ON good.bucket = gap.bucket AND good.ticker = gap.ticker AND abs(good.data_pregao - gap.data_pregao) <= 7
+    LEFT JOIN good ON good.bucket = gap.bucket AND good.ticker = gap.ticker
     WHERE gap.weight IS NULL OR gap.weight NOT BETWEEN 0 AND 100
     GROUP BY ALL
 )

@@ -108,11 +108,11 @@ def trend_lines(weights: DataFrame, min_days: int = 5) -> DataFrame:
     )
 
 
-def interpolated_gaps(panel: DataFrame, max_days: int = LOOKBACK_DAYS) -> DataFrame:
+def interpolated_gaps(panel: DataFrame) -> DataFrame:
     """An estimate for each weight that is unreadable or not between 0 and 100, from the holding's good ones.
 
-    It lies on the line between the nearest good weights before and after, if both are within ``max_days``.
-    Otherwise it is the one that is, or null.
+    It lies on the line between the nearest good weights before and after, however far off; their days are
+    given. With good weights on one side only it is the nearest of those, and with none it is null.
     """
     is_good = F.coalesce(F.col("weight").between(0, 100), F.lit(False))
     good = F.when(is_good, F.struct(DAY, "weight"))
@@ -120,8 +120,8 @@ def interpolated_gaps(panel: DataFrame, max_days: int = LOOKBACK_DAYS) -> DataFr
     progress = F.datediff(DAY, before[DAY]) / F.datediff(after[DAY], before[DAY])
     on_line = before["weight"] + (after["weight"] - before["weight"]) * progress
     return (
-        panel.withColumn("before", F.max(good).over(calendar_frame(-max_days, -1)))
-        .withColumn("after", F.min(good).over(calendar_frame(1, max_days)))
+        panel.withColumn("before", F.max(good).over(holding_history()))
+        .withColumn("after", F.min(good).over(Window.partitionBy(*HOLDING).orderBy(F.desc(DAY))))
         .where(~is_good)
         .select(
             *HOLDING,

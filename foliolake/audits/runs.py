@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -103,11 +103,16 @@ def overlapping_runs(runs: DataFrame) -> DataFrame:
     )
 
 
-def daily_peaks(runs: DataFrame) -> DataFrame:
-    """Per day, the finished runs of all buckets that were in progress, the most at once, and when that first was.
+def daily_peaks(runs: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """Per day, the runs of all buckets that were in progress, the most at once, and when that first was.
 
+    A run without an end is in progress up to and including ``as_of``, by default the latest time in the log.
     A run is cut at midnight, which gives every day a timeline of its own.
     """
+    if as_of is None:
+        as_of = runs.agg(F.max(F.greatest("started_at", "ended_at"))).first()[0]
+    just_after = F.lit(as_of and str(as_of)).cast("timestamp_ntz") + timedelta(microseconds=1)
+    runs = runs.withColumn("ended_at", F.coalesce("ended_at", just_after))
     start, end, day = F.col("started_at"), F.col("ended_at"), F.col("run_day")
     from_here = F.greatest(start, day.cast("timestamp_ntz"))
     edges = F.array(

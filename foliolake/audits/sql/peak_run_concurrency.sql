@@ -1,6 +1,10 @@
-WITH pieces AS (
+WITH runs AS (
+    SELECT started_at,
+           coalesce(ended_at, max(greatest(started_at, ended_at)) OVER () + INTERVAL 1 MICROSECOND) AS ended_at
+    FROM refine_runs
+), pieces AS (
     SELECT cal_day::DATE AS run_day, greatest(started_at, cal_day) AS started_at, ended_at
-    FROM refine_runs, unnest(generate_series(date_trunc('day', started_at), ended_at, INTERVAL 1 DAY)) AS days (cal_day)
+    FROM runs, unnest(generate_series(date_trunc('day', started_at), ended_at, INTERVAL 1 DAY)) AS days (cal_day)
     WHERE ended_at > started_at AND ended_at > cal_day
 ), levels AS (
     SELECT run_day, instant, count(*) FILTER (started_at <= instant AND instant < ended_at) AS in_progress, count(*) AS n_runs

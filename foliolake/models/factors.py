@@ -21,12 +21,9 @@ from foliolake.registry import query
 from foliolake.schemas import DAY, LOOKBACK_DAYS
 from foliolake.sources.scratch import Scratch
 
-# A daily change of the logarithm is limited to this size, or feed errors would become the factors.
-MAX_DAILY_CHANGE = 0.1
-
 _EXPOSURES = """
     ticker STRING, factor INT, exposure DOUBLE, factor_variance_share DOUBLE, explained_share DOUBLE,
-    specific_volatility DOUBLE, n_days BIGINT
+    specific_volatility DOUBLE, n_days BIGINT, n_limited BIGINT
 """
 _MOVES = f"factor INT, {DAY} DATE, move DOUBLE"
 
@@ -39,30 +36,43 @@ class FactorModel:
     moves: DataFrame
 
 
-def ticker_changes(weights: DataFrame) -> DataFrame:
-    """Per ticker and day, the change of its log weight, averaged over the indexes that hold it."""
-    history, limit = holding_history(), F.lit(MAX_DAILY_CHANGE)
+def ticker_changes(weights: DataFrame, max_change: float) -> DataFrame:
+    """Per ticker and day, the change of its log weight, averaged over the indexes that hold it.
+
+    Each index's change counts as ``max_change`` at most, either way; ``n_limited`` says how many were larger.
+    """
+    history, limit = holding_history(), F.lit(max_change)
     is_recent = F.datediff(DAY, F.lag(DAY).over(history)) < LOOKBACK_DAYS
     return (
         weights.where((F.col("weight") > 0) & (F.col("weight") <= 100))
         .withColumn("change", F.when(is_recent, F.log(F.col("weight") / F.lag("weight").over(history))))
         .where(F.col("change").isNotNull())
         .groupBy("ticker", DAY)
-        .agg(F.avg(F.greatest(-limit, F.least(limit, "change"))).alias("change"))
+        .agg(
+            F.avg(F.greatest(-limit, F.least(limit, "change"))).alias("change"),
+            F.count_if(F.abs("change") > limit).alias("n_limited"),
+        )
     )
 
 
-def fit_factors(weights: DataFrame, scratch: Scratch, n_factors: int = 3, min_days: int = 20) -> FactorModel:
+def fit_factors(
+    weights: DataFrame, scratch: Scratch, n_factors: int = 3, min_days: int = 20, max_change: float = 0.1
+) -> FactorModel:
     """Fit the model to the tickers with at least ``min_days`` changes; a day without one counts as 0.
 
+    Every ticker that has a change gets exposures, and its ``n_days`` and ``n_limited`` say what they rest on.
     ``factor_variance_share`` is the part of all tickers' variance that the factor explains,
     ``explained_share`` the part of the ticker's own that all factors explain together, and
     ``specific_volatility`` the daily deviation that they leave.
     """
     spark = weights.sparkSession
-    changes = ticker_changes(weights).groupBy("ticker").agg(F.collect_list(F.struct(DAY, "change")).alias("changes"))
-    series = scratch.table(changes.where(F.size("changes") >= min_days))
-    if series.where(F.exists("changes", lambda day: day["change"] != 0)).isEmpty():
+    series = scratch.table(
+        ticker_changes(weights, max_change)
+        .groupBy("ticker")
+        .agg(F.collect_list(F.struct(DAY, "change")).alias("changes"), F.sum("n_limited").alias("n_limited"))
+    )
+    is_fitted = F.size("changes") >= min_days
+    if series.where(is_fitted & F.exists("changes", lambda day: day["change"] != 0)).isEmpty():
         return FactorModel(spark.createDataFrame([], _EXPOSURES), spark.createDataFrame([], _MOVES))
 
     days = distinct_days(series.select(F.inline("changes")))
@@ -73,7 +83,8 @@ def fit_factors(weights: DataFrame, scratch: Scratch, n_factors: int = 3, min_da
     vectors = series.withColumn("values", F.sort_array(F.concat("changes", unseen))["change"])
 
     # PCA subtracts each day's mean, which would hide a market-wide factor. Mirrored rows have mean 0.
-    mirrored = vectors.select(F.explode(F.array("values", F.transform("values", F.negative))).alias("values"))
+    both_signs = F.array("values", F.transform("values", F.negative))
+    mirrored = vectors.where(is_fitted).select(F.explode(both_signs).alias("values"))
     model = PCA(k=min(n_factors, len(days)), inputCol="vector", outputCol="scores").fit(_with_vector(mirrored))
     components = model.pc.toArray()
     signs = np.where(components.max(axis=0) >= -components.min(axis=0), 1.0, -1.0)
@@ -87,6 +98,7 @@ def fit_factors(weights: DataFrame, scratch: Scratch, n_factors: int = 3, min_da
         .select(
             "ticker",
             F.size("changes").cast("bigint").alias("n_days"),
+            "n_limited",
             squares("values").alias("total"),
             F.least(squares("scores"), squares("values")).alias("explained"),
             "scores",
@@ -101,6 +113,7 @@ def fit_factors(weights: DataFrame, scratch: Scratch, n_factors: int = 3, min_da
         F.try_divide("explained", "total").alias("explained_share"),
         (F.sqrt(F.col("total") - F.col("explained")) / scale).alias("specific_volatility"),
         "n_days",
+        "n_limited",
     )
     moves = [
         (factor + 1, day, float(move))
@@ -115,6 +128,11 @@ def _with_vector(rows: DataFrame) -> DataFrame:
 
 
 @query
-def weight_change_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticker's exposure to the three common factors of daily weight changes, and the risk they leave."""
-    return fit_factors(read_weights(spark, data_dir), Scratch(spark)).exposures
+def weight_change_factors(spark: SparkSession, data_dir: str, min_days: int = 20, max_change: float = 0.1) -> DataFrame:
+    """Each ticker's exposure to the three common factors of daily weight changes, and the risk they leave.
+
+    The factors are fitted to the tickers with ``min_days`` changes. A change of the log weight counts as
+    ``max_change`` at most, or feed errors would become the factors; ``inf`` lifts that limit.
+    """
+    weights = read_weights(spark, data_dir)
+    return fit_factors(weights, Scratch(spark), min_days=min_days, max_change=max_change).exposures

@@ -10,7 +10,7 @@ WITH steps AS (
     QUALIFY previous_day IS NOT NULL
 ), votes AS (
     SELECT *, count(*) OVER (PARTITION BY ticker, data_pregao) AS n_indexes,
-           CASE WHEN round(ratio) BETWEEN 2 AND 100 AND abs(ratio - round(ratio)) <= 0.001 * round(ratio)
+           CASE WHEN round(ratio) >= 2 AND abs(ratio - round(ratio)) <= least(0.001 * round(ratio), 0.01)
                 THEN if(grew, round(ratio), 1 / round(ratio)) END AS factor
     FROM steps
 ), agreed AS (

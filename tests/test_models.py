@@ -142,7 +142,9 @@ def test_planted_factors_are_recovered(spark, scratch):
 
     model = fit_factors(frame(spark, WEIGHTS, rows), scratch, n_factors=2)
     fitted = model.exposures.toPandas()
-    flat, planted = fitted[fitted.ticker == "FLAT"], fitted[fitted.ticker != "FLAT"]
+    flat, planted = fitted[fitted.ticker == "FLAT"], fitted[fitted.ticker.str.startswith("T")]
+    # Too short to shape the factors, but still measured against them, with its one wild change reported.
+    assert fitted[fitted.ticker == "BRIEF"][["n_days", "n_limited"]].values.tolist() == [[1, 1]] * 2
     rebuilt = planted.pivot(index="ticker", columns="factor", values="exposure").to_numpy()
     rebuilt = rebuilt @ model.moves.toPandas().pivot(index="factor", columns="data_pregao", values="move").to_numpy()
     # The fit is closer to the noise-free changes than the data that it saw.
