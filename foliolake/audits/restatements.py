@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,6 +65,43 @@ def differing_snapshots(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def unpaired_rows(published: DataFrame, expected: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """Per bucket and day on either side, the rows of each and how many of them have no partner on the other.
+
+    Two rows pair off if their rolling metrics agree within ``tolerance`` and all else exactly, null with null.
+    Equal expected rows have equal metrics, so counting pairs needs no matching of single rows.
+    """
+    exact, metrics = [*SNAPSHOT, "dt", *_OWN_VALUES, *_TOTALS], list(METRIC_NAMES.values())
+    due = expected.groupBy(*exact).agg(
+        F.count("*").alias("n_expected"), *[F.max(name).alias(f"due_{name}") for name in metrics]
+    )
+    mean_agrees, deviation_agrees = (
+        F.equal_null(name, f"due_{name}") | (F.abs(F.col(name) - F.col(f"due_{name}")) <= tolerance) for name in metrics
+    )
+    fitting = (
+        join_spread(published.groupBy(*exact, *metrics).count(), due, exact)
+        .where(mean_agrees & deviation_agrees)
+        .groupBy(*exact)
+        .agg(F.least(F.sum("count"), F.max("n_expected")).alias("n_paired"))
+    )
+    counts = [
+        due.select(*SNAPSHOT, "n_expected"),
+        published.select(*SNAPSHOT, F.lit(1).alias("n_published")),
+        fitting.select(*SNAPSHOT, "n_paired"),
+    ]
+    n_expected, n_published, n_paired = (F.coalesce(F.sum(each.columns[-1]), F.lit(0)) for each in counts)
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counts)
+        .groupBy(*SNAPSHOT)
+        .agg(
+            n_expected.alias("n_expected"),
+            n_published.alias("n_published"),
+            (n_expected - n_paired).alias("n_missing"),
+            (n_published - n_paired).alias("n_surplus"),
+        )
+    )
+
+
 def correction_impact(redeliveries: DataFrame, raw: DataFrame, scratch: Scratch, rules: Rules = Rules()) -> DataFrame:
     """The :func:`differing_snapshots` of the refined rows before and after the redeliveries. Nothing is applied."""
     deliveries = scratch.table(newest_deliveries(redeliveries))

@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from foliolake.analytics.panel import NUMBERS_SETTING
 from foliolake.functions.numbers import NumberFormat
 from foliolake.operators.cleaning import between_days
 from foliolake.operators.refining import Rules
@@ -20,21 +21,27 @@ from foliolake.plans.daily_load import daily_load
 from foliolake.plans.ingest import ingest
 from foliolake.plans.raw_upkeep import compact, validate
 from foliolake.plans.refine import backfill, publish_day, publish_latest_only, publish_snapshots
-from foliolake.plans.repair import apply_redeliveries, resume_unfinished, verify
+from foliolake.plans.repair import apply_redeliveries, reconcile, resume_unfinished, verify
 from foliolake.plans.requests import refine_requested, store_requests
 from foliolake.plans.serve import run_sql
+from foliolake.plans.takeover import import_history, refine_roots
+from foliolake.plans.versions import build_metric_versions
 from foliolake.registry import all_queries
 from foliolake.schemas import INPUT_TABLES, LOOKBACK_DAYS
-from foliolake.session import build_session
-from foliolake.sources.lake import DEFAULT_TABLE, Lake
+from foliolake.session import build_session, scoped_settings
+from foliolake.sources.folders import Folder
+from foliolake.sources.foreign import IndexFolders
+from foliolake.sources.lake import DEFAULT_SHARDS, DEFAULT_TABLE, Lake
 from foliolake.sources.scratch import temporary_results
-from foliolake.sources.snapshots import ChosenIndexes, IndexFolder, SnapshotSource
+from foliolake.sources.snapshots import ChosenIndexes, SnapshotSource
 from foliolake.sources.tables import file_stream
-from foliolake.streaming.arrivals import match_arrivals_to_runs, register_arrivals
+from foliolake.streaming.arrivals import match_arrivals_to_runs, register_arrivals, watch_arrivals
 from foliolake.streaming.layers import apply_late_snapshots, ingest_as_pages_land, refine_on_arrival
-from foliolake.streaming.metrics import track_latest_metrics
+from foliolake.streaming.metrics import track_latest_metrics, watch_latest_metrics
 from foliolake.streaming.notices import deduplicate_requests, fold_bursts, monitor_traffic
 
+log = logging.getLogger(__name__)
+
 # The options that name an input, and the table whose schema that input has.
 INPUTS = {
     "pages": "portfolio_pages",
@@ -57,8 +64,17 @@ STREAMS: dict[str, tuple[Callable[..., StreamingQuery], list[str]]] = {
     "run-matches": (match_arrivals_to_runs, ["objects", "runs"]),
 }
 
+# The streams that watch the lake's own raw layer, or another source whose snapshots are rewritten.
+WATCHERS: dict[str, Callable[..., StreamingQuery]] = {
+    "refine": refine_on_arrival,
+    "watch-files": watch_arrivals,
+    "watch-metrics": watch_latest_metrics,
+}
+
 # How the text of a named query's option is read, by the option's declared type.
-_OPTION_READERS = {"date": date.fromisoformat, "str": str, "str | None": str}
+_OPTION_READERS = {"date": date.fromisoformat, "int": int, "float": float, "str": str, "str | None": str}
+
+_NUMBER_FORMATS = [kind.value for kind in NumberFormat]
 
 Job = Callable[[Lake, Namespace], object]
 
@@ -69,11 +85,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("foliolake").setLevel(logging.INFO)
     spark = build_session(getattr(args, "job_name", None) or f"foliolake {args.command}")
-    if args.command == "query":
-        _query(spark, args)
-        return
-    with _open_lake(spark, args) as lake:
-        args.job(lake, args)
+    with temporary_results():
+        if "lake" not in args:
+            args.job(spark, args)
+            return
+        with _open_lake(spark, args) as lake:
+            args.job(lake, args)
 
 
 def build_parser() -> ArgumentParser:
@@ -89,18 +106,29 @@ def build_parser() -> ArgumentParser:
     _add_output_options(sql)
 
     named = commands.add_parser("query", help="run a named query on a folder of input tables")
+    named.set_defaults(job=_query)
     named.add_argument("name", choices=list(all_queries()), metavar="NAME", help="one of: %(choices)s")
     named.add_argument("--data", required=True, metavar="FOLDER", help="holds each table as NAME.parquet, or is a lake")
     named.add_argument(
         "--param", action="append", default=[], type=_parameter, metavar="NAME=VALUE", help="sets one of its options"
     )
+    named.add_argument("--numbers", choices=_NUMBER_FORMATS, help="how a report or a model reads numbers in text")
     _add_output_options(named)
+
+    roots = commands.add_parser("refine-roots", help="refine the notified days under each index's own storage root")
+    roots.set_defaults(job=_refine_roots)
+    roots.add_argument("--notifications", required=True, metavar="PATH", help="Parquet rows of object_notifications")
+    roots.add_argument("--root", action="append", required=True, type=_parameter, metavar="BUCKET=URI")
+    _add_rule_options(roots)
+    _add_output_options(roots)
     return parser
 
 
 def _add_raw_jobs(commands) -> None:
     _add_job(commands, "ingest", "store landed pages as raw snapshots", _ingest, "pages")
     _add_job(commands, "import", "store existing raw rows in the raw layer", _import, "snapshots")
+    history = _add_job(commands, "import-history", "store another tool's day folders as typed history", _import_history)
+    history.add_argument("--source", action="append", required=True, type=_parameter, metavar="FORMAT=PATH")
     _add_job(commands, "compact", "keep only each day's newest snapshot in the raw layer", _compact)
     _add_job(commands, "validate", "split the raw layer into clean and quarantined rows", _validate)
     _add_job(commands, "store-requests", "store the requests that notifications make", _store_requests, "notifications")
@@ -122,7 +150,10 @@ def _add_refining_jobs(commands) -> None:
     check = _add_job(commands, "verify", "compare the published days with the raw rows; fail if any differ", _verify)
     check.add_argument("--repair", action="store_true", help="republish the days that differ instead of failing")
     _add_range_options(check)
-    for job in (day, history, latest, requested, resume, check):
+    mend = _add_job(commands, "reconcile", "pair published rows with due ones; republish the faulty days", _reconcile)
+    _add_output_options(mend)
+    versions = _add_job(commands, "versions", "keep the metrics as they were once known", _versions, "redeliveries")
+    for job in (day, history, latest, requested, resume, check, mend, versions):
         _add_source_option(job)
 
     load = _add_job(commands, "daily-load", "ingest pages, then publish their days", _daily_load, "pages")
@@ -132,9 +163,12 @@ def _add_refining_jobs(commands) -> None:
 
 
 def _add_streams(streams) -> None:
-    refine = _add_job(streams, "refine", "republish the days of arriving raw files", _stream_refine)
-    _add_source_option(refine)
-    jobs = [refine]
+    jobs = []
+    for name, start in WATCHERS.items():
+        job = _add_job(streams, name, start.__doc__.splitlines()[0], _watch)
+        job.set_defaults(start=start)
+        _add_source_option(job)
+        jobs.append(job)
     for name, (start, inputs) in STREAMS.items():
         job = _add_job(streams, name, start.__doc__.splitlines()[0], _stream, *inputs)
         job.set_defaults(start=start, inputs=inputs)
@@ -157,20 +191,26 @@ def _add_job(commands, name: str, purpose: str, job: Job, *inputs: str, layout:
     lake.add_argument(
         "--layout", choices=["day", "ticker"], default=layout, help="of a new refined table (%(default)s)"
     )
-    lake.add_argument("--shards", type=int, default=1, help="folders per day in a new lake (%(default)s)")
-    lake.add_argument("--numbers", choices=[kind.value for kind in NumberFormat], default=NumberFormat.BRAZILIAN.value)
-    lake.add_argument("--lookback-days", type=int, default=LOOKBACK_DAYS, metavar="N")
+    lake.add_argument("--shards", type=int, default=DEFAULT_SHARDS, help="folders per day in a new lake (%(default)s)")
+    _add_rule_options(lake)
     return parser
 
 
+def _add_rule_options(parser) -> None:
+    parser.add_argument("--numbers", choices=_NUMBER_FORMATS, default=NumberFormat.BRAZILIAN.value)
+    parser.add_argument("--lookback-days", type=int, default=LOOKBACK_DAYS, metavar="N")
+
+
 def _add_source_option(parser: ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group()
     source.add_argument("--bucket", action="append", help="work on this index only; may be repeated")
+    source.add_argument("--history", action="store_true", help="read the imported history instead of the raw layer")
     source.add_argument(
         "--index-folder",
+        action="append",
         type=_parameter,
         metavar="BUCKET=PATH",
-        help="read one index's own dt=YYYY-MM-DD folders instead of the lake's raw layer",
+        help="read an index's own dt=YYYY-MM-DD folders instead of the lake's raw layer; may be repeated",
     )
 
 
@@ -191,9 +231,12 @@ def _parameter(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _rules(args: Namespace) -> Rules:
+    return Rules(NumberFormat(args.numbers), args.lookback_days)
+
+
 def _open_lake(spark: SparkSession, args: Namespace) -> Lake:
-    rules = Rules(NumberFormat(args.numbers), args.lookback_days)
-    by_ticker = args.layout == "ticker"
+    by_ticker, rules = args.layout == "ticker", _rules(args)
     return Lake(spark, args.lake, table_name=args.table, by_ticker=by_ticker, shards=args.shards, rules=rules)
 
 
@@ -204,11 +247,11 @@ def _input(lake: Lake, args: Namespace, option: str) -> DataFrame:
 def _raw(lake: Lake, args: Namespace) -> SnapshotSource:
     """The raw rows to work on. Taking a mistyped location for an empty lake would empty refined days."""
     if getattr(args, "index_folder", None):
-        bucket, path = args.index_folder
-        return IndexFolder(lake.spark, path, bucket)
-    if not lake.raw.folder.exists():
-        raise SystemExit(f"There is no raw layer at {lake.raw.path}")
-    return ChosenIndexes(lake.raw, args.bucket) if getattr(args, "bucket", None) else lake.raw
+        return IndexFolders(lake.spark, dict(args.index_folder), lake.rules.number_format)
+    layer = lake.history if getattr(args, "history", False) else lake.raw
+    if not layer.folder.exists():
+        raise SystemExit(f"There is no raw layer at {layer.path}")
+    return ChosenIndexes(layer, args.bucket) if getattr(args, "bucket", None) else layer
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:
@@ -227,7 +270,9 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     }
     if unknown := sorted(set(dict(args.param)) - set(readers)):
         raise SystemExit(f"{args.name} has no option {', '.join(unknown)}; it has: {', '.join(readers) or 'none'}")
-    with temporary_results():
+    if args.numbers and query.__module__.split(".")[1] not in ("analytics", "models"):
+        raise SystemExit(f"--numbers is for the analytics and the models, and {args.name} is neither")
+    with scoped_settings(spark, {NUMBERS_SETTING: args.numbers} if args.numbers else {}):
         _deliver(query(spark, args.data, **{name: readers[name](value) for name, value in args.param}), args)
 
 
@@ -236,7 +281,25 @@ def _ingest(lake: Lake, args: Namespace) -> None:
 
 
 def _import(lake: Lake, args: Namespace) -> None:
-    lake.raw.load(_input(lake, args, "snapshots"))
+    report = lake.raw.load(_input(lake, args, "snapshots"))
+    log.info("%s. Rows without a valid date are kept in %s", report, lake.raw.undated.path)
+
+
+def _import_history(lake: Lake, args: Namespace) -> None:
+    import_history([(path, NumberFormat(name)) for name, path in args.source], lake)
+
+
+def _refine_roots(spark: SparkSession, args: Namespace) -> None:
+    notifications = spark.read.schema(INPUT_TABLES["object_notifications"]).parquet(args.notifications)
+    _deliver(refine_roots(notifications, dict(args.root), _rules(args)).where("outcome != 'refined'"), args)
+
+
+def _reconcile(lake: Lake, args: Namespace) -> None:
+    _deliver(reconcile(_raw(lake, args), lake).where("n_missing + n_surplus > 0"), args)
+
+
+def _versions(lake: Lake, args: Namespace) -> None:
+    build_metric_versions(_raw(lake, args).read(), _input(lake, args, "redeliveries"), lake)
 
 
 def _compact(lake: Lake, args: Namespace) -> None:
@@ -301,12 +364,14 @@ def _sql(lake: Lake, args: Namespace) -> None:
     _deliver(run_sql(lake, args.text, dict(args.param)), args)
 
 
-def _stream_refine(lake: Lake, args: Namespace) -> None:
-    refine_on_arrival(_raw(lake, args), lake, args.interval, args.files_per_batch).awaitTermination()
+def _watch(lake: Lake, args: Namespace) -> None:
+    args.start(_raw(lake, args), lake, args.interval, args.files_per_batch).awaitTermination()
 
 
 def _stream(lake: Lake, args: Namespace) -> None:
     def arriving(option: str) -> DataFrame:
+        if Folder(lake.spark, getattr(args, option)).uri == lake.raw.path:
+            raise SystemExit("The raw layer sends rewritten rows again; follow it with watch-files or watch-metrics")
         reader = file_stream(lake.spark, INPUT_TABLES[INPUTS[option]], args.files_per_batch)
         return reader.load(getattr(args, option), args.input_format)
 

@@ -20,6 +20,11 @@ def dated(raw: DataFrame) -> DataFrame:
     return valid.withColumn(DAY, F.col("dt").try_cast("date"))
 
 
+def undated(raw: DataFrame) -> DataFrame:
+    """The rows that :func:`dated` leaves out: those without a valid ``dt`` or without a bucket."""
+    return raw.where(parse_day(F.col("dt")).isNull() | F.col("bucket").isNull())
+
+
 def between_days(raw: DataFrame, first: date | None = None, last: date | None = None) -> DataFrame:
     """The rows whose ``dt`` lies in a range, both ends included; an end that is ``None`` is open.
 
@@ -42,17 +47,22 @@ def renamed(raw: DataFrame) -> DataFrame:
     return raw.withColumnsRenamed(BUSINESS_NAMES)
 
 
-def with_types(dated_rows: DataFrame, number_format: NumberFormat = NumberFormat.BRAZILIAN) -> DataFrame:
-    """Dated rows renamed, with weight and quantity as numbers, null where they cannot be read."""
-    return renamed(dated_rows).withColumns(
-        {
-            "dt": F.col(DAY),
-            "percentual_part": parse_decimal(F.col("percentual_part"), number_format),
-            "qtd_teorica": parse_integer(F.col("qtd_teorica"), number_format),
-        }
+def with_numbers(raw: DataFrame, number_format: NumberFormat = NumberFormat.BRAZILIAN) -> DataFrame:
+    """Raw rows with weight and quantity as numbers, null where their text cannot be read.
+
+    Columns that are numbers already stay as they are, so every job and report accepts this function's result.
+    """
+    types, parsers = dict(raw.dtypes), {"participacao": parse_decimal, "qtd_teorica": parse_integer}
+    return raw.withColumns(
+        {name: parse(F.col(name), number_format) for name, parse in parsers.items() if types[name] == "string"}
     )
 
 
+def with_types(dated_rows: DataFrame, number_format: NumberFormat = NumberFormat.BRAZILIAN) -> DataFrame:
+    """Dated rows renamed, with ``dt`` as a date and weight and quantity as numbers."""
+    return renamed(with_numbers(dated_rows, number_format)).withColumn("dt", F.col(DAY))
+
+
 def typed(raw: DataFrame, number_format: NumberFormat = NumberFormat.BRAZILIAN) -> DataFrame:
     """The validly dated raw rows, renamed and typed."""
     return with_types(dated(raw), number_format)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foliolake.analytics.panel import read_raw, ticker_rows
-from foliolake.operators.cleaning import between_days
+from foliolake.operators.cleaning import between_days, with_numbers
 from foliolake.operators.joins import join_spread
 from foliolake.registry import query
 from foliolake.schemas import DAY, HOLDING
@@ -37,7 +37,8 @@ def constituent_states(lake: Lake) -> ParquetTable:
 
 def merge_states(load: DataFrame, lake: Lake) -> None:
     """Insert the new holdings of a load of raw rows and update the known ones."""
-    rows = ticker_rows(load).withColumns({"first_seen": F.col(DAY), "last_seen": F.col(DAY)})
+    rows = ticker_rows(with_numbers(load, lake.rules.number_format))
+    rows = rows.withColumns({"first_seen": F.col(DAY), "last_seen": F.col(DAY)})
     constituent_states(lake).merge(lake.scratch.table(_latest_states(rows)), HOLDING, _latest_states)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import time
 from collections.abc import Collection
@@ -55,18 +56,13 @@ def publish_day(raw: SnapshotSource, lake: Lake, day: date, job_name: str, repla
     started = time.monotonic()
     history = raw.read(with_lookback([day], lake.rules.lookback_days))
     rows = refine_range(history, day, day, lake.rules)
-    if replace_table:
-        _replace_everything(raw, lake, rows)
-    else:
-        _replace_days(raw, lake, rows, [day])
-
-    output_rows, lookback_rows = count_run_rows(history, day).first()
+    output_rows = _replace_everything(raw, lake, rows) if replace_table else _replace_days(raw, lake, rows, [day])
     summary = RunSummary(
         job_name,
         SUCCEEDED,
         day,
         output_rows,
-        lookback_rows,
+        dated(history).count(),
         lake.refined.name,
         lake.refined.path,
         round(time.monotonic() - started, 2),
@@ -76,7 +72,7 @@ def publish_day(raw: SnapshotSource, lake: Lake, day: date, job_name: str, repla
 
 
 def count_run_rows(history: DataFrame, day: date) -> DataFrame:
-    """One row with the rows of a day and of its lookback; a refinement writes one row per raw row."""
+    """Before a run, one row with the rows that it will write and read; it writes one row per raw row."""
     return dated(history).agg(F.count_if(F.col(DAY) == day).alias("output_rows"), F.count("*").alias("lookback_rows"))
 
 
@@ -84,15 +80,19 @@ def publish_snapshots(raw: SnapshotSource, lake: Lake, snapshots: DataFrame, cas
     """Refine the given bucket and day pairs in one pass and replace just those in the refined table.
 
     With ``cascade``, the later days whose lookback holds one of them are republished too. Returns each
-    pair once with its ``output_rows``; a pair without raw rows has 0 and ends up with no refined rows.
+    republished pair once; one without raw rows ends up with no refined rows.
     """
     pairs, days = snapshots.select(*SNAPSHOT).where(raw.speaks_for()), lake.rules.lookback_days
     lookbacks = lake.scratch.table(lookback_snapshots(dependent_snapshots(pairs, days) if cascade else pairs, days))
     history, wanted = raw.read_covering(lookbacks), lookbacks.where("wanted").drop("wanted")
     lake.refined.replace_snapshots(refine_snapshots(history, lookbacks, lake.rules), wanted)
+    return wanted
+
 
-    sizes = dated(history).groupBy(*SNAPSHOT).agg(F.count("*").alias("output_rows"))
-    return wanted.join(sizes, SNAPSHOT, "left").fillna(0, "output_rows")
+def with_output_rows(snapshots: DataFrame, lake: Lake) -> DataFrame:
+    """The bucket and day pairs with the ``output_rows`` that the refined table holds for each."""
+    sizes = lake.refined.read_covering(snapshots).groupBy(*SNAPSHOT).agg(F.count("*").alias("output_rows"))
+    return snapshots.join(sizes, SNAPSHOT, "left").fillna(0, "output_rows")
 
 
 def backfill(raw: SnapshotSource, lake: Lake, first: date | None = None, last: date | None = None) -> BackfillSummary:
@@ -109,9 +109,9 @@ def backfill(raw: SnapshotSource, lake: Lake, first: date | None = None, last: d
     rows_per_day = dict(by_folder.groupBy(parse_day(F.col("dt"))).sum("count").collect())
     days = [day for day in rows_per_day if in_range(day)]
     published = [day for day in lake.refined.days() if in_range(day)]
-    _replace_days(raw, lake, refine_range(everything, first, last, lake.rules), {*days, *published})
+    output_rows = _replace_days(raw, lake, refine_range(everything, first, last, lake.rules), {*days, *published})
 
-    summary = BackfillSummary(len(days), sum(rows_per_day[day] for day in days), rows_per_day.get(None, 0))
+    summary = BackfillSummary(len(days), output_rows, rows_per_day.get(None, 0))
     log.info("%s", summary)
     return summary
 
@@ -123,22 +123,21 @@ def publish_latest_only(raw: SnapshotSource, lake: Lake) -> None:
     _replace_everything(raw, lake, refine_snapshots(raw.read_covering(lookbacks), lookbacks, lake.rules))
 
 
-def _replace_days(raw: SnapshotSource, lake: Lake, rows: DataFrame, days: Collection[date]) -> None:
-    """Make ``rows`` all that the source's indexes have published for those days."""
-    if raw.buckets:
-        pairs = [(bucket, day) for bucket in raw.buckets for day in days]
-        lake.refined.replace_snapshots(rows, lake.spark.createDataFrame(pairs, f"bucket STRING, {DAY} DATE"))
-    else:
-        lake.refined.replace_partitions(rows, days)
+def _replace_days(raw: SnapshotSource, lake: Lake, rows: DataFrame, days: Collection[date]) -> int:
+    """Make ``rows`` all that the source's indexes have published for those days; return how many were written."""
+    if not raw.buckets:
+        return lake.refined.replace_partitions(rows, days)
+    buckets = lake.spark.range(1).select(F.explode(F.lit(list(raw.buckets))).alias("bucket"))
+    all_days = F.from_json(F.lit(json.dumps(list(map(str, days)))), "array<date>")
+    return lake.refined.replace_snapshots(rows, buckets.withColumn(DAY, F.explode(all_days)))
 
 
-def _replace_everything(raw: SnapshotSource, lake: Lake, rows: DataFrame) -> None:
-    """Make ``rows`` all that the source's indexes have published."""
-    if raw.buckets:
-        rows = lake.scratch.table(rows)
-        _replace_days(raw, lake, rows, {*distinct_days(rows), *lake.refined.days()})
-    else:
-        lake.refined.overwrite(rows)
+def _replace_everything(raw: SnapshotSource, lake: Lake, rows: DataFrame) -> int:
+    """Make ``rows`` all that the source's indexes have published; return how many were written."""
+    if not raw.buckets:
+        return lake.refined.overwrite(rows)
+    rows = lake.scratch.table(rows)
+    return _replace_days(raw, lake, rows, {*distinct_days(rows), *lake.refined.days()})
 
 
 @query

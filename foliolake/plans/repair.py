@@ -8,15 +8,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliolake.audits.restatements import differing_snapshots
+from foliolake.audits.restatements import differing_snapshots, unpaired_rows
 from foliolake.functions.dates import parse_day
 from foliolake.operators.deliveries import newest_deliveries, newest_rows
+from foliolake.operators.joins import join_spread
 from foliolake.operators.refining import refine_range
-from foliolake.plans.refine import publish_snapshots
+from foliolake.plans.refine import publish_snapshots, with_output_rows
 from foliolake.registry import query
 from foliolake.schemas import DAY, SNAPSHOT, SUCCEEDED
 from foliolake.sources.lake import Lake
 from foliolake.sources.parquet_table import ParquetTable
+from foliolake.sources.scratch import Scratch
 from foliolake.sources.snapshots import SnapshotExport, SnapshotSource
 from foliolake.sources.tables import read_table
 
@@ -33,7 +35,7 @@ def replace_raw_days(redeliveries: DataFrame, lake: Lake) -> DataFrame:
 def apply_redeliveries(redeliveries: DataFrame, lake: Lake, cascade: bool = True) -> DataFrame:
     """Correct the raw layer, and republish the corrected days with the days that look back on them.
 
-    Returns the republished bucket and day pairs with their ``output_rows``.
+    Returns the republished bucket and day pairs.
     """
     return publish_snapshots(lake.raw, lake, replace_raw_days(redeliveries, lake), cascade)
 
@@ -64,7 +66,7 @@ def resume_unfinished(runs: DataFrame, raw: SnapshotSource, lake: Lake) -> int:
     pending = lake.scratch.table(unfinished_days(runs.where(raw.speaks_for()), record.read()))
     n_pending = pending.count()
     if n_pending:
-        record.append(publish_snapshots(raw, lake, pending).join(pending, SNAPSHOT))
+        record.append(with_output_rows(publish_snapshots(raw, lake, pending), lake).join(pending, SNAPSHOT))
     log.info("Redid %d unfinished days", n_pending)
     return n_pending
 
@@ -79,6 +81,20 @@ def verify(raw: SnapshotSource, lake: Lake, first: date | None = None, last: dat
     return lake.scratch.table(differing_snapshots(published, refine_range(raw.read(), first, last, lake.rules)))
 
 
+def reconcile(raw: SnapshotSource, lake: Lake) -> DataFrame:
+    """Check the stored table against the raw rows, row by row, and republish the days with unpaired rows.
+
+    Published days without raw rows are removed, and sound days are left alone. Returns every bucket and day
+    with its ``n_expected``, ``n_published``, ``n_missing`` and ``n_surplus`` rows before the repair.
+    """
+    expected = lake.scratch.table(refine_range(raw.read(), rules=lake.rules))
+    findings = Scratch(lake.spark).table(unpaired_rows(lake.refined.read().where(raw.speaks_for()), expected))
+    faulty = findings.where(F.col("n_missing") + F.col("n_surplus") > 0).select(*SNAPSHOT)
+    if not faulty.isEmpty():
+        lake.refined.replace_snapshots(join_spread(expected, faulty, SNAPSHOT, "left_semi"), faulty)
+    return findings
+
+
 @query
 def refine_redelivered_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the redeliveries to a new lake that holds the existing snapshots; return the affected days."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliolake.functions.dates import parse_day
-from foliolake.plans.refine import publish_snapshots
+from foliolake.plans.refine import publish_snapshots, with_output_rows
 from foliolake.registry import query
 from foliolake.schemas import DAY, SNAPSHOT
 from foliolake.sources.lake import Lake
@@ -63,7 +63,7 @@ def refine_requested(notifications: DataFrame, raw: SnapshotSource, lake: Lake,
     accepted = accepted_requests(route_records(notifications)).where(raw.speaks_for())
     distinct = accepted.select("bucket", "job_date").distinct()
     requests = lake.scratch.table(distinct.withColumn(DAY, parse_day(F.col("job_date"))))
-    published = publish_snapshots(raw, lake, requests.where(F.col(DAY).isNotNull()), cascade)
+    published = with_output_rows(publish_snapshots(raw, lake, requests.where(F.col(DAY).isNotNull()), cascade), lake)
 
     reason = F.when(F.col(DAY).isNull(), "invalid_date").when(F.col("output_rows") == 0, "no_raw_rows")
     outcomes = lake.scratch.table(

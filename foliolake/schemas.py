@@ -42,6 +42,12 @@ RAW_ROWS = """
     codigo STRING, acao STRING, tipo STRING, participacao STRING, qtd_teorica STRING
 """
 
+# Raw rows whose numbers have been read, and how their file held them.
+HISTORY_ROWS = """
+    bucket STRING, dt STRING, file_name STRING, landed_at TIMESTAMP_NTZ,
+    codigo STRING, acao STRING, tipo STRING, participacao DOUBLE, qtd_teorica BIGINT, stored_as STRING
+"""
+
 REFINED_ROWS = """
     bucket STRING, data_pregao DATE, ticker STRING, nome_empresa STRING, tipo_acao STRING,
     percentual_part DOUBLE, qtd_teorica BIGINT, dt DATE,

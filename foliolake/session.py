@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -20,12 +22,20 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_CONCURRENT_JOBS = 8
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and catalog are left to ``spark-submit``."""
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def in_parallel(spark: SparkSession, job: Callable, items: Iterable) -> list:
+    """Run a small Spark job for each item, several at a time, since no single one would fill the cluster."""
+    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+        return list(pool.map(inheritable_thread_target(spark)(job), items))
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside the block and put the caller's own back afterwards."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +11,7 @@ class Folder:
     """A location given as a path or URI. It need not exist."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
+        self._jvm = spark._jvm
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         path = self._new_path(str(location))
         self._fs = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -24,14 +25,16 @@ class Folder:
         """Make the folder unless it is there."""
         self._fs.mkdirs(self._path)
 
-    def existing(self, names: Iterable[str]) -> list[str]:
-        """The URIs of those of the relative paths that exist."""
-        uris = (f"{self.uri}/{name}" for name in sorted(set(names)))
-        return [uri for uri in uris if self._fs.exists(self._new_path(uri))] if self.exists() else []
-
-    def partitions(self) -> list[str]:
-        """The names of the ``column=value`` folders directly inside."""
-        return sorted(path.getName() for path in self._partitions_of(self._path)) if self.exists() else []
+    def partitions(self, inside: str | None = None) -> list[str]:
+        """The names of the ``column=value`` folders directly in this one, or in one ``inside`` it, by one listing."""
+        parent = self._new_path(inside) if inside else self._path
+        if not self._fs.exists(parent):
+            return []
+        # Joined in the JVM, because fetching the entries one by one would take a round trip each.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(parent))
+        joined = self._jvm.scala.runtime.ScalaRunTime.genericWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in joined.split("\0"))
+        return sorted(name for name in names if "=" in name and not name.startswith((".", "_")))
 
     def partition_columns(self) -> list[str]:
         """The columns that the folders inside are partitioned by, outermost first."""

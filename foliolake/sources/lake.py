@@ -4,18 +4,22 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
+from functools import cached_property
 
 from pyspark.sql import Column, SparkSession
 
 from foliolake.operators.refining import Rules
+from foliolake.schemas import HISTORY_ROWS
 from foliolake.sources.folders import Folder
 from foliolake.sources.parquet_table import ParquetTable, shard_level, stored_shards
 from foliolake.sources.refined_table import RefinedTable, RefinedTableByTicker
 from foliolake.sources.scratch import Scratch, clean_up_later, new_shared_folder
 from foliolake.sources.snapshots import RawLayer
-from foliolake.sources.tables import RAW_LAYER
+from foliolake.sources.tables import RAW_LAYER, TYPED_HISTORY
 
 DEFAULT_TABLE = "default.refined_portfolios"
+# Folders per day. Correcting one index rewrites its shard, so a lake of thousands of indexes wants more.
+DEFAULT_SHARDS = 8
 
 
 class Lake:
@@ -32,7 +36,7 @@ class Lake:
         *,
         table_name: str = DEFAULT_TABLE,
         by_ticker: bool = False,
-        shards: int = 1,
+        shards: int = DEFAULT_SHARDS,
         rules: Rules = Rules(),
     ) -> None:
         if not str(root or "").strip():
@@ -56,8 +60,14 @@ class Lake:
         """A new, empty lake in the cluster's shared folder, with a catalog name of its own."""
         folder, table_name = new_shared_folder(spark, "lake"), f"refined_{uuid.uuid4().hex}"
         clean_up_later(folder.remove)
-        clean_up_later(lambda: spark.sql(f"DROP TABLE IF EXISTS {table_name}"))
-        return cls(spark, folder.uri, table_name=table_name, **options)
+        lake = cls(spark, folder.uri, table_name=table_name, **options)
+        clean_up_later(lake.refined.unregister)
+        return lake
+
+    @cached_property
+    def history(self) -> RawLayer:
+        """Imported raw rows whose numbers have been read. Any job that takes the raw layer takes this too."""
+        return RawLayer(self.spark, f"{self.root}/{TYPED_HISTORY}", self._shards, HISTORY_ROWS)
 
     def reopened(self) -> Lake:
         """The same lake with intermediate tables of its own, for work that runs beside other work."""

@@ -2,26 +2,29 @@
 
 Changes rewrite only the folders they touch, through Spark's dynamic partition overwrite: new files
 are staged first and swapped in once every task has succeeded, so a lost executor or a failed job
-leaves the old rows in place. The swap is not a transaction; a table takes one writer at a time.
+leaves the old rows in place. Only then are the folders emptied that got no rows. The swap is not a
+transaction; a table takes one writer at a time.
 """
 
 from __future__ import annotations
 
-import posixpath
 import re
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from foliolake.operators.joins import join_spread
-from foliolake.session import scoped_settings
+from foliolake.session import in_parallel, scoped_settings
 from foliolake.sources.folders import Folder
 
 # The folder name that Spark gives to a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# An innermost folder, as the text of its value at each level.
+Partition = tuple[str, ...]
+
 
 def shard_level(shards: int) -> dict[str, Column]:
     """A folder level that spreads the buckets over ``shards`` folders, whose names state that count."""
@@ -52,9 +55,11 @@ def file_settings(spark: SparkSession) -> dict[str, str]:
 class ParquetTable:
     """Rows of a declared ``schema`` under ``path``.
 
-    ``partition_by`` maps each folder level to its value, a date or an integer computed from the row.
-    A level that is not in the schema is bookkeeping that readers never see. ``cluster_by`` orders
-    the rows inside a file, so that a filter on those columns can skip row groups.
+    ``partition_by`` maps each folder level to its value, which is computed from the row. A level that
+    is not in the schema is bookkeeping that readers never see. ``cluster_by`` orders the rows inside
+    a file, so that a filter on those columns can skip row groups.
+
+    The methods that take rows return how many of them were written, as counted during the write.
     """
 
     def __init__(
@@ -78,96 +83,127 @@ class ParquetTable:
         """All rows, or those under the given values of the first level. Other folders are not listed."""
         if partitions is None:
             return self._read([self.path] if self.folder.exists() else [])
-        return self._read(self.folder.existing(self._top_folders(partitions)))
+        return self._read(self._top_folders(partitions).values())
 
     def read_near(self, keys: DataFrame) -> DataFrame:
         """All rows of the folders that rows with these keys belong in."""
-        return self._read(self._folders_of(keys))
+        return self._read(self._folders_of(keys).values())
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table. They must not be read from it."""
-        self._write(rows, "overwrite", partitionOverwriteMode="static")
+        return self._write(rows, mode="static")
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame) -> int:
         """Add ``rows`` to the table."""
-        self._write(rows, "append")
+        return self._write(rows, mode="append")
 
-    def write_partitions(self, rows: DataFrame) -> None:
+    def write_partitions(self, rows: DataFrame) -> int:
         """Replace every innermost folder that ``rows`` has rows for."""
-        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+        return self._write(rows)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable[object]) -> None:
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable[object]) -> int:
         """Make ``rows`` the only rows under the given values of the first level."""
-        self._swap(rows, self.folder.existing(self._top_folders(partitions)))
+        return self._write(rows, replaced=self._innermost_folders(partitions))
 
-    def replace_keys(self, rows: DataFrame, keys: DataFrame) -> None:
+    def replace_keys(self, rows: DataFrame, keys: DataFrame) -> int:
         """Remove the rows that match a row of ``keys`` in all its columns, and add ``rows``.
 
         Every new row must have one of the keys, and the keys must determine the folder.
         """
         folders = self._folders_of(keys)
-        if folders:
-            kept = join_spread(self._read(folders), keys, keys.columns, "left_anti")
-            rows = kept.unionByName(rows.select(*self.columns))
-        self._swap(rows, folders)
+        kept = join_spread(self._read(folders.values()), keys, keys.columns, "left_anti") if folders else None
+        return self._write(rows, kept, folders)
 
     def merge(self, changes: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert ``changes``: a changed key's rows become ``combine`` of its stored and new rows."""
         rows = changes.select(*self.columns)
         folders = self._folders_of(rows)
         if not folders:
-            self.write_partitions(combine(rows))
+            self._write(combine(rows))
             return
-        stored, changed = self._read(folders), rows.select(*keys)
+        stored, changed = self._read(folders.values()), rows.select(*keys)
         merged = combine(join_spread(stored, changed, keys, "left_semi").unionByName(rows))
-        kept = join_spread(stored, changed, keys, "left_anti")
-        self.write_partitions(kept.unionByName(merged.select(*self.columns)))
+        self._write(merged, join_spread(stored, changed, keys, "left_anti"))
 
-    def _to_stored(self, rows: DataFrame) -> DataFrame:
+    def _to_stored(self, rows: DataFrame, *extra: str) -> DataFrame:
         """The rows as the files and folders hold them, partition columns last."""
         data = [column for column in self.columns if column not in self._levels]
-        return rows.select(*data, *[value.alias(level) for level, value in self._partition_by.items()])
+        return rows.select(*data, *extra, *[value.alias(level) for level, value in self._partition_by.items()])
 
     def _from_stored(self, stored: DataFrame) -> DataFrame:
         return stored.select(*self.columns)
 
-    def _read(self, folders: Sequence[str]) -> DataFrame:
+    def _read(self, folders: Collection[str]) -> DataFrame:
         if not folders:
             return self._no_rows
         reader = self.spark.read.schema(self._to_stored(self._no_rows).schema).option("basePath", self.path)
         with scoped_settings(self.spark, file_settings(self.spark)):
             return self._from_stored(reader.parquet(*folders))
 
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
+    def _write(
+        self,
+        rows: DataFrame,
+        kept: DataFrame | None = None,
+        replaced: Mapping[Partition, str] | None = None,
+        mode: str = "dynamic",
+    ) -> int:
+        """Write ``rows`` with the old rows that are ``kept``, so that no others survive in the ``replaced`` folders."""
+        content = self._to_stored(rows.withColumn("_is_new", F.lit(True)), "_is_new")
+        if kept is not None:
+            content = content.unionByName(self._to_stored(kept.withColumn("_is_new", F.lit(False)), "_is_new"))
         # Rebalancing gives a small folder one file and spreads a large one over many tasks.
-        stored = self._to_stored(rows).hint("rebalance", *self._levels)
+        seen, partition = Observation(), _partition_of(map(F.col, self._levels))
+        stored = content.hint("rebalance", *self._levels)
+        stored = stored.observe(seen, F.count_if("_is_new").alias("n_new"), F.collect_set(partition).alias("written"))
+        stored = stored.drop("_is_new")
         if self._cluster_by:
             stored = stored.sortWithinPartitions(*self._levels, *self._cluster_by)
-        writer = stored.write.mode(mode).options(compression="snappy", **options)
+        writer = stored.write.mode("append" if mode == "append" else "overwrite").option("compression", "snappy")
+        if mode != "append":
+            writer = writer.option("partitionOverwriteMode", mode)
         with scoped_settings(rows.sparkSession, file_settings(self.spark)):
             writer.partitionBy(*self._levels).parquet(self.path)
 
-    def _swap(self, rows: DataFrame, folders: Sequence[str]) -> None:
-        """Write ``rows`` so that no older row survives in ``folders``."""
-        old_files = set(self._read(folders).inputFiles())
-        self.write_partitions(rows)
-        if not old_files:
-            return
-        # The overwrite passes over a folder that gets no rows; such a folder still has its old files.
-        passed_over = old_files.intersection(self._read(folders).inputFiles())
-        no_rows = self._to_stored(self._no_rows).drop(*self._levels)
-        for folder in sorted({unquote(posixpath.dirname(file)) for file in passed_over}):
-            no_rows.write.mode("overwrite").parquet(folder)
+        observed = seen.get
+        written = set(map(tuple, observed["written"]))
+        vacated = {values: folder for values, folder in (replaced or {}).items() if values not in written}
+        if mode != "static":
+            no_rows = self._to_stored(self._no_rows).drop(*self._levels)
+            in_parallel(self.spark, lambda folder: no_rows.write.mode("overwrite").parquet(folder), vacated.values())
+        self._after_write(written, set(vacated))
+        return observed["n_new"]
+
+    def _after_write(self, written: set[Partition], vacated: set[Partition]) -> None:
+        """For a table that keeps a record of its partitions elsewhere."""
+
+    def _top_folders(self, values: Iterable[object]) -> dict[str, str]:
+        """The existing folders of the first level that have one of these values."""
+        wanted = {NULL_PARTITION if value is None else str(value) for value in values}
+        return {value: folder for value, folder in self._listed(self.path).items() if value in wanted}
+
+    def _innermost_folders(self, top_values: Iterable[object]) -> dict[Partition, str]:
+        """The innermost folders under these values of the first level, by one listing per folder above them."""
+        folders = {(value,): folder for value, folder in self._top_folders(top_values).items()}
+        for _ in self._levels[1:]:
+            folders = {
+                (*values, value): inner
+                for values, folder in folders.items()
+                for value, inner in self._listed(folder).items()
+            }
+        return folders
+
+    def _folders_of(self, keys: DataFrame) -> dict[Partition, str]:
+        """The existing folders that the keys belong in: at most one name per partition is collected."""
+        if not self._listed(self.path):
+            return {}
+        wanted = {tuple(row[0]) for row in keys.select(_partition_of(self._partition_by.values())).distinct().collect()}
+        folders = self._innermost_folders({values[0] for values in wanted})
+        return {values: folder for values, folder in folders.items() if values in wanted}
 
-    def _top_folders(self, partitions: Iterable[object]) -> list[str]:
-        return [f"{self._levels[0]}={NULL_PARTITION if value is None else value}" for value in partitions]
+    def _listed(self, folder: str) -> dict[str, str]:
+        return {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in self.folder.partitions(folder)}
 
-    def _folders_of(self, keys: DataFrame) -> list[str]:
-        """The existing folders that the keys belong in: at most one name per partition is collected."""
-        if not self.folder.exists():
-            return []
-        names = [
-            F.concat(F.lit(f"{level}="), F.coalesce(value.cast("string"), F.lit(NULL_PARTITION)))
-            for level, value in self._partition_by.items()
-        ]
-        return self.folder.existing(row[0] for row in keys.select(F.concat_ws("/", *names)).distinct().collect())
+
+def _partition_of(values: Iterable[Column]) -> Column:
+    texts = [F.coalesce(value.cast("string"), F.lit(NULL_PARTITION)) for value in values]
+    return F.array(*texts).cast("array<string>")

@@ -1,136 +1,171 @@
-"""The refined table: Parquet folders that are registered in the catalog for SQL."""
+"""The refined table: Parquet folders that are registered in the catalog for SQL.
+
+The catalog gets two entries. The partitioned table ``NAME_files`` describes the folders as they are, and
+the view ``NAME`` over it has exactly the refined columns, whatever the layout.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foliolake.operators.cleaning import distinct_days
+from foliolake.operators.joins import join_spread
 from foliolake.schemas import DAY, REFINED_ROWS, SNAPSHOT
 from foliolake.session import scoped_settings
 from foliolake.sources.folders import Folder
-from foliolake.sources.parquet_table import NULL_PARTITION, ParquetTable, file_settings
+from foliolake.sources.parquet_table import NULL_PARTITION, ParquetTable, Partition
 from foliolake.sources.scratch import Scratch
 from foliolake.sources.snapshots import day_layout
 
 # Escaping can triple a ticker's length, and most file systems allow a name 255 bytes.
 _MAX_FOLDER_TICKER_BYTES = 80
+_PARTITIONS_PER_STATEMENT = 1000
 
 
 class RefinedTable(ParquetTable):
-    """Refined rows in one folder per day. Every write leaves the catalog entry in step with the files."""
+    """Refined rows in folders by day and shard. A write tells the catalog of just the partitions that it touched."""
 
     def __init__(self, spark: SparkSession, path: str, name: str, shards: int = 1) -> None:
-        super().__init__(spark, path, REFINED_ROWS, day_layout(Folder(spark, path), DAY, shards), ["bucket"])
-        self.name = name
+        if not re.fullmatch(r"\w+(\.\w+){0,2}", name):
+            raise ValueError(f"A table's name is words joined by dots, not {name!r}")
+        super().__init__(spark, path, REFINED_ROWS, self._layout(Folder(spark, path), shards), ["bucket"])
+        self.name, self.files_name = name, f"{name}_files"
 
     def days(self) -> list[date]:
         """The days that have a folder."""
         return [date.fromisoformat(folder.split("=")[1]) for folder in self.folder.partitions()]
 
-    def replace_snapshots(self, rows: DataFrame, snapshots: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame) -> int:
+        return self._write(rows, replaced=self._innermost_folders(self.days()), mode="static")
+
+    def replace_snapshots(self, rows: DataFrame, snapshots: DataFrame) -> int:
         """Make ``rows`` the only rows of the bucket and day pairs in ``snapshots``."""
-        self.replace_keys(rows, snapshots.select(*SNAPSHOT))
+        return self.replace_keys(rows, snapshots.select(*SNAPSHOT))
+
+    def read_covering(self, snapshots: DataFrame) -> DataFrame:
+        """The rows of those bucket and day pairs, and as few others as the layout allows."""
+        return self.read_near(snapshots)
 
     def register(self) -> None:
-        """Create the catalog entry if it is missing, and give it exactly the partitions that are stored."""
-        self._create_entry()
-        if self.folder.exists():
-            with scoped_settings(self.spark, {"spark.sql.hive.gatherFastStats": "false"}):
-                self._sql("MSCK REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS")
+        """Make sure that the catalog name leads to this table. A name that leads elsewhere is an error."""
+        catalog = self.spark.catalog
+        if catalog.tableExists(self.files_name):
+            described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.files_name}").collect()
+            location = next((row.data_type for row in described if row.col_name == "Location"), None)
+            if location is None or Folder(self.spark, location).uri != self.path:
+                raise ValueError(f"The catalog table {self.name} is stored at {location}, not at {self.path}")
+        elif catalog.tableExists(self.name):
+            raise ValueError(f"The catalog name {self.name} is taken by something that is no refined table")
+        else:
+            self._create_files_entry()
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name} AS {self._view_definition()}")
 
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
-        self._create_entry()
-        super()._write(rows, mode, **options)
-        self.register()
+    def unregister(self) -> None:
+        """Take the table out of the catalog. Its files stay."""
+        self.spark.sql(f"DROP VIEW IF EXISTS {self.name}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.files_name}")
 
-    def _swap(self, rows: DataFrame, folders: Sequence[str]) -> None:
-        super()._swap(rows, folders)
-        self.spark.catalog.refreshTable(self.name)
+    def _layout(self, folder: Folder, shards: int) -> dict[str, Column]:
+        return day_layout(folder, DAY, shards)
 
-    def _catalog_partitions(self) -> list[str]:
-        return self._levels
+    def _view_definition(self) -> str:
+        return f"SELECT {', '.join(self.columns)} FROM {self.files_name}"
 
-    def _create_entry(self) -> bool:
-        """Create the catalog entry and say whether it was missing. A name that is taken is an error."""
-        if self.spark.catalog.tableExists(self.name):
-            described = self._sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)").collect()
-            location = next((row.data_type for row in described if row.col_name == "Location"), None)
-            if location is None or Folder(self.spark, location).uri != self.path:
-                raise ValueError(f"The catalog table {self.name} is stored at {location}, not at {self.path}")
-            return False
+    def _create_files_entry(self) -> None:
         self.folder.create()
         columns = ", ".join(f"{name} {kind}" for name, kind in self._to_stored(self._no_rows).dtypes)
-        self._sql(
-            f"CREATE TABLE IDENTIFIER(:name) ({columns}) USING parquet"
-            " OPTIONS (compression 'snappy', partitionOverwriteMode 'static')"
-            f" PARTITIONED BY ({', '.join(self._catalog_partitions())}) LOCATION :path"
+        self.spark.sql(
+            f"CREATE TABLE {self.files_name} ({columns}) USING parquet"
+            f" PARTITIONED BY ({', '.join(self._levels)}) LOCATION {_literal(self.path)}"
         )
-        return True
+        if self.days():
+            # Folders that this catalog has never seen. It is the one time that all of them are listed.
+            with scoped_settings(self.spark, {"spark.sql.hive.gatherFastStats": "false"}):
+                self.spark.sql(f"ALTER TABLE {self.files_name} RECOVER PARTITIONS")
 
-    def _sql(self, statement: str, **tables: DataFrame) -> DataFrame:
-        return self.spark.sql(statement, {"name": self.name, "path": self.path}, **tables)
+    def _write(self, rows: DataFrame, *args, **options) -> int:
+        self.register()
+        return super()._write(rows, *args, **options)
+
+    def _after_write(self, written: set[Partition], vacated: set[Partition]) -> None:
+        self._alter("ADD IF NOT EXISTS", " ", written)
+        self._alter("DROP IF EXISTS", ", ", vacated)
+        self.spark.catalog.refreshTable(self.files_name)
+
+    def _alter(self, action: str, separator: str, partitions: Iterable[Partition]) -> None:
+        def spec(values: Partition) -> str:
+            pairs = (f"{level} = {_partition_literal(value)}" for level, value in zip(self._levels, values))
+            return f"PARTITION ({', '.join(pairs)})"
+
+        specs = [spec(values) for values in sorted(partitions)]
+        for first in range(0, len(specs), _PARTITIONS_PER_STATEMENT):
+            some = separator.join(specs[first : first + _PARTITIONS_PER_STATEMENT])
+            self.spark.sql(f"ALTER TABLE {self.files_name} {action} {some}")
 
 
 class RefinedTableByTicker(RefinedTable):
     """Refined rows in one folder per day and ticker, for readers that look up single tickers.
 
-    A day is replaced by a static ``INSERT OVERWRITE``, the only write that also drops the folders of
-    tickers that left. It clears the day first, so a failed run is repaired by running it again.
-
-    A ticker that cannot be a folder name (it is empty or very long) is filed under null, with its
-    text in the extra column ``unfiled_ticker``; :meth:`read` puts it back.
+    Replacing an index's day rewrites the folders of the tickers that it has or had. A ticker that cannot
+    be a folder name (it is empty or very long) is filed under null, with its text in the files' extra
+    column ``unfiled_ticker``; the view and :meth:`read` put it back.
     """
 
     def __init__(self, spark: SparkSession, path: str, name: str, scratch: Scratch) -> None:
         super().__init__(spark, path, name)
         self._scratch = scratch
 
-    def overwrite(self, rows: DataFrame) -> None:
-        self._insert(rows)
-
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable[date]) -> None:
-        days = sorted(partitions)
-        self._insert_days(self._scratch.table(rows.hint("rebalance", DAY)) if len(days) > 1 else rows, days)
-
-    def _swap(self, rows: DataFrame, folders: Sequence[str]) -> None:
-        # These rows may be read from the very days that are about to be cleared.
-        staged = self._scratch.table(rows.hint("rebalance", DAY))
-        days = {row[DAY] for row in staged.select(DAY).distinct().collect()}
-        days.update(date.fromisoformat(folder.rsplit("=", 1)[1]) for folder in folders)
-        self._insert_days(staged, sorted(days))
-
-    def _insert_days(self, rows: DataFrame, days: Sequence[date]) -> None:
-        if not days:
-            self.register()
-        for day in days:
-            self._insert(rows.where(F.col(DAY) == day), day)
-
-    def _insert(self, rows: DataFrame, day: date | None = None) -> None:
-        if self._create_entry():
-            self.register()
-        stored = self._to_stored(rows).hint("rebalance", DAY, "ticker")
-        partition = ""
-        if day is not None:
-            stored, partition = stored.drop(DAY), f"PARTITION ({DAY} = DATE '{day.isoformat()}', ticker)"
-        with scoped_settings(self.spark, file_settings(self.spark)):
-            self._sql(f"INSERT OVERWRITE IDENTIFIER(:name) {partition} SELECT * FROM {{rows}}", rows=stored)
-
-    def _catalog_partitions(self) -> list[str]:
-        return [DAY, "ticker"]
-
-    def _to_stored(self, rows: DataFrame) -> DataFrame:
-        ticker = F.col("ticker")
-        fits = (
-            F.octet_length(ticker).between(1, _MAX_FOLDER_TICKER_BYTES)
-            & (ticker != NULL_PARTITION)
-            & ~ticker.contains("\0")
+    def replace_snapshots(self, rows: DataFrame, snapshots: DataFrame) -> int:
+        snapshots = snapshots.select(*SNAPSHOT)
+        days = distinct_days(snapshots) if self.days() else []
+        if not self._top_folders(days):
+            return self.write_partitions(rows)
+        rows, stored, place = self._scratch.table(rows), self.read(days), [DAY, "folder"]
+        old, new = (each.withColumn("folder", _folder_ticker()) for each in (stored, rows))
+        leaving = join_spread(old, snapshots, SNAPSHOT, "left_semi")
+        touched = self._scratch.table(leaving.select(*place).union(new.select(*place)).distinct())
+        kept = join_spread(join_spread(old, snapshots, SNAPSHOT, "left_anti"), touched, place, "left_semi")
+        return self._write(rows, kept, self._folders_of(touched.withColumnRenamed("folder", "ticker")))
+
+    def read_covering(self, snapshots: DataFrame) -> DataFrame:
+        return self.read(distinct_days(snapshots))
+
+    def _layout(self, folder: Folder, shards: int) -> dict[str, Column]:
+        return {DAY: F.col(DAY), "ticker": _folder_ticker()}
+
+    def _view_definition(self) -> str:
+        # Two branches instead of a COALESCE, so that a filter on the ticker still prunes folders.
+        filed = ", ".join(self.columns)
+        unfiled = ", ".join("unfiled_ticker" if column == "ticker" else column for column in self.columns)
+        return (
+            f"SELECT {filed} FROM {self.files_name} WHERE ticker IS NOT NULL"
+            f" UNION ALL SELECT {unfiled} FROM {self.files_name} WHERE ticker IS NULL"
         )
-        data = [column for column in self.columns if column not in (DAY, "ticker")]
-        unfiled = F.when(~fits, ticker).alias("unfiled_ticker")
-        return rows.select(*data, unfiled, DAY, F.when(fits, ticker).alias("ticker"))
+
+    def _to_stored(self, rows: DataFrame, *extra: str) -> DataFrame:
+        unfiled = F.when(_folder_ticker().isNull(), F.col("ticker"))
+        return super()._to_stored(rows.withColumn("unfiled_ticker", unfiled), "unfiled_ticker", *extra)
 
     def _from_stored(self, stored: DataFrame) -> DataFrame:
         return stored.withColumn("ticker", F.coalesce("ticker", "unfiled_ticker")).select(*self.columns)
+
+
+def _folder_ticker() -> Column:
+    """The ticker if it can be a folder's name, else null."""
+    ticker = F.col("ticker")
+    fits = F.octet_length(ticker).between(1, _MAX_FOLDER_TICKER_BYTES) & ~ticker.contains("\0")
+    return F.when(fits & (ticker != NULL_PARTITION), ticker)
+
+
+def _partition_literal(value: str) -> str:
+    return "NULL" if value == NULL_PARTITION else _literal(value)
+
+
+def _literal(text: str) -> str:
+    """A SQL string in which no character can end the literal or start a variable."""
+    return "'" + re.sub(r"[\\'$]", lambda match: f"\\u{ord(match[0]):04x}", text) + "'"

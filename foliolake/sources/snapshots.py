@@ -1,19 +1,20 @@
-"""Sources of raw snapshot rows: the lake's raw layer, a flat export, and a single index's folder."""
+"""Sources of raw snapshot rows: the lake's raw layer, a flat export, and a choice of indexes from another source."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliolake.operators.cleaning import dated, distinct_days
-from foliolake.schemas import DAY, RAW_ROWS, RAW_VALUES
+from foliolake.operators.cleaning import dated, distinct_days, undated
+from foliolake.schemas import DAY, RAW_ROWS
 from foliolake.sources.folders import Folder
 from foliolake.sources.parquet_table import ParquetTable, shard_level, stored_shards
-from foliolake.sources.tables import file_stream, read_table, stream_table
+from foliolake.sources.tables import UNDATED_SUFFIX, file_stream, read_table, stream_table
 
 
 class SnapshotSource(ABC):
@@ -52,20 +53,40 @@ def day_layout(folder: Folder, day: str, shards: int) -> dict[str, Column]:
     return {day: F.col(day), **(shard_level(shards) if shards > 1 else {})}
 
 
+@dataclass(frozen=True)
+class LoadReport:
+    """How many rows a load stored under their day, and how many it quarantined for want of one."""
+
+    stored_rows: int
+    rows_with_invalid_date: int
+
+
 class RawLayer(ParquetTable, SnapshotSource):
-    """The snapshots of all indexes, values uncast, as Snappy Parquet in ``dt=YYYY-MM-DD`` folders."""
+    """The snapshots of all indexes, values uncast, as Snappy Parquet in ``dt=YYYY-MM-DD`` folders.
 
-    def __init__(self, spark: SparkSession, path: str, shards: int = 1) -> None:
-        super().__init__(spark, path, RAW_ROWS, day_layout(Folder(spark, path), "dt", shards), ["bucket"])
+    Rows without a bucket or a valid day are quarantined beside it, in the table ``undated``.
+    """
 
-    def load(self, raw: DataFrame) -> None:
-        """Store the validly dated rows, replacing the snapshots they cover and no others."""
-        rows = dated(raw)
-        self.replace_snapshots(rows, rows.select("bucket", DAY).distinct())
+    def __init__(self, spark: SparkSession, path: str, shards: int = 1, schema: str = RAW_ROWS) -> None:
+        super().__init__(spark, path, schema, day_layout(Folder(spark, path), "dt", shards), ["bucket"])
+        quarantine = Folder(spark, self.path + UNDATED_SUFFIX)
+        self.undated = ParquetTable(spark, quarantine.uri, schema, shard_level(stored_shards(quarantine, shards)))
 
-    def replace_snapshots(self, rows: DataFrame, snapshots: DataFrame) -> None:
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        rows = super().read(days)
+        return rows.union(self.undated.read()) if days is None and self.undated.folder.exists() else rows
+
+    def load(self, raw: DataFrame) -> LoadReport:
+        """Store the rows, replacing the bucket and ``dt`` pairs that they cover and no others."""
+        rows, strays = dated(raw), undated(raw)
+        n_stored = self.replace_snapshots(rows, rows.select("bucket", DAY).distinct())
+        if strays.isEmpty():
+            return LoadReport(n_stored, 0)
+        return LoadReport(n_stored, self.undated.replace_keys(strays, strays.select("bucket", "dt").distinct()))
+
+    def replace_snapshots(self, rows: DataFrame, snapshots: DataFrame) -> int:
         """Make ``rows`` the only rows of the bucket and day pairs in ``snapshots``."""
-        self.replace_keys(rows, _raw_keys(snapshots))
+        return self.replace_keys(rows, _raw_keys(snapshots))
 
     def read_covering(self, snapshots: DataFrame) -> DataFrame:
         return self.read_near(_raw_keys(snapshots))
@@ -73,7 +94,8 @@ class RawLayer(ParquetTable, SnapshotSource):
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The rows of new files. A rewritten folder has new files, so all its rows arrive again."""
         reader = file_stream(self.spark, self._to_stored(self._no_rows).schema, files_per_batch)
-        return self._from_stored(reader.parquet(self.path))
+        # A reload may replace a file after it was listed; its successor then arrives as a new file.
+        return self._from_stored(reader.option("ignoreMissingFiles", "true").parquet(self.path))
 
 
 class SnapshotExport(SnapshotSource):
@@ -89,35 +111,6 @@ class SnapshotExport(SnapshotSource):
         return stream_table(self._spark, self._data_dir, "raw_snapshots", files_per_batch)
 
 
-class IndexFolder(SnapshotSource):
-    """One index's own ``dt=YYYY-MM-DD`` folders, written by another tool with the five raw columns only.
-
-    The file name and landing time come from the files themselves.
-    """
-
-    _SCHEMA = ", ".join(f"{column} STRING" for column in [*RAW_VALUES, "dt"])
-
-    def __init__(self, spark: SparkSession, path: str, bucket: str) -> None:
-        self._spark, self._path = spark, str(path)
-        self.buckets = (bucket,)
-
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
-        return _on_days(self._load(self._spark.read.schema(self._SCHEMA)), days)
-
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        return self._load(file_stream(self._spark, self._SCHEMA, files_per_batch))
-
-    def _load(self, reader) -> DataFrame:
-        files = reader.option("pathGlobFilter", "*.parquet").parquet(self._path)
-        return files.select(
-            F.lit(self.buckets[0]).alias("bucket"),
-            "dt",
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-            *RAW_VALUES,
-        )
-
-
 class ChosenIndexes(SnapshotSource):
     """The part of another source that belongs to the given indexes."""
 

@@ -5,6 +5,8 @@ A lake can serve as a data folder too: its raw layer then stands in for ``raw_sn
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -12,13 +14,12 @@ from foliolake.schemas import INPUT_TABLES, RAW_COLUMNS
 from foliolake.sources.folders import Folder
 
 RAW_LAYER = "raw"
+TYPED_HISTORY = "history"
+# Added to the raw layer's location, the place of the rows that belong in no day's folder.
+UNDATED_SUFFIX = "_undated"
 
-_STREAM_OPTIONS = {
-    # By default Spark skips a file that is a week older than the newest it has seen.
-    "maxFileAge": "36500d",
-    # A reload may replace a file after it was listed; its successor then arrives as a new file.
-    "ignoreMissingFiles": "true",
-}
+# By default Spark skips a file that is a week older than the newest it has seen.
+_STREAM_OPTIONS = {"maxFileAge": "36500d"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -30,9 +31,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, under its declared schema."""
     path, reader = table_path(data_dir, name), spark.read.schema(INPUT_TABLES[name])
     if name == "raw_snapshots" and not Folder(spark, path).exists():
-        layer = Folder(spark, f"{data_dir}/{RAW_LAYER}")
-        if layer.exists():
-            return reader.parquet(layer.uri).select(*RAW_COLUMNS)
+        folders = (Folder(spark, f"{data_dir}/{RAW_LAYER}{suffix}") for suffix in ("", UNDATED_SUFFIX))
+        parts = [reader.parquet(folder.uri).select(*RAW_COLUMNS) for folder in folders if folder.exists()]
+        if parts:
+            return reduce(DataFrame.union, parts)
     return reader.parquet(path)
 
 

@@ -135,8 +135,9 @@ def catalog_register(spark: SparkSession, data_dir: str, day: date = DEFAULT_PRO
 
 @query
 def run_summary(spark: SparkSession, data_dir: str, day: date = DEFAULT_PROCESS_DATE) -> DataFrame:
-    """Publish a day in a new lake and return the run's report as a row, less what differs between runs."""
-    summary = asdict(publish_day(SnapshotExport(spark, data_dir), Lake.temporary(spark), day, "run_summary"))
+    """Publish a day in a new lake and return the run's report as a row, less the new lake's name and the time."""
+    lake = Lake.temporary(spark)
+    summary = asdict(publish_day(SnapshotExport(spark, data_dir), lake, day, "run_summary"))
     return spark.sql(
         "SELECT :job_name AS job_name, :status AS status, :process_date AS process_date,"
         " bigint(:output_rows) AS output_rows, bigint(:lookback_rows) AS lookback_rows",

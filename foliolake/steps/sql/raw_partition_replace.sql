@@ -1,2 +1,2 @@
--- uses: corrected_rows as layer, dated_rows
-SELECT * EXCLUDE (data_pregao, weight, quantity) FROM dated_rows
+-- uses: corrected_rows
+SELECT * FROM corrected_rows

@@ -10,11 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from foliolake.functions.dates import parse_day, time_slot
 from foliolake.functions.object_keys import DAY_FOLDER_PREFIX, PARQUET_SUFFIX, day_text
+from foliolake.operators.cleaning import dated
 from foliolake.operators.joins import join_spread
 from foliolake.registry import query
-from foliolake.schemas import DAY
+from foliolake.schemas import DAY, SNAPSHOT
 from foliolake.sources.lake import Lake
 from foliolake.sources.parquet_table import ParquetTable
+from foliolake.sources.snapshots import SnapshotSource
 from foliolake.sources.tables import stream_table
 from foliolake.streaming.batches import Inbox, merge_once, start_stream
 
@@ -36,14 +38,38 @@ def file_register(lake: Lake) -> ParquetTable:
 
 
 def register_arrivals(raw: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
-    """Count the rows of every arriving Parquet file, even if batches split it, and note how late it is."""
+    """Count the rows of every arriving Parquet file, even if batches split it, and note how late it is.
+
+    Every row must arrive only once.
+    """
 
     def handle(lake: Lake, batch: DataFrame, batch_id: int) -> None:
         arrived = lake.scratch.table(_file_totals(batch.withColumn("n_rows", F.lit(1))))
         merge_once(file_register(lake), arrived, batch_id, _FILE, _file_totals)
 
-    files = raw.where(F.col("file_name").endswith(PARQUET_SUFFIX)).select(*_FILE, "landed_at")
-    return start_stream(files, lake, "file_register", handle, interval)
+    return start_stream(_parquet_rows(raw), lake, "file_register", handle, interval)
+
+
+def watch_arrivals(
+    source: SnapshotSource, lake: Lake, interval: str | None = None, files_per_batch: int | None = None
+) -> StreamingQuery:
+    """Keep the register of files for a source whose snapshots are rewritten, such as the lake's own raw layer.
+
+    Rows arrive there more than once, so the stream only tells which snapshots changed. Their files are counted
+    anew, which replaces a re-sent file's figures and drops the files that a reload removed.
+    """
+
+    def handle(lake: Lake, batch: DataFrame, batch_id: int) -> None:
+        changed = lake.scratch.table(dated(batch).select(*SNAPSHOT).distinct())
+        rows = _parquet_rows(join_spread(dated(source.read_covering(changed)), changed, SNAPSHOT, "left_semi"))
+        totals = _file_totals(rows.withColumn("n_rows", F.lit(1)))
+        file_register(lake).replace_keys(totals.withColumn("batch_id", F.lit(None).cast("bigint")), changed)
+
+    return start_stream(source.stream(files_per_batch).select("bucket", "dt"), lake, "watch_files", handle, interval)
+
+
+def _parquet_rows(raw: DataFrame) -> DataFrame:
+    return raw.where(F.col("file_name").endswith(PARQUET_SUFFIX)).select(*_FILE, "landed_at")
 
 
 def _file_totals(parts: DataFrame) -> DataFrame:

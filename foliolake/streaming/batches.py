@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from foliolake.operators.joins import join_spread
 from foliolake.sources.lake import Lake
 from foliolake.sources.parquet_table import ParquetTable
+from foliolake.sources.scratch import temporary_results
 
 BatchHandler = Callable[[Lake, DataFrame, int], None]
 
@@ -31,7 +32,7 @@ def start_stream(
     """
 
     def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
-        with lake.reopened() as batch_lake:
+        with temporary_results(), lake.reopened() as batch_lake:
             handle(batch_lake, batch, batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

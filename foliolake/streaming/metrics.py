@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from foliolake.analytics.panel import ticker_rows
 from foliolake.functions.dates import days_from, lookback_start
+from foliolake.operators.cleaning import dated, with_numbers
+from foliolake.operators.joins import join_spread
 from foliolake.operators.moments import MOMENTS_TYPE, pool, statistics, summarise
-from foliolake.operators.refining import METRIC_NAMES
+from foliolake.operators.refining import METRIC_NAMES, dependent_snapshots, lookback_snapshots
 from foliolake.registry import query
-from foliolake.schemas import DAY, HOLDING, LOOKBACK_DAYS
+from foliolake.schemas import DAY, HOLDING, SNAPSHOT
 from foliolake.sources.lake import Lake
 from foliolake.sources.parquet_table import ParquetTable
+from foliolake.sources.snapshots import SnapshotSource
 from foliolake.sources.tables import stream_table
 from foliolake.streaming.batches import merge_once, start_stream
 
@@ -28,22 +33,63 @@ def latest_metrics(lake: Lake) -> ParquetTable:
 
 
 def track_latest_metrics(raw: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
-    """Upsert the metrics of the holdings that each batch brings rows for.
+    """Upsert the metrics of the holdings that each batch brings rows for. Every row must arrive only once.
 
     A holding's latest day never moves back, so a day that has left its window can be forgotten, and
-    its state stays at seven summaries however many rows arrive.
+    its state stays at one summary per day of the lookback however many rows arrive.
     """
 
     def handle(lake: Lake, batch: DataFrame, batch_id: int) -> None:
-        day = F.struct(F.col(DAY).alias("day"), summarise("percentual_part").alias("weights"))
-        days = batch.groupBy(*HOLDING, DAY).agg(F.array(day).alias("recent"))
-        merge_once(latest_metrics(lake), lake.scratch.table(_current_window(days)), batch_id, HOLDING, _current_window)
+        combine = partial(_current_window, days=lake.rules.lookback_days)
+        merge_once(latest_metrics(lake), lake.scratch.table(combine(_daily(batch))), batch_id, HOLDING, combine)
+
+    return start_stream(_weights(raw, lake), lake, "latest_metrics", handle, interval)
+
+
+def watch_latest_metrics(
+    source: SnapshotSource, lake: Lake, interval: str | None = None, files_per_batch: int | None = None
+) -> StreamingQuery:
+    """Keep the latest metrics for a source whose snapshots are rewritten, such as the lake's own raw layer.
+
+    Rows arrive there more than once, so the stream only tells which snapshots changed. The holdings that are
+    or were in them are computed anew from their lookback. Only one that a correction took out of its latest
+    day needs its index's earlier history, to find the day before.
+    """
+
+    def handle(lake: Lake, batch: DataFrame, batch_id: int) -> None:
+        table, days, keep = latest_metrics(lake), lake.rules.lookback_days, lake.scratch.table
+        changed = keep(dated(batch).select(*SNAPSHOT).distinct())
+        present = join_spread(_weights(source.read_covering(changed), lake), changed, SNAPSHOT, "left_semi")
+        present = keep(present.groupBy(*HOLDING).agg(F.max(DAY).alias(DAY)))
+        stored = table.read_near(changed).select(*HOLDING, DAY)
+        looking_back = join_spread(stored, dependent_snapshots(changed, days), SNAPSHOT, "left_semi")
+        affected = keep(looking_back.select(*HOLDING).union(present.select(*HOLDING)).distinct())
+
+        stored = stored.join(affected, HOLDING, "left_semi")
+        latest = present.union(join_spread(stored, changed, SNAPSHOT, "left_anti"))
+        reloaded = join_spread(stored, changed, SNAPSHOT, "left_semi").withColumnRenamed(DAY, "was")
+        withdrawn = keep(reloaded.join(present, HOLDING, "left").where(~(F.col(DAY) >= F.col("was")).eqNullSafe(True)))
+        if not withdrawn.isEmpty():
+            earlier = join_spread(_weights(source.read(), lake), withdrawn.select(*HOLDING), HOLDING, "left_semi")
+            latest = latest.union(earlier.select(*HOLDING, DAY))
+        lookbacks = keep(lookback_snapshots(latest.groupBy(*HOLDING).agg(F.max(DAY).alias(DAY)), days))
+        rows = join_spread(_weights(source.read_covering(lookbacks), lake), affected, HOLDING, "left_semi")
+        metrics = _current_window(_daily(rows), days)
+        table.replace_keys(metrics.withColumn("batch_id", F.lit(None).cast("bigint")), affected)
+
+    return start_stream(source.stream(files_per_batch).select("bucket", "dt"), lake, "watch_metrics", handle, interval)
+
+
+def _weights(raw: DataFrame, lake: Lake) -> DataFrame:
+    return ticker_rows(with_numbers(raw, lake.rules.number_format)).select(*HOLDING, DAY, "percentual_part")
+
 
-    rows = ticker_rows(raw).select(*HOLDING, DAY, "percentual_part")
-    return start_stream(rows, lake, "latest_metrics", handle, interval)
+def _daily(weights: DataFrame) -> DataFrame:
+    day = F.struct(F.col(DAY).alias("day"), summarise("percentual_part").alias("weights"))
+    return weights.groupBy(*HOLDING, DAY).agg(F.array(day).alias("recent"))
 
 
-def _current_window(parts: DataFrame) -> DataFrame:
+def _current_window(parts: DataFrame, days: int) -> DataFrame:
     """Merge each holding's summaries into one per day of the window that ends on its latest day."""
 
     def merged(day: Column) -> Column:
@@ -53,7 +99,7 @@ def _current_window(parts: DataFrame) -> DataFrame:
     return (
         parts.groupBy(*HOLDING)
         .agg(F.max(DAY).alias(DAY), F.flatten(F.collect_list("recent")).alias("seen"))
-        .withColumn("recent", F.transform(days_from(lookback_start(F.col(DAY)), LOOKBACK_DAYS), merged))
+        .withColumn("recent", F.transform(days_from(lookback_start(F.col(DAY), days), days), merged))
         .withColumn("window", pool(F.col("recent.weights")))
         .select(*HOLDING, DAY, *statistics(F.col("window")), "recent")
         .withColumnsRenamed(METRIC_NAMES)

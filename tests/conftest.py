@@ -15,7 +15,11 @@ from tests.builders import write_table
 from tests.odd_tables import odd_tables
 
 # The tests run thousands of tiny plans, which a quick compiler serves better than a thorough one.
-_JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# Without its native library Hadoop also starts a process for every local file, and vfork is the cheapest way.
+_JVM_OPTIONS = (
+    "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    " -Djdk.lang.Process.launchMechanism=VFORK"
+)
 
 
 @pytest.fixture(scope="session")

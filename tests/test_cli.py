@@ -87,6 +87,20 @@ def test_refining_one_indexs_folder_leaves_the_others_alone(command, tmp_path):
     assert answer(command, tmp_path, "SELECT bucket, percentual_part FROM refined") == [("alpha", 1.5), ("beta", 1.5)]
 
 
+def test_the_number_format_reaches_the_constituents_and_the_reports(spark, command, tmp_path, caplog):
+    write_table(tmp_path, "raw_snapshots", [raw(12, "A", "2.5"), raw("oops", "A")])
+    command("import", "--snapshots", tmp_path / "raw_snapshots.parquet")
+    assert "stored_rows=1, rows_with_invalid_date=1" in caplog.text
+    command("constituents", "--numbers", "plain")
+    assert pq.read_table(tmp_path / "lake/constituent_states")["percentual_part"].to_pylist() == [2.5]
+
+    options = ["--data", str(tmp_path / "lake"), "--numbers", "plain", "--output", str(tmp_path / "top")]
+    cli.main(["query", "top_constituents", *options])
+    assert pq.read_table(tmp_path / "top")["weight"].to_pylist() == [2.5]
+    with pytest.raises(SystemExit, match="is neither"):
+        cli.main(["query", "refine_day", *options])
+
+
 def test_a_named_query_prints_its_rows_and_leaves_nothing_behind(spark, odd_data, monkeypatch, capsys):
     def traces():
         return set(local_path(shared_folder(spark)).iterdir()), {table.name for table in spark.catalog.listTables()}

@@ -6,10 +6,11 @@ from datetime import date
 import pytest
 from pyspark.errors import ParseException
 
+from foliolake.operators.refining import refine_range
 from foliolake.plans.constituents import attribute_history, current_constituents, merge_states, merge_versions
 from foliolake.plans.raw_upkeep import clean_rows, compact, quarantine, validate
 from foliolake.plans.refine import BackfillSummary, backfill, publish_day, publish_latest_only, publish_snapshots
-from foliolake.plans.repair import apply_redeliveries, resume_unfinished, verify
+from foliolake.plans.repair import apply_redeliveries, reconcile, resume_unfinished, verify
 from foliolake.plans.requests import (
     RequestReport,
     refine_requested,
@@ -37,7 +38,7 @@ from tests.comparing import assert_same_table, evaluate_definition
 from tests.odd_tables import odd_tables
 
 
-@pytest.fixture(params=[{}, {"shards": 3}, {"by_ticker": True}], ids=["by day", "sharded", "by ticker"])
+@pytest.fixture(params=[{"shards": 1}, {}, {"by_ticker": True}], ids=["by day", "sharded", "by ticker"])
 def any_lake(request, new_lake):
     return new_lake(**request.param)
 
@@ -92,7 +93,7 @@ def test_the_newest_days_can_become_the_whole_table(spark, any_lake):
     backfill(lake.raw, lake)
     publish_latest_only(lake.raw, lake)
     assert published(lake, "media_movel_part_7d") == [("alpha", 12, "A", 2.0), ("beta", 11, "B", 1.0)]
-    assert spark.sql(f"SHOW PARTITIONS {lake.refined.name}").count() == 2
+    assert spark.sql(f"SHOW PARTITIONS {lake.refined.files_name}").count() == 2
     assert lake.refined.days() == [june(11), june(12)]
 
 
@@ -181,6 +182,21 @@ def test_verifying_finds_exactly_the_days_that_are_out_of_date(lake):
     assert rows_of(verify(lake.raw, lake), "data_pregao", "rows_added") == [(june(20), 1)]
 
 
+def test_reconciling_republishes_just_the_days_with_unpaired_rows(spark, lake):
+    load(lake, [raw(1, "A"), raw(10, "A", "1"), raw(10, "B"), raw(20, "A")])
+    faulty = [raw(1, "A"), raw(10, "A", "1"), raw(10, "A", "1"), raw(10, "B", kind="PN"), raw(28, "GONE")]
+    lake.refined.overwrite(refine_range(frame(spark, "raw_snapshots", faulty)))
+    before = data_files(lake.refined.path)
+    assert [row[1:] for row in rows_of(reconcile(lake.raw, lake))] == [
+        (june(1), 1, 1, 0, 0),
+        (june(10), 2, 3, 2, 3),
+        (june(20), 1, 0, 1, 0),
+        (june(28), 0, 1, 0, 1),
+    ]
+    assert rewritten_folders(before, data_files(lake.refined.path)) == ["2024-06-10", "2024-06-20", "2024-06-28"]
+    assert rows_of(reconcile(lake.raw, lake), "n_missing", "n_surplus") == [(0, 0)] * 3
+
+
 def test_compacting_in_place_twice_drops_nothing_more(lake):
     newest = [
         raw(12, "A", file="b.parquet"),

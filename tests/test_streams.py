@@ -5,9 +5,12 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
+from foliolake.functions.numbers import NumberFormat
+from foliolake.operators.refining import Rules
 from foliolake.plans.ingest import failed_fetches
 from foliolake.plans.refine import backfill
-from foliolake.sources.snapshots import ChosenIndexes, IndexFolder, SnapshotExport
+from foliolake.sources.foreign import IndexFolders
+from foliolake.sources.snapshots import ChosenIndexes, SnapshotExport
 from foliolake.sources.tables import read_table, stream_table
 from foliolake.streaming import arrivals, layers, metrics, notices
 from tests.builders import (
@@ -122,6 +125,48 @@ def test_the_lakes_own_raw_layer_can_be_watched(spark, new_lake, shards):
     ]
 
 
+def test_watching_the_raw_layer_counts_no_rewritten_row_twice(new_lake):
+    lake = new_lake(shards=1)
+
+    def after(*rows):
+        load(lake, rows)
+        consume(arrivals.watch_arrivals(lake.raw, lake))
+        consume(metrics.watch_latest_metrics(lake.raw, lake))
+        files = rows_of(arrivals.file_register(lake).read(), "bucket", "data_pregao", "file_name", "n_rows")
+        columns = ["bucket", "ticker", "data_pregao", "n_values", "media_movel_part_7d"]
+        return files, rows_of(metrics.latest_metrics(lake).read(), *columns)
+
+    after(raw(2, "B", "7"), raw(11, "A", "1"), raw(12, "A", "2"), raw(12, "B"), raw(12, "C"))
+    files, latest = after(raw(12, "A", "9", bucket="beta"), raw(12, "A", "5", file="b.parquet"))
+    assert files == [
+        ("alpha", june(2), "a.parquet", 1),
+        ("alpha", june(11), "a.parquet", 1),
+        ("alpha", june(12), "b.parquet", 1),
+        ("beta", june(12), "a.parquet", 1),
+    ]
+    assert latest == [
+        ("alpha", "A", june(12), 2, 3.0),
+        ("alpha", "B", june(2), 1, 7.0),
+        ("beta", "A", june(12), 1, 9.0),
+    ]
+    files, latest = after(raw(12, "A", "8", bucket="beta"))
+    assert {n_rows for *_, n_rows in files} == {1} and [mean for *_, mean in latest] == [3.0, 7.0, 8.0]
+
+
+def test_a_batch_follows_the_lakes_rules_and_rewrites_only_its_shard(spark, new_lake, tmp_path):
+    lake = new_lake(rules=Rules(NumberFormat.PLAIN, lookback_days=2))
+
+    def land(rows):
+        write_table(tmp_path, "raw_snapshots", rows)
+        consume(metrics.track_latest_metrics(stream_table(spark, str(tmp_path), "raw_snapshots"), lake))
+        return data_files(metrics.latest_metrics(lake).path)
+
+    before = land([raw(day, "A", "2.5", bucket=f"index-{n}") for n in range(12) for day in (10, 11)])
+    assert len(before) > 4 and len(before - land([raw(12, "A", "3.5", bucket="index-3")])) == 1
+    latest = metrics.latest_metrics(lake).read().where("bucket = 'index-3'")
+    assert rows_of(latest, "n_values", "media_movel_part_7d") == [(2, 3.0)]
+
+
 def test_streams_for_different_indexes_do_not_share_their_progress(spark, lake):
     load(lake, [raw(12, "A"), raw(12, "B", bucket="beta")])
     for bucket in ("alpha", "beta"):
@@ -133,7 +178,7 @@ def test_another_tools_folder_can_be_watched_from_before_its_first_file(spark, l
     columns = "codigo STRING, acao STRING, tipo STRING, participacao STRING, qtd_teorica STRING"
     watched, staged = tmp_path / "watched", tmp_path / "staged"
     watched.mkdir()
-    query = layers.refine_on_arrival(IndexFolder(spark, watched, "alpha"), lake, "200 milliseconds")
+    query = layers.refine_on_arrival(IndexFolders(spark, {"alpha": watched}), lake, "200 milliseconds")
     try:
         for day, weight in {12: "3,0", 11: "1,0"}.items():
             staged.mkdir()
