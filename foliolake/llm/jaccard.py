@@ -16,7 +16,6 @@ all just miss each other; their pairs are mostly refuted by comparing 1024 bits
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -27,12 +26,13 @@ from pyspark.sql import functions as F
 from foliolake.llm.arrays import bounds_of, list_rows, sliced_batches, text_slices
 from foliolake.llm.columns import document_key, spare_name, text_or_empty
 from foliolake.llm.segments import PARITY_WORDS, WHOLE_BAND, Memberships, Segments, Similarity, index_entries
-from foliolake.llm.storage import Steps
+from foliolake.llm.storage import Steps, per_document
 from foliolake.operators.graphs import connected_components
 from foliolake.operators.joins import join_spread
 
 _LEADER_SAMPLES = 4
-_SHINGLES_PER_TASK = 750_000
+_CORPUS_SHINGLES_PER_TASK = 5_000_000
+_OPEN_SHINGLES_PER_TASK = 750_000
 _SLICE_BYTES = 2 << 20
 # A node or group number is a priority in its top byte, small first, over a serial number.
 _SERIAL_BITS = 56
@@ -46,22 +46,26 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     and ``is_first`` marks that document; of rows with the same id, the one with the smallest text hash.
     A null text, or one without words, has no shingles and is linked with nothing. ``document`` is the row's key.
     """
-    steps = Steps(documents.sparkSession)
+    steps, results = Steps(documents.sparkSession), Steps(documents.sparkSession)
     texts = documents.select("doc_id", document_key().alias("document"), text_or_empty().alias("text"))
     texts = texts.withColumn("text_id", F.unhex(F.md5("text")))
     profiled = texts.withColumn("profile", _profile(similarity))
     profiles = steps.table(profiled.select("doc_id", "document", "text_id", "profile.*"))
 
+    steps.size_for(_n_shingles(profiles), _CORPUS_SHINGLES_PER_TASK)
+    results.n_tasks = steps.n_tasks
     nodes = _open_texts(texts, profiles, similarity, steps)
-    n_tasks = max(1, math.ceil((nodes.agg(F.sum("n_shingles")).first()[0] or 0) / _SHINGLES_PER_TASK))
-    groups = _groups(nodes, _verified(_leader_pairs(nodes, similarity, steps), nodes, similarity), steps)
-    members = nodes.join(groups, "node").repartition(n_tasks, "node")
-    bridges = _verified(_cross_group_pairs(members, nodes, similarity, steps), nodes, similarity)
+
+    steps.size_for(_n_shingles(nodes), _OPEN_SHINGLES_PER_TASK)
+    groups = _groups(nodes, _verified(_leader_pairs(nodes, similarity, steps), nodes, similarity, steps), steps)
+    members = nodes.select("node", "text").join(groups, "node").repartition(steps.n_tasks)
+    bridges = _verified(_cross_group_pairs(members, nodes, similarity, steps), nodes, similarity, steps)
     merged = connected_components(bridges.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")), steps)
 
     labels = join_spread(groups, merged.toDF("group", "merged"), ["group"], "left").join(nodes, "node")
     labels = labels.select("text_id", F.coalesce("merged", "group").alias("label"))
-    result = Steps(documents.sparkSession).table(_components(profiles, labels, steps))
+    steps.n_tasks = results.n_tasks
+    result = results.table(_components(profiles, labels, steps))
     steps.clear()
     return result
 
@@ -70,7 +74,12 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """Keep one row of each group, that with the smallest ``doc_id``. A repeated row is kept once."""
     key = spare_name("key")
     first = near_duplicate_groups(documents, similarity).where("is_first").select(F.col("document").alias(key))
-    return documents.withColumn(key, document_key()).dropDuplicates([key]).join(first, key, "left_semi").drop(key)
+    distinct = documents.withColumn(key, document_key()).dropDuplicates([key])
+    return distinct.join(per_document(first), key, "left_semi").drop(key)
+
+
+def _n_shingles(texts: DataFrame) -> int:
+    return texts.agg(F.sum("n_shingles")).first()[0] or 0
 
 
 def _profile(similarity: Similarity) -> Column:
@@ -137,9 +146,8 @@ def _open_texts(texts: DataFrame, profiles: DataFrame, similarity: Similarity, s
     # The text with the least of its own comes first, which makes the middle of a group its leader.
     node = F.shiftleft("oddness", _SERIAL_BITS) + F.monotonically_increasing_id()
     distinct = join_spread(texts.select("text_id", "text"), still_open, ["text_id"]).dropDuplicates(["text_id"])
-    return steps.table(
-        distinct.select(node.alias("node"), "text_id", "n_shingles", "text", _parities(similarity).alias("parities"))
-    )
+    numbered = distinct.coalesce(steps.n_tasks).select(node.alias("node"), "text_id", "n_shingles", "text")
+    return steps.table(numbered.withColumn("parities", _parities(similarity)))
 
 
 def _leader_pairs(nodes: DataFrame, similarity: Similarity, steps: Steps) -> DataFrame:
@@ -156,7 +164,7 @@ def _leader_pairs(nodes: DataFrame, similarity: Similarity, steps: Steps) -> Dat
     return join_spread(samples, leaders, ["signature"]).where(F.col("a") != F.col("b")).select("a", "b").distinct()
 
 
-def _verified(pairs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+def _verified(pairs: DataFrame, nodes: DataFrame, similarity: Similarity, steps: Steps) -> DataFrame:
     """The pairs of nodes ``a`` and ``b`` whose texts are linked."""
 
     def links(first: pa.Array, second: pa.Array) -> pa.Array:
@@ -165,7 +173,9 @@ def _verified(pairs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Dat
 
     texts = nodes.select("node", "text")
     with_texts = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    return with_texts.where(F.arrow_udf(links, "boolean")("text_a", "text_b")).select(*pairs.columns)
+    # Spark would move a deterministic filter back into the join's own, more numerous tasks.
+    is_linked = F.arrow_udf(links, "boolean").asNondeterministic()("text_a", "text_b")
+    return with_texts.coalesce(steps.n_tasks).where(is_linked).select(*pairs.columns)
 
 
 def _groups(nodes: DataFrame, links: DataFrame, steps: Steps) -> DataFrame:
@@ -187,7 +197,7 @@ def _cross_group_pairs(members: DataFrame, nodes: DataFrame, similarity: Similar
         return {"node": batch["node"].take(rows), "group": batch["group"].take(rows), **entries}
 
     schema = "node long, group long, signature long, deleted boolean, band long, segment long, units long, spare long"
-    entries = _from_segments(members.select("node", "group", "text"), similarity, emit, schema)
+    entries = _from_segments(members, similarity, emit, schema)
     lists = steps.table(
         entries.groupBy("signature")
         .agg(

@@ -31,10 +31,15 @@ class Steps(Scratch):
     def __init__(self, spark: SparkSession) -> None:
         super().__init__(spark)
         self._session = spark
+        self.n_tasks: int | None = None
+
+    def size_for(self, work: int, work_per_task: int) -> None:
+        """End the next steps in as many tasks, and so files, as their work needs, and at least one per core."""
+        self.n_tasks = max(self._session.sparkContext.defaultParallelism, math.ceil(work / work_per_task))
 
     def table(self, rows: DataFrame) -> DataFrame:
         with scoped_settings(self._session, _STEP_SETTINGS):
-            return super().table(rows)
+            return super().table(rows.coalesce(self.n_tasks) if self.n_tasks else rows)
 
 
 def per_document(rows: DataFrame) -> DataFrame:
