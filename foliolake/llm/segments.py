@@ -87,7 +87,7 @@ class Similarity:
     def sets(self, texts: pa.Array) -> Sets:
         """Each text's shingles as 64-bit hashes."""
         distinct, codes, bounds = split_words(pc.ascii_lower(texts))
-        encoded = distinct.cast(pa.binary()).to_pylist()
+        encoded = distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
         words = np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))[codes]
         # Zeros after each text keep shingles inside it, and make the words of a short text one shingle.
         padding, n_words = self.shingle_words - 1, np.diff(bounds)
