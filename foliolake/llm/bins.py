@@ -79,13 +79,15 @@ def _sweep(bins: list[Bin], capacity: int) -> bool:
     bins.sort(key=sum, reverse=True)
     offers = _Offers(bins)
     waiting = [(-sum(pieces), number) for number, pieces in enumerate(bins)]
-    moved = False
+    moved, equally_full = False, []
     while waiting:
         priority, number = heapq.heappop(waiting)
         receiver = bins[number]
         if sum(receiver) != -priority:
             heapq.heappush(waiting, (-sum(receiver), number))
             continue
+        while equally_full and equally_full[-1][0] != priority:
+            offers.withdraw(equally_full.pop()[1])
         offers.withdraw(number)
         while exchange := offers.best_for(receiver, capacity):
             given, donor, taken = exchange
@@ -93,6 +95,10 @@ def _sweep(bins: list[Bin], capacity: int) -> bool:
             _exchange(bins[donor], taken, given)
             offers.renew(donor)
             moved = True
+        # A bin that gained nothing may still give to one that is exactly as full.
+        if sum(receiver) == -priority:
+            offers.renew(number)
+            equally_full.append((priority, number))
     return moved
 
 
