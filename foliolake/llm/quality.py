@@ -54,7 +54,8 @@ STANDARD_POLICY = Policy(
 )
 STRICT_POLICY = Policy(
     3,
-    (*STANDARD_POLICY.rules, "too_many_words", "duplicate_lines", "bullet_lines", "truncated_lines", "unfinished_lines"),
+    STANDARD_POLICY.rules
+    + ("too_many_words", "duplicate_lines", "bullet_lines", "truncated_lines", "unfinished_lines"),
 )
 
 

@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliolake.llm import decontamination, jaccard, language, language_model, lines, packing, quality, token_shards, warc
+from foliolake.llm import (
+    decontamination,
+    jaccard,
+    language,
+    language_model,
+    lines,
+    packing,
+    quality,
+    token_shards,
+    warc,
+)
 from foliolake.llm.storage import Steps
 from foliolake.sources.scratch import clean_up_later, new_shared_folder
 from foliolake.sources.tables import table_path

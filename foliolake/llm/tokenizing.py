@@ -99,5 +99,6 @@ class Encoder:
             some = words[first : first + _WORDS_PER_CALL]
             ids, _ = self._whole(pa.array([" ".join(some.to_pylist())]))
             bounds = np.append(0, np.flatnonzero(self._ends_word[ids]) + 1)
-            encoded.append(binary_rows(ids, bounds) if len(bounds) == len(some) + 1 else binary_rows(*self._whole(some)))
+            is_one_each = len(bounds) == len(some) + 1
+            encoded.append(binary_rows(ids, bounds) if is_one_each else binary_rows(*self._whole(some)))
         return pa.concat_arrays(encoded)
