@@ -23,7 +23,11 @@ def defined_queries() -> dict[str, Path]:
 
 def sql_definition(name: str) -> str:
     """One self-contained statement that defines the query."""
-    text = defined_queries()[name].read_text(encoding="utf-8")
+    return with_shared_steps(defined_queries()[name].read_text(encoding="utf-8"))
+
+
+def with_shared_steps(text: str) -> str:
+    """The statement with the steps that it names as common table expressions."""
     steps: dict[str, str] = {}
     _add_steps(text, steps)
     if not steps:
