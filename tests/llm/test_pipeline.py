@@ -11,7 +11,7 @@ DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIG
 
 
 def write_tables(folder, rows, items):
-    documents = [(doc_id, text, "xx", None, text and len(text)) for doc_id, text in rows]
+    documents = [(doc_id, text, "xx", None, len(text or "")) for doc_id, text in rows]
     pq.write_table(arrow_table(DOCUMENTS, documents), folder / "documents.parquet")
     pq.write_table(arrow_table("item_id BIGINT, text STRING", items), folder / "benchmark.parquet")
     return str(folder)
