@@ -61,11 +61,13 @@ class Alphabet:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The ``vocabulary`` is a table of every training ``word`` and its count ``n``; ``mass`` sums it by symbol."""
+    """The ``vocabulary`` is a table of every training ``word`` with its count ``n`` and its ``symbol``.
+
+    ``mass`` is the sum of the smoothed counts by symbol.
+    """
 
     vocabulary: DataFrame
     train_tokens: int
-    alphabet: Alphabet
     mass: np.ndarray
     hmm: Hmm
 
@@ -110,17 +112,19 @@ def train_model(
     recursion must remember. With nothing to learn from, every word is the unseen one and has probability 1.
     """
     counted = corpus.select(F.inline(F.arrays_zip("words", "counts"))).toDF("word", "n").where(F.col("n") > 0)
-    vocabulary = Steps(corpus.sparkSession).table(counted.groupBy("word").agg(F.sum("n").alias("n")))
-    candidates = vocabulary.where(F.octet_length("word") <= _LONGEST_FREQUENT_WORD)
+    steps = Steps(corpus.sparkSession)
+    totals = steps.table(counted.groupBy("word").agg(F.sum("n").alias("n")))
+    candidates = totals.where(F.octet_length("word") <= _LONGEST_FREQUENT_WORD)
     frequent = candidates.orderBy(F.col("n").desc(), "word").limit(n_frequent).collect()
     alphabet = Alphabet(pa.array([row["word"] for row in frequent], pa.string()))
 
     def symbols(words: pa.Array) -> pa.Array:
         return pa.array(alphabet.symbols(words))
 
+    vocabulary = Steps(corpus.sparkSession).table(totals.withColumn("symbol", F.arrow_udf(symbols, "long")("word")))
+    steps.clear()
     n_tokens, n_words = np.zeros((2, alphabet.size), np.int64)
-    by_symbol = vocabulary.select(F.arrow_udf(symbols, "long")("word").alias("symbol"), "n").groupBy("symbol")
-    for symbol, tokens, words in by_symbol.agg(F.sum("n"), F.count("*")).collect():
+    for symbol, tokens, words in vocabulary.groupBy("symbol").agg(F.sum("n"), F.count("*")).collect():
         n_tokens[symbol], n_words[symbol] = tokens, words
     n_words[_UNSEEN] = 1
     mass = n_tokens + SMOOTHING * n_words
@@ -133,7 +137,7 @@ def train_model(
         shares = counts.emission.sum(axis=1, keepdims=True) + 1
         emission = counts.emission + shares / shares.sum() * SMOOTHING * n_words
         hmm = _normalised(Hmm(counts.start + SMOOTHING, counts.transition + SMOOTHING, emission))
-    return LanguageModel(vocabulary, int(n_tokens.sum()), alphabet, mass, hmm)
+    return LanguageModel(vocabulary, int(n_tokens.sum()), mass, hmm)
 
 
 def score_corpus(corpus: DataFrame, model: LanguageModel) -> DataFrame:
@@ -144,13 +148,13 @@ def score_corpus(corpus: DataFrame, model: LanguageModel) -> DataFrame:
     token alone. Repeated rows are each learned from and each scored.
     """
     shared = corpus.sparkSession.sparkContext.broadcast(tuple(model.hmm))
-    alphabet, mass, train_tokens = model.alphabet, model.mass, model.train_tokens
+    mass, train_tokens = model.mass, model.train_tokens
 
     def score(shard: pa.Table, known: pa.Table) -> pa.Table:
-        words, codes, lengths, is_held_out = _unpack(shard)
-        counts = np.zeros(len(words))
-        counts[known["place"].to_numpy()] = known["n"].to_numpy()
-        symbols, bounds = np.where(counts > 0, alphabet.symbols(words), _UNSEEN), bounds_of(lengths)
+        codes, lengths, is_held_out = _unpack(shard)
+        bounds, places = bounds_of(lengths), known["place"].to_numpy()
+        counts, symbols = np.zeros(codes.max() + 1), np.full(codes.max() + 1, _UNSEEN)
+        counts[places], symbols[places] = known["n"].to_numpy(), known["symbol"].to_numpy()
 
         def per_document(per_word: np.ndarray) -> np.ndarray:
             return np.add.reduceat(per_word[codes], bounds[:-1])
@@ -169,8 +173,10 @@ def score_corpus(corpus: DataFrame, model: LanguageModel) -> DataFrame:
         )
 
     words = corpus.select(F.col("shard").alias("of_shard"), F.posexplode("words").alias("place", "word"))
-    known = words.join(model.vocabulary, "word").select("of_shard", "place", "n")
-    scored = corpus.drop("counts").groupBy("shard").cogroup(known.groupBy("of_shard")).applyInArrow(score, _SCORES)
+    # A step of its own, so that the shuffle of the words is gone before that of the tokens begins.
+    known = Steps(corpus.sparkSession).table(words.join(model.vocabulary, "word").drop("word"))
+    tokens = corpus.drop("words", "counts")
+    scored = tokens.groupBy("shard").cogroup(known.groupBy("of_shard")).applyInArrow(score, _SCORES)
     return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 
@@ -199,8 +205,9 @@ def _count(corpus: DataFrame, alphabet: Alphabet, hmm: Hmm, span: int) -> Hmm:
 
 def _training_sequences(shard: pa.RecordBatch, alphabet: Alphabet, span: int) -> Iterator[tuple[np.ndarray, ...]]:
     """The symbols of the shard's training documents in sequences of at most ``span``, a few hundred at a time."""
-    words, codes, lengths, is_held_out = _unpack(shard)
-    symbols, lengths = alphabet.symbols(words)[codes[np.repeat(~is_held_out, lengths)]], lengths[~is_held_out]
+    codes, lengths, is_held_out = _unpack(shard)
+    symbols = alphabet.symbols(shard["words"][0].values)[codes[np.repeat(~is_held_out, lengths)]]
+    lengths = lengths[~is_held_out]
     n_spans = -(-lengths // span)
     starts = bounds_of(lengths)[owners(bounds_of(n_spans))] + span * ranges(np.zeros_like(n_spans), n_spans)
     bounds = np.append(starts, len(symbols))
@@ -208,10 +215,10 @@ def _training_sequences(shard: pa.RecordBatch, alphabet: Alphabet, span: int) ->
         yield symbols[bounds[run.start] : bounds[run.stop]], bounds[run.start : run.stop + 1] - bounds[run.start]
 
 
-def _unpack(shard: pa.Table | pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """A shard's words, its tokens as indexes into them, and each document's length and whether it is held out."""
+def _unpack(shard: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
+    """A shard's tokens as indexes into its words, and each document's length and whether it is held out."""
     types = {"codes": np.int32, "lengths": np.int64, "held_out": bool}
-    return shard["words"][0].values, *(np.frombuffer(shard[name][0].as_buffer(), kind) for name, kind in types.items())
+    return [np.frombuffer(shard[name][0].as_buffer(), kind) for name, kind in types.items()]
 
 
 def _normalised(counts: Hmm) -> Hmm:
