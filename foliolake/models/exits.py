@@ -9,12 +9,10 @@ from __future__ import annotations
 import logging
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foliolake.analytics.panel import read_raw, ticker_rows
@@ -79,14 +77,11 @@ def estimate_exit_risk(raw: DataFrame, first_held_out_day: date, scratch: Scratc
     has_both_outcomes = dict(cases.groupBy(is_training).agg(F.min("label") < F.max("label")).collect())
 
     if has_both_outcomes.get(True):
-        stages = [
-            VectorAssembler(inputCols=_FEATURES, outputCol="features"),
-            LogisticRegression(regParam=1e-3, tol=1e-5),
-        ]
-        scored = Pipeline(stages=stages).fit(training).transform(held_out)
-        scored = scored.withColumn("exit_risk", vector_to_array("probability")[1])
+        vectors = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(training)
+        risk = _probability(LogisticRegression(regParam=1e-3, tol=1e-5).fit(vectors))
     else:
-        scored = held_out.withColumn("exit_risk", F.col("baseline"))
+        risk = F.col("baseline")
+    scored = held_out.withColumn("exit_risk", risk)
 
     model_area, baseline_area = (
         BinaryClassificationEvaluator(rawPredictionCol=score).evaluate(scored) if has_both_outcomes.get(False) else None
@@ -96,6 +91,15 @@ def estimate_exit_risk(raw: DataFrame, first_held_out_day: date, scratch: Scratc
     return HeldOutResult(scored.select("bucket", "as_of", "ticker", "exited", "exit_risk"), model_area, baseline_area)
 
 
+def _probability(model: LogisticRegressionModel) -> Column:
+    """The model as a SQL expression.
+
+    Its own ``transform`` sends the session along to the tasks, which fails once that session has observed a write.
+    """
+    terms = (float(weight) * F.col(name) for weight, name in zip(model.coefficients, _FEATURES))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+
+
 @query
 def index_exit_risk(
     spark: SparkSession, data_dir: str, first_held_out_day: date = DEFAULT_FIRST_HELD_OUT_DAY

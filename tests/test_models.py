@@ -13,7 +13,7 @@ from foliolake.models.exits import estimate_exit_risk, month_end_cases
 from foliolake.models.factors import fit_factors
 from foliolake.models.profiles import risk_profiles
 from foliolake.models.volatility import forecast_volatility, weekly_cases
-from tests.builders import frame, raw, rows_of
+from tests.builders import frame, load, raw, rows_of
 
 WEIGHTS = "bucket STRING, data_pregao DATE, ticker STRING, weight DOUBLE"
 
@@ -86,7 +86,9 @@ def test_month_end_cases(spark, odd_data, scratch):
     assert rows_of(month_end_cases(rows, scratch), "bucket", "as_of", "ticker", "exited", "baseline") == expected
 
 
-def test_exit_risk_ranks_held_out_months_as_well_as_the_baseline(spark, sample, scratch):
+def test_exit_risk_ranks_held_out_months_as_well_as_the_baseline(spark, sample, scratch, lake):
+    # A session that has written to a lake can no longer be sent to tasks, and scoring must not need that.
+    load(lake, [raw(12, "A")])
     result = estimate_exit_risk(read_raw(spark, sample), date(2024, 4, 1), scratch)
     cases = result.predictions.toPandas()
     assert cases.as_of.min() >= date(2024, 4, 1) and cases.exit_risk.between(0, 1).all()
