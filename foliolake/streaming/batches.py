@@ -58,14 +58,21 @@ def merge_once(
 
 
 class Inbox:
-    """All rows that a stream has received, filed by ``day``, for jobs that must look at earlier ones again."""
+    """All rows that a stream has received, filed by ``day``, for jobs that must look at earlier ones again.
 
-    def __init__(self, lake: Lake, name: str, schema: str, day: Column) -> None:
-        self._table = lake.table(name, f"{schema}, batch_id BIGINT", {"day": day, "batch_id": F.col("batch_id")})
+    The batches take turns in ``slots`` folders per day, and each is compacted with the earlier ones in its
+    slot. However long a stream runs, a day has no more folders than that, and a batch rewrites one of them.
+    """
+
+    def __init__(self, lake: Lake, name: str, schema: str, day: Column, slots: int = 16) -> None:
+        slot = F.pmod("batch_id", F.lit(slots))
+        self._table = lake.table(name, f"{schema}, batch_id BIGINT", {"day": day, "slot": slot})
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
-        """File a batch. It has folders of its own, so a replay replaces them."""
-        self._table.write_partitions(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        """File a batch. Its rows bear its number, so a replay replaces them."""
+        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).select(*self._table.columns)
+        earlier = self._table.read_near(rows).where(F.col("batch_id") != batch_id)
+        self._table.write_partitions(rows.unionByName(earlier))
 
     def read(self, days: Iterable[date | None] | None = None) -> DataFrame:
         """The rows that are filed under those days; by default all rows."""

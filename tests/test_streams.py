@@ -4,6 +4,7 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from foliolake.functions.numbers import NumberFormat
 from foliolake.operators.refining import Rules
@@ -13,9 +14,11 @@ from foliolake.sources.foreign import IndexFolders
 from foliolake.sources.snapshots import ChosenIndexes, SnapshotExport
 from foliolake.sources.tables import read_table, stream_table
 from foliolake.streaming import arrivals, layers, metrics, notices
+from foliolake.streaming.batches import Inbox
 from tests.builders import (
     arrow_table,
     data_files,
+    frame,
     june,
     load,
     local_path,
@@ -212,3 +215,18 @@ def test_a_stream_with_an_interval_keeps_running(spark, lake, tmp_path):
     finally:
         query.stop()
     assert rows_of(arrivals.file_register(lake).read(), "n_rows", "days_late") == [(2, 18)]
+
+
+def test_an_inbox_compacts_its_batches_and_takes_a_replay_once(spark, lake):
+    schema = "arrived DATE, n INT"
+    inbox = Inbox(lake, "inbox", schema, F.col("arrived"), slots=2)
+    for batch_id in (0, 1, 2, 3, 3):
+        inbox.add(frame(spark, schema, [(june(12), batch_id), (june(12), batch_id), (None, batch_id)]), batch_id)
+    before = data_files(f"{lake.root}/inbox")
+    inbox.add(frame(spark, schema, [(june(12), 4)]), 4)
+    inbox.add(frame(spark, schema, []), 5)
+    after = data_files(f"{lake.root}/inbox")
+    assert rows_of(inbox.read([june(12)]), "n") == [(n,) for n in (0, 0, 1, 1, 2, 2, 3, 3, 4)]
+    assert rows_of(inbox.read([None]), "n") == [(n,) for n in range(4)]
+    assert len(after) == 4
+    assert [file.rpartition("/")[0] for file in before - after] == ["day=2024-06-12/slot=0"]
