@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foliolake.operators.cleaning import dated
+from foliolake.operators.cleaning import dated, undated
 from foliolake.operators.joins import join_spread
 from foliolake.schemas import SNAPSHOT
 
@@ -19,3 +19,10 @@ def newest_rows(raw: DataFrame, deliveries: DataFrame | None = None) -> DataFram
     """The rows of each day's newest delivery. Pass ``deliveries`` if they are already computed."""
     deliveries = newest_deliveries(raw) if deliveries is None else deliveries
     return join_spread(dated(raw), deliveries, [*SNAPSHOT, "landed_at"], "left_semi")
+
+
+def newest_undated_rows(raw: DataFrame) -> DataFrame:
+    """The rows of the newest delivery for each bucket and ``dt`` that stand for no snapshot."""
+    strays = undated(raw)
+    deliveries = strays.groupBy("bucket", "dt").agg(F.max("landed_at").alias("landed_at"))
+    return join_spread(strays, deliveries, deliveries.columns, "left_semi")

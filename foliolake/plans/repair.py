@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from foliolake.audits.restatements import differing_snapshots, unpaired_rows
 from foliolake.functions.dates import parse_day
-from foliolake.operators.deliveries import newest_deliveries, newest_rows
+from foliolake.operators.deliveries import newest_deliveries, newest_rows, newest_undated_rows
 from foliolake.operators.joins import join_spread
 from foliolake.operators.refining import refine_range
 from foliolake.plans.refine import publish_snapshots, with_output_rows
@@ -26,9 +26,14 @@ log = logging.getLogger(__name__)
 
 
 def replace_raw_days(redeliveries: DataFrame, lake: Lake) -> DataFrame:
-    """Let each day's newest delivery replace or add that raw day; return those bucket and day pairs."""
+    """Let each day's newest delivery replace or add that raw day; return those bucket and day pairs.
+
+    A delivery without a valid day is quarantined, as it is in an import.
+    """
     deliveries = lake.scratch.table(newest_deliveries(redeliveries))
     lake.raw.replace_snapshots(newest_rows(redeliveries, deliveries), deliveries)
+    if n_strays := lake.raw.quarantine(newest_undated_rows(redeliveries)):
+        log.warning("Quarantined %d redelivered rows without a bucket or a valid date", n_strays)
     return deliveries.select(*SNAPSHOT)
 
 

@@ -78,11 +78,13 @@ class RawLayer(ParquetTable, SnapshotSource):
 
     def load(self, raw: DataFrame) -> LoadReport:
         """Store the rows, replacing the bucket and ``dt`` pairs that they cover and no others."""
-        rows, strays = dated(raw), undated(raw)
+        rows = dated(raw)
         n_stored = self.replace_snapshots(rows, rows.select("bucket", DAY).distinct())
-        if strays.isEmpty():
-            return LoadReport(n_stored, 0)
-        return LoadReport(n_stored, self.undated.replace_keys(strays, strays.select("bucket", "dt").distinct()))
+        return LoadReport(n_stored, self.quarantine(undated(raw)))
+
+    def quarantine(self, strays: DataFrame) -> int:
+        """Store rows that have no day in place of those with the same bucket and ``dt``, and return their number."""
+        return 0 if strays.isEmpty() else self.undated.replace_keys(strays, strays.select("bucket", "dt").distinct())
 
     def replace_snapshots(self, rows: DataFrame, snapshots: DataFrame) -> int:
         """Make ``rows`` the only rows of the bucket and day pairs in ``snapshots``."""
