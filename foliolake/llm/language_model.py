@@ -114,9 +114,7 @@ def train_model(
     counted = corpus.select(F.inline(F.arrays_zip("words", "counts"))).toDF("word", "n").where(F.col("n") > 0)
     steps = Steps(corpus.sparkSession)
     totals = steps.table(counted.groupBy("word").agg(F.sum("n").alias("n")))
-    candidates = totals.where(F.octet_length("word") <= _LONGEST_FREQUENT_WORD)
-    frequent = candidates.orderBy(F.col("n").desc(), "word").limit(n_frequent).collect()
-    alphabet = Alphabet(pa.array([row["word"] for row in frequent], pa.string()))
+    alphabet = Alphabet(pa.array(frequent_words(totals, n_frequent, steps), pa.string()))
 
     def symbols(words: pa.Array) -> pa.Array:
         return pa.array(alphabet.symbols(words))
@@ -140,6 +138,23 @@ def train_model(
     return LanguageModel(vocabulary, int(n_tokens.sum()), mass, hmm)
 
 
+def frequent_words(totals: DataFrame, n_words: int, steps: Steps) -> list[str]:
+    """The ``n_words`` commonest of a table of ``word`` and count ``n``, ties in their sort order, long ones left out.
+
+    A plain top-k would collect that many from every task. A histogram of the counts, of eight rows per doubling,
+    first tells how common a word must be to stand a chance, and only the final choice is collected.
+    """
+    candidates = totals.where(F.octet_length("word") <= _LONGEST_FREQUENT_WORD)
+    histogram = candidates.groupBy(F.floor(8 * F.log2("n"))).agg(F.min("n"), F.count("*")).collect()
+    least, n_reaching = 0, 0
+    for _, least, n_in_step in sorted(histogram, reverse=True):
+        n_reaching += n_in_step
+        if n_reaching >= n_words:
+            break
+    chosen = steps.table(candidates.where(F.col("n") >= least).orderBy(F.col("n").desc(), "word").limit(n_words))
+    return [row["word"] for row in sorted(chosen.collect(), key=lambda row: (-row["n"], row["word"]))]
+
+
 def score_corpus(corpus: DataFrame, model: LanguageModel) -> DataFrame:
     """One row per document, with the log10 probability of its whole text as ``score``.
 

@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from foliolake.llm.hmm import Hmm, expected_counts, log10_likelihoods
-from foliolake.llm.language_model import encode_corpus, score_corpus, train_model
-from tests.builders import rows_of
+from foliolake.llm.language_model import encode_corpus, frequent_words, score_corpus, train_model
+from foliolake.llm.storage import Steps
+from tests.builders import frame, rows_of
 from tests.llm.corpus import documents, in_order, odd_rows
 
 
@@ -51,6 +52,14 @@ def test_counts_are_exact_and_one_state_is_the_base_model(spark):
     assert np.array([row[5:] for row in actual]) == pytest.approx(np.array([row[5:] for row in expected]), rel=1e-6)
 
 
+@pytest.mark.parametrize("n_words", [1, 40, 250, 1000])
+def test_the_frequent_words_are_those_of_a_full_sort(spark, n_words):
+    counts = [(f"word{rank}", 1 + 200 // rank) for rank in range(1, 400)]
+    totals = frame(spark, "word STRING, n BIGINT", [*counts, ("long" * 20, 10**12)]).repartition(5)
+    expected = [word for word, _ in sorted(counts, key=lambda count: (-count[1], count[0]))]
+    assert frequent_words(totals, n_words, Steps(spark)) == expected[:n_words]
+
+
 def test_states_learn_kinds_of_text_that_counts_alone_miss(spark):
     rng = random.Random(2)
     rows = [(n, " ".join(f"{'ab'[n % 2]}{rng.randrange(20)}" for _ in range(100))) for n in range(300)]
