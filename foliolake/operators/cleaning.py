@@ -38,8 +38,8 @@ def between_days(raw: DataFrame, first: date | None = None, last: date | None =
 
 
 def distinct_days(rows: DataFrame) -> list[date]:
-    """The days that occur in ``rows``. The calendar bounds this list, however many rows there are."""
-    return sorted(row[DAY] for row in rows.select(DAY).distinct().collect())
+    """The days that occur in ``rows``, a null one last. The calendar bounds this list, however many rows there are."""
+    return sorted((row[DAY] for row in rows.select(DAY).distinct().collect()), key=lambda day: (day is None, day))
 
 
 def renamed(raw: DataFrame) -> DataFrame:

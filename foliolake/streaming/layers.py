@@ -78,17 +78,18 @@ def apply_late_snapshots(redeliveries: DataFrame, lake: Lake, interval: str | No
     """Apply corrected snapshots to the raw layer and the refined table as they arrive.
 
     Deliveries are kept in an inbox, so one that is split over batches is put together again and one
-    that arrives after a newer one does not replace it.
+    that arrives after a newer one does not replace it. One without a bucket or a valid day is quarantined.
     """
 
     def handle(lake: Lake, batch: DataFrame, batch_id: int) -> None:
-        inbox = Inbox(lake, "redelivery_inbox", RAW_ROWS, parse_day(F.col("dt")))
+        day, delivered = parse_day(F.col("dt")), ["bucket", "dt"]
+        inbox = Inbox(lake, "redelivery_inbox", RAW_ROWS, day)
         inbox.add(batch, batch_id)
-        touched = lake.scratch.table(batch.select(*SNAPSHOT).distinct())
-        known = dated(inbox.read(distinct_days(touched)))
-        apply_redeliveries(join_spread(known, touched, SNAPSHOT, "left_semi"), lake)
+        touched = lake.scratch.table(batch.select(*delivered).distinct())
+        known = inbox.read(distinct_days(touched.withColumn(DAY, day)))
+        apply_redeliveries(join_spread(known, touched, delivered, "left_semi"), lake)
 
-    return start_stream(dated(redeliveries), lake, "late_snapshots", handle, interval)
+    return start_stream(redeliveries, lake, "late_snapshots", handle, interval)
 
 
 @query

@@ -116,6 +116,18 @@ def test_a_fetch_waits_for_its_pages_and_is_withdrawn_if_one_is_spoiled(spark, l
     assert land(page(4, 2, None, status=None)) == ["UNRELATED"]
 
 
+def test_a_late_delivery_without_a_valid_day_is_quarantined_and_the_newest_wins(spark, lake, tmp_path):
+    def land(*rows):
+        write_table(tmp_path, "snapshot_redeliveries", rows)
+        consume(layers.apply_late_snapshots(stream_table(spark, str(tmp_path), "snapshot_redeliveries"), lake))
+        return rows_of(lake.raw.undated.read(), "dt", "codigo")
+
+    assert land(raw(12, "GOOD"), raw("oops", "A", landed="2024-07-02")) == [("oops", "A")]
+    rest_and_older = raw("oops", "B", landed="2024-07-02"), raw("oops", "OLD", landed="2024-07-01")
+    assert land(*rest_and_older) == [("oops", "A"), ("oops", "B")]
+    assert rows_of(lake.refined.read(), "ticker") == [("GOOD",)]
+
+
 @pytest.mark.parametrize("shards", [1, 2])
 def test_the_lakes_own_raw_layer_can_be_watched(spark, new_lake, shards):
     lake = load(new_lake(shards=shards), [raw(day, "A", "1") for day in (3, 4, 10, 11)])
