@@ -22,6 +22,10 @@ from foliolake.sources.folders import Folder
 # The folder name that Spark gives to a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_ROWS_PER_SALT = 100_000
+# The low bits of a monotonically increasing id are the row's position in its task.
+_POSITION_BITS = 33
+
 # An innermost folder, as the text of its value at each level.
 Partition = tuple[str, ...]
 
@@ -151,9 +155,8 @@ class ParquetTable:
         content = self._to_stored(rows.withColumn("_is_new", F.lit(True)), "_is_new")
         if kept is not None:
             content = content.unionByName(self._to_stored(kept.withColumn("_is_new", F.lit(False)), "_is_new"))
-        # Rebalancing gives a small folder one file and spreads a large one over many tasks.
         seen, partition = Observation(), _partition_of(map(F.col, self._levels))
-        stored = content.hint("rebalance", *self._levels)
+        stored = _by_folder(content, self._levels)
         stored = stored.observe(seen, F.count_if("_is_new").alias("n_new"), F.collect_set(partition).alias("written"))
         stored = stored.drop("_is_new")
         if self._cluster_by:
@@ -204,6 +207,21 @@ class ParquetTable:
         return {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in self.folder.partitions(folder)}
 
 
+def _by_folder(rows: DataFrame, levels: Sequence[str]) -> DataFrame:
+    """Shuffle the rows so that a small folder gets few files and a large one is written by many tasks.
+
+    Adaptive execution splits a folder only between the tasks that made its rows, and only by compressed size,
+    of which copies of a row have next to none. So each task also salts its rows by their position. Sorting
+    them first keeps a small folder's rows together, and gives a task that is run again the same salts.
+    """
+    if not levels:
+        return rows.hint("rebalance")
+    ordered = rows.sortWithinPartitions(*levels, *[column for column in rows.columns if column not in levels])
+    position = F.monotonically_increasing_id().bitwiseAND((1 << _POSITION_BITS) - 1)
+    salted = ordered.withColumn("_salt", F.floor(position / _ROWS_PER_SALT))
+    return salted.hint("rebalance", *levels, "_salt").drop("_salt")
+
+
 def _partition_of(values: Iterable[Column]) -> Column:
     texts = [F.coalesce(value.cast("string"), F.lit(NULL_PARTITION)) for value in values]
     return F.array(*texts).cast("array<string>")
