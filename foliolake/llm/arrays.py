@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 # How much text a task works on at once. Its working arrays are some twenty times that.
 SLICE_BYTES = 4 << 20
 
+_TO_TERMS = bytes(byte if byte > 127 or bytes([byte]).isalnum() else ord(" ") for byte in range(256)).lower()
+
 
 class Words(NamedTuple):
     """The words of some texts: text ``i`` is ``distinct[codes[bounds[i]:bounds[i + 1]]]``."""
@@ -36,6 +38,11 @@ def split_words(texts: pa.Array) -> Words:
     return Words(distinct, codes - (codes > empty), bounds - np.searchsorted(gaps, bounds))
 
 
+def split_terms(texts: pa.Array) -> Words:
+    """Split texts, none of them null, into runs of ASCII letters, digits and non-ASCII characters; A-Z lower-cased."""
+    return split_words(translate(texts, _TO_TERMS))
+
+
 def translate(texts: pa.Array, table: bytes) -> pa.Array:
     """Replace every byte by its entry in the table, which must leave bytes above 127 as they are."""
     data, bounds = flat_values(texts, np.uint8)

@@ -12,7 +12,9 @@ from foliolake.llm import (
     language_model,
     lines,
     packing,
+    phrases,
     quality,
+    search,
     token_shards,
     warc,
 )
@@ -91,6 +93,17 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.withColumn("n_deleted_lines", F.size("deleted_lines"))
 
 
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the corpus, and return the ten documents that match each benchmark item best by BM25."""
+    index = search.write_index(read(spark, data_dir, "documents"), new_output(spark, "index"))
+    return search.search(index, read(spark, data_dir, "benchmark"))
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest collocations of two to five words that occur a hundred times or more."""
+    return phrases.rank_collocations(phrases.count_phrases(read(spark, data_dir, "documents")))
+
+
 def new_output(spark: SparkSession, name: str) -> str:
     """A location in the shared folder for files that a query writes and reads back."""
     folder = new_shared_folder(spark, name)

@@ -6,6 +6,7 @@ import hashlib
 import math
 import re
 import uuid
+from collections.abc import Mapping
 
 import pyarrow as pa
 import pyarrow.fs
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from foliolake.session import scoped_settings
 from foliolake.sources.scratch import Scratch
 
-_STEP_SETTINGS = {
+STEP_SETTINGS = {
     # Once a step's table is written nothing reads its shuffle again, so the disk holds one step's at a time.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Both sides of every join here grow with the corpus, so a small corpus gets the plan of a large one.
@@ -24,13 +25,21 @@ _STEP_SETTINGS = {
     "parquet.compression.codec.zstd.level": "1",
 }
 
+# For tables whose rows hold megabytes. Parquet would otherwise buffer them by the hundred or thousand.
+WIDE_ROWS = {
+    "spark.sql.parquet.columnarReaderBatchSize": "16",
+    "parquet.page.size.row.check.min": "1",
+    "parquet.block.size": str(32 << 20),
+}
+
 
 class Steps(Scratch):
     """Scratch tables for steps whose shuffles are about as large as the corpus."""
 
-    def __init__(self, spark: SparkSession) -> None:
+    def __init__(self, spark: SparkSession, settings: Mapping[str, str] | None = None) -> None:
         super().__init__(spark)
         self._session = spark
+        self._settings = {**STEP_SETTINGS, **(settings or {})}
         self.n_tasks: int | None = None
 
     def size_for(self, work: int, work_per_task: int) -> None:
@@ -38,7 +47,7 @@ class Steps(Scratch):
         self.n_tasks = max(self._session.sparkContext.defaultParallelism, math.ceil(work / work_per_task))
 
     def table(self, rows: DataFrame) -> DataFrame:
-        with scoped_settings(self._session, _STEP_SETTINGS):
+        with scoped_settings(self._session, self._settings):
             return super().table(rows.coalesce(self.n_tasks) if self.n_tasks else rows)
 
 
