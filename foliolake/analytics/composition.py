@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foliolake.analytics.panel import read_raw, read_weights, ticker_rows
+from foliolake.analytics.panel import read_weights, ticker_rows
 from foliolake.functions.numbers import exact_sum
 from foliolake.functions.share_classes import SHARE_KINDS, share_kind
 from foliolake.operators.cleaning import typed
@@ -14,6 +14,7 @@ from foliolake.operators.top_k import top_k
 from foliolake.registry import query
 from foliolake.schemas import DAY, SNAPSHOT
 from foliolake.sources.scratch import Scratch
+from foliolake.sources.tables import read_raw
 
 TOP_SIZE = 10
 DEFAULT_CAP_PERCENT = 10.0

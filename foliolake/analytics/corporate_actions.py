@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foliolake.analytics.panel import daily_quantities, quantity_steps, read_raw, ticker_rows
+from foliolake.analytics.panel import daily_quantities, quantity_steps, ticker_rows
 from foliolake.functions.share_classes import payout_flag
 from foliolake.operators.joins import join_spread
 from foliolake.operators.voting import majorities
 from foliolake.registry import query
 from foliolake.schemas import DAY, HOLDING
+from foliolake.sources.tables import read_raw
 
 # A split turns one share into two or more, or the reverse. Quantities may miss that ratio by a thousandth of
 # it, and never by more than a hundredth of a share, so that a large ratio is not whole by chance.

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliolake.analytics.panel import read_raw, ticker_rows
+from foliolake.analytics.panel import ticker_rows
 from foliolake.functions.dates import days_from
 from foliolake.operators.cleaning import typed
 from foliolake.registry import query
 from foliolake.schemas import DAY, HOLDING, LOOKBACK_DAYS
+from foliolake.sources.tables import read_raw
 
 # 2**14 registers give a standard error of 0.8 percent.
 _LOG2_REGISTERS = 14

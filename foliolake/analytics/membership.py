@@ -11,14 +11,13 @@ from foliolake.analytics.panel import (
     holdings,
     in_sequence,
     quantity_steps,
-    read_raw,
     read_weights,
     snapshot_days,
 )
 from foliolake.operators.joins import join_spread
 from foliolake.registry import query
 from foliolake.schemas import DAY, HOLDING, SNAPSHOT
-from foliolake.sources.tables import read_table
+from foliolake.sources.tables import read_raw, read_table
 
 
 def entries_and_exits(panel: DataFrame) -> DataFrame:

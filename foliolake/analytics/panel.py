@@ -10,16 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from foliolake.functions.numbers import NumberFormat
-from foliolake.operators.cleaning import typed, with_numbers
+from foliolake.operators.cleaning import typed
 from foliolake.operators.joins import join_spread
-from foliolake.schemas import DAY, HISTORY_ROWS, HOLDING, SNAPSHOT
-from foliolake.sources.folders import Folder
-from foliolake.sources.snapshots import RawLayer
-from foliolake.sources.tables import RAW_LAYER, TYPED_HISTORY, read_table
-
-# The session setting that tells the named reports and models how numbers are written: "pt_br" or "plain".
-NUMBERS_SETTING = "spark.foliolake.numbers"
+from foliolake.schemas import DAY, HOLDING, SNAPSHOT
+from foliolake.sources.tables import read_raw
 
 # Differences and deviations are rounded to this many decimals before they are compared or ranked,
 # so that floating-point noise cannot break a tie.
@@ -59,18 +53,6 @@ def quantity_steps(quantities: DataFrame) -> DataFrame:
     ).where(F.col("previous_day").isNotNull())
 
 
-def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw rows of a data folder, with their numbers read in the format that ``NUMBERS_SETTING`` names.
-
-    Of a lake that has an imported history and no raw layer, that history.
-    """
-    history = RawLayer(spark, f"{data_dir}/{TYPED_HISTORY}", schema=HISTORY_ROWS)
-    if history.folder.partitions() and not Folder(spark, f"{data_dir}/{RAW_LAYER}").exists():
-        return history.read().drop("stored_as")
-    number_format = NumberFormat(spark.conf.get(NUMBERS_SETTING, NumberFormat.BRAZILIAN.value))
-    return with_numbers(read_table(spark, data_dir, "raw_snapshots"), number_format)
-
-
 def read_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The :func:`daily_weights` of a data folder."""
     return daily_weights(read_raw(spark, data_dir))

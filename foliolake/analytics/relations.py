@@ -7,13 +7,14 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliolake.analytics.panel import daily_weights, read_raw, ticker_rows
+from foliolake.analytics.panel import daily_weights, ticker_rows
 from foliolake.operators.graphs import connected_components
 from foliolake.operators.joins import join_spread
 from foliolake.operators.set_similarity import similar_sets
 from foliolake.registry import query
 from foliolake.schemas import DAY, HOLDING, SNAPSHOT
 from foliolake.sources.scratch import Scratch
+from foliolake.sources.tables import read_raw
 
 
 def latest_portfolios(raw: DataFrame) -> DataFrame:

@@ -8,15 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foliolake.analytics.composition import heaviest
-from foliolake.analytics.panel import (
-    DECIMALS,
-    calendar_frame,
-    in_sequence,
-    read_raw,
-    read_weights,
-    snapshot_days,
-    ticker_rows,
-)
+from foliolake.analytics.panel import DECIMALS, calendar_frame, in_sequence, read_weights, snapshot_days, ticker_rows
 from foliolake.functions.dates import week_start
 from foliolake.operators.joins import join_spread
 from foliolake.operators.moments import group_statistics
@@ -26,6 +18,7 @@ from foliolake.operators.top_k import top_k
 from foliolake.registry import query
 from foliolake.schemas import DAY, HOLDING, SNAPSHOT
 from foliolake.sources.scratch import Scratch
+from foliolake.sources.tables import read_raw
 
 
 def least_stable(raw: DataFrame, k: int = 5) -> DataFrame:

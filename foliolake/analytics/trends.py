@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foliolake.analytics.panel import DECIMALS, calendar_frame, holding_history, holdings, read_raw, read_weights
+from foliolake.analytics.panel import DECIMALS, calendar_frame, holding_history, holdings, read_weights
 from foliolake.operators.top_k import top_k
 from foliolake.registry import query
 from foliolake.schemas import DAY, HOLDING, LOOKBACK_DAYS
-from foliolake.sources.tables import read_table
+from foliolake.sources.tables import read_raw, read_table
 
 # Two averages that are closer than this count as level.
 LEVEL_TOLERANCE = 1e-9

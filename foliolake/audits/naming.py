@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliolake.analytics.panel import read_raw, ticker_rows
+from foliolake.analytics.panel import ticker_rows
 from foliolake.operators.joins import join_spread
 from foliolake.operators.voting import majorities
 from foliolake.registry import query
 from foliolake.schemas import DAY, HOLDING, SNAPSHOT
+from foliolake.sources.tables import read_raw
 
 
 def stray_spellings(raw: DataFrame) -> DataFrame:

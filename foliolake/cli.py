@@ -12,10 +12,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from foliolake.analytics.panel import NUMBERS_SETTING
 from foliolake.functions.numbers import NumberFormat
 from foliolake.operators.cleaning import between_days
-from foliolake.operators.refining import Rules
+from foliolake.operators.refining import Rules, dependent_snapshots
 from foliolake.plans.constituents import merge_states, merge_versions
 from foliolake.plans.daily_load import daily_load
 from foliolake.plans.ingest import ingest
@@ -24,17 +23,20 @@ from foliolake.plans.refine import backfill, publish_day, publish_latest_only, p
 from foliolake.plans.repair import apply_redeliveries, reconcile, resume_unfinished, verify
 from foliolake.plans.requests import refine_requested, store_requests
 from foliolake.plans.serve import run_sql
-from foliolake.plans.takeover import import_history, refine_roots
+from foliolake.plans.takeover import import_history, publish_to_roots, refine_roots, take_over
 from foliolake.plans.versions import build_metric_versions
 from foliolake.registry import all_queries
 from foliolake.schemas import INPUT_TABLES, LOOKBACK_DAYS
 from foliolake.session import build_session, scoped_settings
+from foliolake.sources.clustered_table import FILE_BYTES
 from foliolake.sources.folders import Folder
-from foliolake.sources.foreign import IndexFolders
-from foliolake.sources.lake import DEFAULT_SHARDS, DEFAULT_TABLE, Lake
+from foliolake.sources.foreign import ForeignSource, IndexFolders
+from foliolake.sources.history import History
+from foliolake.sources.lake import DEFAULT_TABLE, Lake
+from foliolake.sources.roots import DEFAULT_PREFIX, IndexRoots
 from foliolake.sources.scratch import temporary_results
 from foliolake.sources.snapshots import ChosenIndexes, SnapshotSource
-from foliolake.sources.tables import file_stream
+from foliolake.sources.tables import NUMBERS_SETTING, file_stream
 from foliolake.streaming.arrivals import match_arrivals_to_runs, register_arrivals, watch_arrivals
 from foliolake.streaming.layers import apply_late_snapshots, ingest_as_pages_land, refine_on_arrival
 from foliolake.streaming.metrics import track_latest_metrics, watch_latest_metrics
@@ -64,7 +66,7 @@ STREAMS: dict[str, tuple[Callable[..., StreamingQuery], list[str]]] = {
     "run-matches": (match_arrivals_to_runs, ["objects", "runs"]),
 }
 
-# The streams that watch the lake's own raw layer, or another source whose snapshots are rewritten.
+# The streams that follow the lake's own change log, or another source whose snapshots are rewritten.
 WATCHERS: dict[str, Callable[..., StreamingQuery]] = {
     "refine": refine_on_arrival,
     "watch-files": watch_arrivals,
@@ -118,7 +120,7 @@ def build_parser() -> ArgumentParser:
     roots = commands.add_parser("refine-roots", help="refine the notified days under each index's own storage root")
     roots.set_defaults(job=_refine_roots)
     roots.add_argument("--notifications", required=True, metavar="PATH", help="Parquet rows of object_notifications")
-    roots.add_argument("--root", action="append", required=True, type=_parameter, metavar="BUCKET=URI")
+    _add_root_options(roots, "day")
     _add_rule_options(roots)
     _add_output_options(roots)
     return parser
@@ -128,7 +130,24 @@ def _add_raw_jobs(commands) -> None:
     _add_job(commands, "ingest", "store landed pages as raw snapshots", _ingest, "pages")
     _add_job(commands, "import", "store existing raw rows in the raw layer", _import, "snapshots")
     history = _add_job(commands, "import-history", "store another tool's day folders as typed history", _import_history)
-    history.add_argument("--source", action="append", required=True, type=_parameter, metavar="FORMAT=PATH")
+    history.add_argument(
+        "--source",
+        action="append",
+        required=True,
+        type=_foreign_source,
+        metavar="FORMAT[:BUCKET]=PATH",
+        help="the bucket is for files that name none; may be repeated",
+    )
+    over = _add_job(commands, "take-over", "import the raw folder of each index's root, and publish it", _take_over)
+    _add_root_options(over, "ticker")
+    to_roots = _add_job(commands, "publish-roots", "copy each index's newest refined day to its root", _publish_roots)
+    _add_root_options(to_roots, "ticker")
+    changes = _add_job(commands, "changes", "list the snapshots that each commit to the raw layer changed", _changes)
+    changes.add_argument("--after", type=int, default=0, metavar="COMMIT")
+    files = _add_job(commands, "files", "list the raw layer's files with their buckets and sizes", _files)
+    for report in (changes, files):
+        _add_output_options(report)
+    _add_job(commands, "recover", "complete the commits that a dead writer left unfinished", _recover)
     _add_job(commands, "compact", "keep only each day's newest snapshot in the raw layer", _compact)
     _add_job(commands, "validate", "split the raw layer into clean and quarantined rows", _validate)
     _add_job(commands, "store-requests", "store the requests that notifications make", _store_requests, "notifications")
@@ -157,6 +176,7 @@ def _add_refining_jobs(commands) -> None:
         _add_source_option(job)
 
     load = _add_job(commands, "daily-load", "ingest pages, then publish their days", _daily_load, "pages")
+    _add_root_options(load, "ticker", required=False)
     for job in (requested, load):
         job.add_argument("--cascade", action="store_true", help="also republish the days that look back on these")
     _add_job(commands, "redeliver", "apply corrected snapshots to both layers", _redeliver, "redeliveries")
@@ -191,7 +211,7 @@ def _add_job(commands, name: str, purpose: str, job: Job, *inputs: str, layout:
     lake.add_argument(
         "--layout", choices=["day", "ticker"], default=layout, help="of a new refined table (%(default)s)"
     )
-    lake.add_argument("--shards", type=int, default=DEFAULT_SHARDS, help="folders per day in a new lake (%(default)s)")
+    lake.add_argument("--file-mb", type=int, default=FILE_BYTES >> 20, help="shuffled rows per new file (%(default)s)")
     _add_rule_options(lake)
     return parser
 
@@ -201,16 +221,22 @@ def _add_rule_options(parser) -> None:
     parser.add_argument("--lookback-days", type=int, default=LOOKBACK_DAYS, metavar="N")
 
 
+def _add_root_options(parser: ArgumentParser, layout: str, required: bool = True) -> None:
+    roots = parser.add_argument_group("the indexes' own storage roots")
+    roots.add_argument("--root", action="append", required=required, type=_parameter, metavar="BUCKET=URI")
+    roots.add_argument("--root-tables", default=DEFAULT_PREFIX, metavar="PREFIX", help="of their catalog names")
+    roots.add_argument("--root-layout", choices=["day", "ticker"], default=layout, help="of a new table (%(default)s)")
+
+
 def _add_source_option(parser: ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group()
     source.add_argument("--bucket", action="append", help="work on this index only; may be repeated")
-    source.add_argument("--history", action="store_true", help="read the imported history instead of the raw layer")
     source.add_argument(
         "--index-folder",
         action="append",
         type=_parameter,
         metavar="BUCKET=PATH",
-        help="read an index's own dt=YYYY-MM-DD folders instead of the lake's raw layer; may be repeated",
+        help="read an index's own dt=YYYY-MM-DD folders instead of the lake's history; may be repeated",
     )
 
 
@@ -231,27 +257,41 @@ def _parameter(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _foreign_source(text: str) -> ForeignSource:
+    described, location = _parameter(text)
+    number_format, _, bucket = described.partition(":")
+    return ForeignSource(location, NumberFormat(number_format), bucket or None)
+
+
 def _rules(args: Namespace) -> Rules:
     return Rules(NumberFormat(args.numbers), args.lookback_days)
 
 
 def _open_lake(spark: SparkSession, args: Namespace) -> Lake:
-    by_ticker, rules = args.layout == "ticker", _rules(args)
-    return Lake(spark, args.lake, table_name=args.table, by_ticker=by_ticker, shards=args.shards, rules=rules)
+    layout = {"by_ticker": args.layout == "ticker", "file_bytes": args.file_mb << 20}
+    return Lake(spark, args.lake, table_name=args.table, rules=_rules(args), **layout)
+
+
+def _roots(spark: SparkSession, args: Namespace) -> IndexRoots:
+    return IndexRoots(spark, dict(args.root), args.root_tables, args.root_layout == "ticker")
 
 
 def _input(lake: Lake, args: Namespace, option: str) -> DataFrame:
     return lake.spark.read.schema(INPUT_TABLES[INPUTS[option]]).load(getattr(args, option), args.input_format)
 
 
+def _history(lake: Lake) -> History:
+    """Taking a mistyped location for an empty lake would empty refined days."""
+    if not lake.history.exists():
+        raise SystemExit(f"There is no raw layer at {lake.raw.path}, and nothing was imported")
+    return lake.history
+
+
 def _raw(lake: Lake, args: Namespace) -> SnapshotSource:
-    """The raw rows to work on. Taking a mistyped location for an empty lake would empty refined days."""
+    """The raw rows to work on."""
     if getattr(args, "index_folder", None):
         return IndexFolders(lake.spark, dict(args.index_folder), lake.rules.number_format)
-    layer = lake.history if getattr(args, "history", False) else lake.raw
-    if not layer.folder.exists():
-        raise SystemExit(f"There is no raw layer at {layer.path}")
-    return ChosenIndexes(layer, args.bucket) if getattr(args, "bucket", None) else layer
+    return ChosenIndexes(_history(lake), args.bucket) if getattr(args, "bucket", None) else _history(lake)
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:
@@ -286,12 +326,37 @@ def _import(lake: Lake, args: Namespace) -> None:
 
 
 def _import_history(lake: Lake, args: Namespace) -> None:
-    import_history([(path, NumberFormat(name)) for name, path in args.source], lake)
+    import_history(args.source, lake)
+
+
+def _take_over(lake: Lake, args: Namespace) -> None:
+    roots = _roots(lake.spark, args)
+    take_over(roots, lake)
+    backfill(ChosenIndexes(_history(lake), roots.buckets), lake)
+    _publish_roots(lake, args)
+
+
+def _publish_roots(lake: Lake, args: Namespace, snapshots: DataFrame | None = None) -> None:
+    roots = _roots(lake.spark, args)
+    for bucket in publish_to_roots(lake, roots, snapshots):
+        log.info("Published %s as %s", bucket, roots.table_name(bucket))
+
+
+def _changes(lake: Lake, args: Namespace) -> None:
+    _deliver(lake.raw.change_log(args.after), args)
+
+
+def _files(lake: Lake, args: Namespace) -> None:
+    _deliver(lake.raw.manifest(), args)
+
+
+def _recover(lake: Lake, args: Namespace) -> None:
+    log.info("Completed the unfinished commits of: %s", ", ".join(lake.recover()) or "no table")
 
 
 def _refine_roots(spark: SparkSession, args: Namespace) -> None:
     notifications = spark.read.schema(INPUT_TABLES["object_notifications"]).parquet(args.notifications)
-    _deliver(refine_roots(notifications, dict(args.root), _rules(args)).where("outcome != 'refined'"), args)
+    _deliver(refine_roots(notifications, _roots(spark, args), _rules(args)).where("outcome != 'refined'"), args)
 
 
 def _reconcile(lake: Lake, args: Namespace) -> None:
@@ -303,12 +368,12 @@ def _versions(lake: Lake, args: Namespace) -> None:
 
 
 def _compact(lake: Lake, args: Namespace) -> None:
-    days = compact(_raw(lake, args).read(), lake)
+    days = compact(_history(lake).loaded.read(), lake)
     days.groupBy().sum("rows_before", "rows_superseded", "rows_repeated", "rows_after").show()
 
 
 def _validate(lake: Lake, args: Namespace) -> None:
-    validate(_raw(lake, args).read(), lake)
+    validate(_history(lake).read_as_text(), lake)
 
 
 def _store_requests(lake: Lake, args: Namespace) -> None:
@@ -353,7 +418,9 @@ def _verify(lake: Lake, args: Namespace) -> None:
 
 
 def _daily_load(lake: Lake, args: Namespace) -> None:
-    daily_load(_input(lake, args, "pages"), lake, args.cascade)
+    fetched = daily_load(_input(lake, args, "pages"), lake, args.cascade).snapshots
+    if args.root:
+        _publish_roots(lake, args, dependent_snapshots(fetched, args.lookback_days) if args.cascade else fetched)
 
 
 def _redeliver(lake: Lake, args: Namespace) -> None:

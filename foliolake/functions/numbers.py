@@ -18,6 +18,11 @@ class NumberFormat(str, Enum):
     BRAZILIAN = "pt_br"
     PLAIN = "plain"
 
+    @property
+    def stored_as(self) -> str:
+        """What the history calls numbers that came as text in this format."""
+        return f"{self.name.lower()}_text"
+
 
 def parse_decimal(text: Column, number_format: NumberFormat = NumberFormat.BRAZILIAN) -> Column:
     """The text as a double; null unless it is digits with an optional minus and decimal part."""
@@ -33,6 +38,21 @@ def parse_integer(text: Column, number_format: NumberFormat = NumberFormat.BRAZI
     return F.when(bare.rlike(r"^-?[0-9]+\z"), bare.try_cast("bigint"))
 
 
+def decimal_text(number: Column, number_format: NumberFormat = NumberFormat.BRAZILIAN) -> Column:
+    """A finite double as text from which :func:`parse_decimal` reads the very same double. It has no exponent."""
+    shortest = F.abs(number).cast("string")
+    digits = F.replace(F.substring_index(shortest, "E", 1), F.lit("."))
+    exponent = F.substring_index(shortest, "E", -1).try_cast("int")
+    padded = F.concat(digits, F.repeat(F.lit("0"), exponent + 2 - F.length(digits)))
+    unsigned = (
+        F.when(~shortest.contains("E"), shortest)
+        .when(exponent < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits))
+        .otherwise(F.overlay(padded, F.lit("."), exponent + 2, 0))
+    )
+    text = F.when(number < 0, F.concat(F.lit("-"), unsigned)).otherwise(unsigned)
+    return text if number_format == NumberFormat.PLAIN else F.replace(text, F.lit("."), F.lit(","))
+
+
 def exact_sum(column: str) -> Column:
     """An aggregate of 64-bit integers that is null if the sum does not fit, in whatever order they are added."""
     return F.sum(F.col(column).cast("decimal(28, 0)")).try_cast("bigint")

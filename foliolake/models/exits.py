@@ -15,13 +15,14 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foliolake.analytics.panel import read_raw, ticker_rows
+from foliolake.analytics.panel import ticker_rows
 from foliolake.models.evaluation import HeldOutResult
 from foliolake.operators.joins import join_spread
 from foliolake.operators.ranking import with_rank_counts
 from foliolake.registry import query
 from foliolake.schemas import DAY, HOLDING
 from foliolake.sources.scratch import Scratch
+from foliolake.sources.tables import read_raw
 
 log = logging.getLogger(__name__)
 

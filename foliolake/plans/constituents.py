@@ -11,13 +11,14 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foliolake.analytics.panel import read_raw, ticker_rows
+from foliolake.analytics.panel import ticker_rows
 from foliolake.operators.cleaning import between_days, with_numbers
 from foliolake.operators.joins import join_spread
 from foliolake.registry import query
 from foliolake.schemas import DAY, HOLDING
 from foliolake.sources.lake import Lake
 from foliolake.sources.parquet_table import ParquetTable
+from foliolake.sources.tables import read_raw
 
 DEFAULT_SECOND_LOAD = date(2024, 6, 1)
 

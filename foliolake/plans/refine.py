@@ -18,7 +18,8 @@ from foliolake.operators.refining import dependent_snapshots, lookback_snapshots
 from foliolake.registry import query
 from foliolake.schemas import DAY, SNAPSHOT, SUCCEEDED
 from foliolake.sources.lake import Lake
-from foliolake.sources.snapshots import SnapshotExport, SnapshotSource
+from foliolake.sources.snapshots import SnapshotSource
+from foliolake.sources.tables import SnapshotExport
 
 log = logging.getLogger(__name__)
 

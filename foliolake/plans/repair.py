@@ -19,8 +19,8 @@ from foliolake.schemas import DAY, SNAPSHOT, SUCCEEDED
 from foliolake.sources.lake import Lake
 from foliolake.sources.parquet_table import ParquetTable
 from foliolake.sources.scratch import Scratch
-from foliolake.sources.snapshots import SnapshotExport, SnapshotSource
-from foliolake.sources.tables import read_table
+from foliolake.sources.snapshots import SnapshotSource
+from foliolake.sources.tables import SnapshotExport, read_table
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +42,7 @@ def apply_redeliveries(redeliveries: DataFrame, lake: Lake, cascade: bool = True
 
     Returns the republished bucket and day pairs.
     """
-    return publish_snapshots(lake.raw, lake, replace_raw_days(redeliveries, lake), cascade)
+    return publish_snapshots(lake.history, lake, replace_raw_days(redeliveries, lake), cascade)
 
 
 def resumed_days(lake: Lake) -> ParquetTable:

@@ -15,8 +15,8 @@ from foliolake.schemas import DAY, SNAPSHOT
 from foliolake.sources.lake import Lake
 from foliolake.sources.notifications import accepted_requests, route_records, unusable_records
 from foliolake.sources.parquet_table import ParquetTable
-from foliolake.sources.snapshots import SnapshotExport, SnapshotSource
-from foliolake.sources.tables import read_table
+from foliolake.sources.snapshots import SnapshotSource
+from foliolake.sources.tables import SnapshotExport, read_table
 
 log = logging.getLogger(__name__)
 

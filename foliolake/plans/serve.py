@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from foliolake.plans.refine import backfill
 from foliolake.registry import query
 from foliolake.sources.lake import Lake
-from foliolake.sources.snapshots import SnapshotExport
+from foliolake.sources.tables import SnapshotExport
 
 MONTHLY_CLASS_REPORT = """
     SELECT bucket, trunc(data_pregao, 'month') AS month_start, tipo_acao,

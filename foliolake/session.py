@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream that is to consume what has arrived goes on after replaying a batch, whatever its source.
+    "spark.sql.streaming.triggerAvailableNowWrapper.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
@@ -31,7 +33,7 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
 
 
 def in_parallel(spark: SparkSession, job: Callable, items: Iterable) -> list:
-    """Run a small Spark job for each item, several at a time, since no single one would fill the cluster."""
+    """Run a small job for each item, several at a time, since each mostly waits for storage or the catalog."""
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
         return list(pool.map(inheritable_thread_target(spark)(job), items))
 

@@ -1,12 +1,17 @@
-"""Folder lookups on any file system that Hadoop knows, so that no cloud SDK is needed."""
+"""Folders on any file system that Hadoop knows, so that no cloud SDK is needed."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
 
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """The path with its wildcard characters escaped, for readers that take patterns."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 class Folder:
     """A location given as a path or URI. It need not exist."""
 
@@ -15,8 +20,18 @@ class Folder:
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         path = self._new_path(str(location))
         self._fs = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        self._path = self._fs.makeQualified(path)
-        self.uri: str = self._path.toString()
+        self.uri: str = self._fs.makeQualified(path).toString()
+
+    def __truediv__(self, relative: str) -> Folder:
+        return self._at(f"{self.uri}/{relative}" if relative else self.uri)
+
+    @property
+    def parent(self) -> Folder:
+        return self._at(self.uri.rpartition("/")[0])
+
+    @property
+    def name(self) -> str:
+        return self.uri.rpartition("/")[2]
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -25,36 +40,64 @@ class Folder:
         """Make the folder unless it is there."""
         self._fs.mkdirs(self._path)
 
-    def partitions(self, inside: str | None = None) -> list[str]:
-        """The names of the ``column=value`` folders directly in this one, or in one ``inside`` it, by one listing."""
-        parent = self._new_path(inside) if inside else self._path
-        if not self._fs.exists(parent):
+    def shares_file_system(self, other: Folder) -> bool:
+        """Whether files can be renamed from here to there."""
+        return self._fs.getUri().equals(other._fs.getUri())
+
+    def rename(self, target: Folder) -> None:
+        """Give this folder or file another place, which must be free."""
+        if target.exists():
+            raise FileExistsError(target.uri)
+        target.parent.create()
+        if not self._fs.rename(self._path, target._path):
+            raise OSError(f"Could not rename {self.uri} to {target.uri}")
+
+    def write_text(self, name: str, text: str) -> None:
+        """Put a small new file into the folder."""
+        stream = self._fs.create((self / name)._path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_text(self, name: str) -> str:
+        stream = self._fs.open((self / name)._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def find(self, pattern: str) -> list[str]:
+        """The relative paths that match a wildcard pattern, less those that Spark takes for hidden."""
+        entries = self._fs.globStatus(self._new_path(f"{literal_path(self.uri)}/{pattern}"))
+        if not entries:
             return []
         # Joined in the JVM, because fetching the entries one by one would take a round trip each.
-        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(parent))
-        joined = self._jvm.scala.runtime.ScalaRunTime.genericWrapArray(paths).mkString("\0")
-        names = (path.rpartition("/")[2] for path in joined.split("\0"))
-        return sorted(name for name in names if "=" in name and not name.startswith((".", "_")))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = getattr(self._jvm, "scala.runtime.ScalaRunTime").genericWrapArray(paths).mkString("\0")
+        found = (path.split("/")[-1 - pattern.count("/") :] for path in joined.split("\0"))
+        return sorted("/".join(names) for names in found if not any(name.startswith((".", "_")) for name in names))
+
+    def partitions(self) -> list[str]:
+        """The names of the ``column=value`` folders directly in this one, by one listing."""
+        return self.find("*=*")
 
     def partition_columns(self) -> list[str]:
         """The columns that the folders inside are partitioned by, outermost first."""
-        if not self.exists():
-            return []
-        for top in self._partitions_of(self._path):
-            inner = next(self._partitions_of(top), None)
-            if inner is not None or self._holds_rows(top):
-                return [path.getName().split("=")[0] for path in (top, inner) if path is not None]
+        for top in self.partitions():
+            if inside := (self / top).find("*=*") or (self / top).find("*.parquet"):
+                return [name.split("=")[0] for name in (top, inside[0]) if "=" in name]
         return []
 
-    def _holds_rows(self, path) -> bool:
-        return any(entry.getPath().getName().endswith(".parquet") for entry in self._fs.listStatus(path))
+    @property
+    def _path(self):
+        return self._new_path(self.uri)
 
-    def _partitions_of(self, path) -> Iterator:
-        entries = self._fs.listStatusIterator(path)
-        while entries.hasNext():
-            entry = entries.next()
-            if entry.isDirectory() and "=" in entry.getPath().getName():
-                yield entry.getPath()
+    def _at(self, uri: str) -> Folder:
+        """Another location on the same file system, which spares looking that up again."""
+        other = object.__new__(Folder)
+        vars(other).update(vars(self), uri=uri)
+        return other
 
 
 class OwnFolder(Folder):

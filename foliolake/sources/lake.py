@@ -1,32 +1,30 @@
-"""A lake: the raw layer, the refined table and the jobs' own tables under one root."""
+"""A lake: the history of snapshots, the refined table and the jobs' own tables under one root."""
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
-from functools import cached_property
 
 from pyspark.sql import Column, SparkSession
 
 from foliolake.operators.refining import Rules
-from foliolake.schemas import HISTORY_ROWS
+from foliolake.sources.clustered_table import FILE_BYTES, ClusteredTable
+from foliolake.sources.commits import COMMITS, CommitLog
 from foliolake.sources.folders import Folder
-from foliolake.sources.parquet_table import ParquetTable, shard_level, stored_shards
-from foliolake.sources.refined_table import RefinedTable, RefinedTableByTicker
+from foliolake.sources.history import History
+from foliolake.sources.parquet_table import ParquetTable
+from foliolake.sources.refined_table import ClusteredRefinedTable, RefinedTable, RefinedTableByTicker, is_by_ticker
 from foliolake.sources.scratch import Scratch, clean_up_later, new_shared_folder
-from foliolake.sources.snapshots import RawLayer
-from foliolake.sources.tables import RAW_LAYER, TYPED_HISTORY
 
 DEFAULT_TABLE = "default.refined_portfolios"
-# Folders per day. Correcting one index rewrites its shard, so a lake of thousands of indexes wants more.
-DEFAULT_SHARDS = 8
 
 
 class Lake:
     """The datasets under ``root``, a path or any Hadoop URI.
 
-    ``by_ticker`` and ``shards`` choose the folder layout of a new lake; one that has rows keeps its
-    own. Used as a context manager, the lake removes its jobs' intermediate tables on exit.
+    Jobs write snapshots to the layer ``raw``, or to ``imported``, and read them from ``history``, which is both.
+    ``by_ticker`` chooses the folder layout of a new refined table; one that has rows keeps its own. Used as
+    a context manager, the lake removes its jobs' intermediate tables on exit.
     """
 
     def __init__(
@@ -36,24 +34,25 @@ class Lake:
         *,
         table_name: str = DEFAULT_TABLE,
         by_ticker: bool = False,
-        shards: int = DEFAULT_SHARDS,
+        file_bytes: int = FILE_BYTES,
         rules: Rules = Rules(),
     ) -> None:
         if not str(root or "").strip():
             raise ValueError("A lake needs a target location")
         self.spark = spark
-        self.root = Folder(spark, root).uri
+        self._folder = Folder(spark, root)
+        self.root = self._folder.uri
         self.rules = rules
-        self._shards = shards
+        self._file_bytes = file_bytes
         self.scratch = Scratch(spark)
-        self.raw = RawLayer(spark, f"{self.root}/{RAW_LAYER}", shards)
+        self.history = History(spark, self.root, rules.number_format, file_bytes)
+        self.raw, self.imported = self.history.loaded, self.history.imported
 
-        refined_path = f"{self.root}/refined"
-        levels = Folder(spark, refined_path).partition_columns()
-        if "ticker" in levels or (by_ticker and not levels):
-            self.refined: RefinedTable = RefinedTableByTicker(spark, refined_path, table_name, self.scratch)
+        refined = self._folder / "refined"
+        if is_by_ticker(refined, by_ticker):
+            self.refined: RefinedTable = RefinedTableByTicker(spark, refined.uri, table_name)
         else:
-            self.refined = RefinedTable(spark, refined_path, table_name, shards)
+            self.refined = ClusteredRefinedTable(spark, refined.uri, table_name, file_bytes=file_bytes)
 
     @classmethod
     def temporary(cls, spark: SparkSession, **options) -> Lake:
@@ -64,24 +63,26 @@ class Lake:
         clean_up_later(lake.refined.unregister)
         return lake
 
-    @cached_property
-    def history(self) -> RawLayer:
-        """Imported raw rows whose numbers have been read. Any job that takes the raw layer takes this too."""
-        return RawLayer(self.spark, f"{self.root}/{TYPED_HISTORY}", self._shards, HISTORY_ROWS)
-
     def reopened(self) -> Lake:
         """The same lake with intermediate tables of its own, for work that runs beside other work."""
-        layout = {"by_ticker": isinstance(self.refined, RefinedTableByTicker), "shards": self._shards}
+        layout = {"by_ticker": isinstance(self.refined, RefinedTableByTicker), "file_bytes": self._file_bytes}
         return Lake(self.spark, self.root, table_name=self.refined.name, rules=self.rules, **layout)
 
     def table(self, name: str, schema: str, partition_by: Mapping[str, Column] | None = None) -> ParquetTable:
-        """A table that a job keeps beside the two layers."""
+        """A table that a job keeps beside the layers."""
         return ParquetTable(self.spark, f"{self.root}/{name}", schema, partition_by)
 
-    def table_by_bucket(self, name: str, schema: str) -> ParquetTable:
-        """Such a table for rows that belong to an index but to no day, in folders by a hash of the bucket."""
-        shards = stored_shards(Folder(self.spark, f"{self.root}/{name}"), self._shards)
-        return self.table(name, schema, shard_level(shards))
+    def table_by_bucket(
+        self, name: str, schema: str, partition_by: Mapping[str, Column] | None = None
+    ) -> ClusteredTable:
+        """Such a table for rows that are changed index by index."""
+        return ClusteredTable(self.spark, f"{self.root}/{name}", schema, partition_by, self._file_bytes)
+
+    def recover(self) -> list[str]:
+        """Complete the commits that dead writers left unfinished, and name their tables. No writer may be running."""
+        logs = {name: CommitLog(self.spark, self._folder / name) for name in (self._folder / COMMITS).find("*")}
+        logs[self.refined.folder.name] = self.refined.log
+        return [name for name, log in logs.items() if log.complete()]
 
     def stream_checkpoint(self, name: str) -> str:
         """Where a stream records its progress. It belongs with the tables that the stream wrote."""

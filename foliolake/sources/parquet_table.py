@@ -1,23 +1,22 @@
 """A partitioned Parquet table whose rows can be replaced by key.
 
-Changes rewrite only the folders they touch, through Spark's dynamic partition overwrite: new files
-are staged first and swapped in once every task has succeeded, so a lost executor or a failed job
-leaves the old rows in place. Only then are the folders emptied that got no rows. The swap is not a
-transaction; a table takes one writer at a time.
+Every change is one staged write and one commit (see :mod:`foliolake.sources.commits`), so a lost executor or a
+failed job leaves the old rows in place, also when the whole table is replaced.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from foliolake.operators.joins import join_spread
-from foliolake.session import in_parallel, scoped_settings
-from foliolake.sources.folders import Folder
+from foliolake.session import scoped_settings
+from foliolake.sources.commits import NEW_FILES, CommitLog, Swap, folder_of, plan_swap
+from foliolake.sources.folders import Folder, literal_path
 
 # The folder name that Spark gives to a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -30,20 +29,6 @@ _POSITION_BITS = 33
 Partition = tuple[str, ...]
 
 
-def shard_level(shards: int) -> dict[str, Column]:
-    """A folder level that spreads the buckets over ``shards`` folders, whose names state that count."""
-    return {f"shard_of_{shards}": F.pmod(F.xxhash64("bucket"), F.lit(shards)).cast("int")}
-
-
-def stored_shards(folder: Folder, default: int) -> int:
-    """The number of shards that a table was created with, or ``default`` if it has no folders yet."""
-    levels = folder.partition_columns()
-    if not levels:
-        return default
-    sharded = re.fullmatch(r"shard_of_(\d+)", levels[-1])
-    return int(sharded[1]) if sharded else 1
-
-
 def file_settings(spark: SparkSession) -> dict[str, str]:
     """Settings for steps whose cost follows the number of files and folders rather than of bytes."""
     return {
@@ -56,172 +41,217 @@ def file_settings(spark: SparkSession) -> dict[str, str]:
     }
 
 
+def partition_values(folder: str) -> Partition:
+    """The values in a relative path of ``column=value`` folders."""
+    return tuple(unquote(name.partition("=")[2]) for name in folder.split("/") if name)
+
+
+def partition_of(values: Iterable[Column]) -> Column:
+    """A row's :data:`Partition`, given its value at each level."""
+    texts = [F.coalesce(value.cast("string"), F.lit(NULL_PARTITION)) for value in values]
+    return F.array(*texts).cast("array<string>").alias("partition")
+
+
+def by_folder(rows: DataFrame, levels: Sequence[str]) -> DataFrame:
+    """Shuffle the rows so that a small folder gets few files and a large one is written by many tasks.
+
+    Adaptive execution splits a folder only between the tasks that made its rows, and only by compressed size,
+    of which copies of a row have next to none. So each task also salts its rows by their position. Sorting
+    them first keeps a small folder's rows together, and gives a task that is run again the same salts.
+    """
+    if not levels:
+        return rows.hint("rebalance")
+    ordered = rows.withColumn("_order", F.xxhash64(*rows.columns)).sortWithinPartitions(*levels, "_order")
+    position = F.monotonically_increasing_id().bitwiseAND((1 << _POSITION_BITS) - 1)
+    salted = ordered.drop("_order").withColumn("_salt", F.floor(position / _ROWS_PER_SALT))
+    return salted.hint("rebalance", *levels, "_salt").drop("_salt")
+
+
 class ParquetTable:
     """Rows of a declared ``schema`` under ``path``.
 
     ``partition_by`` maps each folder level to its value, which is computed from the row. A level that
-    is not in the schema is bookkeeping that readers never see. ``cluster_by`` orders the rows inside
-    a file, so that a filter on those columns can skip row groups.
+    is not in the schema is bookkeeping that readers never see. A change by key rewrites the keys' folders.
 
     The methods that take rows return how many of them were written, as counted during the write.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        partition_by: Mapping[str, Column] | None = None,
-        cluster_by: Sequence[str] = (),
+        self, spark: SparkSession, path: str, schema: str, partition_by: Mapping[str, Column] | None = None
     ) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.path = self.folder.uri
+        self.log = CommitLog(spark, self.folder, self._after_swap)
+        self._schema = schema
         self._partition_by = dict(partition_by or {})
-        self._levels = list(self._partition_by)
-        self._cluster_by = list(cluster_by)
-        self._no_rows = spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS STRUCT<{schema}>) AS row) LIMIT 0")
-        self.columns = self._no_rows.columns
+        self.levels = list(self._partition_by)
+
+    @cached_property
+    def columns(self) -> list[str]:
+        return self._no_rows.columns
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """All rows, or those under the given values of the first level. Other folders are not listed."""
+        self.log.await_complete()
         if partitions is None:
-            return self._read([self.path] if self.folder.exists() else [])
-        return self._read(self._top_folders(partitions).values())
+            return self._read([""] if self.folder.exists() else [])
+        return self._read(self._top_folders(partitions))
 
     def read_near(self, keys: DataFrame) -> DataFrame:
-        """All rows of the folders that rows with these keys belong in."""
-        return self._read(self._folders_of(keys).values())
+        """All rows of the files that can hold rows with these keys."""
+        self.log.await_complete()
+        return self._read(self._files_near(keys, self._partitions_of(keys)) if self.folder.exists() else [])
 
     def overwrite(self, rows: DataFrame) -> int:
-        """Make ``rows`` the whole table. They must not be read from it."""
-        return self._write(rows, mode="static")
+        """Make ``rows`` the whole table: a new generation of its folder takes the place of the old one."""
+        self.log.complete()
+        return self._write(rows, self._files_in(self.folder))
 
     def append(self, rows: DataFrame) -> int:
         """Add ``rows`` to the table."""
-        return self._write(rows, mode="append")
-
-    def write_partitions(self, rows: DataFrame) -> int:
-        """Replace every innermost folder that ``rows`` has rows for."""
-        return self._write(rows)
+        self.log.complete()
+        return self._write(rows, [])
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable[object]) -> int:
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[object]) -> int:
         """Make ``rows`` the only rows under the given values of the first level."""
-        return self._write(rows, replaced=self._innermost_folders(partitions))
+        self.log.complete()
+        return self._write(rows, self._files_under(self._top_folders(partitions)), len(partitions))
 
     def replace_keys(self, rows: DataFrame, keys: DataFrame) -> int:
         """Remove the rows that match a row of ``keys`` in all its columns, and add ``rows``.
 
         Every new row must have one of the keys, and the keys must determine the folder.
         """
-        folders = self._folders_of(keys)
-        kept = join_spread(self._read(folders.values()), keys, keys.columns, "left_anti") if folders else None
-        return self._write(rows, kept, folders)
+        return self._rewrite(keys, lambda stored: rows)
 
     def merge(self, changes: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert ``changes``: a changed key's rows become ``combine`` of its stored and new rows."""
-        rows = changes.select(*self.columns)
-        folders = self._folders_of(rows)
-        if not folders:
-            self._write(combine(rows))
-            return
-        stored, changed = self._read(folders.values()), rows.select(*keys)
-        merged = combine(join_spread(stored, changed, keys, "left_semi").unionByName(rows))
-        self._write(merged, join_spread(stored, changed, keys, "left_anti"))
+        """Upsert ``changes``: the rows of a key, which must determine the folder, become ``combine`` of old and new."""
+        rows, changed = changes.select(*self.columns), changes.select(*keys)
+        self._rewrite(changed, lambda old: combine(join_spread(old, changed, keys, "left_semi").unionByName(rows)))
 
-    def _to_stored(self, rows: DataFrame, *extra: str) -> DataFrame:
+    def adopt(self, staged: Folder) -> None:
+        """Commit a staging folder whose files were written elsewhere. Each folder of the first level is replaced."""
+        self.log.complete()
+        self._commit(staged, self._files_under((staged / NEW_FILES).partitions()))
+
+    def to_stored(self, rows: DataFrame, *extra: str) -> DataFrame:
         """The rows as the files and folders hold them, partition columns last."""
-        data = [column for column in self.columns if column not in self._levels]
+        data = [column for column in self.columns if column not in self.levels]
         return rows.select(*data, *extra, *[value.alias(level) for level, value in self._partition_by.items()])
 
-    def _from_stored(self, stored: DataFrame) -> DataFrame:
-        return stored.select(*self.columns)
+    def _from_stored(self, stored: DataFrame, *extra: str) -> DataFrame:
+        return stored.select(*self.columns, *extra)
+
+    @cached_property
+    def _no_rows(self) -> DataFrame:
+        return self.spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS STRUCT<{self._schema}>) AS row) LIMIT 0")
+
+    def _read(self, places: Collection[str]) -> DataFrame:
+        """The rows of some files or folders, given by their relative paths."""
+        return self._from_stored(self._scan(places, self.folder)) if places else self._no_rows
 
-    def _read(self, folders: Collection[str]) -> DataFrame:
-        if not folders:
-            return self._no_rows
-        reader = self.spark.read.schema(self._to_stored(self._no_rows).schema).option("basePath", self.path)
+    def _scan(self, places: Collection[str], base: Folder) -> DataFrame:
+        reader = self.spark.read.schema(self.to_stored(self._no_rows).schema).option("basePath", base.uri)
         with scoped_settings(self.spark, file_settings(self.spark)):
-            return self._from_stored(reader.parquet(*folders))
+            return reader.parquet(*[literal_path((base / place).uri) for place in places])
+
+    def _relative_path(self) -> Column:
+        """The column ``file_path``, as a scan gives it, relative to the table's folder."""
+        escaped = F.substring_index("file_path", "/", -1 - len(self.levels))
+        return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))).alias("file")
+
+    def _rewrite(self, keys: DataFrame, new_rows: Callable[[DataFrame], DataFrame]) -> int:
+        """Copy on write: the files with these keys give way to their other rows and ``new_rows`` of their content."""
+        self.log.complete()
+        partitions = self._partitions_of(keys)
+        replaced = self._files_to_rewrite(keys, partitions)
+        stored = self._read(replaced)
+        kept = join_spread(stored, keys, keys.columns, "left_anti") if replaced else None
+        return self._write(new_rows(stored), replaced, len(partitions), kept, keys)
 
     def _write(
         self,
         rows: DataFrame,
+        replaced: Collection[str],
+        n_folders: int | None = None,
         kept: DataFrame | None = None,
-        replaced: Mapping[Partition, str] | None = None,
-        mode: str = "dynamic",
+        keys: DataFrame | None = None,
     ) -> int:
-        """Write ``rows`` with the old rows that are ``kept``, so that no others survive in the ``replaced`` folders."""
-        content = self._to_stored(rows.withColumn("_is_new", F.lit(True)), "_is_new")
+        """Put ``rows`` and the old rows that are ``kept`` in the place of the ``replaced`` files."""
+        content = self.to_stored(rows.withColumn("_is_new", F.lit(True)), "_is_new")
         if kept is not None:
-            content = content.unionByName(self._to_stored(kept.withColumn("_is_new", F.lit(False)), "_is_new"))
-        seen, partition = Observation(), _partition_of(map(F.col, self._levels))
-        stored = _by_folder(content, self._levels)
-        stored = stored.observe(seen, F.count_if("_is_new").alias("n_new"), F.collect_set(partition).alias("written"))
-        stored = stored.drop("_is_new")
-        if self._cluster_by:
-            stored = stored.sortWithinPartitions(*self._levels, *self._cluster_by)
-        writer = stored.write.mode("append" if mode == "append" else "overwrite").option("compression", "snappy")
-        if mode != "append":
-            writer = writer.option("partitionOverwriteMode", mode)
-        with scoped_settings(rows.sparkSession, file_settings(self.spark)):
-            writer.partitionBy(*self._levels).parquet(self.path)
-
-        observed = seen.get
-        written = set(map(tuple, observed["written"]))
-        vacated = {values: folder for values, folder in (replaced or {}).items() if values not in written}
-        if mode != "static":
-            no_rows = self._to_stored(self._no_rows).drop(*self._levels)
-            in_parallel(self.spark, lambda folder: no_rows.write.mode("overwrite").parquet(folder), vacated.values())
-        self._after_write(written, set(vacated))
-        return observed["n_new"]
-
-    def _after_write(self, written: set[Partition], vacated: set[Partition]) -> None:
+            content = content.unionByName(self.to_stored(kept.withColumn("_is_new", F.lit(False)), "_is_new"))
+        seen = Observation()
+        counted = self._dealt(content).observe(seen, F.count_if("_is_new").alias("n_new")).drop("_is_new")
+        writer = self._ordered(counted).write.option("compression", "snappy").partitionBy(*self.levels)
+        n_folders = len(set(map(folder_of, replaced))) if n_folders is None else n_folders
+        with self.log.staging() as staged:
+            with scoped_settings(rows.sparkSession, self._write_settings(n_folders)):
+                writer.parquet((staged / NEW_FILES).uri)
+            self._commit(staged, replaced, keys)
+        return seen.get["n_new"]
+
+    def _commit(self, staged: Folder, replaced: Collection[str], keys: DataFrame | None = None) -> None:
+        new = self._files_in(staged / NEW_FILES)
+        if not new and not replaced:
+            return
+        self._check_layout()
+        present, touched = set(self.folder.find("*")), {file.partition("/")[0] for file in (*new, *replaced)}
+        beside = self._files_under(present & touched) if self.levels else []
+        self._describe(staged, new, replaced, keys)
+        self.log.commit(staged, plan_swap(self.folder, new, replaced, {*beside, *present - touched} - set(replaced)))
+
+    def _dealt(self, stored: DataFrame) -> DataFrame:
+        """The rows in the tasks that are to write them."""
+        return by_folder(stored, self.levels)
+
+    def _ordered(self, stored: DataFrame) -> DataFrame:
+        return stored
+
+    def _write_settings(self, n_folders: int) -> dict[str, str]:
+        return file_settings(self.spark)
+
+    def _describe(self, staged: Folder, new: Sequence[str], replaced: Collection[str], keys: DataFrame | None) -> None:
+        """For a table that records more in each commit than which files moved."""
+
+    def _after_swap(self, swap: Swap) -> None:
         """For a table that keeps a record of its partitions elsewhere."""
 
-    def _top_folders(self, values: Iterable[object]) -> dict[str, str]:
+    def _partitions_of(self, keys: DataFrame) -> set[Partition]:
+        """The folders that the keys belong in: one name per folder is collected."""
+        return {tuple(row[0]) for row in keys.select(partition_of(self._partition_by.values())).distinct().collect()}
+
+    def _check_layout(self) -> None:
+        """Files at another depth would be overlooked, and so be taken for absent."""
+        if (levels := self.folder.partition_columns()) not in ([], self.levels):
+            raise ValueError(f"{self.path} has folders by {', '.join(levels)}, which is not this table's layout")
+
+    def _files_near(self, keys: DataFrame, partitions: set[Partition]) -> list[str]:
+        self._check_layout()
+        if not self.levels:
+            return self._files_in(self.folder) if partitions else []
+        return self._files_under(self._top_folders(values[0] for values in partitions))
+
+    def _files_to_rewrite(self, keys: DataFrame, partitions: set[Partition]) -> list[str]:
+        return self._files_near(keys, partitions)
+
+    def _files_holding(self, keys: DataFrame, candidates: Collection[str]) -> list[str]:
+        """Those of the files that have a row with one of the keys, by a scan of just the key columns."""
+        if not candidates:
+            return []
+        rows = self._from_stored(self._scan(candidates, self.folder), "_metadata.file_path")
+        files = join_spread(rows, keys, keys.columns, "left_semi").select("file_path").distinct()
+        return [row["file"] for row in files.select(self._relative_path()).collect()]
+
+    def _top_folders(self, values: Iterable[object]) -> list[str]:
         """The existing folders of the first level that have one of these values."""
-        wanted = {NULL_PARTITION if value is None else str(value) for value in values}
-        return {value: folder for value, folder in self._listed(self.path).items() if value in wanted}
-
-    def _innermost_folders(self, top_values: Iterable[object]) -> dict[Partition, str]:
-        """The innermost folders under these values of the first level, by one listing per folder above them."""
-        folders = {(value,): folder for value, folder in self._top_folders(top_values).items()}
-        for _ in self._levels[1:]:
-            folders = {
-                (*values, value): inner
-                for values, folder in folders.items()
-                for value, inner in self._listed(folder).items()
-            }
-        return folders
-
-    def _folders_of(self, keys: DataFrame) -> dict[Partition, str]:
-        """The existing folders that the keys belong in: at most one name per partition is collected."""
-        if not self._listed(self.path):
-            return {}
-        wanted = {tuple(row[0]) for row in keys.select(_partition_of(self._partition_by.values())).distinct().collect()}
-        folders = self._innermost_folders({values[0] for values in wanted})
-        return {values: folder for values, folder in folders.items() if values in wanted}
-
-    def _listed(self, folder: str) -> dict[str, str]:
-        return {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in self.folder.partitions(folder)}
-
-
-def _by_folder(rows: DataFrame, levels: Sequence[str]) -> DataFrame:
-    """Shuffle the rows so that a small folder gets few files and a large one is written by many tasks.
+        wanted = {(NULL_PARTITION if value is None else str(value),) for value in values}
+        return [name for name in self.folder.partitions() if partition_values(name) in wanted]
 
-    Adaptive execution splits a folder only between the tasks that made its rows, and only by compressed size,
-    of which copies of a row have next to none. So each task also salts its rows by their position. Sorting
-    them first keeps a small folder's rows together, and gives a task that is run again the same salts.
-    """
-    if not levels:
-        return rows.hint("rebalance")
-    ordered = rows.sortWithinPartitions(*levels, *[column for column in rows.columns if column not in levels])
-    position = F.monotonically_increasing_id().bitwiseAND((1 << _POSITION_BITS) - 1)
-    salted = ordered.withColumn("_salt", F.floor(position / _ROWS_PER_SALT))
-    return salted.hint("rebalance", *levels, "_salt").drop("_salt")
+    def _files_in(self, base: Folder) -> list[str]:
+        return base.find("*=*/" * len(self.levels) + "*.parquet")
 
-
-def _partition_of(values: Iterable[Column]) -> Column:
-    texts = [F.coalesce(value.cast("string"), F.lit(NULL_PARTITION)) for value in values]
-    return F.array(*texts).cast("array<string>")
+    def _files_under(self, top_folders: Iterable[str]) -> list[str]:
+        pattern = "*=*/" * (len(self.levels) - 1) + "*.parquet"
+        return [f"{top}/{file}" for top in top_folders for file in (self.folder / top).find(pattern)]

@@ -7,42 +7,44 @@ the view ``NAME`` over it has exactly the refined columns, whatever the layout.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliolake.operators.cleaning import distinct_days
-from foliolake.operators.joins import join_spread
 from foliolake.schemas import DAY, REFINED_ROWS, SNAPSHOT
-from foliolake.session import scoped_settings
+from foliolake.sources.clustered_table import ClusteredTable
+from foliolake.sources.commits import Swap
 from foliolake.sources.folders import Folder
-from foliolake.sources.parquet_table import NULL_PARTITION, ParquetTable, Partition
-from foliolake.sources.scratch import Scratch
-from foliolake.sources.snapshots import day_layout
+from foliolake.sources.parquet_table import NULL_PARTITION, ParquetTable, Partition, partition_values
 
 # Escaping can triple a ticker's length, and most file systems allow a name 255 bytes.
 _MAX_FOLDER_TICKER_BYTES = 80
 _PARTITIONS_PER_STATEMENT = 1000
 
 
+def is_by_ticker(folder: Folder, default: bool) -> bool:
+    """Whether the refined table there has a folder per ticker. One without rows gets the ``default``."""
+    levels = folder.partition_columns()
+    return "ticker" in levels if levels else default
+
+
 class RefinedTable(ParquetTable):
-    """Refined rows in folders by day and shard. A write tells the catalog of just the partitions that it touched."""
+    """Refined rows in a folder per day. A commit tells the catalog of just the partitions that it touched."""
 
-    def __init__(self, spark: SparkSession, path: str, name: str, shards: int = 1) -> None:
+    def __init__(self, spark: SparkSession, path: str, name: str, **options) -> None:
         if not re.fullmatch(r"\w+(\.\w+){0,2}", name):
             raise ValueError(f"A table's name is words joined by dots, not {name!r}")
-        super().__init__(spark, path, REFINED_ROWS, self._layout(Folder(spark, path), shards), ["bucket"])
+        super().__init__(spark, path, REFINED_ROWS, self._layout(), **options)
         self.name, self.files_name = name, f"{name}_files"
 
     def days(self) -> list[date]:
         """The days that have a folder."""
         return [date.fromisoformat(folder.split("=")[1]) for folder in self.folder.partitions()]
 
-    def overwrite(self, rows: DataFrame) -> int:
-        return self._write(rows, replaced=self._innermost_folders(self.days()), mode="static")
-
     def replace_snapshots(self, rows: DataFrame, snapshots: DataFrame) -> int:
         """Make ``rows`` the only rows of the bucket and day pairs in ``snapshots``."""
         return self.replace_keys(rows, snapshots.select(*SNAPSHOT))
@@ -53,6 +55,7 @@ class RefinedTable(ParquetTable):
 
     def register(self) -> None:
         """Make sure that the catalog name leads to this table. A name that leads elsewhere is an error."""
+        self.log.await_complete()
         catalog = self.spark.catalog
         if catalog.tableExists(self.files_name):
             described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.files_name}").collect()
@@ -70,74 +73,73 @@ class RefinedTable(ParquetTable):
         self.spark.sql(f"DROP VIEW IF EXISTS {self.name}")
         self.spark.sql(f"DROP TABLE IF EXISTS {self.files_name}")
 
-    def _layout(self, folder: Folder, shards: int) -> dict[str, Column]:
-        return day_layout(folder, DAY, shards)
+    def _layout(self) -> Mapping[str, Column]:
+        return {DAY: F.col(DAY)}
 
     def _view_definition(self) -> str:
         return f"SELECT {', '.join(self.columns)} FROM {self.files_name}"
 
     def _create_files_entry(self) -> None:
         self.folder.create()
-        columns = ", ".join(f"{name} {kind}" for name, kind in self._to_stored(self._no_rows).dtypes)
+        columns = ", ".join(f"{name} {kind}" for name, kind in self.to_stored(self._no_rows).dtypes)
         self.spark.sql(
             f"CREATE TABLE {self.files_name} ({columns}) USING parquet"
-            f" PARTITIONED BY ({', '.join(self._levels)}) LOCATION {_literal(self.path)}"
+            f" PARTITIONED BY ({', '.join(self.levels)}) LOCATION {_literal(self.path)}"
         )
-        if self.days():
-            # Folders that this catalog has never seen. It is the one time that all of them are listed.
-            with scoped_settings(self.spark, {"spark.sql.hive.gatherFastStats": "false"}):
-                self.spark.sql(f"ALTER TABLE {self.files_name} RECOVER PARTITIONS")
+        # Folders that this catalog has never seen. It is the one time that all of them are listed, a day at a time.
+        days = self.folder.partitions()
+        inner = (f"{day}/{name}" for day in days for name in (self.folder / day).partitions())
+        self._alter("ADD IF NOT EXISTS", " ", inner if self.levels[1:] else days)
 
-    def _write(self, rows: DataFrame, *args, **options) -> int:
+    def _commit(self, *args) -> None:
         self.register()
-        return super()._write(rows, *args, **options)
+        super()._commit(*args)
 
-    def _after_write(self, written: set[Partition], vacated: set[Partition]) -> None:
-        self._alter("ADD IF NOT EXISTS", " ", written)
-        self._alter("DROP IF EXISTS", ", ", vacated)
-        self.spark.catalog.refreshTable(self.files_name)
+    def _after_swap(self, swap: Swap) -> None:
+        # A catalog that does not know the table yet will list its folders when it is registered.
+        if self.spark.catalog.tableExists(self.files_name):
+            self._alter("ADD IF NOT EXISTS", " ", swap.filled)
+            self._alter("DROP IF EXISTS", ", ", swap.vacated)
+            self.spark.catalog.refreshTable(self.files_name)
 
-    def _alter(self, action: str, separator: str, partitions: Iterable[Partition]) -> None:
+    def _alter(self, action: str, separator: str, folders: Iterable[str]) -> None:
         def spec(values: Partition) -> str:
-            pairs = (f"{level} = {_partition_literal(value)}" for level, value in zip(self._levels, values))
+            pairs = (f"{level} = {_partition_literal(value)}" for level, value in zip(self.levels, values))
             return f"PARTITION ({', '.join(pairs)})"
 
-        specs = [spec(values) for values in sorted(partitions)]
-        for first in range(0, len(specs), _PARTITIONS_PER_STATEMENT):
-            some = separator.join(specs[first : first + _PARTITIONS_PER_STATEMENT])
+        specs = (spec(partition_values(folder)) for folder in folders)
+        while some := separator.join(islice(specs, _PARTITIONS_PER_STATEMENT)):
             self.spark.sql(f"ALTER TABLE {self.files_name} {action} {some}")
 
 
+class ClusteredRefinedTable(RefinedTable, ClusteredTable):
+    """Refined rows of many indexes, each day in files of ``file_bytes`` that hold a range of buckets."""
+
+
 class RefinedTableByTicker(RefinedTable):
     """Refined rows in one folder per day and ticker, for readers that look up single tickers.
 
-    Replacing an index's day rewrites the folders of the tickers that it has or had. A ticker that cannot
-    be a folder name (it is empty or very long) is filed under null, with its text in the files' extra
-    column ``unfiled_ticker``; the view and :meth:`read` put it back.
+    Replacing an index's day rewrites the files that hold its rows. A ticker that cannot be a folder name
+    (it is empty or very long) is filed under null, with its text in the files' extra column
+    ``unfiled_ticker``; the view and :meth:`read` put it back.
     """
 
-    def __init__(self, spark: SparkSession, path: str, name: str, scratch: Scratch) -> None:
-        super().__init__(spark, path, name)
-        self._scratch = scratch
-
-    def replace_snapshots(self, rows: DataFrame, snapshots: DataFrame) -> int:
-        snapshots = snapshots.select(*SNAPSHOT)
-        days = distinct_days(snapshots) if self.days() else []
-        if not self._top_folders(days):
-            return self.write_partitions(rows)
-        rows, stored, place = self._scratch.table(rows), self.read(days), [DAY, "folder"]
-        old, new = (each.withColumn("folder", _folder_ticker()) for each in (stored, rows))
-        leaving = join_spread(old, snapshots, SNAPSHOT, "left_semi")
-        touched = self._scratch.table(leaving.select(*place).union(new.select(*place)).distinct())
-        kept = join_spread(join_spread(old, snapshots, SNAPSHOT, "left_anti"), touched, place, "left_semi")
-        return self._write(rows, kept, self._folders_of(touched.withColumnRenamed("folder", "ticker")))
+    def to_stored(self, rows: DataFrame, *extra: str) -> DataFrame:
+        unfiled = F.when(_folder_ticker().isNull(), F.col("ticker"))
+        return super().to_stored(rows.withColumn("unfiled_ticker", unfiled), "unfiled_ticker", *extra)
 
-    def read_covering(self, snapshots: DataFrame) -> DataFrame:
-        return self.read(distinct_days(snapshots))
+    def _from_stored(self, stored: DataFrame, *extra: str) -> DataFrame:
+        return super()._from_stored(stored.withColumn("ticker", F.coalesce("ticker", "unfiled_ticker")), *extra)
 
-    def _layout(self, folder: Folder, shards: int) -> dict[str, Column]:
+    def _layout(self) -> Mapping[str, Column]:
         return {DAY: F.col(DAY), "ticker": _folder_ticker()}
 
+    def _partitions_of(self, keys: DataFrame) -> set[Partition]:
+        return {(str(day),) for day in distinct_days(keys)}
+
+    def _files_to_rewrite(self, keys: DataFrame, partitions: set[Partition]) -> list[str]:
+        return self._files_holding(keys, self._files_near(keys, partitions))
+
     def _view_definition(self) -> str:
         # Two branches instead of a COALESCE, so that a filter on the ticker still prunes folders.
         filed = ", ".join(self.columns)
@@ -147,13 +149,6 @@ class RefinedTableByTicker(RefinedTable):
             f" UNION ALL SELECT {unfiled} FROM {self.files_name} WHERE ticker IS NULL"
         )
 
-    def _to_stored(self, rows: DataFrame, *extra: str) -> DataFrame:
-        unfiled = F.when(_folder_ticker().isNull(), F.col("ticker"))
-        return super()._to_stored(rows.withColumn("unfiled_ticker", unfiled), "unfiled_ticker", *extra)
-
-    def _from_stored(self, stored: DataFrame) -> DataFrame:
-        return stored.withColumn("ticker", F.coalesce("ticker", "unfiled_ticker")).select(*self.columns)
-
 
 def _folder_ticker() -> Column:
     """The ticker if it can be a folder's name, else null."""

@@ -1,4 +1,4 @@
-"""Sources of raw snapshot rows: the lake's raw layer, a flat export, and a choice of indexes from another source."""
+"""Sources of raw snapshot rows: a layer of the lake, and a choice of indexes from another source."""
 
 from __future__ import annotations
 
@@ -10,15 +10,21 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foliolake.functions.dates import parse_day
 from foliolake.operators.cleaning import dated, distinct_days, undated
 from foliolake.schemas import DAY, RAW_ROWS
+from foliolake.sources.change_stream import CHANGED_KEYS, stream_changes
+from foliolake.sources.clustered_table import FILE_BYTES, ClusteredTable
+from foliolake.sources.commits import NEW_FILES
 from foliolake.sources.folders import Folder
-from foliolake.sources.parquet_table import ParquetTable, shard_level, stored_shards
-from foliolake.sources.tables import UNDATED_SUFFIX, file_stream, read_table, stream_table
+from foliolake.sources.scratch import Scratch, temporary_results
+
+# A snapshot as the raw rows name it, whether or not ``dt`` is a valid day.
+RAW_KEY = "bucket STRING, dt STRING"
 
 
 class SnapshotSource(ABC):
-    """Raw rows that can be read for some days only, and watched for new files.
+    """Raw rows that can be read for some days only, and watched for changes.
 
     A source that holds only some indexes names them in ``buckets``. The jobs then leave the published
     rows of all others alone instead of taking them for withdrawn.
@@ -31,8 +37,11 @@ class SnapshotSource(ABC):
         """The rows of those days; by default all rows, invalid ``dt`` included."""
 
     @abstractmethod
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The rows as their files arrive."""
+    def changes(self, files_per_batch: int | None = None) -> DataFrame:
+        """A stream that gives a snapshot's ``bucket`` and ``dt`` at least once whenever its rows change.
+
+        ``files_per_batch`` limits a source that learns of changes from arriving files, not one with a change log.
+        """
 
     def read_covering(self, snapshots: DataFrame) -> DataFrame:
         """The rows of those bucket and day pairs, and as few others as the source's layout allows."""
@@ -43,44 +52,45 @@ class SnapshotSource(ABC):
         return F.col("bucket").isin(*self.buckets) if self.buckets else F.lit(True)
 
 
-def day_layout(folder: Folder, day: str, shards: int) -> dict[str, Column]:
-    """Folder levels for rows that are replaced by bucket and day.
-
-    Replacing one index's day rewrites its whole folder. With ``shards`` above 1, a day is split by a
-    hash of the bucket, which bounds that work. A table that has rows keeps the count it began with.
-    """
-    shards = stored_shards(folder, shards)
-    return {day: F.col(day), **(shard_level(shards) if shards > 1 else {})}
-
-
 @dataclass(frozen=True)
 class LoadReport:
-    """How many rows a load stored under their day, and how many it quarantined for want of one."""
+    """How many rows a load stored, and how many it quarantined for want of a day, or else of a bucket."""
 
     stored_rows: int
     rows_with_invalid_date: int
+    rows_without_bucket: int = 0
 
 
-class RawLayer(ParquetTable, SnapshotSource):
+class RawLayer(ClusteredTable, SnapshotSource):
     """The snapshots of all indexes, values uncast, as Snappy Parquet in ``dt=YYYY-MM-DD`` folders.
 
-    Rows without a bucket or a valid day are quarantined beside it, in the table ``undated``.
+    Each commit logs the snapshots that it replaced, added or removed. Rows without a bucket or a valid day are
+    quarantined beside the layer, in the table ``undated``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, shards: int = 1, schema: str = RAW_ROWS) -> None:
-        super().__init__(spark, path, schema, day_layout(Folder(spark, path), "dt", shards), ["bucket"])
-        quarantine = Folder(spark, self.path + UNDATED_SUFFIX)
-        self.undated = ParquetTable(spark, quarantine.uri, schema, shard_level(stored_shards(quarantine, shards)))
+    def __init__(self, spark: SparkSession, path: str, file_bytes: int = FILE_BYTES, schema: str = RAW_ROWS) -> None:
+        super().__init__(spark, path, schema, {"dt": F.col("dt")}, file_bytes)
+        self.undated = ClusteredTable(spark, f"{self.path}_undated", schema, file_bytes=file_bytes)
+
+    def exists(self) -> bool:
+        return self.folder.exists() or self.undated.folder.exists() or self.log.folder.exists()
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         rows = super().read(days)
         return rows.union(self.undated.read()) if days is None and self.undated.folder.exists() else rows
 
+    def read_covering(self, snapshots: DataFrame) -> DataFrame:
+        return self.read_near(raw_keys(snapshots))
+
     def load(self, raw: DataFrame) -> LoadReport:
         """Store the rows, replacing the bucket and ``dt`` pairs that they cover and no others."""
-        rows = dated(raw)
-        n_stored = self.replace_snapshots(rows, rows.select("bucket", DAY).distinct())
-        return LoadReport(n_stored, self.quarantine(undated(raw)))
+        with temporary_results():
+            sizes = Scratch(self.spark).table(raw.groupBy("bucket", "dt").count())
+            n_stored = self.replace_snapshots(dated(raw), dated(sizes))
+            strays = dict(undated(sizes).groupBy(parse_day(F.col("dt")).isNull()).sum("count").collect())
+            if strays:
+                self.undated.replace_keys(undated(raw), undated(sizes).drop("count"))
+        return LoadReport(n_stored, strays.get(True, 0), strays.get(False, 0))
 
     def quarantine(self, strays: DataFrame) -> int:
         """Store rows that have no day in place of those with the same bucket and ``dt``, and return their number."""
@@ -88,29 +98,25 @@ class RawLayer(ParquetTable, SnapshotSource):
 
     def replace_snapshots(self, rows: DataFrame, snapshots: DataFrame) -> int:
         """Make ``rows`` the only rows of the bucket and day pairs in ``snapshots``."""
-        return self.replace_keys(rows, _raw_keys(snapshots))
-
-    def read_covering(self, snapshots: DataFrame) -> DataFrame:
-        return self.read_near(_raw_keys(snapshots))
-
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The rows of new files. A rewritten folder has new files, so all its rows arrive again."""
-        reader = file_stream(self.spark, self._to_stored(self._no_rows).schema, files_per_batch)
-        # A reload may replace a file after it was listed; its successor then arrives as a new file.
-        return self._from_stored(reader.option("ignoreMissingFiles", "true").parquet(self.path))
+        return self.replace_keys(rows, raw_keys(snapshots))
 
+    def change_log(self, after: int = 0) -> DataFrame:
+        """The ``bucket`` and ``dt`` of every snapshot that a ``commit_number`` after the given one changed."""
+        folders = [(self.log.entry(number) / CHANGED_KEYS).uri for number in range(after + 1, self.log.last() + 1)]
+        if not folders:
+            return self._no_rows.select(F.lit(0).cast("bigint").alias("commit_number"), "bucket", "dt")
+        number = F.element_at(F.split("_metadata.file_path", "/"), -3).cast("bigint")
+        return self.spark.read.schema(RAW_KEY).parquet(*folders).select(number.alias("commit_number"), "bucket", "dt")
 
-class SnapshotExport(SnapshotSource):
-    """The table ``raw_snapshots`` of a data folder, where ``dt`` is an ordinary column."""
-
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
-        self._spark, self._data_dir = spark, data_dir
-
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
-        return _on_days(read_table(self._spark, self._data_dir, "raw_snapshots"), days)
+    def changes(self, files_per_batch: int | None = None) -> DataFrame:
+        return stream_changes(self.spark, [self.log.folder.uri], RAW_KEY)
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        return stream_table(self._spark, self._data_dir, "raw_snapshots", files_per_batch)
+    def _describe(self, staged: Folder, new: Sequence[str], replaced: Collection[str], keys: DataFrame | None) -> None:
+        super()._describe(staged, new, replaced, keys)
+        if keys is None:
+            moved = self._read(replaced).unionByName(self._scan([""], staged / NEW_FILES))
+            keys = moved.select("bucket", "dt").distinct()
+        keys.select("bucket", "dt").write.parquet((staged / CHANGED_KEYS).uri)
 
 
 class ChosenIndexes(SnapshotSource):
@@ -129,16 +135,16 @@ class ChosenIndexes(SnapshotSource):
     def read_covering(self, snapshots: DataFrame) -> DataFrame:
         return self._source.read_covering(snapshots).where(self.speaks_for())
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        return self._source.stream(files_per_batch).where(self.speaks_for())
+    def changes(self, files_per_batch: int | None = None) -> DataFrame:
+        return self._source.changes(files_per_batch).where(self.speaks_for())
 
 
-def _raw_keys(snapshots: DataFrame) -> DataFrame:
+def raw_keys(snapshots: DataFrame) -> DataFrame:
+    """Bucket and day pairs as the raw rows name them."""
     return snapshots.select("bucket", F.col(DAY).cast("string").alias("dt"))
 
 
-def _on_days(raw: DataFrame, days: Collection[date] | None) -> DataFrame:
-    if days is None:
-        return raw
+def on_days(days: Collection[date]) -> Column:
+    """Whether a raw row belongs to one of the days, in a form by which Spark skips folders and row groups."""
     listed = ", ".join(f"'{day.isoformat()}'" for day in days)
-    return raw.where(f"dt IN ({listed})" if days else "false")
+    return F.expr(f"dt IN ({listed})" if days else "false")

@@ -1,22 +1,25 @@
 """The input tables: a data folder holds each as ``NAME.parquet``, a file or a folder of files.
 
-A lake can serve as a data folder too: its raw layer then stands in for ``raw_snapshots``.
+A lake can serve as a data folder too: its whole history then stands in for ``raw_snapshots``.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from foliolake.functions.numbers import NumberFormat
+from foliolake.operators.cleaning import with_numbers
 from foliolake.schemas import INPUT_TABLES, RAW_COLUMNS
 from foliolake.sources.folders import Folder
+from foliolake.sources.history import History
+from foliolake.sources.snapshots import SnapshotSource, on_days
 
-RAW_LAYER = "raw"
-TYPED_HISTORY = "history"
-# Added to the raw layer's location, the place of the rows that belong in no day's folder.
-UNDATED_SUFFIX = "_undated"
+# The session setting that tells the named reports and models how numbers are written: "pt_br" or "plain".
+NUMBERS_SETTING = "spark.foliolake.numbers"
 
 # By default Spark skips a file that is a week older than the newest it has seen.
 _STREAM_OPTIONS = {"maxFileAge": "36500d"}
@@ -29,13 +32,16 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, under its declared schema."""
-    path, reader = table_path(data_dir, name), spark.read.schema(INPUT_TABLES[name])
-    if name == "raw_snapshots" and not Folder(spark, path).exists():
-        folders = (Folder(spark, f"{data_dir}/{RAW_LAYER}{suffix}") for suffix in ("", UNDATED_SUFFIX))
-        parts = [reader.parquet(folder.uri).select(*RAW_COLUMNS) for folder in folders if folder.exists()]
-        if parts:
-            return reduce(DataFrame.union, parts)
-    return reader.parquet(path)
+    if name == "raw_snapshots" and (history := _lake_history(spark, data_dir)):
+        return history.read_as_text()
+    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+
+
+def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw rows of a data folder, with their numbers read in the format that ``NUMBERS_SETTING`` names."""
+    if history := _lake_history(spark, data_dir):
+        return history.read().select(*RAW_COLUMNS)
+    return with_numbers(read_table(spark, data_dir, "raw_snapshots"), _number_format(spark))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -48,3 +54,28 @@ def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None =
     """A reader of arriving files that drops none for being late."""
     reader = spark.readStream.schema(schema).options(**_STREAM_OPTIONS)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+class SnapshotExport(SnapshotSource):
+    """The table ``raw_snapshots`` of a data folder, where ``dt`` is an ordinary column."""
+
+    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+        self._spark, self._data_dir = spark, data_dir
+
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        rows = read_table(self._spark, self._data_dir, "raw_snapshots")
+        return rows if days is None else rows.where(on_days(days))
+
+    def changes(self, files_per_batch: int | None = None) -> DataFrame:
+        return stream_table(self._spark, self._data_dir, "raw_snapshots", files_per_batch).select("bucket", "dt")
+
+
+def _lake_history(spark: SparkSession, data_dir: str) -> History | None:
+    if Folder(spark, table_path(data_dir, "raw_snapshots")).exists():
+        return None
+    history = History(spark, data_dir, _number_format(spark))
+    return history if history.exists() else None
+
+
+def _number_format(spark: SparkSession) -> NumberFormat:
+    return NumberFormat(spark.conf.get(NUMBERS_SETTING, NumberFormat.BRAZILIAN.value))

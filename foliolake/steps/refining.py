@@ -27,8 +27,7 @@ from foliolake.registry import query
 from foliolake.schemas import DAY, HOLDING, SNAPSHOT
 from foliolake.sources.lake import Lake
 from foliolake.sources.scratch import Scratch
-from foliolake.sources.snapshots import SnapshotExport
-from foliolake.sources.tables import read_table
+from foliolake.sources.tables import SnapshotExport, read_table
 
 
 @query

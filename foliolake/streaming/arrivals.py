@@ -12,12 +12,13 @@ from foliolake.functions.dates import parse_day, time_slot
 from foliolake.functions.object_keys import DAY_FOLDER_PREFIX, PARQUET_SUFFIX, day_text
 from foliolake.operators.cleaning import dated
 from foliolake.operators.joins import join_spread
+from foliolake.plans.repair import replace_raw_days
 from foliolake.registry import query
 from foliolake.schemas import DAY, SNAPSHOT
 from foliolake.sources.lake import Lake
 from foliolake.sources.parquet_table import ParquetTable
 from foliolake.sources.snapshots import SnapshotSource
-from foliolake.sources.tables import stream_table
+from foliolake.sources.tables import read_table, stream_table
 from foliolake.streaming.batches import Inbox, merge_once, start_stream
 
 # A run answers a file if it starts at most this long after the file was written.
@@ -53,10 +54,10 @@ def register_arrivals(raw: DataFrame, lake: Lake, interval: str | None = None) -
 def watch_arrivals(
     source: SnapshotSource, lake: Lake, interval: str | None = None, files_per_batch: int | None = None
 ) -> StreamingQuery:
-    """Keep the register of files for a source whose snapshots are rewritten, such as the lake's own raw layer.
+    """Keep the register of files for a source whose snapshots are rewritten, such as the lake's own history.
 
-    Rows arrive there more than once, so the stream only tells which snapshots changed. Their files are counted
-    anew, which replaces a re-sent file's figures and drops the files that a reload removed.
+    The stream only tells which snapshots changed. Their files are counted anew, which replaces a re-sent file's
+    figures and drops the files that a reload removed.
     """
 
     def handle(lake: Lake, batch: DataFrame, batch_id: int) -> None:
@@ -65,7 +66,7 @@ def watch_arrivals(
         totals = _file_totals(rows.withColumn("n_rows", F.lit(1)))
         file_register(lake).replace_keys(totals.withColumn("batch_id", F.lit(None).cast("bigint")), changed)
 
-    return start_stream(source.stream(files_per_batch).select("bucket", "dt"), lake, "watch_files", handle, interval)
+    return start_stream(source.changes(files_per_batch), lake, "watch_files", handle, interval)
 
 
 def _parquet_rows(raw: DataFrame) -> DataFrame:
@@ -104,14 +105,13 @@ def match_arrivals_to_runs(
     )
     starts = runs.select(*_REQUEST, F.col("started_at").alias("at"), "run_id")
 
+    def once_each(events: DataFrame) -> DataFrame:
+        return events.groupBy(*_REQUEST, "at", "object_key", "run_id").agg(F.max("batch_id").alias("batch_id"))
+
     def handle(lake: Lake, batch: DataFrame, batch_id: int) -> None:
-        day = parse_day(F.col("job_date"))
-        inbox = Inbox(lake, "match_inbox", _EVENTS, day)
-        inbox.add(batch, batch_id)
-        touched = lake.scratch.table(batch.select(*_REQUEST).distinct())
-        known = inbox.read(row[0] for row in touched.select(day).distinct().collect())
-        events = lake.scratch.table(join_spread(known, touched, _REQUEST, "left_semi").distinct())
-        run_matches(lake).replace_keys(match_runs(events), touched)
+        inbox = Inbox(lake, "match_inbox", _EVENTS, _REQUEST, parse_day(F.col("job_date")), once_each)
+        events = lake.scratch.table(inbox.add(batch, batch_id))
+        run_matches(lake).replace_keys(match_runs(events), events.select(*_REQUEST).distinct())
 
     return start_stream(files.unionByName(starts, allowMissingColumns=True), lake, "run_matches", handle, interval)
 
@@ -158,6 +158,17 @@ def stream_file_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_register(lake).read().drop("batch_id")
 
 
+@query
+def stream_logged_file_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a new lake's register of files from its change log, through a load and the corrections, and return it."""
+    lake = Lake.temporary(spark)
+    lake.raw.load(read_table(spark, data_dir, "raw_snapshots"))
+    watch_arrivals(lake.history, lake).awaitTermination()
+    replace_raw_days(read_table(spark, data_dir, "snapshot_redeliveries"), lake)
+    watch_arrivals(lake.history, lake).awaitTermination()
+    return file_register(lake).read().drop("batch_id")
+
+
 @query
 def stream_arrival_run_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored objects and the runs into a new lake and return every raw file with its runs."""

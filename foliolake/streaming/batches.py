@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
-from datetime import date
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +50,7 @@ def merge_once(
 
     Every merged row notes the batch that wrote it, and a replay skips the keys that bear its number.
     """
+    table.log.complete()
     stamp = {"batch_id": F.lit(batch_id).cast("bigint")}
     applied = table.read_near(changes).where(F.col("batch_id") == batch_id).select(*keys)
     pending = join_spread(changes, applied, keys, "left_anti")
@@ -58,22 +58,36 @@ def merge_once(
 
 
 class Inbox:
-    """All rows that a stream has received, filed by ``day``, for jobs that must look at earlier ones again.
+    """A stream's state: for each key, those of the rows received so far that still matter, filed by ``day``.
 
-    The batches take turns in ``slots`` folders per day, and each is compacted with the earlier ones in its
-    slot. However long a stream runs, a day has no more folders than that, and a batch rewrites one of them.
+    ``evict`` takes all rows of some keys and returns the ones that no other row has superseded, so the state grows
+    with the keys and not with the deliveries. The keys must determine the day.
     """
 
-    def __init__(self, lake: Lake, name: str, schema: str, day: Column, slots: int = 16) -> None:
-        slot = F.pmod("batch_id", F.lit(slots))
-        self._table = lake.table(name, f"{schema}, batch_id BIGINT", {"day": day, "slot": slot})
-
-    def add(self, batch: DataFrame, batch_id: int) -> None:
-        """File a batch. Its rows bear its number, so a replay replaces them."""
-        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).select(*self._table.columns)
-        earlier = self._table.read_near(rows).where(F.col("batch_id") != batch_id)
-        self._table.write_partitions(rows.unionByName(earlier))
-
-    def read(self, days: Iterable[date | None] | None = None) -> DataFrame:
-        """The rows that are filed under those days; by default all rows."""
-        return self._table.read(days).drop("batch_id")
+    def __init__(
+        self,
+        lake: Lake,
+        name: str,
+        schema: str,
+        keys: Sequence[str],
+        day: Column,
+        evict: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        self.table = lake.table_by_bucket(name, f"{schema}, batch_id BIGINT", {"day": day})
+        self._keep, self._keys, self._evict = lake.scratch.table, list(keys), evict
+
+    def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """File a batch, and return the current rows of the keys for which it brought something that is not superseded.
+
+        Rows bear the number of their batch, so a replay replaces them and returns the same.
+        """
+        table, keys, is_of_batch = self.table, self._keys, F.col("batch_id") == batch_id
+        table.log.complete()
+        arrived = self._keep(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).select(*table.columns))
+        touched = arrived.select(*keys).distinct()
+        earlier = join_spread(table.read_near(touched).where(~is_of_batch), touched, keys, "left_semi")
+        live = self._keep(self._evict(arrived.unionByName(earlier)))
+        changed = self._keep(live.where(is_of_batch).select(*keys).distinct())
+        current = join_spread(live, changed, keys, "left_semi")
+        table.replace_keys(current, changed)
+        return current.drop("batch_id")

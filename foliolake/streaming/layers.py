@@ -9,36 +9,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from foliolake.functions.dates import parse_day
-from foliolake.operators.cleaning import dated, distinct_days
+from foliolake.operators.cleaning import dated
 from foliolake.operators.joins import join_spread
 from foliolake.plans.ingest import ingest
 from foliolake.plans.refine import backfill, publish_snapshots
-from foliolake.plans.repair import apply_redeliveries
+from foliolake.plans.repair import apply_redeliveries, replace_raw_days
 from foliolake.registry import query
-from foliolake.schemas import DAY, INPUT_TABLES, RAW_ROWS, SNAPSHOT
+from foliolake.schemas import DAY, FETCH, INPUT_TABLES, RAW_ROWS, SNAPSHOT
 from foliolake.sources.lake import Lake
-from foliolake.sources.snapshots import SnapshotExport, SnapshotSource
-from foliolake.sources.tables import read_table, stream_table
+from foliolake.sources.snapshots import SnapshotSource
+from foliolake.sources.tables import SnapshotExport, read_table, stream_table
 from foliolake.streaming.batches import Inbox, start_stream
 
 
 def ingest_as_pages_land(pages: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Store a day's snapshot once all pages of its fetch have landed, in whatever order.
 
-    Pages wait in an inbox. Each batch judges anew all fetches of the buckets and days it touches.
+    Pages wait in an inbox, where a page that lands again evicts its earlier landing. Each batch judges anew all
+    fetches of the buckets and days it touches.
     """
 
     def handle(lake: Lake, batch: DataFrame, batch_id: int) -> None:
-        day = F.col("fetched_at").cast("date")
-        inbox = Inbox(lake, "page_inbox", INPUT_TABLES["portfolio_pages"], day)
-        inbox.add(batch, batch_id)
-        touched = lake.scratch.table(batch.select("bucket", day.alias(DAY)).distinct())
-        known = inbox.read(distinct_days(touched)).withColumn(DAY, day)
-        ingest(join_spread(known, touched, SNAPSHOT, "left_semi"), lake, retract=True)
+        schema = f"{INPUT_TABLES['portfolio_pages']}, {DAY} DATE"
+        inbox = Inbox(lake, "page_inbox", schema, SNAPSHOT, F.col(DAY), _latest_landings)
+        lake.raw.log.complete()
+        ingest(inbox.add(batch.withColumn(DAY, F.col("fetched_at").cast("date")), batch_id), lake, retract=True)
 
     return start_stream(pages, lake, "ingest_pages", handle, interval)
 
 
+def _latest_landings(pages: DataFrame) -> DataFrame:
+    latest = F.max_by(F.struct("*"), F.struct("page_id", "batch_id")).alias("page")
+    return pages.groupBy(*FETCH, "page_number").agg(latest).select("page.*")
+
+
 def stored_snapshots(lake: Lake) -> DataFrame:
     """Each ingested snapshot of the raw layer with its fetch time and its pages, rows and tickers."""
     snapshot = "bucket", F.col(DAY).alias("dt"), F.col("landed_at").alias("fetched_at")
@@ -60,34 +64,38 @@ def refine_on_arrival(
     files_per_batch: int | None = None,
     cascade: bool = True,
 ) -> StreamingQuery:
-    """Republish the day of every raw file that arrives, however old, and the days that look back on it.
+    """Republish every snapshot that arrives, changes or goes, however old, and the days that look back on it.
 
     The stream only tells which snapshots changed; their history is read from the same source in batch.
-    Each choice of indexes has a progress record of its own, since they may watch the same files.
+    Each choice of indexes has a progress record of its own, since they may watch the same source.
     """
 
     def handle(lake: Lake, batch: DataFrame, batch_id: int) -> None:
         publish_snapshots(raw, lake, dated(batch).select(*SNAPSHOT).distinct(), cascade)
 
     scope = hashlib.sha256(repr(sorted(raw.buckets)).encode()).hexdigest()[:16] if raw.buckets else "all"
-    arrivals = raw.stream(files_per_batch).select("bucket", "dt")
-    return start_stream(arrivals, lake, f"refine_on_arrival_{scope}", handle, interval)
+    return start_stream(raw.changes(files_per_batch), lake, f"refine_on_arrival_{scope}", handle, interval)
+
+
+def redelivery_inbox(lake: Lake) -> Inbox:
+    """The newest delivery of every snapshot that was redelivered. A newer one evicts it."""
+
+    def newest(rows: DataFrame) -> DataFrame:
+        deliveries = rows.groupBy("bucket", "dt").agg(F.max("landed_at").alias("landed_at"))
+        return join_spread(rows, deliveries, deliveries.columns, "left_semi")
+
+    return Inbox(lake, "redelivery_inbox", RAW_ROWS, ["bucket", "dt"], parse_day(F.col("dt")), newest)
 
 
 def apply_late_snapshots(redeliveries: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Apply corrected snapshots to the raw layer and the refined table as they arrive.
 
-    Deliveries are kept in an inbox, so one that is split over batches is put together again and one
-    that arrives after a newer one does not replace it. One without a bucket or a valid day is quarantined.
+    By the inbox, a delivery that is split over batches is put together again, and one that arrives after
+    a newer one changes nothing. One without a bucket or a valid day is quarantined.
     """
 
     def handle(lake: Lake, batch: DataFrame, batch_id: int) -> None:
-        day, delivered = parse_day(F.col("dt")), ["bucket", "dt"]
-        inbox = Inbox(lake, "redelivery_inbox", RAW_ROWS, day)
-        inbox.add(batch, batch_id)
-        touched = lake.scratch.table(batch.select(*delivered).distinct())
-        known = inbox.read(distinct_days(touched.withColumn(DAY, day)))
-        apply_redeliveries(join_spread(known, touched, delivered, "left_semi"), lake)
+        apply_redeliveries(redelivery_inbox(lake).add(batch, batch_id), lake)
 
     return start_stream(redeliveries, lake, "late_snapshots", handle, interval)
 
@@ -113,6 +121,17 @@ def stream_late_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the existing snapshots in a new lake, stream the corrections in and return the refined table."""
     lake = Lake.temporary(spark)
     lake.raw.load(read_table(spark, data_dir, "raw_snapshots"))
-    backfill(lake.raw, lake)
+    backfill(lake.history, lake)
     apply_late_snapshots(stream_table(spark, data_dir, "snapshot_redeliveries"), lake).awaitTermination()
     return lake.refined.read()
+
+
+@query
+def stream_refine_logged_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow a new lake's change log through a load and, after a restart, the corrections; return the refined table."""
+    lake = Lake.temporary(spark)
+    lake.raw.load(read_table(spark, data_dir, "raw_snapshots"))
+    refine_on_arrival(lake.history, lake).awaitTermination()
+    replace_raw_days(read_table(spark, data_dir, "snapshot_redeliveries"), lake)
+    refine_on_arrival(lake.history, lake).awaitTermination()
+    return lake.refined.read()

@@ -49,15 +49,15 @@ def track_latest_metrics(raw: DataFrame, lake: Lake, interval: str | None = None
 def watch_latest_metrics(
     source: SnapshotSource, lake: Lake, interval: str | None = None, files_per_batch: int | None = None
 ) -> StreamingQuery:
-    """Keep the latest metrics for a source whose snapshots are rewritten, such as the lake's own raw layer.
+    """Keep the latest metrics for a source whose snapshots are rewritten, such as the lake's own history.
 
-    Rows arrive there more than once, so the stream only tells which snapshots changed. The holdings that are
-    or were in them are computed anew from their lookback. Only one that a correction took out of its latest
-    day needs its index's earlier history, to find the day before.
+    The stream only tells which snapshots changed. The holdings that are or were in them are computed anew from
+    their lookback. Only one that a correction took out of its latest day needs its index's earlier history.
     """
 
     def handle(lake: Lake, batch: DataFrame, batch_id: int) -> None:
         table, days, keep = latest_metrics(lake), lake.rules.lookback_days, lake.scratch.table
+        table.log.complete()
         changed = keep(dated(batch).select(*SNAPSHOT).distinct())
         present = join_spread(_weights(source.read_covering(changed), lake), changed, SNAPSHOT, "left_semi")
         present = keep(present.groupBy(*HOLDING).agg(F.max(DAY).alias(DAY)))
@@ -77,7 +77,7 @@ def watch_latest_metrics(
         metrics = _current_window(_daily(rows), days)
         table.replace_keys(metrics.withColumn("batch_id", F.lit(None).cast("bigint")), affected)
 
-    return start_stream(source.stream(files_per_batch).select("bucket", "dt"), lake, "watch_metrics", handle, interval)
+    return start_stream(source.changes(files_per_batch), lake, "watch_metrics", handle, interval)
 
 
 def _weights(raw: DataFrame, lake: Lake) -> DataFrame:

@@ -21,7 +21,7 @@ from foliolake.sources.notifications import (
 )
 from foliolake.sources.parquet_table import ParquetTable
 from foliolake.sources.tables import stream_table
-from foliolake.streaming.batches import Inbox, merge_once, start_stream
+from foliolake.streaming.batches import merge_once, start_stream
 
 # A request that follows the one before within this time belongs to the same burst.
 BURST_GAP = timedelta(minutes=10)
@@ -41,10 +41,10 @@ def file_requests(lake: Lake) -> ParquetTable:
     return lake.table("file_requests", schema, {"day": parse_day(F.col("job_date"))})
 
 
-def set_aside(lake: Lake) -> Inbox:
+def set_aside(lake: Lake) -> ParquetTable:
     """The malformed payloads and broken records that the request stream passed over."""
     schema = "delivery_id BIGINT, received_at TIMESTAMP_NTZ, record_index INT, verdict STRING"
-    return Inbox(lake, "set_aside_records", schema, F.trunc(F.col("received_at").cast("date"), "month"))
+    return lake.table("set_aside_records", schema, {"month": F.trunc(F.col("received_at").cast("date"), "month")})
 
 
 def deduplicate_requests(notifications: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
@@ -52,7 +52,8 @@ def deduplicate_requests(notifications: DataFrame, lake: Lake, interval: str | N
 
     def handle(lake: Lake, batch: DataFrame, batch_id: int) -> None:
         routed = lake.scratch.table(batch)
-        set_aside(lake).add(unusable_records(routed), batch_id)
+        unusable = unusable_records(routed)
+        set_aside(lake).replace_keys(unusable, unusable.select("delivery_id", "received_at"))
         notices = accepted_requests(routed).withColumns(
             {"first_received_at": F.col("received_at"), "n_notices": F.lit(1)}
         )

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 from urllib.parse import unquote, urlparse
@@ -25,6 +26,8 @@ _ARROW_TYPES = {
     "DATE": pa.date32(),
     "TIMESTAMP_NTZ": pa.timestamp("us"),
 }
+# A file size at which a file holds two rows.
+TINY_FILES = 64
 
 
 def at(text: str) -> datetime:
@@ -125,9 +128,32 @@ def local_path(uri: str) -> Path:
 
 
 def data_files(uri: str) -> set[str]:
-    """The Parquet files under a location. Spark gives every file that it writes a new name."""
+    """The Parquet files that a reader finds under a location. Spark gives every file that it writes a new name."""
     root = local_path(uri)
-    return {str(file.relative_to(root)) for file in root.rglob("*.parquet")}
+    files = (file.relative_to(root) for file in root.rglob("*.parquet"))
+    return {str(file) for file in files if not any(name.startswith("_") for name in file.parts)}
+
+
+def buckets_by_file(uri: str) -> dict[str, list[str]]:
+    """The bucket of every row, in their order, for each of those files."""
+    return {file: pq.ParquetFile(local_path(uri) / file).read()["bucket"].to_pylist() for file in data_files(uri)}
+
+
+def write_day(folder: Path, day, weight_type, quantity_type, rows, bucket=None, name="a.parquet") -> None:
+    """Another tool's file of ticker, weight and quantity, with a bucket column only if one is given."""
+    schema = f"codigo STRING, participacao {weight_type}, qtd_teorica {quantity_type}, acao STRING, tipo STRING"
+    table = arrow_table(f"{schema}, bucket STRING", [(*row, "ACME", "ON", bucket) for row in rows])
+    (folder / f"dt={day}").mkdir(parents=True, exist_ok=True)
+    pq.write_table(table if bucket else table.drop_columns("bucket"), folder / f"dt={day}" / name)
+
+
+@contextmanager
+def counting_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """Once the block has ended, the list holds the ids of the Spark jobs that it ran."""
+    scheduler, jobs = spark.sparkContext._jsc.sc().dagScheduler(), []
+    first = scheduler.numTotalJobs()
+    yield jobs
+    jobs += range(first, scheduler.numTotalJobs())
 
 
 def rewritten_folders(before: set[str], after: set[str]) -> list[str]:

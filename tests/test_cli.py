@@ -10,7 +10,20 @@ import pytest
 
 from foliolake import cli
 from foliolake.sources.scratch import shared_folder
-from tests.builders import arrow_table, june, load, local_path, notification, page, raw, record, run, write_table
+from tests.builders import (
+    arrow_table,
+    data_files,
+    june,
+    load,
+    local_path,
+    notification,
+    page,
+    raw,
+    record,
+    run,
+    write_day,
+    write_table,
+)
 
 
 @pytest.fixture
@@ -116,9 +129,25 @@ def test_a_named_query_prints_its_rows_and_leaves_nothing_behind(spark, odd_data
 
 def test_a_named_query_takes_options_and_reads_a_lake(spark, new_lake, monkeypatch, tmp_path):
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
-    lake, output = load(new_lake(shards=2), [raw(3, "007"), raw(12, "B")]), tmp_path / "answer"
+    lake, output = load(new_lake(), [raw(3, "007"), raw(12, "B")]), tmp_path / "answer"
     query = ["query", "lookback_filter", "--data", lake.root]
     cli.main([*query, "--param", "day=2024-06-05", "--output", str(output)])
     assert [tuple(row.values()) for row in pq.read_table(output).to_pylist()] == [(*raw(3, "007"), june(3))]
     with pytest.raises(SystemExit, match="no option date; it has: day"):
         cli.main([*query, "--param", "date=2024-06-05"])
+
+
+def test_an_installation_is_taken_over_and_continued(command, tmp_path, capsys):
+    write_day(tmp_path / "alpha/raw", june(11), "STRING", "STRING", [("A", "1,0", "10")])
+    write_day(tmp_path / "old", june(10), "STRING", "STRING", [("A", "2.5", "10")])
+    write_table(tmp_path, "portfolio_pages", [page(1, 1, [record("A", "4,0")])])
+    root = ["--root", f"alpha={tmp_path / 'alpha'}", "--root-tables", f"cli_{uuid.uuid4().hex}"]
+    command("import-history", "--source", f"plain:alpha={tmp_path / 'old'}")
+    command("take-over", *root)
+    command("daily-load", "--pages", tmp_path / "portfolio_pages.parquet", *root)
+    for job in ("recover", "verify", "validate", "files", "changes"):
+        command(job)
+    assert "|1            |alpha |2024-06-12|" in capsys.readouterr().out
+    assert answer(command, tmp_path, "SELECT media_movel_part_7d FROM refined") == [(1.75,), (2.5,), (2.5,)]
+    folders = {file.rpartition("/")[0] for file in data_files(str(tmp_path / "alpha/refined"))}
+    assert folders == {"data_pregao=2024-06-11/ticker=A", "data_pregao=2024-06-12/ticker=A"}

@@ -3,7 +3,8 @@
 import pytest
 
 from foliolake.analytics.corporate_actions import flagged_periods, in_current_shares, splits
-from foliolake.analytics.panel import daily_quantities, read_raw
+from foliolake.analytics.panel import daily_quantities
+from foliolake.sources.tables import read_raw
 from tests.builders import june, rows_of
 
 

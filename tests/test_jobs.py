@@ -20,8 +20,10 @@ from foliolake.plans.requests import (
     unserved_requests,
 )
 from foliolake.plans.serve import run_sql
-from foliolake.sources.snapshots import ChosenIndexes, SnapshotExport
+from foliolake.sources.snapshots import ChosenIndexes
+from foliolake.sources.tables import SnapshotExport
 from tests.builders import (
+    TINY_FILES,
     data_files,
     event,
     frame,
@@ -38,7 +40,7 @@ from tests.comparing import assert_same_table, evaluate_definition
 from tests.odd_tables import odd_tables
 
 
-@pytest.fixture(params=[{"shards": 1}, {}, {"by_ticker": True}], ids=["by day", "sharded", "by ticker"])
+@pytest.fixture(params=[{}, {"file_bytes": TINY_FILES}, {"by_ticker": True}], ids=["by day", "tiny files", "by ticker"])
 def any_lake(request, new_lake):
     return new_lake(**request.param)
 
@@ -237,7 +239,7 @@ def test_validation_loses_no_row(spark, lake):
 
 
 def test_constituent_tables_do_not_depend_on_how_rows_are_loaded(spark, new_lake, odd_data):
-    lake, rows = new_lake(shards=3), odd_tables()["raw_snapshots"]
+    lake, rows = new_lake(file_bytes=1000), odd_tables()["raw_snapshots"]
     random.Random(1).shuffle(rows)
     for piece in (rows[:1000], rows[1000:1040], rows[:1000], rows[1040:]):
         merge_states(frame(spark, "raw_snapshots", piece), lake)

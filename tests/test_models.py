@@ -8,11 +8,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from foliolake.analytics.panel import holdings, read_raw, read_weights
+from foliolake.analytics.panel import holdings, read_weights
 from foliolake.models.exits import estimate_exit_risk, month_end_cases
 from foliolake.models.factors import fit_factors
 from foliolake.models.profiles import risk_profiles
 from foliolake.models.volatility import forecast_volatility, weekly_cases
+from foliolake.sources.tables import read_raw
 from tests.builders import frame, load, raw, rows_of
 
 WEIGHTS = "bucket STRING, data_pregao DATE, ticker STRING, weight DOUBLE"

@@ -4,18 +4,17 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from foliolake.functions.numbers import NumberFormat
 from foliolake.operators.refining import Rules
 from foliolake.plans.ingest import failed_fetches
 from foliolake.plans.refine import backfill
 from foliolake.sources.foreign import IndexFolders
-from foliolake.sources.snapshots import ChosenIndexes, SnapshotExport
-from foliolake.sources.tables import read_table, stream_table
+from foliolake.sources.snapshots import ChosenIndexes
+from foliolake.sources.tables import SnapshotExport, read_table, stream_table
 from foliolake.streaming import arrivals, layers, metrics, notices
-from foliolake.streaming.batches import Inbox
 from tests.builders import (
+    TINY_FILES,
     arrow_table,
     data_files,
     frame,
@@ -78,7 +77,8 @@ def forget_last_commit(lake):
 @pytest.mark.parametrize("name", STREAMS)
 def test_split_input_restarts_and_a_replay(spark, new_lake, odd_data, tmp_path, name):
     tables, start, result = STREAMS[name]
-    lake, landing, rng = new_lake(shards=2 if "metrics" in name else 1), tmp_path / "landing", random.Random(name)
+    lake = new_lake(file_bytes=1000) if "metrics" in name else new_lake()
+    landing, rng = tmp_path / "landing", random.Random(name)
     if name == "stream_late_snapshots":
         lake.raw.load(read_table(spark, odd_data, "raw_snapshots"))
         backfill(lake.raw, lake)
@@ -128,9 +128,8 @@ def test_a_late_delivery_without_a_valid_day_is_quarantined_and_the_newest_wins(
     assert rows_of(lake.refined.read(), "ticker") == [("GOOD",)]
 
 
-@pytest.mark.parametrize("shards", [1, 2])
-def test_the_lakes_own_raw_layer_can_be_watched(spark, new_lake, shards):
-    lake = load(new_lake(shards=shards), [raw(day, "A", "1") for day in (3, 4, 10, 11)])
+def test_the_lakes_own_raw_layer_can_be_watched(spark, lake):
+    load(lake, [raw(day, "A", "1") for day in (3, 4, 10, 11)])
     consume(layers.refine_on_arrival(lake.raw, lake))
     before = data_files(lake.refined.path)
     consume(layers.refine_on_arrival(load(lake, [raw(4, "A", "3")]).raw, lake))
@@ -140,9 +139,7 @@ def test_the_lakes_own_raw_layer_can_be_watched(spark, new_lake, shards):
     ]
 
 
-def test_watching_the_raw_layer_counts_no_rewritten_row_twice(new_lake):
-    lake = new_lake(shards=1)
-
+def test_watching_the_raw_layer_counts_no_rewritten_row_twice(lake):
     def after(*rows):
         load(lake, rows)
         consume(arrivals.watch_arrivals(lake.raw, lake))
@@ -168,8 +165,8 @@ def test_watching_the_raw_layer_counts_no_rewritten_row_twice(new_lake):
     assert {n_rows for *_, n_rows in files} == {1} and [mean for *_, mean in latest] == [3.0, 7.0, 8.0]
 
 
-def test_a_batch_follows_the_lakes_rules_and_rewrites_only_its_shard(spark, new_lake, tmp_path):
-    lake = new_lake(rules=Rules(NumberFormat.PLAIN, lookback_days=2))
+def test_a_batch_follows_the_lakes_rules_and_rewrites_only_its_file(spark, new_lake, tmp_path):
+    lake = new_lake(rules=Rules(NumberFormat.PLAIN, lookback_days=2), file_bytes=TINY_FILES)
 
     def land(rows):
         write_table(tmp_path, "raw_snapshots", rows)
@@ -229,16 +226,21 @@ def test_a_stream_with_an_interval_keeps_running(spark, lake, tmp_path):
     assert rows_of(arrivals.file_register(lake).read(), "n_rows", "days_late") == [(2, 18)]
 
 
-def test_an_inbox_compacts_its_batches_and_takes_a_replay_once(spark, lake):
-    schema = "arrived DATE, n INT"
-    inbox = Inbox(lake, "inbox", schema, F.col("arrived"), slots=2)
-    for batch_id in (0, 1, 2, 3, 3):
-        inbox.add(frame(spark, schema, [(june(12), batch_id), (june(12), batch_id), (None, batch_id)]), batch_id)
-    before = data_files(f"{lake.root}/inbox")
-    inbox.add(frame(spark, schema, [(june(12), 4)]), 4)
-    inbox.add(frame(spark, schema, []), 5)
-    after = data_files(f"{lake.root}/inbox")
-    assert rows_of(inbox.read([june(12)]), "n") == [(n,) for n in (0, 0, 1, 1, 2, 2, 3, 3, 4)]
-    assert rows_of(inbox.read([None]), "n") == [(n,) for n in range(4)]
-    assert len(after) == 4
-    assert [file.rpartition("/")[0] for file in before - after] == ["day=2024-06-12/slot=0"]
+def test_the_inbox_keeps_one_delivery_per_snapshot_and_takes_a_replay_once(spark, lake):
+    inbox = layers.redelivery_inbox(lake)
+
+    def add(batch_id, *rows):
+        return [ticker for ticker, in rows_of(inbox.add(frame(spark, "raw_snapshots", rows), batch_id), "codigo")]
+
+    def delivery(day_of_july, *tickers):
+        return [raw(12, ticker, landed=f"2024-07-0{day_of_july}") for ticker in tickers]
+
+    assert add(0, raw(11, "OTHER"), *delivery(1, "A", "A")) == ["A", "A", "OTHER"]
+    for number in (2, 3):
+        assert add(number, *delivery(number, "B", "B")) == ["B", "B"]
+        assert inbox.table.read().count() == 3 and len(data_files(inbox.table.path)) == 2
+    for _ in range(2):
+        assert add(4, *delivery(3, "REST")) == ["B", "B", "REST"]
+    before = data_files(inbox.table.path)
+    assert add(5, *delivery(2, "OUTDATED")) == add(6) == []
+    assert data_files(inbox.table.path) == before
