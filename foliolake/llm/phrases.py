@@ -73,14 +73,13 @@ def count_phrases(
     shards = texts.mapInArrow(_tokenise, "lang string, words array<string>, counts array<long>, codes binary")
     shards = tokenised.table(shards.withColumn("shard", F.monotonically_increasing_id()))
 
-    words = shards.select("shard", "lang", F.posexplode(F.arrays_zip("words", "counts")))
-    words = words.select("shard", "lang", "pos", "col.*").toDF("of_shard", "lang", "code", "word", "count")
+    words = shards.select("lang", F.inline(F.arrays_zip("words", "counts"))).toDF("lang", "word", "count")
     n_words = F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda total, count: total + count))
     totals = numbered.table(shards.groupBy("lang").agg(n_words.alias("n")))
     frequent = words.groupBy("lang", "word").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
     vocabulary = numbered.table(frequent.withColumn("number", F.monotonically_increasing_id() + 1))
 
-    known = tokenised.table(words.join(vocabulary, ["lang", "word"]).select("of_shard", "code", "number"))
+    known = tokenised.table(_looked_up(shards, vocabulary, suffixes_per_route))
     stride = max(1, suffixes_per_route // _SAMPLES_PER_ROUTE)
     by_shard = shards.select("shard", "codes").groupBy("shard").cogroup(known.groupBy("of_shard"))
     schema = "numbers binary, codes binary, n_suffixes long, sample array<long>"
@@ -156,13 +155,55 @@ def _tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 )
 
 
+def _looked_up(shards: DataFrame, vocabulary: DataFrame, words_per_task: int) -> DataFrame:
+    """For each shard, in parcels, the ``frequent`` ones among its codes and their ``numbers`` in the vocabulary.
+
+    The vocabulary is cut by hash into sections that fit a task, and so is each shard's list of words. A section
+    is copied once for every so many shards, which spreads even a word that all shards have.
+    """
+    n_sections = max(1, math.ceil(4 * vocabulary.count() / words_per_task))
+    n_listed = shards.agg(F.sum(F.size("counts"))).first()[0] or 1
+    n_copies = math.ceil(n_listed / words_per_task / n_sections)
+
+    def section_of(word: Column) -> Column:
+        return F.pmod(F.xxhash64(word), F.lit(n_sections))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+            sections = shard["sections"].flatten().to_numpy()
+            codes = np.argsort(sections, kind="stable").astype(np.int32)
+            present, sizes = np.unique(sections, return_counts=True)
+            lists = {"codes": codes, "words": shard["words"].flatten().take(codes)}
+            yield pa.record_batch(
+                {name: pa.repeat(shard[name][0], len(present)) for name in ("shard", "lang")}
+                | {"section": present}
+                | {name: list_rows(values, bounds_of(sizes)) for name, values in lists.items()}
+            )
+
+    def look_up(asked: pa.Table, section: pa.Table) -> pa.Table:
+        places = pc.index_in(pc.list_flatten(asked["words"]), section["word"].combine_chunks()).combine_chunks()
+        found = np.flatnonzero(places.is_valid())
+        bounds = np.searchsorted(found, bounds_of(pc.list_value_length(asked["words"]).to_numpy()))
+        codes, numbers = pc.list_flatten(asked["codes"]).take(found), section["number"].take(places.drop_null())
+        lists = {"frequent": codes.combine_chunks(), "numbers": numbers.combine_chunks()}
+        return pa.table({"of_shard": asked["shard"], **{name: list_rows(each, bounds) for name, each in lists.items()}})
+
+    listed = shards.select("shard", "lang", "words", F.transform("words", section_of).alias("sections"))
+    parcels = listed.mapInArrow(cut, "shard long, lang string, section long, codes array<int>, words array<string>")
+    parcels = parcels.withColumn("copy", F.pmod(F.hash("shard"), F.lit(n_copies)))
+    copy = F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1)))
+    sections = vocabulary.drop("count").withColumn("section", section_of(F.col("word"))).withColumn("copy", copy)
+    meeting = parcels.groupBy("lang", "section", "copy").cogroup(sections.groupBy("lang", "section", "copy"))
+    return meeting.applyInArrow(look_up, "of_shard long, frequent array<int>, numbers array<long>")
+
+
 def _renumbered(shard: pa.Table, known: pa.Table, max_words: int, stride: int) -> pa.Table:
     """A shard with its frequent words under their numbers, less those that stand alone, and a sample of its phrases."""
     codes = np.frombuffer(shard["codes"][0].as_buffer(), np.int32)
-    known = known.sort_by("code")
+    frequent, numbers = (pc.list_flatten(known[name]).to_numpy() for name in ("frequent", "numbers"))
     new_codes = np.zeros(codes.max() + 1, np.int32)
-    new_codes[known["code"].to_numpy()] = np.arange(1, len(known) + 1)
-    codes, numbers = new_codes[codes], np.append(END, known["number"].to_numpy())
+    new_codes[frequent] = np.arange(1, len(frequent) + 1)
+    codes, numbers = new_codes[codes], np.append(END, numbers)
     opens_pair = np.append((codes[:-1] > 0) & (codes[1:] > 0), False)
     in_pair = opens_pair | np.roll(opens_pair, 1)
     codes = np.where(in_pair, codes, 0)[in_pair | np.roll(in_pair, 1)]
