@@ -17,5 +17,5 @@ def join_spread(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     derived keys and so meets both. The result has the left columns, then the right ones less the keys.
     """
     aliases = {key: f"_right_{key}" for key in keys}
-    same_keys = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    same_keys = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
     return left.join(right.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())

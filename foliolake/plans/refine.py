@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliolake.functions.dates import parse_day, with_lookback
-from foliolake.operators.cleaning import dated, distinct_days
+from foliolake.operators.cleaning import between_days, dated, distinct_days
+from foliolake.operators.joins import join_spread
 from foliolake.operators.refining import dependent_snapshots, lookback_snapshots, refine_range, refine_snapshots
 from foliolake.registry import query
 from foliolake.schemas import DAY, SNAPSHOT, SUCCEEDED
 from foliolake.sources.lake import Lake
-from foliolake.sources.snapshots import SnapshotSource
+from foliolake.sources.snapshots import SnapshotSource, snapshot_sizes
 from foliolake.sources.tables import SnapshotExport
 
 log = logging.getLogger(__name__)
@@ -56,8 +57,8 @@ def publish_day(raw: SnapshotSource, lake: Lake, day: date, job_name: str, repla
     """
     started = time.monotonic()
     history = raw.read(with_lookback([day], lake.rules.lookback_days))
-    rows = refine_range(history, day, day, lake.rules)
-    output_rows = _replace_everything(raw, lake, rows) if replace_table else _replace_days(raw, lake, rows, [day])
+    rows, like = refine_range(history, day, day, lake.rules), dated(between_days(history, day, day))
+    output_rows = _replace_days(raw, lake, rows, like, None if replace_table else [day])
     summary = RunSummary(
         job_name,
         SUCCEEDED,
@@ -86,7 +87,7 @@ def publish_snapshots(raw: SnapshotSource, lake: Lake, snapshots: DataFrame, cas
     pairs, days = snapshots.select(*SNAPSHOT).where(raw.speaks_for()), lake.rules.lookback_days
     lookbacks = lake.scratch.table(lookback_snapshots(dependent_snapshots(pairs, days) if cascade else pairs, days))
     history, wanted = raw.read_covering(lookbacks), lookbacks.where("wanted").drop("wanted")
-    lake.refined.replace_snapshots(refine_snapshots(history, lookbacks, lake.rules), wanted)
+    lake.refined.replace_snapshots(refine_snapshots(history, lookbacks, lake.rules), wanted, _own(history, wanted))
     return wanted
 
 
@@ -106,11 +107,13 @@ def backfill(raw: SnapshotSource, lake: Lake, first: date | None = None, last: d
         return day is not None and (first or date.min) <= day <= (last or date.max)
 
     everything = raw.read()
-    by_folder = everything.groupBy("dt").count()
-    rows_per_day = dict(by_folder.groupBy(parse_day(F.col("dt"))).sum("count").collect())
+    is_due = parse_day(F.col("dt")).between(str(first or date.min), str(last or date.max))
+    sizes = lake.scratch.table(snapshot_sizes(everything.where(F.coalesce(is_due, F.lit(True)))))
+    rows_per_day = dict(sizes.groupBy(parse_day(F.col("dt"))).sum("n_rows").collect())
     days = [day for day in rows_per_day if in_range(day)]
     published = [day for day in lake.refined.days() if in_range(day)]
-    output_rows = _replace_days(raw, lake, refine_range(everything, first, last, lake.rules), {*days, *published})
+    rows, like = refine_range(everything, first, last, lake.rules), dated(sizes)
+    output_rows = _replace_days(raw, lake, rows, like, {*days, *published})
 
     summary = BackfillSummary(len(days), output_rows, rows_per_day.get(None, 0))
     log.info("%s", summary)
@@ -121,24 +124,26 @@ def publish_latest_only(raw: SnapshotSource, lake: Lake) -> None:
     """Make each index's newest day the whole refined table, dropping everything published before."""
     latest = dated(raw.read()).groupBy("bucket").agg(F.max(DAY).alias(DAY))
     lookbacks = lake.scratch.table(lookback_snapshots(latest, lake.rules.lookback_days))
-    _replace_everything(raw, lake, refine_snapshots(raw.read_covering(lookbacks), lookbacks, lake.rules))
+    history, wanted = raw.read_covering(lookbacks), lookbacks.where("wanted")
+    _replace_days(raw, lake, refine_snapshots(history, lookbacks, lake.rules), _own(history, wanted), None)
 
 
-def _replace_days(raw: SnapshotSource, lake: Lake, rows: DataFrame, days: Collection[date]) -> int:
-    """Make ``rows`` all that the source's indexes have published for those days; return how many were written."""
-    if not raw.buckets:
-        return lake.refined.replace_partitions(rows, days)
-    buckets = lake.spark.range(1).select(F.explode(F.lit(list(raw.buckets))).alias("bucket"))
-    all_days = F.from_json(F.lit(json.dumps(list(map(str, days)))), "array<date>")
-    return lake.refined.replace_snapshots(rows, buckets.withColumn(DAY, F.explode(all_days)))
+def _own(history: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The raw rows of those bucket and day pairs. Each gives one refined row, so they tell what will be written."""
+    return join_spread(dated(history), snapshots, SNAPSHOT, "left_semi")
 
 
-def _replace_everything(raw: SnapshotSource, lake: Lake, rows: DataFrame) -> int:
-    """Make ``rows`` all that the source's indexes have published; return how many were written."""
+def _replace_days(
+    raw: SnapshotSource, lake: Lake, rows: DataFrame, like: DataFrame, days: Collection[date] | None
+) -> int:
+    """Make ``rows`` all that the source's indexes have published for those days, or at all; return their number."""
+    table = lake.refined
     if not raw.buckets:
-        return lake.refined.overwrite(rows)
-    rows = lake.scratch.table(rows)
-    return _replace_days(raw, lake, rows, {*distinct_days(rows), *lake.refined.days()})
+        return table.overwrite(rows, like) if days is None else table.replace_partitions(rows, days, like)
+    days = {*distinct_days(like), *table.days()} if days is None else days
+    buckets = lake.spark.range(1).select(F.explode(F.lit(list(raw.buckets))).alias("bucket"))
+    all_days = F.from_json(F.lit(json.dumps(list(map(str, days)))), "array<date>")
+    return table.replace_snapshots(rows, buckets.withColumn(DAY, F.explode(all_days)), like)
 
 
 @query

@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A stream that is to consume what has arrived goes on after replaying a batch, whatever its source.
     "spark.sql.streaming.triggerAvailableNowWrapper.enabled": "true",
+    # Parquet pages carry their own checksums, and a checksum file beside each local file doubles the cost of a write.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

@@ -9,29 +9,29 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliolake.sources.commits import NEW_FILES, folder_of
+from foliolake.sources.file_cuts import VALUE_BYTES, deal_to_files, with_sizes
 from foliolake.sources.folders import Folder
-from foliolake.sources.parquet_table import ParquetTable, Partition, partition_of
+from foliolake.sources.parquet_table import ParquetTable, partition_of
 
-# What one file's rows weigh in the shuffle before it. As Parquet they take a half to a quarter of that.
-FILE_BYTES = 256 << 20
+# What one file's rows weigh before compression. As Parquet they take a third to a tenth of that.
+FILE_BYTES = 512 << 20
 
 _MANIFEST = "manifest"
 _ENTRIES = (
     "file STRING, partition ARRAY<STRING>, first_bucket STRING, last_bucket STRING, n_rows BIGINT, n_bytes BIGINT"
 )
-# Rows that shuffle to less, as copies do, count as this much.
-_LEAST_ROW_BYTES = 32
 _SMALL_FILES_PER_FOLDER = 4
 
 
 class ClusteredTable(ParquetTable):
-    """Rows with a ``bucket``, in files of at most about ``file_bytes``. The size may change from write to write."""
+    """Rows with a ``bucket``, in files of about ``file_bytes``. The size may change from write to write."""
 
     def __init__(
         self,
@@ -41,34 +41,25 @@ class ClusteredTable(ParquetTable):
         partition_by: Mapping[str, Column] | None = None,
         file_bytes: int = FILE_BYTES,
     ) -> None:
-        if file_bytes < _LEAST_ROW_BYTES:
-            raise ValueError(f"A file of {file_bytes} bytes has no room for a row")
+        if file_bytes < 1:
+            raise ValueError(f"The size of a file must be positive, not {file_bytes}")
         super().__init__(spark, path, schema, partition_by)
-        self._file_bytes, self._file_rows = file_bytes, file_bytes // _LEAST_ROW_BYTES
+        self._file_bytes = file_bytes
 
     def manifest(self) -> DataFrame:
         """One row per file that this table wrote and still has, with its range of buckets, its rows and its bytes."""
         stored = self.log.entry(self.log.last()) / _MANIFEST
         return self.spark.read.schema(_ENTRIES).parquet(*[stored.uri] if stored.exists() else [])
 
-    def _dealt(self, stored: DataFrame) -> DataFrame:
-        # A hot bucket is split between the tasks that its rows come from, which a second attempt does not change.
-        sourced = stored.withColumn("_task", F.spark_partition_id())
-        return sourced.repartitionByRange(*self.levels, "bucket", "_task").drop("_task")
+    def _dealt(self, stored: DataFrame, parts: Sequence[DataFrame]) -> DataFrame:
+        sized = [part if "n_bytes" in part.columns else with_sizes(part) for part in parts]
+        levels = [value.alias(level) for level, value in self._partition_by.items()]
+        sizes = reduce(DataFrame.union, [part.select(*levels, "bucket", "n_bytes") for part in sized])
+        return deal_to_files(stored, sizes, self.levels, self._file_bytes)
 
     def _ordered(self, stored: DataFrame) -> DataFrame:
         return stored.sortWithinPartitions(*self.levels, "bucket")
 
-    def _write_settings(self, n_folders: int) -> dict[str, str]:
-        # Adaptive execution joins neighbouring ranges up to the size of a file. It may stop short of that to keep
-        # all cores busy only where this at most doubles the number of files.
-        has_folder_per_core = n_folders >= self.spark.sparkContext.defaultParallelism
-        return super()._write_settings(n_folders) | {
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(self._file_bytes),
-            "spark.sql.adaptive.coalescePartitions.parallelismFirst": str(has_folder_per_core).lower(),
-            "spark.sql.files.maxRecordsPerFile": str(self._file_rows),
-        }
-
     def _describe(self, staged: Folder, new: Sequence[str], replaced: Collection[str], keys: DataFrame | None) -> None:
         entries = self.manifest()
         if replaced:
@@ -83,11 +74,11 @@ class ClusteredTable(ParquetTable):
             entries = entries.union(described)
         entries.coalesce(self.spark.sparkContext.defaultParallelism).write.parquet((staged / _MANIFEST).uri)
 
-    def _files_near(self, keys: DataFrame, partitions: set[Partition]) -> list[str]:
-        return self._in_range(super()._files_near(keys, partitions), keys)
+    def _files_near(self, keys: DataFrame) -> list[str]:
+        return self._in_range(super()._files_near(keys), keys)
 
-    def _files_to_rewrite(self, keys: DataFrame, partitions: set[Partition]) -> list[str]:
-        listed = super()._files_near(keys, partitions)
+    def _files_to_rewrite(self, keys: DataFrame) -> list[str]:
+        listed = super()._files_near(keys)
         holding = self._files_holding(keys, self._in_range(listed, keys))
         corrected = set(map(folder_of, holding))
         return holding + self._due_for_merging([file for file in listed if folder_of(file) not in corrected])
@@ -106,7 +97,8 @@ class ClusteredTable(ParquetTable):
         """New buckets come in files of their own. Once a folder has a few such small ones, they are rewritten too."""
         if not (crowded := _crowded(files, _SMALL_FILES_PER_FOLDER)):
             return []
-        small = self._entries(crowded).where(8 * F.col("n_rows") < self._file_rows).select("file")
+        few_rows = self._file_bytes / (VALUE_BYTES * len(self.columns)) / 8
+        small = self._entries(crowded).where(F.col("n_rows") < few_rows).select("file")
         return _crowded([row["file"] for row in small.collect()], _SMALL_FILES_PER_FOLDER)
 
     def _entries(self, files: list[str]) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from foliolake.operators.joins import join_spread
 from foliolake.session import scoped_settings
-from foliolake.sources.commits import NEW_FILES, CommitLog, Swap, folder_of, plan_swap
+from foliolake.sources.commits import NEW_FILES, CommitLog, Swap, plan_swap
+from foliolake.sources.file_cuts import exact_columns
 from foliolake.sources.folders import Folder, literal_path
 
 # The folder name that Spark gives to a null partition value.
@@ -27,6 +28,7 @@ _POSITION_BITS = 33
 
 # An innermost folder, as the text of its value at each level.
 Partition = tuple[str, ...]
+Transform = Callable[[DataFrame], DataFrame]
 
 
 def file_settings(spark: SparkSession) -> dict[str, str]:
@@ -61,7 +63,9 @@ def by_folder(rows: DataFrame, levels: Sequence[str]) -> DataFrame:
     """
     if not levels:
         return rows.hint("rebalance")
-    ordered = rows.withColumn("_order", F.xxhash64(*rows.columns)).sortWithinPartitions(*levels, "_order")
+    exact = exact_columns(rows)
+    inexact = [name for name in rows.columns if name not in exact]
+    ordered = rows.withColumn("_order", F.xxhash64(*exact)).sortWithinPartitions(*levels, "_order", *inexact)
     position = F.monotonically_increasing_id().bitwiseAND((1 << _POSITION_BITS) - 1)
     salted = ordered.drop("_order").withColumn("_salt", F.floor(position / _ROWS_PER_SALT))
     return salted.hint("rebalance", *levels, "_salt").drop("_salt")
@@ -73,7 +77,9 @@ class ParquetTable:
     ``partition_by`` maps each folder level to its value, which is computed from the row. A level that
     is not in the schema is bookkeeping that readers never see. A change by key rewrites the keys' folders.
 
-    The methods that take rows return how many of them were written, as counted during the write.
+    The methods that take rows return how many of them were written, as counted during the write. A table that
+    sizes its files looks at the rows first, unless it is given ``like``: rows that are cheaper to compute and have
+    the same keys, with about the same text or with their ``n_bytes``.
     """
 
     def __init__(
@@ -101,31 +107,31 @@ class ParquetTable:
     def read_near(self, keys: DataFrame) -> DataFrame:
         """All rows of the files that can hold rows with these keys."""
         self.log.await_complete()
-        return self._read(self._files_near(keys, self._partitions_of(keys)) if self.folder.exists() else [])
+        return self._read(self._files_near(keys) if self.folder.exists() else [])
 
-    def overwrite(self, rows: DataFrame) -> int:
+    def overwrite(self, rows: DataFrame, like: DataFrame | None = None) -> int:
         """Make ``rows`` the whole table: a new generation of its folder takes the place of the old one."""
         self.log.complete()
-        return self._write(rows, self._files_in(self.folder))
+        return self._write(rows, self._files_in(self.folder), like)
 
     def append(self, rows: DataFrame) -> int:
         """Add ``rows`` to the table."""
         self.log.complete()
         return self._write(rows, [])
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[object]) -> int:
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable[object], like: DataFrame | None = None) -> int:
         """Make ``rows`` the only rows under the given values of the first level."""
         self.log.complete()
-        return self._write(rows, self._files_under(self._top_folders(partitions)), len(partitions))
+        return self._write(rows, self._files_under(self._top_folders(partitions)), like)
 
-    def replace_keys(self, rows: DataFrame, keys: DataFrame) -> int:
+    def replace_keys(self, rows: DataFrame, keys: DataFrame, like: DataFrame | None = None) -> int:
         """Remove the rows that match a row of ``keys`` in all its columns, and add ``rows``.
 
         Every new row must have one of the keys, and the keys must determine the folder.
         """
-        return self._rewrite(keys, lambda stored: rows)
+        return self._rewrite(keys, lambda stored: rows, like)
 
-    def merge(self, changes: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]) -> None:
+    def merge(self, changes: DataFrame, keys: Sequence[str], combine: Transform) -> None:
         """Upsert ``changes``: the rows of a key, which must determine the folder, become ``combine`` of old and new."""
         rows, changed = changes.select(*self.columns), changes.select(*keys)
         self._rewrite(changed, lambda old: combine(join_spread(old, changed, keys, "left_semi").unionByName(rows)))
@@ -138,21 +144,25 @@ class ParquetTable:
     def to_stored(self, rows: DataFrame, *extra: str) -> DataFrame:
         """The rows as the files and folders hold them, partition columns last."""
         data = [column for column in self.columns if column not in self.levels]
-        return rows.select(*data, *extra, *[value.alias(level) for level, value in self._partition_by.items()])
+        return rows.withColumns(self._partition_by).selectExpr(*data, *extra, *self.levels)
 
     def _from_stored(self, stored: DataFrame, *extra: str) -> DataFrame:
-        return stored.select(*self.columns, *extra)
+        return stored.selectExpr(*self.columns, *extra)
 
     @cached_property
     def _no_rows(self) -> DataFrame:
         return self.spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS STRUCT<{self._schema}>) AS row) LIMIT 0")
 
+    @cached_property
+    def _stored_schema(self) -> str:
+        return ", ".join(f"{name} {kind}" for name, kind in self.to_stored(self._no_rows).dtypes)
+
     def _read(self, places: Collection[str]) -> DataFrame:
         """The rows of some files or folders, given by their relative paths."""
         return self._from_stored(self._scan(places, self.folder)) if places else self._no_rows
 
     def _scan(self, places: Collection[str], base: Folder) -> DataFrame:
-        reader = self.spark.read.schema(self.to_stored(self._no_rows).schema).option("basePath", base.uri)
+        reader = self.spark.read.schema(self._stored_schema).option("basePath", base.uri)
         with scoped_settings(self.spark, file_settings(self.spark)):
             return reader.parquet(*[literal_path((base / place).uri) for place in places])
 
@@ -161,33 +171,33 @@ class ParquetTable:
         escaped = F.substring_index("file_path", "/", -1 - len(self.levels))
         return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))).alias("file")
 
-    def _rewrite(self, keys: DataFrame, new_rows: Callable[[DataFrame], DataFrame]) -> int:
+    def _rewrite(self, keys: DataFrame, new_rows: Transform, like: DataFrame | None = None) -> int:
         """Copy on write: the files with these keys give way to their other rows and ``new_rows`` of their content."""
         self.log.complete()
-        partitions = self._partitions_of(keys)
-        replaced = self._files_to_rewrite(keys, partitions)
+        replaced = self._files_to_rewrite(keys) if self.folder.find("*") else []
         stored = self._read(replaced)
         kept = join_spread(stored, keys, keys.columns, "left_anti") if replaced else None
-        return self._write(new_rows(stored), replaced, len(partitions), kept, keys)
+        return self._write(new_rows(stored), replaced, like, kept, keys)
 
     def _write(
         self,
         rows: DataFrame,
         replaced: Collection[str],
-        n_folders: int | None = None,
+        like: DataFrame | None = None,
         kept: DataFrame | None = None,
         keys: DataFrame | None = None,
     ) -> int:
         """Put ``rows`` and the old rows that are ``kept`` in the place of the ``replaced`` files."""
         content = self.to_stored(rows.withColumn("_is_new", F.lit(True)), "_is_new")
+        parts = [rows if like is None else like]
         if kept is not None:
+            parts.append(kept)
             content = content.unionByName(self.to_stored(kept.withColumn("_is_new", F.lit(False)), "_is_new"))
         seen = Observation()
-        counted = self._dealt(content).observe(seen, F.count_if("_is_new").alias("n_new")).drop("_is_new")
+        counted = self._dealt(content, parts).observe(seen, F.count_if("_is_new").alias("n_new")).drop("_is_new")
         writer = self._ordered(counted).write.option("compression", "snappy").partitionBy(*self.levels)
-        n_folders = len(set(map(folder_of, replaced))) if n_folders is None else n_folders
         with self.log.staging() as staged:
-            with scoped_settings(rows.sparkSession, self._write_settings(n_folders)):
+            with scoped_settings(rows.sparkSession, file_settings(self.spark)):
                 writer.parquet((staged / NEW_FILES).uri)
             self._commit(staged, replaced, keys)
         return seen.get["n_new"]
@@ -202,39 +212,34 @@ class ParquetTable:
         self._describe(staged, new, replaced, keys)
         self.log.commit(staged, plan_swap(self.folder, new, replaced, {*beside, *present - touched} - set(replaced)))
 
-    def _dealt(self, stored: DataFrame) -> DataFrame:
-        """The rows in the tasks that are to write them."""
+    def _dealt(self, stored: DataFrame, parts: Sequence[DataFrame]) -> DataFrame:
+        """The rows in the tasks that are to write them. Together, ``parts`` are like them."""
         return by_folder(stored, self.levels)
 
     def _ordered(self, stored: DataFrame) -> DataFrame:
         return stored
 
-    def _write_settings(self, n_folders: int) -> dict[str, str]:
-        return file_settings(self.spark)
-
     def _describe(self, staged: Folder, new: Sequence[str], replaced: Collection[str], keys: DataFrame | None) -> None:
         """For a table that records more in each commit than which files moved."""
 
     def _after_swap(self, swap: Swap) -> None:
         """For a table that keeps a record of its partitions elsewhere."""
 
-    def _partitions_of(self, keys: DataFrame) -> set[Partition]:
-        """The folders that the keys belong in: one name per folder is collected."""
-        return {tuple(row[0]) for row in keys.select(partition_of(self._partition_by.values())).distinct().collect()}
-
     def _check_layout(self) -> None:
         """Files at another depth would be overlooked, and so be taken for absent."""
         if (levels := self.folder.partition_columns()) not in ([], self.levels):
             raise ValueError(f"{self.path} has folders by {', '.join(levels)}, which is not this table's layout")
 
-    def _files_near(self, keys: DataFrame, partitions: set[Partition]) -> list[str]:
+    def _files_near(self, keys: DataFrame) -> list[str]:
+        """The files under the keys' folders of the first level. One name per such folder is collected."""
         self._check_layout()
         if not self.levels:
-            return self._files_in(self.folder) if partitions else []
-        return self._files_under(self._top_folders(values[0] for values in partitions))
+            return self._files_in(self.folder)
+        values = keys.select(self._partition_by[self.levels[0]].cast("string")).distinct().collect()
+        return self._files_under(self._top_folders(row[0] for row in values))
 
-    def _files_to_rewrite(self, keys: DataFrame, partitions: set[Partition]) -> list[str]:
-        return self._files_near(keys, partitions)
+    def _files_to_rewrite(self, keys: DataFrame) -> list[str]:
+        return self._files_near(keys)
 
     def _files_holding(self, keys: DataFrame, candidates: Collection[str]) -> list[str]:
         """Those of the files that have a row with one of the keys, by a scan of just the key columns."""

@@ -14,7 +14,6 @@ from itertools import islice
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliolake.operators.cleaning import distinct_days
 from foliolake.schemas import DAY, REFINED_ROWS, SNAPSHOT
 from foliolake.sources.clustered_table import ClusteredTable
 from foliolake.sources.commits import Swap
@@ -45,9 +44,9 @@ class RefinedTable(ParquetTable):
         """The days that have a folder."""
         return [date.fromisoformat(folder.split("=")[1]) for folder in self.folder.partitions()]
 
-    def replace_snapshots(self, rows: DataFrame, snapshots: DataFrame) -> int:
+    def replace_snapshots(self, rows: DataFrame, snapshots: DataFrame, like: DataFrame | None = None) -> int:
         """Make ``rows`` the only rows of the bucket and day pairs in ``snapshots``."""
-        return self.replace_keys(rows, snapshots.select(*SNAPSHOT))
+        return self.replace_keys(rows, snapshots.select(*SNAPSHOT), like)
 
     def read_covering(self, snapshots: DataFrame) -> DataFrame:
         """The rows of those bucket and day pairs, and as few others as the layout allows."""
@@ -81,9 +80,8 @@ class RefinedTable(ParquetTable):
 
     def _create_files_entry(self) -> None:
         self.folder.create()
-        columns = ", ".join(f"{name} {kind}" for name, kind in self.to_stored(self._no_rows).dtypes)
         self.spark.sql(
-            f"CREATE TABLE {self.files_name} ({columns}) USING parquet"
+            f"CREATE TABLE {self.files_name} ({self._stored_schema}) USING parquet"
             f" PARTITIONED BY ({', '.join(self.levels)}) LOCATION {_literal(self.path)}"
         )
         # Folders that this catalog has never seen. It is the one time that all of them are listed, a day at a time.
@@ -134,11 +132,8 @@ class RefinedTableByTicker(RefinedTable):
     def _layout(self) -> Mapping[str, Column]:
         return {DAY: F.col(DAY), "ticker": _folder_ticker()}
 
-    def _partitions_of(self, keys: DataFrame) -> set[Partition]:
-        return {(str(day),) for day in distinct_days(keys)}
-
-    def _files_to_rewrite(self, keys: DataFrame, partitions: set[Partition]) -> list[str]:
-        return self._files_holding(keys, self._files_near(keys, partitions))
+    def _files_to_rewrite(self, keys: DataFrame) -> list[str]:
+        return self._files_holding(keys, self._files_near(keys))
 
     def _view_definition(self) -> str:
         # Two branches instead of a COALESCE, so that a filter on the ticker still prunes folders.

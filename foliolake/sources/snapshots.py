@@ -16,6 +16,7 @@ from foliolake.schemas import DAY, RAW_ROWS
 from foliolake.sources.change_stream import CHANGED_KEYS, stream_changes
 from foliolake.sources.clustered_table import FILE_BYTES, ClusteredTable
 from foliolake.sources.commits import NEW_FILES
+from foliolake.sources.file_cuts import with_sizes
 from foliolake.sources.folders import Folder
 from foliolake.sources.scratch import Scratch, temporary_results
 
@@ -85,12 +86,12 @@ class RawLayer(ClusteredTable, SnapshotSource):
     def load(self, raw: DataFrame) -> LoadReport:
         """Store the rows, replacing the bucket and ``dt`` pairs that they cover and no others."""
         with temporary_results():
-            sizes = Scratch(self.spark).table(raw.groupBy("bucket", "dt").count())
-            n_stored = self.replace_snapshots(dated(raw), dated(sizes))
-            strays = dict(undated(sizes).groupBy(parse_day(F.col("dt")).isNull()).sum("count").collect())
-            if strays:
-                self.undated.replace_keys(undated(raw), undated(sizes).drop("count"))
-        return LoadReport(n_stored, strays.get(True, 0), strays.get(False, 0))
+            sizes = Scratch(self.spark).table(snapshot_sizes(raw))
+            snapshots, strays = dated(sizes), undated(sizes)
+            n_stored = self.replace_keys(dated(raw), snapshots.select("bucket", "dt"), snapshots)
+            if n_strays := dict(strays.groupBy(parse_day(F.col("dt")).isNull()).sum("n_rows").collect()):
+                self.undated.replace_keys(undated(raw), strays.select("bucket", "dt"), strays)
+        return LoadReport(n_stored, n_strays.get(True, 0), n_strays.get(False, 0))
 
     def quarantine(self, strays: DataFrame) -> int:
         """Store rows that have no day in place of those with the same bucket and ``dt``, and return their number."""
@@ -139,6 +140,12 @@ class ChosenIndexes(SnapshotSource):
         return self._source.changes(files_per_batch).where(self.speaks_for())
 
 
+def snapshot_sizes(raw: DataFrame) -> DataFrame:
+    """The ``n_rows`` and ``n_bytes`` of each ``bucket`` and ``dt``."""
+    totals = [F.count("*").alias("n_rows"), F.sum("n_bytes").alias("n_bytes")]
+    return with_sizes(raw).groupBy("bucket", "dt").agg(*totals)
+
+
 def raw_keys(snapshots: DataFrame) -> DataFrame:
     """Bucket and day pairs as the raw rows name them."""
     return snapshots.select("bucket", F.col(DAY).cast("string").alias("dt"))

@@ -26,8 +26,8 @@ _ARROW_TYPES = {
     "DATE": pa.date32(),
     "TIMESTAMP_NTZ": pa.timestamp("us"),
 }
-# A file size at which a file holds two rows.
-TINY_FILES = 64
+# A file size at which a file holds about two rows.
+TINY_FILES = 240
 
 
 def at(text: str) -> datetime:

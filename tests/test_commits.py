@@ -1,7 +1,5 @@
 """A change takes effect whole or not at all, files follow the bytes, and a correction rewrites only its own."""
 
-import hashlib
-
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -13,21 +11,19 @@ from foliolake.sources.lake import Lake
 from tests.builders import TINY_FILES, buckets_by_file, data_files, frame, june, load, local_path, raw, rows_of
 
 
-def snapshot_rows(n_buckets, name_length=8):
-    """Ten holdings for each of some indexes, with made-up names that do not compress."""
-    return [
-        raw(12, f"T{n % 10}", bucket=f"index-{n // 10:03}", name=hashlib.shake_128(bytes(n)).hexdigest(name_length))
-        for n in range(10 * n_buckets)
-    ]
+def snapshot_rows(n_buckets, name_length=16):
+    """Ten holdings for each of some indexes."""
+    return [raw(12, f"T{n % 10}", bucket=f"index-{n // 10:03}", name="N" * name_length) for n in range(10 * n_buckets)]
 
 
 def test_the_number_of_files_follows_the_bytes(new_lake):
     def n_files(rows):
         return len(data_files(load(new_lake(file_bytes=40_000), rows).raw.path))
 
+    # A row weighs 128 bytes, or 1,712 with the long name.
     assert n_files(snapshot_rows(10)) == 1
-    assert 3 <= n_files(snapshot_rows(300)) <= 8
-    assert 3 <= n_files(snapshot_rows(10, name_length=800)) <= 8
+    assert n_files(snapshot_rows(300)) == 10
+    assert n_files(snapshot_rows(10, name_length=1600)) == 5
 
 
 def test_the_manifest_describes_exactly_the_current_files(new_lake):
@@ -63,7 +59,7 @@ def test_indexes_that_arrive_one_by_one_leave_few_files(lake):
 
 
 def test_copies_of_one_row_are_shared_among_tasks_and_files(spark, new_lake):
-    lake = new_lake(file_bytes=200_000)
+    lake = new_lake(file_bytes=5_000_000)
     [row] = frame(spark, "raw_snapshots", [raw(12, "HOT")]).drop("landed_at").collect()
     copies = spark.range(0, 400_000, numPartitions=8).select(*[F.lit(row[name]).alias(name) for name in row.asDict()])
     assert lake.raw.append(copies.withColumn("landed_at", F.lit(None).cast("timestamp_ntz"))) == 400_000

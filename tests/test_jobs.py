@@ -239,7 +239,7 @@ def test_validation_loses_no_row(spark, lake):
 
 
 def test_constituent_tables_do_not_depend_on_how_rows_are_loaded(spark, new_lake, odd_data):
-    lake, rows = new_lake(file_bytes=1000), odd_tables()["raw_snapshots"]
+    lake, rows = new_lake(file_bytes=4000), odd_tables()["raw_snapshots"]
     random.Random(1).shuffle(rows)
     for piece in (rows[:1000], rows[1000:1040], rows[:1000], rows[1040:]):
         merge_states(frame(spark, "raw_snapshots", piece), lake)

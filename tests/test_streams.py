@@ -14,7 +14,6 @@ from foliolake.sources.snapshots import ChosenIndexes
 from foliolake.sources.tables import SnapshotExport, read_table, stream_table
 from foliolake.streaming import arrivals, layers, metrics, notices
 from tests.builders import (
-    TINY_FILES,
     arrow_table,
     data_files,
     frame,
@@ -77,7 +76,7 @@ def forget_last_commit(lake):
 @pytest.mark.parametrize("name", STREAMS)
 def test_split_input_restarts_and_a_replay(spark, new_lake, odd_data, tmp_path, name):
     tables, start, result = STREAMS[name]
-    lake = new_lake(file_bytes=1000) if "metrics" in name else new_lake()
+    lake = new_lake(file_bytes=4000) if "metrics" in name else new_lake()
     landing, rng = tmp_path / "landing", random.Random(name)
     if name == "stream_late_snapshots":
         lake.raw.load(read_table(spark, odd_data, "raw_snapshots"))
@@ -166,7 +165,7 @@ def test_watching_the_raw_layer_counts_no_rewritten_row_twice(lake):
 
 
 def test_a_batch_follows_the_lakes_rules_and_rewrites_only_its_file(spark, new_lake, tmp_path):
-    lake = new_lake(rules=Rules(NumberFormat.PLAIN, lookback_days=2), file_bytes=TINY_FILES)
+    lake = new_lake(rules=Rules(NumberFormat.PLAIN, lookback_days=2), file_bytes=150)
 
     def land(rows):
         write_table(tmp_path, "raw_snapshots", rows)
