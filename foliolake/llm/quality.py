@@ -7,13 +7,15 @@ or asking what a rule is good for, is then bit arithmetic on the ledger. All of
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foliolake.llm.columns import WORD, let, text_or_empty
+from foliolake.llm.columns import WHITE_SPACE, WORD, let, text_or_empty
 
 # When each rule fails, in SQL over the measurements. A rule's place is its bit, so new rules go last.
 RULES = {
@@ -73,7 +75,12 @@ def build_ledger(documents: DataFrame) -> DataFrame:
     text = text_or_empty()
     words = F.regexp_extract_all(text, F.lit(WORD), 0)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    measured = let(words, lambda words: let(lines, lambda lines: _measure(text, words, lines)))
+
+    def with_lines(words: Column, lines: Column) -> Column:
+        trimmed = F.transform(lines, lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
+        return let(trimmed, lambda trimmed: _measure(text, words, lines, trimmed))
+
+    measured = let(words, lambda words: let(lines, lambda lines: with_lines(words, lines)))
     bits = [F.when(F.expr(fails), rule_bit(rule)).otherwise(0).cast("long") for rule, fails in RULES.items()]
     return documents.select("doc_id", F.inline(F.array(measured))).withColumn("failures", sum(bits[1:], bits[0]))
 
@@ -114,14 +121,14 @@ def ablations(ledger: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
     )
 
 
-def _measure(text: Column, words: Column, lines: Column) -> Column:
-    """The measurements of a text, given its words and those of its lines that have a word."""
+def _measure(text: Column, words: Column, lines: Column, trimmed: Column) -> Column:
+    """The measurements of a text, given its words and those of its lines that have a word, whole and trimmed."""
 
     def n_chars(strings: Column) -> Column:
         return F.length(F.concat_ws("", strings))
 
-    def n_lines_ending(pattern: str) -> Column:
-        return F.size(F.filter(lines, lambda line: F.substring(line, -8, 8).rlike(pattern + r"\s*$")))
+    def n_lines(has: Callable[[Column, Column], Column], marks: Iterable[str]) -> Column:
+        return F.size(F.filter(trimmed, lambda line: reduce(or_, [has(line, F.lit(mark)) for mark in marks])))
 
     measurements = {
         "n_words": F.size(words),
@@ -134,9 +141,9 @@ def _measure(text: Column, words: Column, lines: Column) -> Column:
         "distinct_line_chars": n_chars(F.array_distinct(lines)),
         "n_alphabetic_words": F.regexp_count(text, F.lit(r"\p{L}[^\x20\x09-\x0D]*")),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-        "n_bullet_lines": F.size(F.filter(lines, lambda line: F.substring(line, 1, 16).rlike(r"^\s*[-*•‣◦]"))),
-        "n_truncated_lines": n_lines_ending(r"(\.\.\.|…)"),
-        "n_finished_lines": n_lines_ending("[.!?\"'。！？]"),
+        "n_bullet_lines": n_lines(F.startswith, "-*•‣◦"),
+        "n_truncated_lines": n_lines(F.endswith, ["...", "…"]),
+        "n_finished_lines": n_lines(F.endswith, ".!?\"'。！？"),
     }
     return F.struct(*[value.cast("long").alias(name) for name, value in measurements.items()])
 

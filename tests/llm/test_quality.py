@@ -51,3 +51,11 @@ def test_an_ablation_counts_the_documents_that_hang_on_one_rule(spark):
         ("symbols", False, 2, 1, 100, short),
         ("too_few_words", True, 4, 3, 23, repeats | symbols),
     ]
+    assert ablations(frame(spark, "failures BIGINT, n_words BIGINT", [])).isEmpty()
+
+
+def test_white_space_around_a_line_changes_nothing_about_how_it_starts_and_ends(spark):
+    lines = ["- an item.", "• cut short...", "and again…", "no stop", "終わり。"]
+    rows = [(width, "\n".join(line.center(width) + "\t\r" for line in lines)) for width in (0, 500)]
+    measured = rows_of(build_ledger(documents(spark, rows)), "n_bullet_lines", "n_truncated_lines", "n_finished_lines")
+    assert measured == [(2, 2, 3)] * 2
