@@ -35,8 +35,9 @@ class ShortestRun:
 def delete_repeated_runs(documents: DataFrame, shortest: ShortestRun = ShortestRun()) -> DataFrame:
     """Rewrite ``text`` without its repeated runs, and add ``deleted_lines``: their line numbers, from 0.
 
-    The earliest copy stays: that in the smallest ``doc_id``, and there the first. Lines are compared by a
-    64-bit hash without their outer white space. Blank lines are skipped over, and go only from inside a run.
+    The earliest copy stays: that in the smallest ``doc_id``, and there the first. A copy that overlaps it
+    loses only its lines past it. Lines are compared by a 64-bit hash without their outer white space. Blank
+    lines are skipped over, and go only from inside a run.
     Every row is returned, even if nothing is left of its text; a null text stays null. Rows with the same id
     and text are one document and get the same result; with the same id only, a hash of the text orders them.
     """
@@ -63,10 +64,11 @@ def repeated_lines(documents: DataFrame, shortest: ShortestRun = ShortestRun())
     shared = positions.groupBy("fingerprint").count().where(F.col("count") > 1).select("fingerprint")
     matches = steps.table(_extend(join_spread(positions, shared, ["fingerprint"]), shortest))
 
-    place = F.struct("document", "first_line")
+    place = F.struct("document", "first_line", "last_line")
     earliest = matches.groupBy("content").agg(F.min(place).alias("earliest"))
     later = join_spread(matches, earliest, ["content"]).where(place > F.col("earliest"))
-    numbers = F.flatten(F.collect_set(F.sequence("first_line", "last_line")))
+    after_earliest = F.when(F.col("document") == F.col("earliest.document"), F.col("earliest.last_line") + 1)
+    numbers = F.flatten(F.collect_set(F.sequence(F.greatest("first_line", after_earliest), "last_line")))
     repeats = later.groupBy("document").agg(F.sort_array(F.array_distinct(numbers)).alias("lines"))
     result = Steps(documents.sparkSession).table(repeats)
     steps.clear()

@@ -8,7 +8,7 @@ from tests.llm.corpus import documents, in_order, odd_rows, prose
 
 
 def brute_force(rows, min_lines=3, min_chars=100):
-    seen, results = set(), []
+    earliest, results = {}, []
     for doc_id, text in sorted(rows):
         lines, deleted = text.split("\n"), set()
         worded = [(number, line.strip()) for number, line in enumerate(lines) if line.strip()]
@@ -16,9 +16,8 @@ def brute_force(rows, min_lines=3, min_chars=100):
             for end in range(start + 1, min(start + min_lines, len(worded)) + 1):
                 run = tuple(line for _, line in worded[start:end])
                 if len(run) >= min_lines or sum(map(len, run)) >= min_chars:
-                    if run in seen:
-                        deleted.update(range(worded[start][0], worded[end - 1][0] + 1))
-                    seen.add(run)
+                    copy = {(doc_id, number) for number in range(worded[start][0], worded[end - 1][0] + 1)}
+                    deleted.update(number for _, number in copy - earliest.setdefault(run, copy))
         kept = "\n".join(line for number, line in enumerate(lines) if number not in deleted)
         results.append((doc_id, kept, sorted(deleted)))
     return in_order(results)
@@ -43,6 +42,11 @@ def test_a_long_run_goes_whole_and_a_short_common_line_stays(spark):
     assert 70 < fingerprints(documents(spark, rows[:1])).count() < 130
 
 
+def test_a_copy_that_overlaps_the_earliest_leaves_that_whole(spark):
+    rows = [(1, "\n".join("ababa")), (2, "\n".join("cccccc"))]
+    assert rows_of(delete_repeated_runs(documents(spark, rows)), "text") == [("a\nb\na",), ("c\nc\nc",)]
+
+
 def test_odd_rows_come_back_as_they_were_and_a_null_id_is_last(spark):
     passage = prose(3, 60)
     rows = [*odd_rows(), (None, passage), (999, passage), (999, passage)]
