@@ -4,6 +4,9 @@ The kernel of two texts counts the byte n-grams, of all lengths from 1 to 4, tha
 so that a text scores 1 with itself. Kernel ridge regression, one language against the rest, is solved in the
 span of a few hundred landmark texts (the Nyström method; Williams and Seeger, 2001). Scoring a batch is the
 product of its presence matrix with the landmarks and their coefficients, which are multiplied out beforehand.
+
+Given enough text nearly every n-gram is present, whatever the language. A long text is therefore scored in
+windows that cover all of it, and their outputs are averaged.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foliolake.llm.arrays import binary_rows, flat_values, text_slices, translate
+from foliolake.llm.arrays import binary_rows, bounds_of, flat_values, owners, text_slices, translate
 from foliolake.llm.columns import spare_name, text_or_empty
 from foliolake.llm.storage import Steps
 
@@ -26,6 +29,7 @@ MAX_LANGUAGES = 500
 
 _LONGEST_NGRAM = 4
 _BUCKET_BITS = 15
+_WINDOW_BYTES = 16_384
 _BATCH_ROWS = 128
 _LETTER = r"\p{L}"
 _TO_LETTERS = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256))
@@ -43,7 +47,7 @@ class LanguageClassifier:
         shared, names = spark.sparkContext.broadcast(self.weights), pa.array([*self.languages, UNDETERMINED])
 
         def predict(texts: pa.Array) -> pa.Array:
-            outputs = np.concatenate([_scaled(rows) @ shared.value for rows in _presence_batches(texts)])
+            outputs = np.concatenate([_outputs(texts[rows], shared.value) for rows in text_slices(texts)])
             has_letter = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
             undetermined = np.where(has_letter, -np.inf, np.inf)
             best = np.column_stack([outputs, undetermined]).argmax(axis=1)
@@ -113,7 +117,8 @@ def _sample(usable: DataFrame, sizes: dict[str, int], rows_per_language: int) ->
     """The training texts as ``label``, ``place`` within their language, and packed ``presence`` bits."""
 
     def pack(texts: pa.Array) -> pa.Array:
-        packed = np.concatenate([np.packbits(rows, axis=1) for rows in _presence_batches(texts)])
+        data, bounds = _letters(texts)
+        packed = np.concatenate([np.packbits(rows, axis=1) for rows in _presence(data, bounds[:-1], bounds[1:])])
         return binary_rows(packed.ravel(), np.arange(len(texts) + 1) * packed.shape[1])
 
     label = F.array_position(F.lit(list(sizes)), F.col("lang"))
@@ -145,17 +150,33 @@ def _normal_equations(sample: DataFrame, packed: pa.Array, n_languages: int) ->
     return sums[:, :n_landmarks], sums[:, n_landmarks:]
 
 
-def _presence_batches(texts: pa.Array) -> Iterator[np.ndarray]:
-    """Boolean matrices of which hashed n-grams each text has. ASCII characters other than letters are spaces."""
-    for rows in text_slices(texts):
-        padded = pc.binary_join_element_wise(" ", pc.utf8_lower(texts[rows]), " ", "")
-        data, bounds = flat_values(translate(padded, _TO_LETTERS), np.uint8)
-        for first in range(0, len(padded), _BATCH_ROWS):
-            edges = bounds[first : first + _BATCH_ROWS + 1]
-            presence = np.zeros((len(edges) - 1, 1 << _BUCKET_BITS), bool)
-            for row, start, end in zip(presence, edges, edges[1:]):
-                _mark_ngrams(row, data[start:end])
-            yield presence
+def _outputs(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
+    """Each text's regression outputs: the mean over equal windows, which overlap just enough to lose no n-gram."""
+    data, bounds = _letters(texts)
+    lengths = np.diff(bounds)
+    n_windows = -(-lengths // _WINDOW_BYTES)
+    firsts = bounds_of(n_windows)
+    row = owners(firsts)
+    starts = bounds[row] + lengths[row] * (np.arange(len(row)) - firsts[row]) // n_windows[row]
+    ends = np.minimum(starts + lengths[row] // n_windows[row] + _LONGEST_NGRAM, bounds[row + 1])
+    by_window = np.concatenate([_scaled(presence) @ weights for presence in _presence(data, starts, ends)])
+    return np.add.reduceat(by_window, firsts[:-1]) / n_windows[:, None]
+
+
+def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' bytes in lower case between two spaces, and their bounds. Other ASCII characters are spaces."""
+    padded = pc.binary_join_element_wise(" ", pc.utf8_lower(texts), " ", "")
+    return flat_values(translate(padded, _TO_LETTERS), np.uint8)
+
+
+def _presence(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[np.ndarray]:
+    """Boolean matrices of which hashed n-grams each of these stretches has."""
+    for first in range(0, len(starts), _BATCH_ROWS):
+        some = slice(first, first + _BATCH_ROWS)
+        presence = np.zeros((len(starts[some]), 1 << _BUCKET_BITS), bool)
+        for row, start, end in zip(presence, starts[some], ends[some]):
+            _mark_ngrams(row, data[start:end])
+        yield presence
 
 
 def _mark_ngrams(row: np.ndarray, text: np.ndarray) -> None:

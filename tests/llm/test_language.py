@@ -1,4 +1,4 @@
-"""Language identification by held-out accuracy."""
+"""Language identification against a dense kernel solution, and by held-out accuracy."""
 
 import numpy as np
 import pytest
@@ -44,3 +44,33 @@ def test_without_labels_nothing_is_identified_and_only_letterless_texts_go(spark
     rows = documents(spark, [(1, "abba"), (2, "42")])
     assert rows_of(identify_languages(rows, untrained), "lang_pred", "score") == [("und", 0.0)] * 2
     assert rows_of(keep_identified(rows, untrained), "doc_id") == [(1,)]
+
+
+def test_with_every_text_a_landmark_the_scores_are_those_of_plain_kernel_ridge_regression(spark):
+    def buckets(text):
+        data = f" {text} ".encode()
+        ngrams = {data[start : start + length] for length in range(1, 5) for start in range(len(data))}
+        return {int.from_bytes(ngram, "big") * 0x9E3779B1 % 2**32 >> 17 for ngram in ngrams}
+
+    def kernel(left, right):
+        first, second = buckets(left), buckets(right)
+        return len(first & second) / (len(first) * len(second)) ** 0.5
+
+    labelled = [("the cat sat", "en"), ("on the mat", "en"), ("el gato", "es"), ("la casa", "es"), ("le chat", "fr")]
+    texts, unseen = [text for text, _ in labelled], ["the hat", "la gata", "le mat", "cat chat gato"]
+    targets = np.eye(3)[[0, 0, 1, 1, 2]]
+    gram, against = ([[kernel(a, b) for b in texts] for a in rows] for rows in (texts, unseen))
+    outputs = np.maximum(against @ np.linalg.solve(gram + 0.01 * np.eye(5), targets), 0)
+
+    trained = train_classifier(frame(spark, "text STRING, lang STRING", labelled))
+    found = rows_of(identify_languages(documents(spark, enumerate(unseen)), trained), "doc_id", "lang_pred", "score")
+    assert [language for _, language, _ in found] == [trained.languages[best] for best in outputs.argmax(axis=1)]
+    assert [score for *_, score in found] == pytest.approx(outputs.max(axis=1) / outputs.sum(axis=1), abs=1e-4)
+
+
+def test_megabytes_of_one_language_score_as_high_as_a_page(spark, test_data):
+    corpus = read(spark, str(test_data / "sf0.1"), "documents")
+    books = corpus.groupBy("lang").agg(F.concat_ws("\n", F.collect_list("text")).alias("text"))
+    judged = identify_languages(books, train_classifier(corpus, rows_per_language=100))
+    rows = rows_of(judged.withColumn("text", F.length("text")), "lang", "lang_pred", "text", "score")
+    assert len(rows) == 4 and all(lang == found and size > 2e6 and score > 0.9 for lang, found, size, score in rows)
