@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -55,15 +56,20 @@ def expected_counts(model: Hmm, symbols: np.ndarray, bounds: np.ndarray) -> Hmm:
     """How often, given the sequences, each state starts one, follows another and emits each symbol."""
     layout = _Lockstep(symbols, bounds)
     n_states, n_symbols = model.emission.shape
-    posteriors = np.empty((n_states, len(symbols)), model.emission.dtype)
+    alphas, emissions = np.empty((2, len(symbols), n_states), model.emission.dtype)
+    np.take(np.ascontiguousarray(model.emission.T), layout.symbols, axis=0, out=emissions)
+    scales = np.empty(len(symbols), model.emission.dtype)
+    for step, alpha, scale in layout.forward(model):
+        alphas[step], scales[step] = alpha.T, scale
+    emissions /= scales[:, None]
+
+    betas, backward = np.ones_like(alphas), np.ascontiguousarray(model.transition.T)
     moves = np.zeros((n_states, n_states))
-    ahead = np.zeros((n_states, 0), model.emission.dtype)
-    for step, alpha, scale in reversed(list(layout.forward(model))):
-        n_continuing = ahead.shape[1]
-        moves += alpha[:, :n_continuing] @ ahead.T
-        beta = np.ones_like(alpha)
-        beta[:, :n_continuing] = model.transition @ ahead
-        np.multiply(alpha, beta, out=posteriors[:, step])
-        ahead = model.emission.take(layout.symbols[step], axis=1) * beta / scale
+    for following, step in pairwise(reversed(layout.steps)):
+        ahead = emissions[following] * betas[following]
+        continuing = slice(step.start, step.start + len(ahead))
+        moves += alphas[continuing].T @ ahead
+        np.matmul(ahead, backward, out=betas[continuing])
+    posteriors = np.multiply(alphas, betas, out=alphas).T
     emitted = np.stack([np.bincount(layout.symbols, weights, n_symbols) for weights in posteriors])
     return Hmm(posteriors[:, : len(bounds) - 1].sum(axis=1, dtype=np.float64), moves * model.transition, emitted)

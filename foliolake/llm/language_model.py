@@ -103,13 +103,12 @@ def train_model(
     n_states: int = 8,
     n_iterations: int = 5,
     n_frequent: int = 16_000,
-    span: int = 512,
     seed: int = 0,
 ) -> LanguageModel:
     """Learn from every token of the corpus's documents that are not held out.
 
-    In training only, a document is taken as sequences of ``span`` tokens, which bounds what the backward
-    recursion must remember. With nothing to learn from, every word is the unseen one and has probability 1.
+    A document is one sequence however long it is; the backward recursion keeps one number per state and token.
+    With nothing to learn from, every word is the unseen one and has probability 1.
     """
     counted = corpus.select(F.inline(F.arrays_zip("words", "counts"))).toDF("word", "n").where(F.col("n") > 0)
     steps = Steps(corpus.sparkSession)
@@ -131,7 +130,7 @@ def train_model(
     tastes = np.random.default_rng(seed).lognormal(size=(n_states, alphabet.size))
     hmm = _normalised(Hmm(np.ones(n_states), 1 + 20 * n_states * np.eye(n_states), mass * tastes))
     for _ in range(n_iterations):
-        counts = _count(corpus, alphabet, hmm, span)
+        counts = _count(corpus, alphabet, hmm)
         shares = counts.emission.sum(axis=1, keepdims=True) + 1
         emission = counts.emission + shares / shares.sum() * SMOOTHING * n_words
         hmm = _normalised(Hmm(counts.start + SMOOTHING, counts.transition + SMOOTHING, emission))
@@ -195,7 +194,7 @@ def score_corpus(corpus: DataFrame, model: LanguageModel) -> DataFrame:
     return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 
-def _count(corpus: DataFrame, alphabet: Alphabet, hmm: Hmm, span: int) -> Hmm:
+def _count(corpus: DataFrame, alphabet: Alphabet, hmm: Hmm) -> Hmm:
     """One expectation step: each task counts its shards, and Spark sums the tasks' counts column by column."""
     shared = corpus.sparkSession.sparkContext.broadcast([part.astype(np.float32) for part in hmm])
     n_states = len(hmm.start)
@@ -204,7 +203,7 @@ def _count(corpus: DataFrame, alphabet: Alphabet, hmm: Hmm, span: int) -> Hmm:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((n_states, n_columns))
         for shard in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
-            for symbols, bounds in _training_sequences(shard, alphabet, span):
+            for symbols, bounds in _training_sequences(shard, alphabet):
                 totals += np.column_stack(expected_counts(Hmm(*shared.value), symbols, bounds))
         used = np.flatnonzero(totals.any(axis=0))
         yield pa.record_batch([used, *totals[:, used]], ["column", *names])
@@ -218,16 +217,14 @@ def _count(corpus: DataFrame, alphabet: Alphabet, hmm: Hmm, span: int) -> Hmm:
     return Hmm(totals[:, 0], totals[:, 1 : 1 + n_states], totals[:, 1 + n_states :])
 
 
-def _training_sequences(shard: pa.RecordBatch, alphabet: Alphabet, span: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """The symbols of the shard's training documents in sequences of at most ``span``, a few hundred at a time."""
+def _training_sequences(shard: pa.RecordBatch, alphabet: Alphabet) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The symbols and bounds of the shard's training documents, a few hundred of similar length at a time."""
     codes, lengths, is_held_out = _unpack(shard)
-    symbols = alphabet.symbols(shard["words"][0].values)[codes[np.repeat(~is_held_out, lengths)]]
-    lengths = lengths[~is_held_out]
-    n_spans = -(-lengths // span)
-    starts = bounds_of(lengths)[owners(bounds_of(n_spans))] + span * ranges(np.zeros_like(n_spans), n_spans)
-    bounds = np.append(starts, len(symbols))
-    for run in runs_of(np.diff(bounds), _TOKENS_AT_ONCE):
-        yield symbols[bounds[run.start] : bounds[run.stop]], bounds[run.start : run.stop + 1] - bounds[run.start]
+    symbols, starts = alphabet.symbols(shard["words"][0].values), bounds_of(lengths)
+    longest_first = np.argsort(-lengths, kind="stable")
+    rows = longest_first[~is_held_out[longest_first]]
+    for run in runs_of(lengths[rows], _TOKENS_AT_ONCE):
+        yield symbols[codes[ranges(starts[rows[run]], lengths[rows[run]])]], bounds_of(lengths[rows[run]])
 
 
 def _unpack(shard: pa.Table | pa.RecordBatch) -> list[np.ndarray]:

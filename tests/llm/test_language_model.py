@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from foliolake.llm.hmm import Hmm, expected_counts, log10_likelihoods
-from foliolake.llm.language_model import encode_corpus, frequent_words, score_corpus, train_model
+from foliolake.llm.language_model import SMOOTHING, encode_corpus, frequent_words, score_corpus, train_model
 from foliolake.llm.storage import Steps
 from tests.builders import frame, rows_of
 from tests.llm.corpus import documents, in_order, odd_rows
@@ -64,12 +64,19 @@ def test_states_learn_kinds_of_text_that_counts_alone_miss(spark):
     rng = random.Random(2)
     rows = [(n, " ".join(f"{'ab'[n % 2]}{rng.randrange(20)}" for _ in range(100))) for n in range(300)]
     corpus = encode_corpus(documents(spark, rows), held_out=F.col("doc_id") < 30)
-    scored = score_corpus(corpus, train_model(corpus, n_states=4, n_iterations=4, span=40)).where("held_out")
+    scored = score_corpus(corpus, train_model(corpus, n_states=4, n_iterations=4)).where("held_out")
     gains = [(score - base) / n_tokens for score, base, n_tokens in rows_of(scored, "score", "base_score", "n_tokens")]
     # Knowing the kind halves the choice of words, and nothing can do better.
     assert 0.2 < np.mean(gains) < math.log10(2)
 
 
+def test_a_long_document_starts_once(spark):
+    # Only a cut inside the long second half could teach a start in the state that emits it.
+    text = "a " * 50 + "b " * 5_000
+    model = train_model(encode_corpus(documents(spark, [(1, text)])), n_states=2, n_iterations=4)
+    assert sorted(model.hmm.start * (1 + 2 * SMOOTHING)) == pytest.approx([SMOOTHING, 1 + SMOOTHING], abs=0.01)
+
+
 def test_with_nothing_to_learn_from_every_text_has_probability_one(spark):
     empty = encode_corpus(documents(spark, []))
     model = train_model(empty, n_iterations=1)
