@@ -2,44 +2,33 @@
 
 Every task cuts its documents into shards, sorts each shard's suffixes, and binary-searches every suffix of
 the benchmark in them. That gives the longest verbatim matches and all their locations without a shuffle.
-The benchmark travels to the tasks in blocks of a checked size, one pass over the corpus per block.
+The benchmark is stored in the shared folder, and streams past each shard's suffix array a block at a time. The
+corpus is thus read and sorted once, and the benchmark is never held whole, whatever its size.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case.
 """
 
 from __future__ import annotations
 
-import math
-import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foliolake.llm.arrays import (
-    bounds_of,
-    list_rows,
-    owners,
-    ranges,
-    sliced_batches,
-    split_words,
-    text_slices,
-    translate,
-)
+from foliolake.llm.arrays import bounds_of, list_rows, owners, ranges, sliced_batches, split_terms, text_slices
 from foliolake.llm.columns import spare_name, text_or_empty
+from foliolake.llm.storage import Steps, open_file
 from foliolake.llm.suffix_array import BREAK, Matches, SuffixArray
-from foliolake.operators.joins import join_spread
 
 WINDOW_WORDS = 13
 MIN_PERCENT = 5
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 
-_WORD_BYTES = (string.ascii_letters + string.digits).encode()
-_TO_WORDS = bytes(byte if byte > 127 or byte in _WORD_BYTES else ord(" ") for byte in range(256)).lower()
 _FINDINGS = "n_words long, hit_words array<long>, item_ids array<string>, longest_match long"
 
 
@@ -94,21 +83,18 @@ def drop_contaminated(
 def longest_matches(documents: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """For each ``item_id`` and ``item_word`` that occurs at all, the longest verbatim match that starts there.
 
-    Gives its ``length`` in words and one place where it stands, as ``doc_id`` and ``doc_word``.
+    Gives its ``length`` in words and one place where it stands, as ``doc_id`` and ``doc_word``. If it stands in
+    several, which one is given depends on how the documents fall into shards.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
+    blocks = _stored_blocks(benchmark, block_bytes)
 
-    def search(block: Broadcast) -> DataFrame:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            items = _Items(*block.value)
-            for batch in sliced_batches(batches):
-                yield _Shard(batch["text"], items).longest_matches(batch["doc_id"])
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced_batches(batches):
+            shard = _Shard(batch["text"])
+            yield from (shard.longest_matches(items, batch["doc_id"]) for items in blocks())
 
-        return texts.mapInArrow(run, "item_id string, item_word long, length long, doc_id long, doc_word long")
-
-    by_shard, *others = map(search, _blocks(benchmark, block_bytes))
-    for other in others:
-        by_shard = by_shard.unionByName(other)
+    by_shard = texts.mapInArrow(search, "item_id string, item_word long, length long, doc_id long, doc_word long")
     longest = F.max(F.struct("length", "doc_id", "doc_word")).alias("longest")
     return by_shard.groupBy("item_id", "item_word").agg(longest).select("item_id", "item_word", "longest.*")
 
@@ -118,45 +104,28 @@ def _is_contaminated(found: Column, min_percent: int) -> Column:
     return (n_hit > 0) & (100 * n_hit >= min_percent * found["n_words"])
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> list[Broadcast]:
-    """The distinct items, dealt by hash into blocks of about ``block_bytes``; each is its ids and its texts."""
+def _stored_blocks(benchmark: DataFrame, block_bytes: int) -> Callable[[], Iterator[_Items]]:
+    """Store the distinct items, and return the function by which a task reads them in blocks of ``block_bytes``."""
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
-    items = benchmark.select(item_id.alias("item_id"), text_or_empty().alias("text"))
-    n_bytes = items.agg(F.sum(F.octet_length("text") + F.octet_length("item_id") + 16)).first()[0] or 1
-    n_blocks = math.ceil(n_bytes / block_bytes)
-    blocks = []
-    for number in range(n_blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number).distinct().collect()
-        blocks.append(([row["item_id"] for row in rows], [row["text"] for row in rows]))
-    return [benchmark.sparkSession.sparkContext.broadcast(block) for block in blocks]
+    items = benchmark.select(item_id.alias("item_id"), text_or_empty().alias("text")).distinct()
+    files = [unquote(uri).rsplit("/", 1) for uri in Steps(benchmark.sparkSession).table(items).inputFiles()]
 
+    def blocks() -> Iterator[_Items]:
+        for folder, name in files:
+            with open_file(folder, name) as stream:
+                yield from map(_Items, sliced_batches(pq.ParquetFile(stream).iter_batches(8192), block_bytes))
 
-def _with_findings(documents: DataFrame, name: str, benchmark: DataFrame, window: int, block_bytes: int) -> DataFrame:
-    """The documents with one more column: the findings of the first block, merged with those of any others."""
-    first, *others = (_findings(block, window) for block in _blocks(benchmark, block_bytes))
-    searched = documents.withColumn(name, first)
-    key, more = spare_name("key"), spare_name("more")
-    for other in others:
-        keyed = documents.select(F.md5(text_or_empty()).alias(key), other.alias(more))
-        hits = keyed.where(F.col(more)["longest_match"] > 0).dropDuplicates([key])
-        so_far, new = F.col(name), F.coalesce(more, name)
-        merged = F.struct(
-            so_far["n_words"].alias("n_words"),
-            *[F.array_union(so_far[field], new[field]).alias(field) for field in ("hit_words", "item_ids")],
-            F.greatest(so_far["longest_match"], new["longest_match"]).alias("longest_match"),
-        )
-        joined = join_spread(searched.withColumn(key, F.md5(text_or_empty())), hits, [key], "left")
-        searched = joined.withColumn(name, merged).drop(key, more)
-    return searched
+    return blocks
 
 
-def _findings(block: Broadcast, window: int) -> Column:
+def _with_findings(documents: DataFrame, name: str, benchmark: DataFrame, window: int, block_bytes: int) -> DataFrame:
+    blocks = _stored_blocks(benchmark, block_bytes)
+
     def search(texts: pa.Array) -> pa.Array:
-        items = _Items(*block.value)
-        return pa.concat_arrays([_Shard(texts[rows], items).findings(window) for rows in text_slices(texts)])
+        return pa.concat_arrays([_Shard(texts[rows]).findings(blocks(), window) for rows in text_slices(texts)])
 
     # Spark computes a deterministic function once more for every filter on its result.
-    return F.arrow_udf(search, _FINDINGS).asNondeterministic()(text_or_empty())
+    return documents.withColumn(name, F.arrow_udf(search, _FINDINGS).asNondeterministic()(text_or_empty()))
 
 
 def _numbered(codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -167,11 +136,11 @@ def _numbered(codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
 class _Items:
     """A block of the benchmark as one sequence of word numbers, counted from 1."""
 
-    def __init__(self, ids: list[str], texts: list[str]) -> None:
-        self.vocabulary, codes, bounds = split_words(translate(pa.array(texts, pa.string()), _TO_WORDS))
+    def __init__(self, rows: pa.RecordBatch) -> None:
+        self.vocabulary, codes, bounds = split_terms(rows["text"])
         self.words, self.bounds = _numbered(codes + 1, bounds)
         self.row = owners(self.bounds)
-        self.ids = pa.array(ids, pa.string()).dictionary_encode()
+        self.ids = rows["item_id"].dictionary_encode()
 
     def window_lengths(self, window: int) -> np.ndarray:
         """For each position, the length of the window that starts there, or 0."""
@@ -181,48 +150,55 @@ class _Items:
 
 
 class _Shard:
-    """The suffix array of some documents. Words that the benchmark lacks become breaks, which shortens the sort."""
+    """The suffix array of some documents."""
 
-    def __init__(self, texts: pa.Array, items: _Items) -> None:
-        distinct, codes, bounds = split_words(translate(texts, _TO_WORDS))
-        numbers = pc.index_in(distinct, items.vocabulary).fill_null(BREAK - 1).to_numpy() + 1
-        words, self._bounds = _numbered(numbers[codes], bounds)
+    def __init__(self, texts: pa.Array) -> None:
+        self._vocabulary, codes, bounds = split_terms(texts)
+        words, self._bounds = _numbered(codes + 1, bounds)
         self._suffixes = SuffixArray(words)
-        self._items = items
 
-    def findings(self, window: int) -> pa.StructArray:
+    def findings(self, blocks: Iterable[_Items], window: int) -> pa.StructArray:
         """One entry per document."""
-        n_docs, n_ids = len(self._bounds) - 1, max(1, len(self._items.ids.dictionary))
-        window_lengths = self._items.window_lengths(window)
+        n_docs = len(self._bounds) - 1
         match_lengths = np.zeros(len(self._suffixes.words), np.int64)
-        doc_items = [np.zeros(0, np.int64)]
-        for matches in self._suffixes.search(self._items.words):
-            needed = window_lengths[matches.starts]
-            low, size, _ = _distinct_ranges(matches, (needed > 0) & (needed <= matches.length))
-            match_lengths[self._suffixes.order[ranges(low, size)]] = matches.length
-            docs, items = self._documents_and_items(matches, needed == matches.length)
-            doc_items.append(docs * n_ids + items)
+        quoted = [pa.table({"doc": pa.array([], pa.int64()), "item": pa.array([], pa.string())})]
+        for items in blocks:
+            window_lengths = items.window_lengths(window)
+            for matches in self._suffixes.search(self._in_own_numbers(items), window):
+                needed = window_lengths[matches.starts]
+                low, size, _ = _distinct_ranges(matches, (needed > 0) & (needed <= matches.length))
+                places = self._suffixes.order[ranges(low, size)]
+                match_lengths[places] = np.maximum(match_lengths[places], matches.length)
+                if (is_window := needed == matches.length).any():
+                    docs, ids = self._documents_and_items(items, matches, is_window)
+                    quoted.append(pa.table({"doc": docs, "item": items.ids.dictionary.take(ids)}))
 
         starts = np.flatnonzero(match_lengths)
         positions = np.arange(len(match_lengths))
         hits = np.flatnonzero(np.maximum.accumulate(positions + match_lengths) > positions)
         longest = np.zeros(n_docs, np.int64)
         np.maximum.at(longest, self._row_of(starts), match_lengths[starts])
-        docs, items = np.divmod(np.unique(np.concatenate(doc_items)), n_ids)
+        pairs = pa.concat_tables(quoted).group_by(["doc", "item"], use_threads=False).aggregate([]).sort_by("doc")
+        by_document = np.searchsorted(pairs["doc"].to_numpy(), np.arange(n_docs + 1))
         fields = {
             "n_words": np.diff(self._bounds) - 1,
             "hit_words": list_rows(hits - self._bounds[self._row_of(hits)], np.searchsorted(hits, self._bounds)),
-            "item_ids": list_rows(self._items.ids.dictionary.take(items), np.searchsorted(docs, np.arange(n_docs + 1))),
+            "item_ids": list_rows(pairs["item"].combine_chunks(), by_document),
             "longest_match": longest,
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
-    def longest_matches(self, doc_ids: pa.Array) -> pa.RecordBatch:
+    def longest_matches(self, items: _Items, doc_ids: pa.Array) -> pa.RecordBatch:
         """One row per benchmark suffix whose first word occurs here."""
-        items = self._items
-        lengths, places = np.zeros((2, len(items.words)), np.int64)
-        for matches in self._suffixes.search(items.words):
-            lengths[matches.starts], places[matches.starts] = matches.length, self._suffixes.order[matches.low]
+        positions = np.arange(len(items.words))
+        ends, places = positions.copy(), np.zeros_like(positions)
+        for matches in self._suffixes.search(self._in_own_numbers(items)):
+            ends[matches.starts] = matches.starts + matches.length
+            places[matches.starts] = self._suffixes.order[matches.low]
+        # A suffix that the search left out goes on with the match that covers it.
+        reach = np.maximum.accumulate(ends)
+        covering = np.maximum.accumulate(np.where(ends == reach, positions, 0))
+        lengths, places = reach - positions, places[covering] + positions - covering
         starts = np.flatnonzero(lengths)
         item_rows, doc_rows = items.row[starts], self._row_of(places[starts])
         return pa.record_batch(
@@ -235,14 +211,19 @@ class _Shard:
             }
         )
 
-    def _documents_and_items(self, matches: Matches, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _in_own_numbers(self, items: _Items) -> np.ndarray:
+        """The block's words as this shard numbers them. Those that it lacks become breaks."""
+        numbers = pc.index_in(items.vocabulary, self._vocabulary).fill_null(BREAK - 1).to_numpy() + 1
+        return np.append(BREAK, numbers)[items.words]
+
+    def _documents_and_items(self, block: _Items, matches: Matches, chosen: np.ndarray) -> tuple[np.ndarray, ...]:
         """The document and the item for every occurrence of a chosen window, once per window and document."""
         low, size, window = _distinct_ranges(matches, chosen)
         n_docs = len(self._bounds) - 1
         occurrences = owners(bounds_of(size)) * n_docs + self._row_of(self._suffixes.order[ranges(low, size)])
         windows, docs = np.divmod(np.unique(occurrences), n_docs)
         first_docs = np.searchsorted(windows, np.arange(len(low) + 1))
-        items = self._items.ids.indices.to_numpy()[self._items.row[matches.starts[chosen]]]
+        items = block.ids.indices.to_numpy()[block.row[matches.starts[chosen]]]
         window, items = np.unique(np.stack([window, items]), axis=1)
         n_found = np.diff(first_docs)[window]
         return docs[ranges(first_docs[window], n_found)], np.repeat(items, n_found)

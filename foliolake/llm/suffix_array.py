@@ -21,29 +21,35 @@ class Matches(NamedTuple):
 
 
 class SuffixArray:
-    """The suffixes of ``words``, which must end in a break, in ``order``; those that start with one are left out."""
+    """The suffixes of ``words``, which must end in a break, in ``order``; those that start with one are left out.
+
+    A query must end in a break too, and have no greater word number than these words.
+    """
 
     def __init__(self, words: np.ndarray) -> None:
         self.words = words
         self.order = _sort_suffixes(words)
+        self._first_with = np.searchsorted(words[self.order], np.arange(words.max() + 2))
 
-    def search(self, query: np.ndarray) -> Iterator[Matches]:
-        """Binary-search every suffix of the query, one word longer at a time, until none matches any more."""
-        starts = np.arange(len(query))
-        low, high = np.zeros_like(starts), np.full_like(starts, len(self.order))
-        length = 0
-        while True:
-            goes_on = query[starts + length] != BREAK
-            starts, low, high = starts[goes_on], low[goes_on], high[goes_on]
-            word = query[starts + length]
-            low = self._first_not_below(word, low, high, length)
-            high = self._first_not_below(word + 1, low, high, length)
-            found = low < high
-            if not found.any():
-                return
-            length += 1
+    def search(self, query: np.ndarray, complete_to: int = 1) -> Iterator[Matches]:
+        """Binary-search every suffix of the query, one word longer at a time, until none matches any more.
+
+        Beyond ``complete_to`` words, a suffix is left out once it occurs only where the suffix before it does: its
+        matches are that one's, less the first word. A long quotation is thus followed once, not from each word.
+        """
+        starts = np.flatnonzero(query != BREAK)
+        low, high = self._first_with[query[starts]], self._first_with[query[starts] + 1]
+        found, length = low < high, 1
+        while found.any():
             starts, low, high = starts[found], low[found], high[found]
             yield Matches(length, starts, low, high)
+            word, n_so_far = query[starts + length], high - low
+            low = self._first_not_below(word, low, np.where(word == BREAK, low, high), length)
+            high = self._first_not_below(word + 1, low, np.where(word == BREAK, low, high), length)
+            found = low < high
+            if length >= complete_to:
+                found[1:] &= (np.diff(starts) > 1) | ((high - low)[:-1] < n_so_far[1:])
+            length += 1
 
     def _first_not_below(self, word: np.ndarray, low: np.ndarray, high: np.ndarray, depth: int) -> np.ndarray:
         """In each range of suffixes that agree up to ``depth``, the first whose next word is not smaller."""

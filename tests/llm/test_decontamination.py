@@ -82,3 +82,27 @@ def test_either_table_may_be_empty(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a b")])).isEmpty()
     found = find_contamination(documents(spark, odd_rows()), benchmark(spark, []))
     assert rows_of(found, *COLUMNS) == brute_force(odd_rows(), [])
+
+
+def test_longest_matches_equal_brute_force_and_stand_where_they_are_said_to(spark):
+    rows = [(doc_id, prose(doc_id % 15, 5 + 3 * doc_id, 3)) for doc_id in range(20)]
+    items = [(n, f"{prose(100 + n, 8, 4)} {prose(n, 40, 3)} {prose(n + 1, 20, 3)}") for n in range(5)]
+    texts, expected = {doc_id: f" {text} " for doc_id, text in rows}, []
+    for item_id, text in items:
+        words = text.split()
+        for start in range(len(words)):
+            quotes = (" ".join(["", *words[start:end], ""]) for end in range(start + 1, len(words) + 1))
+            if length := sum(any(quote in text for text in texts.values()) for quote in quotes):
+                expected.append((str(item_id), start, length))
+    found = rows_of(longest_matches(documents(spark, rows), benchmark(spark, items), block_bytes=500))
+    assert [row[:3] for row in found] == expected
+    for item_id, start, length, doc_id, place in found:
+        assert texts[doc_id].split()[place:][:length] == items[int(item_id)][1].split()[start:][:length]
+
+
+def test_a_quotation_twice_as_long_takes_twice_the_searches():
+    def n_searches(length):
+        words = np.append(np.random.default_rng(0).integers(1, 500, length), 0)
+        return sum(len(matches.starts) for matches in SuffixArray(words).search(words, 13))
+
+    assert 1.9 < n_searches(4_000) / n_searches(2_000) < 2.1
