@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import cache, reduce
 
 from pyspark.sql import SparkSession
 
@@ -12,12 +13,18 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+@cache
+def _java(jvm, name: str, *members: str):
+    """A Java class or one of its static methods. Each lookup takes round trips, so it is done once."""
+    return reduce(getattr, members, getattr(jvm, name))
+
+
 class Folder:
     """A location given as a path or URI. It need not exist."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._jvm = spark._jvm
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._new_path = _java(self._jvm, "org.apache.hadoop.fs.Path")
         path = self._new_path(str(location))
         self._fs = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.uri: str = self._fs.makeQualified(path).toString()
@@ -73,8 +80,8 @@ class Folder:
         if not entries:
             return []
         # Joined in the JVM, because fetching the entries one by one would take a round trip each.
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-        joined = getattr(self._jvm, "scala.runtime.ScalaRunTime").genericWrapArray(paths).mkString("\0")
+        paths = _java(self._jvm, "org.apache.hadoop.fs.FileUtil", "stat2Paths")(entries)
+        joined = _java(self._jvm, "scala.runtime.ScalaRunTime", "genericWrapArray")(paths).mkString("\0")
         found = (path.split("/")[-1 - pattern.count("/") :] for path in joined.split("\0"))
         return sorted("/".join(names) for names in found if not any(name.startswith((".", "_")) for name in names))
 

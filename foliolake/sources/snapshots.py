@@ -97,9 +97,9 @@ class RawLayer(ClusteredTable, SnapshotSource):
         """Store rows that have no day in place of those with the same bucket and ``dt``, and return their number."""
         return 0 if strays.isEmpty() else self.undated.replace_keys(strays, strays.select("bucket", "dt").distinct())
 
-    def replace_snapshots(self, rows: DataFrame, snapshots: DataFrame) -> int:
+    def replace_snapshots(self, rows: DataFrame, snapshots: DataFrame, like: DataFrame | None = None) -> int:
         """Make ``rows`` the only rows of the bucket and day pairs in ``snapshots``."""
-        return self.replace_keys(rows, raw_keys(snapshots))
+        return self.replace_keys(rows, raw_keys(snapshots), like)
 
     def change_log(self, after: int = 0) -> DataFrame:
         """The ``bucket`` and ``dt`` of every snapshot that a ``commit_number`` after the given one changed."""

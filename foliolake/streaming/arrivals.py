@@ -46,7 +46,7 @@ def register_arrivals(raw: DataFrame, lake: Lake, interval: str | None = None) -
 
     def handle(lake: Lake, batch: DataFrame, batch_id: int) -> None:
         arrived = lake.scratch.table(_file_totals(batch.withColumn("n_rows", F.lit(1))))
-        merge_once(file_register(lake), arrived, batch_id, _FILE, _file_totals)
+        merge_once(file_register(lake), arrived, batch_id, [*_FILE, DAY], _file_totals)
 
     return start_stream(_parquet_rows(raw), lake, "file_register", handle, interval)
 
