@@ -3,6 +3,9 @@
 Each stage reads everything that the one before it kept, from a Parquet table in the shared folder, so a lost
 executor costs at most the running stage. Run it as ``python corpus_pipeline.py DATA_FOLDER OUTPUT``, where the
 folder holds ``documents.parquet`` and ``benchmark.parquet``.
+
+Every stage takes texts of any length whole, gives an empty table for an empty one, and drops columns other than
+those of ``DOCUMENT_COLUMNS``. Repeated rows stay repeated, except that the Jaccard join keeps one of them.
 """
 
 from __future__ import annotations
