@@ -211,7 +211,7 @@ def _add_job(commands, name: str, purpose: str, job: Job, *inputs: str, layout:
     lake.add_argument(
         "--layout", choices=["day", "ticker"], default=layout, help="of a new refined table (%(default)s)"
     )
-    lake.add_argument("--file-mb", type=int, default=FILE_BYTES >> 20, help="shuffled rows per new file (%(default)s)")
+    lake.add_argument("--file-mb", type=int, default=FILE_BYTES >> 20, help="per file, uncompressed (%(default)s)")
     _add_rule_options(lake)
     return parser
 
