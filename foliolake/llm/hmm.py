@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -29,47 +28,48 @@ class _Lockstep:
         edges = bounds_of(n_running)
         self.sequence = longest_first[ranges(np.zeros_like(n_running), n_running)]
         self.symbols = symbols[bounds[self.sequence] + owners(edges)]
-        self.steps = list(map(slice, edges[:-1].tolist(), edges[1:].tolist()))
+        self.steps = list(pairwise(edges.tolist()))
+        # For every token but the first of its sequence, where the one before it lies.
+        self.predecessors = ranges(edges[:-2], n_running[1:])
 
-    def forward(self, model: Hmm) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """Per step: the state probabilities given the symbols so far, and the probability of its symbol."""
-        prior = model.start[:, None]
-        for step in self.steps:
-            alpha = model.emission.take(self.symbols[step], axis=1)
-            alpha *= prior[:, : alpha.shape[1]]
-            scale = alpha.sum(axis=0)
-            alpha /= scale
-            prior = model.transition.T @ alpha
-            yield step, alpha, scale
+    def forward(self, model: Hmm) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per token and state: the chance of emitting it, of being in that state given all so far, and the scale.
+
+        The scale is the token's probability given those before it, and is the same for all states.
+        """
+        emissions = np.ascontiguousarray(model.emission.T).take(self.symbols, axis=0)
+        alphas, scales, summing = np.empty_like(emissions), np.empty_like(emissions), np.ones_like(model.transition)
+        alpha = None
+        for first, end in self.steps:
+            prior = model.start if alpha is None else alpha[: end - first].dot(model.transition)
+            alpha = np.multiply(prior, emissions[first:end], alphas[first:end])
+            alpha /= alpha.dot(summing, scales[first:end])
+        return emissions, alphas, scales
 
 
 def log10_likelihoods(model: Hmm, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The exact probability of each sequence, summed over all state paths: the product of its scales."""
     layout = _Lockstep(symbols, bounds)
-    scales = np.empty(len(symbols))
-    for step, _, scale in layout.forward(model):
-        scales[step] = scale
+    prior, scales = model.start[:, None], np.empty(len(symbols))
+    # Without a backward recursion to come, no step's state probabilities need to be kept.
+    for first, end in layout.steps:
+        alpha = model.emission.take(layout.symbols[first:end], axis=1) * prior[:, : end - first]
+        scales[first:end] = alpha.sum(axis=0)
+        prior = model.transition.T @ (alpha / scales[first:end])
     return np.bincount(layout.sequence, np.log10(scales), len(bounds) - 1)
 
 
 def expected_counts(model: Hmm, symbols: np.ndarray, bounds: np.ndarray) -> Hmm:
     """How often, given the sequences, each state starts one, follows another and emits each symbol."""
-    layout = _Lockstep(symbols, bounds)
-    n_states, n_symbols = model.emission.shape
-    alphas, emissions = np.empty((2, len(symbols), n_states), model.emission.dtype)
-    np.take(np.ascontiguousarray(model.emission.T), layout.symbols, axis=0, out=emissions)
-    scales = np.empty(len(symbols), model.emission.dtype)
-    for step, alpha, scale in layout.forward(model):
-        alphas[step], scales[step] = alpha.T, scale
-    emissions /= scales[:, None]
-
+    layout, n_sequences = _Lockstep(symbols, bounds), len(bounds) - 1
+    ahead, alphas, scales = layout.forward(model)
+    ahead /= scales
     betas, backward = np.ones_like(alphas), np.ascontiguousarray(model.transition.T)
-    moves = np.zeros((n_states, n_states))
-    for following, step in pairwise(reversed(layout.steps)):
-        ahead = emissions[following] * betas[following]
-        continuing = slice(step.start, step.start + len(ahead))
-        moves += alphas[continuing].T @ ahead
-        np.matmul(ahead, backward, out=betas[continuing])
-    posteriors = np.multiply(alphas, betas, out=alphas).T
-    emitted = np.stack([np.bincount(layout.symbols, weights, n_symbols) for weights in posteriors])
-    return Hmm(posteriors[:, : len(bounds) - 1].sum(axis=1, dtype=np.float64), moves * model.transition, emitted)
+    for (first, end), (before, _) in pairwise(reversed(layout.steps)):
+        step = ahead[first:end]
+        step *= betas[first:end]
+        step.dot(backward, betas[before : before + end - first])
+    moves = alphas.take(layout.predecessors, axis=0).T @ ahead[n_sequences:]
+    posteriors = np.multiply(alphas, betas, alphas).T
+    emitted = np.stack([np.bincount(layout.symbols, weights, model.emission.shape[1]) for weights in posteriors])
+    return Hmm(posteriors[:, :n_sequences].sum(axis=1, dtype=np.float64), moves * model.transition, emitted)

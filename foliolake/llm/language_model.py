@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foliolake.llm.arrays import bounds_of, flat_values, list_rows, owners, ranges, runs_of, sliced_batches, split_words
+from foliolake.llm.arrays import bounds_of, flat_values, list_rows, ranges, runs_of, sliced_batches, split_words
 from foliolake.llm.columns import text_or_empty
 from foliolake.llm.hmm import Hmm, expected_counts, log10_likelihoods
 from foliolake.llm.storage import Steps
