@@ -37,7 +37,9 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
 def in_parallel(spark: SparkSession, job: Callable, items: Iterable) -> list:
     """Run a small job for each item, several at a time, since each mostly waits for storage or the catalog."""
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
-        return list(pool.map(inheritable_thread_target(spark)(job), items))
+        # Wrapped once per item: threads that share a wrapper share Spark's local properties, and spoil each other's.
+        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        return [each.result() for each in running]
 
 
 @contextmanager
