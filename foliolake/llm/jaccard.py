@@ -8,10 +8,13 @@ cover its largest possible distance, and picks those whose lists are shortest. T
 2. The rest are compared with one leader per sampled signature. This joins most groups, however large, in
    as many comparisons as they have members.
 3. Only links between different groups are still unknown, so a list within one group now costs nothing too.
-   On the other lists, the smaller groups probe the larger ones with segments and one-deletion neighbours.
+   Nor does a list of texts that are all too long for the shingles that the prober shares with other groups,
+   which spares pages on one template from ever being paired. On the other lists, the smaller groups probe
+   the larger ones with segments and one-deletion neighbours.
 
-No list is capped, and every link is verified on the words. What stays quadratic is a crowd of texts that
-all just miss each other; their pairs are mostly refuted by comparing 1024 bits inside the join.
+No list is capped, and every link is verified on the words. What stays quadratic is a crowd of different edits
+of one text that all just miss each other. Their pairs are refuted without the texts: by 1024 parity bits inside
+the join, and then by a sketch that grows with the text.
 """
 
 from __future__ import annotations
@@ -23,9 +26,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foliolake.llm.arrays import bounds_of, list_rows, sliced_batches, text_slices
+from foliolake.llm.arrays import bounds_of, list_rows, owners, sliced_batches, text_slices
 from foliolake.llm.columns import document_key, spare_name, text_or_empty
-from foliolake.llm.segments import PARITY_WORDS, WHOLE_BAND, Memberships, Segments, Similarity, index_entries
+from foliolake.llm.segments import (
+    PARITY_WORDS,
+    WHOLE_BAND,
+    Memberships,
+    Segments,
+    Similarity,
+    index_entries,
+    least_distances,
+)
 from foliolake.llm.storage import Steps, per_document
 from foliolake.operators.graphs import connected_components
 from foliolake.operators.joins import join_spread
@@ -58,8 +69,9 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
 
     steps.size_for(_n_shingles(nodes), _OPEN_SHINGLES_PER_TASK)
     groups = _groups(nodes, _verified(_leader_pairs(nodes, similarity, steps), nodes, similarity, steps), steps)
-    members = nodes.select("node", "text").join(groups, "node").repartition(steps.n_tasks)
-    bridges = _verified(_cross_group_pairs(members, nodes, similarity, steps), nodes, similarity, steps)
+    members = _outward_members(nodes, groups, similarity, steps)
+    candidates = _unrefuted(_cross_group_pairs(members, similarity, steps), members, similarity, steps)
+    bridges = _verified(candidates, members, similarity, steps)
     merged = connected_components(bridges.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")), steps)
 
     labels = join_spread(groups, merged.toDF("group", "merged"), ["group"], "left").join(nodes, "node")
@@ -95,12 +107,18 @@ def _profile(similarity: Similarity) -> Column:
     return F.arrow_udf(profile, "n_shingles long, bands array<long>, max_distances array<long>")("text")
 
 
-def _parities(similarity: Similarity) -> Column:
-    def parities(texts: pa.Array) -> pa.Array:
-        words = [similarity.sets(texts[rows]).parities() for rows in text_slices(texts, _SLICE_BYTES)]
-        return list_rows(np.concatenate(words), np.arange(len(texts) + 1) * PARITY_WORDS)
+def _digests(similarity: Similarity) -> Column:
+    """A text's ``parities`` of fixed length, and its ``sketch``."""
 
-    return F.arrow_udf(parities, "array<long>")("text")
+    def of_slice(texts: pa.Array) -> pa.Array:
+        sets = similarity.sets(texts)
+        parities = list_rows(sets.parities(), np.arange(len(texts) + 1) * PARITY_WORDS)
+        return pa.StructArray.from_arrays([parities, sets.sketches()], ["parities", "sketch"])
+
+    def digests(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([of_slice(texts[rows]) for rows in text_slices(texts, _SLICE_BYTES)])
+
+    return F.arrow_udf(digests, "parities array<long>, sketch binary")("text")
 
 
 def _from_segments(
@@ -146,8 +164,7 @@ def _open_texts(texts: DataFrame, profiles: DataFrame, similarity: Similarity, s
     # The text with the least of its own comes first, which makes the middle of a group its leader.
     node = F.shiftleft("oddness", _SERIAL_BITS) + F.monotonically_increasing_id()
     distinct = join_spread(texts.select("text_id", "text"), still_open, ["text_id"]).dropDuplicates(["text_id"])
-    numbered = distinct.coalesce(steps.n_tasks).select(node.alias("node"), "text_id", "n_shingles", "text")
-    return steps.table(numbered.withColumn("parities", _parities(similarity)))
+    return steps.table(distinct.coalesce(steps.n_tasks).select(node.alias("node"), "text_id", "n_shingles", "text"))
 
 
 def _leader_pairs(nodes: DataFrame, similarity: Similarity, steps: Steps) -> DataFrame:
@@ -165,17 +182,28 @@ def _leader_pairs(nodes: DataFrame, similarity: Similarity, steps: Steps) -> Dat
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, similarity: Similarity, steps: Steps) -> DataFrame:
-    """The pairs of nodes ``a`` and ``b`` whose texts are linked."""
+    """The pairs of nodes ``a`` and ``b`` whose texts are linked, found in as many tasks as the pairs need.
+
+    The partners of an ``a`` are dealt into parts, so that the tasks share a large group. Its text is sent to
+    each part, and shingled there, once.
+    """
 
     def links(first: pa.Array, second: pa.Array) -> pa.Array:
         both = zip(first.cast(pa.binary()), second.cast(pa.binary()))
-        return pa.array([similarity.links(a.as_py(), b.as_py()) for a, b in both], pa.bool_())
-
-    texts = nodes.select("node", "text")
-    with_texts = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    # Spark would move a deterministic filter back into the join's own, more numerous tasks.
+        return pa.array(similarity.links((a.as_py(), b.as_py()) for a, b in both), pa.bool_())
+
+    pairs, texts, usual_tasks = steps.table(pairs), nodes.select("node", "text"), steps.n_tasks
+    work = _n_shingles(pairs.join(per_document(nodes.select(F.col("node").alias("b"), "n_shingles")), "b"))
+    steps.size_for(work, _OPEN_SHINGLES_PER_TASK)
+    dealt, key = pairs.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(steps.n_tasks))), ["a", "part"]
+    firsts = dealt.select(*key).distinct().join(texts.toDF("a", "text_a"), "a")
+    seconds = dealt.join(texts.toDF("b", "text_b"), "b")
+    with_texts = seconds.repartition(steps.n_tasks, *key).join(firsts.repartition(steps.n_tasks, *key), key)
+    # Spark would make a deterministic filter the join's condition.
     is_linked = F.arrow_udf(links, "boolean").asNondeterministic()("text_a", "text_b")
-    return with_texts.coalesce(steps.n_tasks).where(is_linked).select(*pairs.columns)
+    linked = steps.table(with_texts.coalesce(steps.n_tasks).where(is_linked).select(*pairs.columns))
+    steps.n_tasks = usual_tasks
+    return linked
 
 
 def _groups(nodes: DataFrame, links: DataFrame, steps: Steps) -> DataFrame:
@@ -188,19 +216,53 @@ def _groups(nodes: DataFrame, links: DataFrame, steps: Steps) -> DataFrame:
     return steps.table(sized.select("node", (F.shiftleft(priority, _SERIAL_BITS) + serial).alias("group")))
 
 
-def _cross_group_pairs(members: DataFrame, nodes: DataFrame, similarity: Similarity, steps: Steps) -> DataFrame:
+def _outward_members(nodes: DataFrame, groups: DataFrame, similarity: Similarity, steps: Steps) -> DataFrame:
+    """The nodes that can have a link out of their ``group``, with their digests and their ``largest_partner``.
+
+    Such a link can rest only on shingles that occur in several groups. The fewer of them a text has, the fewer
+    shingles its partner may have in all.
+    """
+
+    def shingles_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced_batches(batches, _SLICE_BYTES):
+            sets = similarity.sets(batch["text"])
+            owned = batch.select(["node", "group"]).take(owners(sets.bounds))
+            yield owned.append_column("shingle", pa.array(sets.hashes.view(np.int64)))
+
+    grouped = nodes.select("node", "n_shingles", "text").join(groups, "node")
+    shingles = grouped.repartition(steps.n_tasks).mapInArrow(shingles_of, "node long, group long, shingle long")
+    spans = shingles.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("is_shared"))
+    shared = steps.table(spans.where("is_shared").select("shingle"))
+    counts = steps.table(shingles.join(shared, "shingle").groupBy("node").agg(F.count("*").alias("n_shared")))
+    percent = similarity.percent
+    return steps.table(
+        grouped.join(counts, "node")
+        .where(100 * F.col("n_shared") >= percent * F.col("n_shingles"))
+        .withColumn("largest_partner", F.expr(f"{100 + percent} * n_shared DIV {percent} - n_shingles"))
+        .repartition(steps.n_tasks)
+        .withColumn("digests", _digests(similarity))
+        .select("node", "group", "n_shingles", "largest_partner", "text", "digests.*")
+    )
+
+
+def _cross_group_pairs(members: DataFrame, similarity: Similarity, steps: Steps) -> DataFrame:
     """Candidates ``a`` and ``b``, with ``group_a`` and ``group_b``, among which is every link between groups."""
+    carried = ["node", "group", "n_shingles", "largest_partner"]
 
     def emit(batch: pa.RecordBatch, memberships: Memberships, segments: Segments) -> dict:
         entries = index_entries(segments, memberships)
         rows = entries.pop("row")
-        return {"node": batch["node"].take(rows), "group": batch["group"].take(rows), **entries}
+        return {name: batch[name].take(rows) for name in carried} | entries
 
-    schema = "node long, group long, signature long, deleted boolean, band long, segment long, units long, spare long"
-    entries = _from_segments(members, similarity, emit, schema)
+    schema = (
+        "node long, group long, n_shingles long, largest_partner long,"
+        " signature long, deleted boolean, band long, segment long, units long, spare long"
+    )
+    entries = _from_segments(members.select(*carried, "text").repartition(steps.n_tasks), similarity, emit, schema)
     lists = steps.table(
         entries.groupBy("signature")
         .agg(
+            F.min("n_shingles").alias("smallest"),
             F.min("group").alias("first_group"),
             F.max("group").alias("last_group"),
             F.count_if(~F.col("deleted")).alias("n_whole"),
@@ -209,13 +271,13 @@ def _cross_group_pairs(members: DataFrame, nodes: DataFrame, similarity: Similar
         .where((F.col("first_group") < F.col("last_group")) & (F.col("n_whole") > 0))
         .drop("last_group")
     )
-    contested = steps.table(entries.join(lists, "signature"))
+    contested = steps.table(entries.join(lists, "signature").where(F.col("smallest") <= F.col("largest_partner")))
     probes = steps.table(_allocate(contested.where(F.col("group") > F.col("first_group"))))
 
     list_key = ["signature", "deleted"]
     listed = contested.select(*probes.columns).join(probes.select(*list_key).distinct(), list_key, "left_semi")
-    sketches = nodes.select("node", "n_shingles", "parities")
-    a, b = (side.join(sketches, "node").alias(name) for side, name in ((listed, "a"), (probes, "b")))
+    limits = members.select("node", "n_shingles", "largest_partner", "parities")
+    a, b = (side.join(limits, "node").alias(name) for side, name in ((listed, "a"), (probes, "b")))
     same_list = [F.col(f"a.{name}") == F.col(f"b.{name}") for name in list_key]
     return (
         b.join(a, [*same_list, F.col("a.group") < F.col("b.group"), _may_link(similarity)])
@@ -258,10 +320,29 @@ def _allocate(entries: DataFrame) -> DataFrame:
 
 def _may_link(similarity: Similarity) -> Column:
     """Whether sizes and parities leave room for a link between the rows ``a`` and ``b``."""
-    size_a, size_b, percent = F.col("a.n_shingles"), F.col("b.n_shingles"), similarity.percent
+    size_a, size_b = F.col("a.n_shingles"), F.col("b.n_shingles")
     bits = [F.bit_count(F.col("a.parities")[i].bitwiseXOR(F.col("b.parities")[i])) for i in range(PARITY_WORDS)]
     least_distance = F.greatest(F.abs(size_a - size_b), sum(bits[1:], bits[0]))
-    return (100 + percent) * least_distance <= (100 - percent) * (size_a + size_b)
+    sizes_fit = (size_a <= F.col("b.largest_partner")) & (size_b <= F.col("a.largest_partner"))
+    return sizes_fit & _is_near(least_distance, size_a + size_b, similarity)
+
+
+def _unrefuted(pairs: DataFrame, members: DataFrame, similarity: Similarity, steps: Steps) -> DataFrame:
+    """The pairs whose sketches leave room for a link. A sketch is about a tenth as long as its text."""
+    sketches = members.select("node", "n_shingles", "sketch")
+    a, b = (sketches.toDF(side, f"size_{side}", f"sketch_{side}") for side in "ab")
+
+    def distances(first: pa.Array, second: pa.Array) -> pa.Array:
+        return pa.array(least_distances(first, second))
+
+    least_distance = F.arrow_udf(distances, "long").asNondeterministic()("sketch_a", "sketch_b")
+    is_near = _is_near(least_distance, F.col("size_a") + F.col("size_b"), similarity)
+    return pairs.join(a, "a").join(b, "b").coalesce(steps.n_tasks).where(is_near).select(*pairs.columns)
+
+
+def _is_near(distance: Column, both_sizes: Column, similarity: Similarity) -> Column:
+    """Whether two sets that differ in so many shingles are linked."""
+    return (100 + similarity.percent) * distance <= (100 - similarity.percent) * both_sizes
 
 
 def _components(profiles: DataFrame, labels: DataFrame, steps: Steps) -> DataFrame:

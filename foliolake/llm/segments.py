@@ -8,7 +8,10 @@ with up to one shingle deleted on either side. The number of segments goes with
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from foliolake.llm.arrays import bounds_of, owners, ranges, split_words
+from foliolake.llm.arrays import binary_rows, bounds_of, flat_values, owners, ranges, split_words
 
 PARITY_WORDS = 16
 # The segment number of a signature that a whole band shares, for a set with too few units of its own.
@@ -37,10 +40,17 @@ class Sets(NamedTuple):
 
     def parities(self) -> np.ndarray:
         """Per set, whether each of 1024 segments has an odd size. Sets differ in no fewer shingles than bits."""
-        n_bits = 64 * PARITY_WORDS
-        bits = owners(self.bounds) * n_bits + (self.hashes % n_bits).astype(np.int64)
-        odd = np.zeros(len(self.sizes) * n_bits, np.uint8)
-        np.bitwise_xor.at(odd, bits, 1)
+        return self._parity_words(np.full(len(self.sizes), 64 * PARITY_WORDS))
+
+    def sketches(self) -> pa.Array:
+        """Such parities as one binary value per set, with 4 to 8 bits a shingle, for :func:`least_distances`."""
+        n_bits = 8 << _band_of(np.maximum(self.sizes, 8 * PARITY_WORDS))
+        return binary_rows(self._parity_words(n_bits), bounds_of(n_bits // 64))
+
+    def _parity_words(self, n_bits: np.ndarray) -> np.ndarray:
+        starts, owner = bounds_of(n_bits), owners(self.bounds)
+        odd = np.zeros(starts[-1], np.uint8)
+        np.bitwise_xor.at(odd, starts[owner] + (self.hashes.view(np.int64) & (n_bits[owner] - 1)), 1)
         return np.packbits(odd).view(np.int64)
 
 
@@ -73,11 +83,14 @@ class Similarity:
         if self.shingle_words < 1 or not 0 < self.percent <= 100:
             raise ValueError("A shingle needs a word, and the similarity must be from 1 to 100 percent")
 
-    def links(self, first: bytes, second: bytes) -> bool:
-        """The definition itself, on the words and with no hashing."""
-        a, b = self._shingles(first), self._shingles(second)
-        shared = len(a & b)
-        return shared > 0 and 100 * shared >= self.percent * (len(a) + len(b) - shared)
+    def links(self, pairs: Iterable[tuple[bytes, bytes]]) -> Iterator[bool]:
+        """The definition itself, on the words and with no hashing. A run of one first text shingles it once."""
+        for first, run in groupby(pairs, itemgetter(0)):
+            a = self._shingles(first)
+            for _, second in run:
+                b = self._shingles(second)
+                shared = len(a & b)
+                yield shared > 0 and 100 * shared >= self.percent * (len(a) + len(b) - shared)
 
     def _shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
         words = text.lower().split()
@@ -125,6 +138,21 @@ class Similarity:
         return Segments(membership, number[starts].astype(np.int64), signature, hashes, np.append(starts, len(hashes)))
 
 
+def least_distances(first: pa.Array, second: pa.Array) -> np.ndarray:
+    """In how many shingles each pair of sets differs at least, by their :meth:`Sets.sketches`.
+
+    A sketch's length is a power of two, so folding the longer one gives its parities at the shorter length.
+    """
+    sides = [flat_values(sketches, np.uint64) for sketches in (first, second)]
+    widths = np.minimum(*[np.diff(bounds) for _, bounds in sides])
+    starts = bounds_of(widths)
+    differing = np.zeros(starts[-1], np.uint64)
+    for words, bounds in sides:
+        pair = owners(bounds)
+        np.bitwise_xor.at(differing, starts[pair] + (np.arange(len(words)) - bounds[pair]) % widths[pair], words)
+    return np.diff(bounds_of(np.bitwise_count(differing))[starts])
+
+
 def band_signature(band: np.ndarray) -> np.ndarray:
     """The signature of no shingles. A segment's is this plus its hashes, so deleting one is a subtraction."""
     return (band + 1).astype(np.uint64) * _ODD

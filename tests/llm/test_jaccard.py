@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from foliolake.llm import jaccard
-from foliolake.llm.segments import WHOLE_BAND, Similarity, index_entries
+from foliolake.llm.segments import WHOLE_BAND, Similarity, index_entries, least_distances
 from tests.builders import rows_of
 from tests.llm.corpus import documents, in_order, odd_rows, prose
 
@@ -19,9 +19,11 @@ def shingles(text, width=5):
 
 
 def brute_force(rows, percent=75):
-    sets, group = [shingles(text) for _, text in rows], list(range(len(rows)))
+    numbers, group = {}, list(range(len(rows)))
+    sets = [{numbers.setdefault(shingle, len(numbers)) for shingle in shingles(text)} for _, text in rows]
+    bits = [sum(1 << number for number in own) for own in sets]
     for a, b in itertools.combinations(range(len(rows)), 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+        if sets[a] and 100 * (bits[a] & bits[b]).bit_count() >= percent * (bits[a] | bits[b]).bit_count():
             group = [group[a] if label == group[b] else label for label in group]
     ids = [[row[0] for row, other in zip(rows, group) if other == label and row[0] is not None] for label in group]
     return in_order((row[0], len(own), min(linked, default=None)) for row, own, linked in zip(rows, sets, ids))
@@ -58,6 +60,51 @@ def test_components_equal_brute_force(spark, monkeypatch, leader_samples):
     assert 30 < len({component for *_, component in expected}) < len(rows) - 100
 
 
+def template_pages(n_pages):
+    """Long made-up pages that share a template and add so much of their own that few are linked."""
+    rng, template = random.Random(2), prose(70, 2800)
+    return [f"{template} " + " ".join(f"p{page}w{n}" for n in range(rng.randint(450, 800))) for page in range(n_pages)]
+
+
+def rewritten_pages(n_pages):
+    """Edits of one long text, each in other places, and so many that few are linked."""
+    rng, text = random.Random(3), prose(71, 3400)
+    return [edited(text, rng, rng.randint(66, 130)) for _ in range(n_pages)]
+
+
+def pairs_given_to(monkeypatch, step):
+    """A list that receives the number of pairs in each call of that step of the join."""
+    original, counts = getattr(jaccard, step), []
+
+    def counting(pairs, *others):
+        counts.append(pairs.count())
+        return original(pairs, *others)
+
+    monkeypatch.setattr(jaccard, step, counting)
+    return counts
+
+
+@pytest.mark.parametrize(("crowd", "step"), [(template_pages, "_unrefuted"), (rewritten_pages, "_verified")])
+def test_few_pairs_of_a_crowd_of_long_texts_are_compared(spark, monkeypatch, crowd, step):
+    rows, counts = list(enumerate(crowd(200))), pairs_given_to(monkeypatch, step)
+    groups = jaccard.near_duplicate_groups(documents(spark, rows))
+    expected = brute_force(rows)
+    assert rows_of(groups, "doc_id", "n_shingles", "component_id") == expected
+    assert 100 < len({component for *_, component in expected}) < 200
+    assert sum(counts) < 19_900 / 10
+
+
+def test_sketches_bound_the_distance_closely_at_every_length():
+    similarity, lengths = Similarity(shingle_words=1), [0, 1, 100, 1100, 4200, 40_000]
+    whole, cut = (
+        similarity.sets(pa.array([" ".join(f"w{n}" for n in range(length * share // 4)) for length in lengths]))
+        for share in (4, 3)
+    )
+    distances, bounds = whole.sizes - cut.sizes, least_distances(whole.sketches(), cut.sketches())
+    assert (bounds <= distances).all() and (bounds >= 0.85 * distances).all()
+    assert (least_distances(cut.sketches()[2:], whole.sketches()[2:]) == bounds[2:]).all()
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(1, 60)
     rows = [(3, text), (2, text + " more"), (None, text), (4, prose(2, 60)), (4, prose(2, 60)), (5, None), (6, None)]
