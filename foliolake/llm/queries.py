@@ -16,12 +16,22 @@ from foliolake.llm import (
     quality,
     search,
     token_shards,
+    urls,
     warc,
 )
 from foliolake.llm.storage import Steps
+from foliolake.llm.url_labels import labelled_urls
 from foliolake.sources.scratch import clean_up_later, new_shared_folder
 from foliolake.sources.tables import table_path
 
+URL_RULES = (
+    urls.Rule(urls.ALLOW, "com", "/"),
+    urls.Rule(urls.BLOCK, "example.com", "/en/"),
+    urls.Rule(urls.ALLOW, "www.example.com", "/en/"),
+    urls.Rule(urls.BLOCK, "net", "/es/"),
+    urls.Rule(urls.BLOCK, "net", "/fr/"),
+)
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables ``documents``, ``benchmark`` and ``pages``."""
@@ -56,6 +66,19 @@ def token_shard_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return shards.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def document_end_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as token shards, and find every end id in them by select, without decoding a token."""
+    shards = token_shards.write_token_shards(read(spark, data_dir, "documents"), new_output(spark, "tokens"), end_id=1)
+    return shards.occurrences(token_id=1)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's host and path, and the verdict of the rule that fits, or else of a classifier of labelled URLs."""
+    classifier = urls.train_url_classifier(labelled_urls(spark))
+    judged = urls.judge_urls(read(spark, data_dir, "pages"), classifier, URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the pages, and return what each record says of its payload when the bundles are read back."""
     records = warc.write_archive(read(spark, data_dir, "pages"), new_output(spark, "archive")).records()
@@ -87,6 +110,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.apply_policy(ledger.withColumn("base_failed", quality.BASE_POLICY.rejects()))
 
 
+def quality_rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every quality rule, the documents that fail it and those that hang on it alone under the standard policy."""
+    return quality.ablations(Steps(spark).table(quality.build_ledger(read(spark, data_dir, "documents"))))
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the runs of lines that occurred earlier, and which lines went."""
     cleaned = lines.delete_repeated_runs(read(spark, data_dir, "documents").select("doc_id", "text"))

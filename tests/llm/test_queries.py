@@ -9,18 +9,27 @@ import pyarrow.parquet as pq
 import pytest
 
 from foliolake.llm import queries
+from foliolake.llm.quality import STANDARD_POLICY
 from tests.builders import arrow_table, rows_of
 from tests.llm.corpus import plain_ids, prose
 
 ITEMS = [(9, prose(90, 20)), (10, prose(91, 20))]
 ROWS = [(1, None), (2, prose(2, 49)), (3, prose(3, 1500)), (4, "go on " * 40), (18, f"{ITEMS[0][1]} {ITEMS[1][1]}")]
 PAGES = [(1, "x" * 1000), (2, "x" * 1000), (3, "x" * 999), (4, "x" * 999), (5, None)]
+# Made-up addresses of those pages, with the rule and the verdict that each is due.
+URLS = {
+    "https://blog.example.com/en/1": ("example.com/en/", "block"),
+    "https://WWW.example.com/en/2": ("www.example.com/en/", "allow"),
+    "http://library.example.net/fr/3": ("net/fr/", "block"),
+    "http://grand-casino.example.org/de/4": (None, "block"),
+    "http://village-bakery.example.org/de/5": (None, "allow"),
+}
 
 
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
-    pages = [(page_id, "https://example.com/", html) for page_id, html in PAGES]
+    pages = [(page_id, url, html) for (page_id, html), url in zip(PAGES, URLS)]
     pq.write_table(arrow_table("doc_id BIGINT, text STRING", ROWS), folder / "documents.parquet")
     pq.write_table(arrow_table("item_id BIGINT, text STRING", ITEMS), folder / "benchmark.parquet")
     pq.write_table(arrow_table("page_id BIGINT, url STRING, html STRING", pages), folder / "pages.parquet")
@@ -65,3 +74,23 @@ def test_short_and_repetitive_texts_fail_the_base_policy(spark, data_dir):
 def test_a_fold_goes_by_the_checksum_of_the_id_as_text(spark):
     chosen = spark.range(-50, 50).toDF("doc_id").where(queries.in_fold(0, 10))
     assert rows_of(chosen) == [(n,) for n in range(-50, 50) if zlib.crc32(str(n).encode()) % 10 == 0]
+
+
+def test_pages_are_judged_by_the_rules_and_else_by_the_classifier(spark, data_dir):
+    judged = rows_of(queries.url_verdicts(spark, data_dir), "page_id", "rule", "verdict")
+    assert [row[1:] for row in judged] == list(URLS.values())
+
+
+def test_select_finds_the_end_of_every_document(spark, data_dir):
+    lengths = [len(plain_ids(text)) + 1 for _, text in ROWS]
+    assert rows_of(queries.document_end_positions(spark, data_dir)) == [
+        (end - 1, doc_id, length - 1) for (doc_id, _), end, length in zip(ROWS, accumulate(lengths), lengths)
+    ]
+
+
+def test_ablations_agree_with_the_reasons_of_the_verdicts(spark, data_dir):
+    reasons = [each for _, each in rows_of(queries.quality_verdicts(spark, data_dir), "doc_id", "reasons")]
+    ablations = queries.quality_rule_ablations(spark, data_dir).where("in_policy")
+    assert rows_of(ablations, "rule", "n_failed", "n_decided") == [
+        (rule, sum(rule in each for each in reasons), reasons.count([rule])) for rule in sorted(STANDARD_POLICY.rules)
+    ]

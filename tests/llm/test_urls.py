@@ -2,7 +2,11 @@
 
 import random
 
-from foliolake.llm.urls import ALLOW, BLOCK, Rule, judge_urls, train_url_classifier
+import numpy as np
+from pyspark.sql import functions as F
+
+from foliolake.llm.url_labels import ALLOWED_SITES, labelled_urls
+from foliolake.llm.urls import ALLOW, BLOCK, N_BUCKETS, Rule, judge_urls, train_url_classifier
 from tests.builders import frame, rows_of
 from tests.llm.corpus import with_clashes
 
@@ -53,3 +57,43 @@ def test_without_labels_everything_is_allowed(spark):
     untrained = train_url_classifier(frame(spark, LABELLED, []))
     assert rows_of(judge_urls(pages(spark, ["http://a/", None]), untrained), "verdict") == [(ALLOW,)] * 2
     assert judge_urls(pages(spark, []), untrained).isEmpty()
+
+
+def test_the_labelled_table_teaches_hosts_and_paths_of_held_out_sites(spark):
+    labelled, held_out = labelled_urls(spark), F.crc32("site") % 4 == 0
+    judged = judge_urls(labelled.where(held_out), train_url_classifier(labelled.where(~held_out)))
+    right = {}
+    for site, blocked, verdict in rows_of(judged, "site", "blocked", "verdict"):
+        kind = "ordinary" if not blocked else "path" if site in ALLOWED_SITES else "host"
+        right.setdefault(kind, []).append(blocked == (verdict == BLOCK))
+    shares = {kind: np.mean(answers) for kind, answers in right.items()}
+    assert len(shares) == 3 and min(shares.values()) >= 0.75, shares
+
+
+def test_probabilities_are_the_plain_logistic_score_at_the_optimum(spark):
+    labelled, l2 = labelled_urls(spark), 0.01
+    classifier = train_url_classifier(labelled, l2=l2)
+    judged = rows_of(judge_urls(labelled, classifier), "host", "path", "blocked", "block_probability")
+    ngrams = [
+        (row, seed, f"^{part}$"[start : start + length])
+        for row, (host, path, *_) in enumerate(judged)
+        for seed, part in ((1, host), (2, path))
+        for start in range(len(part) + 1)
+        for length in (3, 4, 5)
+    ]
+    hashed = frame(spark, "row INT, seed INT, ngram STRING", ngrams).select("row", F.hash("seed", "ngram"))
+    rows, hashes = np.array(hashed.collect()).T
+    buckets, columns = np.unique(hashes % N_BUCKETS, return_inverse=True)
+    present = np.zeros((len(judged), len(buckets)))
+    present[rows, columns] = 1
+    weights = np.array([classifier.weights[bucket] for bucket in buckets])
+    blocked, probabilities = np.array([row[2:] for row in judged]).T
+    assert np.allclose(probabilities, 1 / (1 + np.exp(-present @ weights - classifier.intercept)))
+    gradient = present.T @ (probabilities - blocked) / len(judged) + l2 * weights
+    assert np.abs(gradient).max() < 1e-3
+
+
+def test_a_repeated_page_is_judged_each_time(spark):
+    once = pages(spark, ["http://a.net/"])
+    judged = judge_urls(once.union(once), train_url_classifier(frame(spark, LABELLED, [])), [Rule(BLOCK, "net")])
+    assert rows_of(judged, "page_id", "verdict") == [(0, BLOCK)] * 2
