@@ -44,6 +44,8 @@ from foliolake.operators.joins import join_spread
 _LEADER_SAMPLES = 4
 _CORPUS_SHINGLES_PER_TASK = 5_000_000
 _OPEN_SHINGLES_PER_TASK = 750_000
+# Parts go to tasks by hash, which is even only if there are many more parts than tasks.
+_PARTS_PER_TASK = 64
 _SLICE_BYTES = 2 << 20
 # A node or group number is a priority in its top byte, small first, over a serial number.
 _SERIAL_BITS = 56
@@ -185,7 +187,7 @@ def _verified(pairs: DataFrame, nodes: DataFrame, similarity: Similarity, steps:
     """The pairs of nodes ``a`` and ``b`` whose texts are linked, found in as many tasks as the pairs need.
 
     The partners of an ``a`` are dealt into parts, so that the tasks share a large group. Its text is sent to
-    each part, and shingled there, once.
+    each part once, and shingled once in each task.
     """
 
     def links(first: pa.Array, second: pa.Array) -> pa.Array:
@@ -195,7 +197,8 @@ def _verified(pairs: DataFrame, nodes: DataFrame, similarity: Similarity, steps:
     pairs, texts, usual_tasks = steps.table(pairs), nodes.select("node", "text"), steps.n_tasks
     work = _n_shingles(pairs.join(per_document(nodes.select(F.col("node").alias("b"), "n_shingles")), "b"))
     steps.size_for(work, _OPEN_SHINGLES_PER_TASK)
-    dealt, key = pairs.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(steps.n_tasks))), ["a", "part"]
+    part = F.pmod(F.xxhash64("b"), F.lit(_PARTS_PER_TASK * steps.n_tasks))
+    dealt, key = pairs.withColumn("part", part), ["a", "part"]
     firsts = dealt.select(*key).distinct().join(texts.toDF("a", "text_a"), "a")
     seconds = dealt.join(texts.toDF("b", "text_b"), "b")
     with_texts = seconds.repartition(steps.n_tasks, *key).join(firsts.repartition(steps.n_tasks, *key), key)
