@@ -7,7 +7,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +22,7 @@ from foliolake.plans.raw_upkeep import compact, validate
 from foliolake.plans.refine import backfill, publish_day, publish_latest_only, publish_snapshots
 from foliolake.plans.repair import apply_redeliveries, reconcile, resume_unfinished, verify
 from foliolake.plans.requests import refine_requested, store_requests
+from foliolake.plans.rollback import roll_back, row_changes
 from foliolake.plans.serve import run_sql
 from foliolake.plans.takeover import import_history, publish_to_roots, refine_roots, take_over
 from foliolake.plans.versions import build_metric_versions
@@ -33,6 +34,7 @@ from foliolake.sources.folders import Folder
 from foliolake.sources.foreign import ForeignSource, IndexFolders
 from foliolake.sources.history import History
 from foliolake.sources.lake import DEFAULT_TABLE, Lake
+from foliolake.sources.parquet_table import ParquetTable
 from foliolake.sources.roots import DEFAULT_PREFIX, IndexRoots
 from foliolake.sources.scratch import temporary_results
 from foliolake.sources.snapshots import ChosenIndexes, SnapshotSource
@@ -100,6 +102,7 @@ def build_parser() -> ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     _add_raw_jobs(commands)
     _add_refining_jobs(commands)
+    _add_version_jobs(commands)
     _add_streams(commands.add_parser("stream", help="run a stream").add_subparsers(required=True, metavar="STREAM"))
 
     sql = _add_job(commands, "sql", "run a read-only query on the refined table, which it calls `refined`", _sql)
@@ -182,6 +185,21 @@ def _add_refining_jobs(commands) -> None:
     _add_job(commands, "redeliver", "apply corrected snapshots to both layers", _redeliver, "redeliveries")
 
 
+def _add_version_jobs(commands) -> None:
+    commits = _add_job(commands, "commits", "list the versions of a layer, one per commit", _commits)
+    as_of = _add_job(commands, "as-of", "read a layer as it was at an earlier version", _as_of)
+    diff = _add_job(commands, "diff", "list the raw rows that came or went since a version", _diff)
+    back = _add_job(commands, "roll-back", "undo the raw changes since a version, and republish", _roll_back)
+    for job in (commits, as_of):
+        job.add_argument("--layer", choices=["raw", "imported", "refined"], default="raw", help="(%(default)s)")
+    for job in (as_of, diff, back):
+        job.add_argument("--version", required=True, type=_number_or_time, help="a commit number, or an ISO time (UTC)")
+    for job in (diff, back):
+        job.add_argument("--bucket", action="append", default=[], help="work on this index only; may be repeated")
+    for report in (commits, as_of, diff):
+        _add_output_options(report)
+
+
 def _add_streams(streams) -> None:
     jobs = []
     for name, start in WATCHERS.items():
@@ -257,6 +275,10 @@ def _parameter(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _number_or_time(text: str) -> int | datetime:
+    return int(text) if text.isdecimal() else datetime.fromisoformat(text)
+
+
 def _foreign_source(text: str) -> ForeignSource:
     described, location = _parameter(text)
     number_format, _, bucket = described.partition(":")
@@ -294,6 +316,10 @@ def _raw(lake: Lake, args: Namespace) -> SnapshotSource:
     return ChosenIndexes(_history(lake), args.bucket) if getattr(args, "bucket", None) else _history(lake)
 
 
+def _version(table: ParquetTable, args: Namespace) -> int:
+    return args.version if isinstance(args.version, int) else table.log.version_at(args.version)
+
+
 def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
@@ -350,6 +376,27 @@ def _files(lake: Lake, args: Namespace) -> None:
     _deliver(lake.raw.manifest(), args)
 
 
+def _commits(lake: Lake, args: Namespace) -> None:
+    _deliver(getattr(lake, args.layer).versions(), args)
+
+
+def _as_of(lake: Lake, args: Namespace) -> None:
+    layer = getattr(lake, args.layer)
+    _deliver(layer.read_version(_version(layer, args)), args)
+
+
+def _diff(lake: Lake, args: Namespace) -> None:
+    layer = _history(lake).loaded
+    _deliver(row_changes(layer, _version(layer, args), buckets=args.bucket), args)
+
+
+def _roll_back(lake: Lake, args: Namespace) -> None:
+    version = _version(_history(lake).loaded, args)
+    if version == 0 and args.version != 0:
+        raise SystemExit(f"Nothing was loaded by {args.version}. To withdraw every load, give --version 0")
+    roll_back(lake, version, args.bucket)
+
+
 def _recover(lake: Lake, args: Namespace) -> None:
     log.info("Completed the unfinished commits of: %s", ", ".join(lake.recover()) or "no table")
 

@@ -5,7 +5,8 @@ Spark writes into a staging folder, so a failed job has not touched the table. O
 gets the next number. A writer that died in between leaves ``pending`` behind, and the next writer completes it.
 
 The table's own folder thus holds just its current files, for any Parquet reader. Nothing is ever deleted from it:
-what a commit replaced is kept under ``_commits/TABLE/NUMBER/replaced``. A table takes one writer at a time.
+what a commit replaced is kept under ``_commits/TABLE/NUMBER/replaced``, so the table can be read as any commit left
+it. That state is the version with the commit's number. A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -13,9 +14,11 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from bisect import bisect_right
 from collections.abc import Callable, Collection, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from datetime import datetime, timezone
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -36,6 +39,10 @@ class UnfinishedCommit(RuntimeError):
     """The table is between two states, so reading it now could miss rows."""
 
 
+class ExpiredVersion(LookupError):
+    """Files of an earlier version are gone, so reading it would miss rows."""
+
+
 class Swap(NamedTuple):
     """Relative paths: the files or whole folders that move, and the innermost folders that get rows or lose all."""
 
@@ -45,6 +52,13 @@ class Swap(NamedTuple):
     vacated: list[str]
 
 
+class Commit(NamedTuple):
+    """What a commit moved, and when that was decided. Commits of earlier releases have no time."""
+
+    swap: Swap
+    decided_at: datetime | None
+
+
 def folder_of(file: str) -> str:
     return file.rpartition("/")[0]
 
@@ -77,6 +91,42 @@ class CommitLog:
     def entry(self, number: int) -> Folder:
         return self.folder / commit_name(number)
 
+    def read(self, number: int) -> Commit:
+        return _read_commit(self.entry(number))
+
+    def version_at(self, instant: datetime) -> int:
+        """The last commit that was decided by then, going by the writers' clocks. A time without a zone is UTC."""
+        instant = instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc)
+        number = bisect_right(range(1, self.last() + 1), instant, key=lambda n: self.read(n).decided_at or instant)
+        if number and not self.read(number).decided_at:
+            raise ValueError(f"Commit {number} of {self._table.uri} has no time; name the version by its number")
+        return number
+
+    def files_at(
+        self, version: int, list_files: Callable[[Folder], list[str]], is_sought: Callable[[str], bool]
+    ) -> list[tuple[Folder, list[str]]]:
+        """The files of a version, under the folders that now hold them, found by undoing the later swaps on paper.
+
+        ``list_files`` gives the sought files under such a folder, and ``is_sought`` says whether a relative path
+        can hold any. Expired files matter only if they are sought and were part of the version.
+        """
+        self.await_complete()
+        last = self.last()
+        if not 0 <= version <= last:
+            raise ValueError(f"{self._table.uri} has the versions 0 to {last}, not {version}")
+        held, expired = [(self._table, list_files(self._table))], []
+        for number in range(last, version, -1):
+            swap, replaced = self.read(number).swap, self.entry(number) / REPLACED_FILES
+            if arrived := set(filter(is_sought, swap.arriving)):
+                held = [(base, older) for base, files in held if (older := _outside(files, arrived))]
+                expired = _outside(expired, arrived)
+            if left := list(filter(is_sought, swap.leaving)):
+                held.append((replaced, list_files(replaced)))
+                expired += [place for place in left if not (replaced / place).exists()]
+        if expired:
+            raise ExpiredVersion(f"Version {version} needs what {(self._table / expired[0]).uri} held, which is gone")
+        return [(base, files) for base, files in held if files]
+
     @contextmanager
     def staging(self) -> Iterator[Folder]:
         """A new folder for the next commit's content. Unless it has been committed, it goes when the block ends."""
@@ -87,7 +137,7 @@ class CommitLog:
             staged.remove()
 
     def commit(self, staged: Folder, swap: Swap) -> None:
-        staged.write_text(_PLAN, json.dumps(swap._asdict()))
+        staged.write_text(_PLAN, json.dumps({**swap._asdict(), "decided_at": datetime.now(timezone.utc).isoformat()}))
         staged.rename(self._pending)
         self.complete()
 
@@ -95,7 +145,7 @@ class CommitLog:
         """Carry out the pending commit, from wherever it stopped, and say whether there was one."""
         if not self._pending.exists():
             return False
-        swap = Swap(**json.loads(self._pending.read_text(_PLAN)))
+        swap = _read_commit(self._pending).swap
         old, new = self._pending / REPLACED_FILES, self._pending / NEW_FILES
 
         def take_out(place: str) -> None:
@@ -124,6 +174,17 @@ class CommitLog:
             time.sleep(0.2)
 
 
+def _read_commit(entry: Folder) -> Commit:
+    plan = json.loads(entry.read_text(_PLAN))
+    decided_at = plan.pop("decided_at", None)
+    return Commit(Swap(**plan), decided_at and datetime.fromisoformat(decided_at))
+
+
+def _outside(paths: Iterable[str], places: set[str]) -> list[str]:
+    """The paths that neither are one of the places nor lie in one."""
+    return [path for path in paths if places.isdisjoint(_way_to(path))]
+
+
 def _way_to(path: str) -> list[str]:
     """The table's folder, the folders on the way, and the path itself."""
     names = path.split("/")

@@ -7,9 +7,10 @@ failed job leaves the old rows in place, also when the whole table is replaced.
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +27,15 @@ _ROWS_PER_SALT = 100_000
 # The low bits of a monotonically increasing id are the row's position in its task.
 _POSITION_BITS = 33
 
+_VERSIONS = pa.schema(
+    {
+        "version": pa.int64(),
+        "decided_at": pa.timestamp("us", "UTC"),
+        "folders_written": pa.int64(),
+        "folders_emptied": pa.int64(),
+    }
+)
+
 # An innermost folder, as the text of its value at each level.
 Partition = tuple[str, ...]
 Transform = Callable[[DataFrame], DataFrame]
@@ -109,6 +119,31 @@ class ParquetTable:
         self.log.await_complete()
         return self._read(self._files_near(keys) if self.folder.exists() else [])
 
+    def read_version(self, version: int, partitions: Iterable[object] | None = None) -> DataFrame:
+        """What :meth:`read` gave after the commit with that number; 0 is the table before its first commit.
+
+        No row is copied: each file is read where it now lies. If one of them has expired, that is an error.
+        """
+        wanted = None if partitions is None else _as_partitions(partitions)
+
+        def is_sought(place: str) -> bool:
+            return wanted is None or not place or partition_values(place)[:1] in wanted
+
+        def list_files(base: Folder) -> list[str]:
+            if wanted is None:
+                return self._files_in(base)
+            return self._files_under(filter(is_sought, base.partitions()), base)
+
+        self._check_layout()
+        scans = [self._scan(files, base) for base, files in self.log.files_at(version, list_files, is_sought)]
+        return self._from_stored(reduce(DataFrame.unionByName, scans)) if scans else self._no_rows
+
+    def versions(self) -> DataFrame:
+        """One row per commit: its number, its time, and how many folders it wrote to or left without rows."""
+        commits = ((number, *self.log.read(number)) for number in range(1, self.log.last() + 1))
+        rows = [(number, decided_at, len(swap.filled), len(swap.vacated)) for number, swap, decided_at in commits]
+        return self.spark.createDataFrame(pa.Table.from_struct_array(pa.array(rows, pa.struct(_VERSIONS))))
+
     def overwrite(self, rows: DataFrame, like: DataFrame | None = None) -> int:
         """Make ``rows`` the whole table: a new generation of its folder takes the place of the old one."""
         self.log.complete()
@@ -251,12 +286,17 @@ class ParquetTable:
 
     def _top_folders(self, values: Iterable[object]) -> list[str]:
         """The existing folders of the first level that have one of these values."""
-        wanted = {(NULL_PARTITION if value is None else str(value),) for value in values}
+        wanted = _as_partitions(values)
         return [name for name in self.folder.partitions() if partition_values(name) in wanted]
 
     def _files_in(self, base: Folder) -> list[str]:
         return base.find("*=*/" * len(self.levels) + "*.parquet")
 
-    def _files_under(self, top_folders: Iterable[str]) -> list[str]:
+    def _files_under(self, top_folders: Iterable[str], base: Folder | None = None) -> list[str]:
         pattern = "*=*/" * (len(self.levels) - 1) + "*.parquet"
-        return [f"{top}/{file}" for top in top_folders for file in (self.folder / top).find(pattern)]
+        return [f"{top}/{file}" for top in top_folders for file in ((base or self.folder) / top).find(pattern)]
+
+
+def _as_partitions(values: Iterable[object]) -> set[Partition]:
+    """Values of the first level as their folders give them."""
+    return {(NULL_PARTITION if value is None else str(value),) for value in values}

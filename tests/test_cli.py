@@ -151,3 +151,21 @@ def test_an_installation_is_taken_over_and_continued(command, tmp_path, capsys):
     assert answer(command, tmp_path, "SELECT media_movel_part_7d FROM refined") == [(1.75,), (2.5,), (2.5,)]
     folders = {file.rpartition("/")[0] for file in data_files(str(tmp_path / "alpha/refined"))}
     assert folders == {"data_pregao=2024-06-11/ticker=A", "data_pregao=2024-06-12/ticker=A"}
+
+
+def test_a_bad_load_is_found_and_rolled_back(command, tmp_path):
+    def report(columns, *arguments):
+        output = tmp_path / uuid.uuid4().hex
+        command(*arguments, "--output", output)
+        return sorted(tuple(row.values()) for row in pq.read_table(output, columns=columns).to_pylist())
+
+    for ticker in ("GOOD", "BAD"):
+        write_table(tmp_path / ticker, "raw_snapshots", [raw(12, ticker)])
+        command("import", "--snapshots", tmp_path / ticker / "raw_snapshots.parquet")
+    [(_, loaded_at), _] = report(["version", "decided_at"], "commits")
+    assert report(["codigo", "change_type"], "diff", "--version", 1) == [("BAD", "added"), ("GOOD", "removed")]
+    with pytest.raises(SystemExit, match="Nothing was loaded"):
+        command("roll-back", "--version", "1999-01-01")
+    command("roll-back", "--version", loaded_at.isoformat())
+    assert answer(command, tmp_path, "SELECT ticker FROM refined") == [("GOOD",)]
+    assert report(["codigo"], "as-of", "--version", 2) == [("BAD",)]
