@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -76,6 +77,18 @@ def read_index(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(f"{_LISTS}, shard long").parquet(location)
 
 
+def combine_indexes(indexes: Sequence[DataFrame]) -> DataFrame:
+    """Several indexes as one, so that a new crawl is indexed by itself. Nothing is rewritten or shuffled.
+
+    Term weights are worked out when a search runs, so the ranking is that of one index of all the documents.
+    A plain union would not do, because each index numbers its shards from the start.
+    """
+    if not indexes:
+        raise ValueError("Combine at least one index")
+    renumbered = [index.withColumn("shard", F.col("shard") * len(indexes) + n) for n, index in enumerate(indexes)]
+    return reduce(DataFrame.unionByName, renumbered)
+
+
 def search(
     index: DataFrame,
     queries: DataFrame,

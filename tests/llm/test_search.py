@@ -10,7 +10,7 @@ import pytest
 
 from foliolake.llm.postings import Postings, best_documents
 from foliolake.llm.queries import benchmark_search, read
-from foliolake.llm.search import Bm25, read_index, search, write_index
+from foliolake.llm.search import Bm25, combine_indexes, read_index, search, write_index
 from tests.builders import frame, rows_of
 from tests.llm.corpus import documents, in_order, odd_rows, prose, with_clashes
 
@@ -89,6 +89,16 @@ def test_a_stored_index_serves_other_settings_and_ties_go_to_the_lowest_ids(spar
     assert rows_of(found, "doc_id") == [(1,), (2,), (3,), (51,)]
 
 
+def test_crawls_that_were_indexed_apart_rank_as_one_corpus(spark, tmp_path):
+    old = [(doc_id, prose(doc_id, 30, 40)) for doc_id in range(40)]
+    new = [(doc_id, prose(doc_id, 8, 15)) for doc_id in range(35, 60)]
+    crawls = enumerate([old, new, []])
+    indexes = [write_index(documents(spark, rows), str(tmp_path / f"index{n}"), 900) for n, rows in crawls]
+    items = [(n, prose(300 + n, 4, 40)) for n in range(6)]
+    combined = combine_indexes([combine_indexes(indexes[:2]), indexes[2]])
+    assert rows_of(search(combined, queries(spark, items))) == brute_force(old + new, items)
+
+
 @pytest.mark.parametrize("rows, items", [([], [(1, "a")]), ([(1, None), (2, "?")], [(1, "a")]), ([(1, "a")], [])])
 def test_nothing_is_found_without_terms_or_queries(spark, tmp_path, rows, items):
     assert search(write_index(documents(spark, rows), str(tmp_path / "index")), queries(spark, items)).isEmpty()
