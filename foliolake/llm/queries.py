@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from foliolake.llm import (
     decontamination,
+    fingerprint_lookup,
+    fingerprints,
     jaccard,
     language,
     language_model,
@@ -121,6 +123,14 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.withColumn("n_deleted_lines", F.size("deleted_lines"))
 
 
+def fingerprint_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the closest by fingerprint of those whose id is divisible by 100, and how many are close."""
+    documents = fingerprints.with_fingerprints(read(spark, data_dir, "documents"))
+    hashed = Steps(spark).table(documents.select("doc_id", "fingerprint"))
+    known = hashed.where(F.col("doc_id") % 100 == 0).withColumnRenamed("doc_id", "item_id")
+    return fingerprint_lookup.match_known(hashed, known)
+
+
 def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the corpus, and return the ten documents that match each benchmark item best by BM25."""
     index = search.write_index(read(spark, data_dir, "documents"), new_output(spark, "index"))

@@ -7,9 +7,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from foliolake.llm.fingerprint_lookup import match_known
 from foliolake.llm.fingerprints import fingerprint, fingerprint_texts, likeness, with_fingerprints
+from foliolake.llm.queries import fingerprint_matches, read
 from tests.builders import frame, rows_of
-from tests.llm.corpus import documents, in_order, odd_rows, prose
+from tests.llm.corpus import documents, in_order, odd_rows, prose, with_clashes
 
 LETTERS = string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/"
 
@@ -57,6 +59,28 @@ def plain_likeness(left, right):
     return 1 - edit_distance(first, second) / max(len(first), len(second))
 
 
+def hashed(rows):
+    """The ids with their texts' fingerprints."""
+    texts = pa.array([text or "" for _, text in rows])
+    return [(row_id, value) for (row_id, _), value in zip(rows, fingerprint_texts(texts).to_pylist())]
+
+
+def plain_matches(rows, known, min_likeness):
+    results = []
+    for doc_id, own in rows:
+        scored = [(item_id, plain_likeness(own, other)) for item_id, other in known if own and other]
+        close = [match for match in scored if match[1] >= min_likeness]
+        closest = min(close, key=lambda match: (-match[1], match[0] is None, match[0]), default=(None, None))
+        results.append((doc_id, *closest, len(close)))
+    return in_order(results)
+
+
+def matches(spark, rows, known, min_likeness):
+    corpus = with_clashes(frame(spark, "doc_id BIGINT, fingerprint STRING", rows)).withColumn("known", F.lit(0))
+    items = frame(spark, "item_id BIGINT, fingerprint STRING", known).withColumn("known", F.lit(0))
+    return rows_of(match_known(corpus, items, min_likeness))
+
+
 def likenesses(spark, pairs):
     rows = frame(spark, "n INT, a STRING, b STRING", [(n, *pair) for n, pair in enumerate(pairs)])
     alike = likeness(fingerprint(F.col("a")), fingerprint(F.col("b")))
@@ -107,3 +131,26 @@ def test_likeness_falls_with_the_size_of_an_edit(spark):
     same, touched, halved, unrelated = (values[kind::4] for kind in range(4))
     assert set(same) == {1} and min(touched) > 0.85 and set(unrelated) == {0}
     assert 0.2 < min(halved) and max(halved) < 0.75
+
+
+@pytest.mark.parametrize("min_likeness", [0.2, 0.75])
+def test_the_lookup_finds_what_comparing_with_every_known_text_finds(spark, min_likeness):
+    text, rng = prose(5, 900), random.Random(5)
+    texts = [text[: rng.randrange(5000)] for _ in range(24)] + ["abcdefg"[start:] for start in range(8)]
+    rows = hashed([*enumerate(texts), *odd_rows()]) + [(999, None)]
+    known = rows[::3] + [(None, rows[0][1]), (77, rows[0][1]), (None, rows[1][1]), (78, None)]
+    expected = plain_matches(rows, known, min_likeness)
+    assert matches(spark, rows, known, min_likeness) == expected
+    assert sum(0 < (alike or 0) < 1 for _, _, alike, _ in expected) > 8
+
+
+@pytest.mark.parametrize("rows, known", [([], [(1, "1:::")]), ([(1, "1:::")], [])])
+def test_a_lookup_with_an_empty_side_matches_nothing(spark, rows, known):
+    assert matches(spark, rows, known, 0.75) == [(1, None, None, 0)] * len(rows)
+
+
+def test_the_sample_corpus_is_matched_against_every_hundredth_document(spark, test_data):
+    folder = str(test_data / "sf0.01")
+    rows = hashed(rows_of(read(spark, folder, "documents"), "doc_id", "text"))
+    known = [row for row in rows if row[0] % 100 == 0]
+    assert rows_of(fingerprint_matches(spark, folder)) == plain_matches(rows, known, 0.75)
