@@ -1,51 +1,82 @@
 """Finding known texts and their edits in a corpus by fingerprints alone, so that the known texts need not be kept.
 
-Two fingerprints are alike only if their signatures share a run of letters at one block size. Runs are therefore
-the keys of a join that misses no match and never brings unrelated fingerprints together. Copies are folded on
-both sides first, so the work follows the distinct fingerprints that share a run.
+Copies are folded on both sides. Spark then brings each part of the corpus together with each block of the known
+fingerprints, both of bounded size. Two fingerprints are alike only if their signatures share a run of letters, so a
+task compares just those, and passes on each document's closest match and a count. A large group of near copies is
+thus spread over all parts, and its pairs never become rows.
 """
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foliolake.llm.fingerprints import SHARED_RUN, block_size, likeness
+from foliolake.llm.fingerprints import SHARED_RUN
 from foliolake.llm.storage import Steps
 from foliolake.operators.joins import join_spread
 
+KNOWN_PER_BLOCK = 2_000
+
+_FINGERPRINTS_PER_PART = 10_000
+_PAIRS_AT_ONCE = 10_000
+
+
+class _Signature(NamedTuple):
+    """One signature of the fingerprint in that ``row``."""
+
+    row: int
+    is_first: bool
+    size: int
+    letters: bytes
+
 
 def match_known(
-    documents: DataFrame, known: DataFrame, min_likeness: float = 0.75, shared_run: int = SHARED_RUN
+    documents: DataFrame,
+    known: DataFrame,
+    min_likeness: float = 0.75,
+    shared_run: int = SHARED_RUN,
+    known_per_block: int = KNOWN_PER_BLOCK,
 ) -> DataFrame:
     """For each document (``doc_id``, ``fingerprint``), the closest known row (``item_id``, ``fingerprint``).
 
     Returns ``doc_id``, that ``item_id``, its ``likeness``, and ``n_matches``: the known rows that reach
     ``min_likeness``. Of equally close ones the smallest id counts, null last. Without a match, as for a null
     fingerprint, the result is null, null and 0. Empty texts match each other. Repeated documents each get a row,
-    and repeated known rows each count.
+    and repeated known rows each count. The corpus's fingerprints are shuffled once per block of known ones.
     """
     if not 0 < min_likeness <= 1:
         raise ValueError(f"The least likeness must be above 0 and at most 1, not {min_likeness}")
-    steps, own, other = Steps(documents.sparkSession), F.col("fingerprint"), F.col("known")
+    steps, own = Steps(documents.sparkSession), F.col("fingerprint")
     rows = steps.table(documents.select("doc_id", own))
-    folded = known.groupBy(own.alias("known")).agg(F.min("item_id").alias("item_id"), F.count("*").alias("n_items"))
+    items = known.where(own.isNotNull()).groupBy(own.alias("known"))
+    folded = steps.table(items.agg(F.min("item_id").alias("item_id"), F.count("*").alias("n_items")))
+    shares = {
+        "part": max(1, math.ceil(rows.count() / _FINGERPRINTS_PER_PART)),
+        "block": max(1, math.ceil(folded.count() / known_per_block)),
+    }
 
-    meetings = join_spread(
-        _with_runs(rows.select(own).distinct(), "fingerprint", min_likeness, shared_run),
-        _with_runs(folded, "known", min_likeness, shared_run),
-        ["size", "run"],
-    )
-    comparable = meetings.where(F.col("size") == F.greatest(block_size(own), block_size(other)))
-    # Stored, or else Spark would compute the edit distance for every shared run instead of once per pair.
-    candidates = steps.table(comparable.drop("size", "run").distinct())
+    def dealt(side: DataFrame, key: str, cut: str, copied: str):
+        places = {cut: f"pmod(hash({key}), {shares[cut]})", copied: f"explode(sequence(0, {shares[copied] - 1}))"}
+        return side.selectExpr("*", *(f"{place} AS {name}" for name, place in places.items())).groupBy(*shares)
+
+    def match(part: pa.Table, block: pa.Table) -> pa.Table:
+        return _closest(part["fingerprint"], block.sort_by("item_id"), min_likeness, shared_run)
 
-    matches = candidates.withColumn("likeness", likeness(own, other, shared_run))
+    parts = dealt(rows.where(own.isNotNull()).select(own).distinct(), "fingerprint", "part", "block")
+    schema = f"fingerprint string, item_id {dict(folded.dtypes)['item_id']}, likeness double, n_matches long"
     order = F.struct(-F.col("likeness"), F.col("item_id").isNull(), "item_id", "likeness")
     closest = (
-        matches.where(F.col("likeness") >= min_likeness)
+        parts.cogroup(dealt(folded, "known", "block", "part"))
+        .applyInArrow(match, schema)
         .groupBy(own)
-        .agg(F.min(order).alias("closest"), F.sum("n_items").alias("n_matches"))
+        .agg(F.min(order).alias("closest"), F.sum("n_matches").alias("n_matches"))
     )
     found = join_spread(rows, closest, ["fingerprint"], "left").fillna(0, "n_matches")
     result = Steps(rows.sparkSession).table(found.select("doc_id", "closest.item_id", "closest.likeness", "n_matches"))
@@ -53,21 +84,100 @@ def match_known(
     return result
 
 
-def _with_runs(rows: DataFrame, column: str, min_likeness: float, shared_run: int) -> DataFrame:
-    """Each row once per block ``size`` of its fingerprint and distinct ``run`` of letters in that signature.
+def edit_distances(patterns: Sequence[bytes], texts: Sequence[bytes], pairs: np.ndarray) -> np.ndarray:
+    """For each column ``(pattern, text)`` of indexes, their edit distance by Myers's bit-parallel method (1999)."""
+    (used_patterns, pattern), (used_texts, text) = (np.unique(side, return_inverse=True) for side in pairs)
+    patterns, texts = [patterns[n] for n in used_patterns], [texts[n] for n in used_texts]
+    # One bit per letter of the pattern, in Python's integers if a machine word is too short.
+    word = np.uint64 if max(map(len, patterns)) <= 64 else object
+    places = np.zeros((len(patterns), 128), word)
+    for place, letters in enumerate(_letter_columns(patterns)):
+        places[np.arange(len(patterns)), letters] |= 1 << place
+    last = np.array([1 << len(each) >> 1 for each in patterns], word)[pattern]
+    distances, text_lengths = np.array(list(map(len, patterns)))[pattern], np.array(list(map(len, texts)))[text]
+    falls = np.zeros(len(pattern), word)
+    rises = ~falls
+    for place, letters in enumerate(_letter_columns(texts)):
+        equal = places[pattern, letters[text]]
+        level = (((equal & rises) + rises) ^ rises) | equal | falls
+        gains, losses = falls | ~(level | rises), rises & level
+        distances += (place < text_lengths) * ((gains & last != 0).astype(np.int64) - (losses & last != 0))
+        gains, losses = gains << 1 | 1, losses << 1
+        rises, falls = losses | ~(level | gains), gains & level
+    return distances
+
+
+def _closest(fingerprints: pa.ChunkedArray, block: pa.Table, min_likeness: float, shared_run: int) -> pa.Table:
+    """Per batch of pairs, each fingerprint's best match in a block that is sorted by id, and how many it has."""
+    sides = _signatures(block["known"]), _signatures(fingerprints)
+    letters = [[each.letters for each in side] for side in sides]
+    lengths = [np.array(list(map(len, side))) for side in letters]
+    owners = [np.array([each.row for each in side]) for side in sides]
+    nothing = np.zeros(0, np.int64)
+    found = [(nothing, nothing, np.zeros(0), nothing)]
+    for pairs in _related(*sides, min_likeness, shared_run):
+        longer = np.maximum(lengths[0][pairs[0]], lengths[1][pairs[1]]).clip(1)
+        alike = 1 - edit_distances(*letters, pairs) / longer
+        item, row = owners[0][pairs[0]], owners[1][pairs[1]]
+        order = np.lexsort((item, -alike, row))
+        order = order[alike[order] >= min_likeness]
+        starts = np.unique(row[order], return_index=True)[1]
+        best, n_matches = order[starts], np.add.reduceat(block["n_items"].to_numpy()[item[order]], starts)
+        found.append((row[best], item[best], alike[best], n_matches))
+    row, item, alike, n_matches = map(np.concatenate, zip(*found))
+    columns = [fingerprints.take(row), block["item_id"].take(item), alike, n_matches]
+    return pa.table(columns, ["fingerprint", "item_id", "likeness", "n_matches"])
+
 
-    A signature shorter than a run must lie whole in the other, which can then be only a little longer. So
-    short signatures also give their shorter runs.
+def _related(
+    known: Sequence[_Signature], sought: Sequence[_Signature], min_likeness: float, shared_run: int
+) -> Iterator[np.ndarray]:
+    """In batches, the index pairs of signatures that share a run at the smallest size both fingerprints have.
+
+    A signature shorter than a run must lie whole in the other. Sets of known signatures are kept as bits.
     """
-    signature, length = F.col("signature"), F.col("length")
-    n_letters = F.length(signature)
-    longest = F.least(n_letters, F.lit(shared_run))
-    shortest = F.least(longest, F.greatest(F.floor(min_likeness * n_letters).cast("int"), F.lit(1)))
-    runs = F.transform(F.sequence(F.lit(1), n_letters - length + 1), lambda at: F.substring(signature, at, length))
-    size = block_size(F.col(column)) * F.expr("shiftleft(1, field - 1)")
-    return (
-        rows.select("*", F.posexplode(F.split(column, ":")).alias("field", "signature"))
-        .where(F.col("field") > 0)
-        .withColumn("length", F.explode(F.sequence(shortest, longest)))
-        .select(*rows.columns, size.alias("size"), F.explode_outer(F.array_distinct(runs)).alias("run"))
-    )
+    with_run, with_whole_run = defaultdict(int), defaultdict(int)
+    for number, signature in enumerate(known):
+        whole, shorter = _runs(signature, min_likeness, shared_run)
+        for index, runs in ((with_run, whole + shorter), (with_whole_run, whole)):
+            for run in runs:
+                index[run] |= 1 << number
+    firsts = sum(signature.is_first << number for number, signature in enumerate(known))
+    batch, n_pairs = [], 0
+    for number, signature in enumerate(sought):
+        bits = 0
+        for index, runs in zip((with_run, with_whole_run), _runs(signature, min_likeness, shared_run)):
+            for run in index.keys() & runs:
+                bits |= index[run]
+        if bits := bits if signature.is_first else bits & firsts:
+            packed = np.frombuffer(bits.to_bytes(len(known) // 8 + 1, "little"), np.uint8)
+            partners = np.flatnonzero(np.unpackbits(packed, bitorder="little"))
+            batch.append(np.stack([partners, np.full(len(partners), number)]))
+            n_pairs += len(partners)
+        if n_pairs >= _PAIRS_AT_ONCE or (batch and number == len(sought) - 1):
+            yield np.concatenate(batch, axis=1)
+            batch, n_pairs = [], 0
+
+
+def _runs(signature: _Signature, min_likeness: float, shared_run: int) -> tuple[list, list]:
+    """Its longest runs, and the shorter ones that could be all of a signature that is alike enough."""
+    size, letters = signature.size, signature.letters
+    longest = min(len(letters), shared_run)
+
+    def of_lengths(*lengths: int) -> list[tuple[int, bytes]]:
+        return [(size, letters[at : at + length]) for length in lengths for at in range(len(letters) - length + 1)]
+
+    return of_lengths(longest), of_lengths(*range(max(1, int(min_likeness * len(letters))), longest))
+
+
+def _signatures(fingerprints: pa.ChunkedArray) -> list[_Signature]:
+    return [
+        _Signature(row, doublings == 0, int(size) << doublings, letters)
+        for row, (size, *signatures) in enumerate(each.encode().split(b":") for each in fingerprints.to_pylist())
+        for doublings, letters in enumerate(signatures)
+    ]
+
+
+def _letter_columns(signatures: Sequence[bytes]) -> np.ndarray:
+    """For each place, the letter that every signature has there; 0 past its end."""
+    return np.array(signatures, "S").view(np.uint8).reshape(len(signatures), -1).T

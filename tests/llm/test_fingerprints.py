@@ -3,11 +3,12 @@
 import random
 import string
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from foliolake.llm.fingerprint_lookup import match_known
+from foliolake.llm.fingerprint_lookup import edit_distances, match_known
 from foliolake.llm.fingerprints import fingerprint, fingerprint_texts, likeness, with_fingerprints
 from foliolake.llm.queries import fingerprint_matches, read
 from tests.builders import frame, rows_of
@@ -78,7 +79,7 @@ def plain_matches(rows, known, min_likeness):
 def matches(spark, rows, known, min_likeness):
     corpus = with_clashes(frame(spark, "doc_id BIGINT, fingerprint STRING", rows)).withColumn("known", F.lit(0))
     items = frame(spark, "item_id BIGINT, fingerprint STRING", known).withColumn("known", F.lit(0))
-    return rows_of(match_known(corpus, items, min_likeness))
+    return rows_of(match_known(corpus, items, min_likeness, known_per_block=6))
 
 
 def likenesses(spark, pairs):
@@ -133,6 +134,14 @@ def test_likeness_falls_with_the_size_of_an_edit(spark):
     assert 0.2 < min(halved) and max(halved) < 0.75
 
 
+@pytest.mark.parametrize("longest", [5, 64, 90])
+def test_bit_parallel_distances_equal_the_plain_table(longest):
+    rng = random.Random(longest)
+    words = [bytes(rng.choices(b"abc", k=length)) for length in [longest, *rng.choices(range(1, longest), k=12)]]
+    pairs = np.indices((len(words), len(words))).reshape(2, -1)
+    assert list(edit_distances(words, words, pairs)) == [edit_distance(words[a], words[b]) for a, b in pairs.T]
+
+
 @pytest.mark.parametrize("min_likeness", [0.2, 0.75])
 def test_the_lookup_finds_what_comparing_with_every_known_text_finds(spark, min_likeness):
     text, rng = prose(5, 900), random.Random(5)
