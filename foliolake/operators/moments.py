@@ -8,20 +8,19 @@ values give a deviation of exactly 0, and a past outlier costs later windows no
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 MOMENTS_TYPE = "STRUCT<n: BIGINT, mean: DOUBLE, m2: DOUBLE>"
 
 
-def summarise(value: str) -> Column:
-    """An aggregate that gives the summary of the column's non-null values; null if there are none."""
-    n, lowest = F.count(value), F.min(value)
-    return F.when(lowest == F.max(value), _summary(n, lowest, F.lit(0.0))).when(
-        n > 0, _summary(n, F.avg(value), F.var_pop(value) * n)
-    )
+def summarise(value: str, over: WindowSpec | None = None) -> Column:
+    """An aggregate, of a group or ``over`` a window, that gives the summary of the non-null values; null if none."""
+    aggregates = (aggregate(value) for aggregate in (F.count, F.min, F.max, F.avg, F.var_pop))
+    n, lowest, highest, mean, variance = (each if over is None else each.over(over) for each in aggregates)
+    return F.when(lowest == highest, _summary(n, lowest, F.lit(0.0))).when(n > 0, _summary(n, mean, variance * n))
 
 
 def pool(summaries: Column) -> Column:
@@ -65,6 +64,18 @@ def rolling_statistics(rows: DataFrame, keys: Sequence[str], day: str, value: st
     for back in range(1, days):
         inside = F.datediff(day, F.lag(day, back).over(series)) < days
         frame[f"_back{back}"] = F.when(inside, F.lag("_summary", back).over(series))
+    return _with_pooled(daily, [*keys, day], frame)
+
+
+def with_rolling_statistics(rows: DataFrame, keys: Sequence[str], day: str, value: str, days: int) -> DataFrame:
+    """Every row with its :func:`rolling_statistics`, by the same arithmetic, for keys whose rows fit into a task."""
+    series = Window.partitionBy(*keys).orderBy(F.unix_date(day))
+    frame = {f"_back{back}": summarise(value, series.rangeBetween(-back, -back)) for back in range(days)}
+    return _with_pooled(rows, rows.columns, frame)
+
+
+def _with_pooled(rows: DataFrame, columns: Sequence[str], frame: Mapping[str, Column]) -> DataFrame:
+    """Some columns, and the :func:`statistics` of the summaries in ``frame`` together, which come newest first."""
 
     def total(term: str) -> Column:
         return F.expr(" + ".join(f"coalesce({term.format(part)}, 0)" for part in frame))
@@ -72,18 +83,17 @@ def rolling_statistics(rows: DataFrame, keys: Sequence[str], day: str, value: st
     n, shift = F.col("_n"), F.col("_shift")
     pooled = _summary(n, F.col("_anchor") + shift / n, F.greatest(F.col("_squares") - shift * shift / n, F.lit(0.0)))
     return (
-        daily.withColumns(frame)
+        rows.withColumns(frame)
         .withColumn("_anchor", F.coalesce(*[f"{part}.mean" for part in frame]))
         .select(
-            *keys,
-            day,
+            *columns,
             "_anchor",
             total("{0}.n").alias("_n"),
             total("{0}.n * ({0}.mean - _anchor)").alias("_shift"),
             total("{0}.m2 + {0}.n * ({0}.mean - _anchor) * ({0}.mean - _anchor)").alias("_squares"),
         )
         .withColumn("_summary", F.when(n > 0, pooled))
-        .select(*keys, day, *statistics(F.col("_summary")))
+        .select(*columns, *statistics(F.col("_summary")))
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from foliolake.functions.dates import parse_day, with_lookback
 from foliolake.operators.cleaning import between_days, dated, distinct_days
+from foliolake.operators.index_sizes import IndexSizes
 from foliolake.operators.joins import join_spread
 from foliolake.operators.refining import dependent_snapshots, lookback_snapshots, refine_range, refine_snapshots
 from foliolake.registry import query
@@ -57,7 +58,8 @@ def publish_day(raw: SnapshotSource, lake: Lake, day: date, job_name: str, repla
     """
     started = time.monotonic()
     history = raw.read(with_lookback([day], lake.rules.lookback_days))
-    rows, like = refine_range(history, day, day, lake.rules), dated(between_days(history, day, day))
+    rows = refine_range(history, day, day, lake.rules, IndexSizes.of(history))
+    like = dated(between_days(history, day, day))
     output_rows = _replace_days(raw, lake, rows, like, None if replace_table else [day])
     summary = RunSummary(
         job_name,
@@ -86,8 +88,8 @@ def publish_snapshots(raw: SnapshotSource, lake: Lake, snapshots: DataFrame, cas
     """
     pairs, days = snapshots.select(*SNAPSHOT).where(raw.speaks_for()), lake.rules.lookback_days
     lookbacks = lake.scratch.table(lookback_snapshots(dependent_snapshots(pairs, days) if cascade else pairs, days))
-    history, wanted = raw.read_covering(lookbacks), lookbacks.where("wanted").drop("wanted")
-    lake.refined.replace_snapshots(refine_snapshots(history, lookbacks, lake.rules), wanted, _own(history, wanted))
+    wanted, (rows, like) = lookbacks.where("wanted").drop("wanted"), _refined(raw, lake, lookbacks)
+    lake.refined.replace_snapshots(rows, wanted, like)
     return wanted
 
 
@@ -124,13 +126,15 @@ def publish_latest_only(raw: SnapshotSource, lake: Lake) -> None:
     """Make each index's newest day the whole refined table, dropping everything published before."""
     latest = dated(raw.read()).groupBy("bucket").agg(F.max(DAY).alias(DAY))
     lookbacks = lake.scratch.table(lookback_snapshots(latest, lake.rules.lookback_days))
-    history, wanted = raw.read_covering(lookbacks), lookbacks.where("wanted")
-    _replace_days(raw, lake, refine_snapshots(history, lookbacks, lake.rules), _own(history, wanted), None)
+    _replace_days(raw, lake, *_refined(raw, lake, lookbacks), None)
 
 
-def _own(history: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """The raw rows of those bucket and day pairs. Each gives one refined row, so they tell what will be written."""
-    return join_spread(dated(history), snapshots, SNAPSHOT, "left_semi")
+def _refined(raw: SnapshotSource, lake: Lake, lookbacks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The refined rows of the wanted pairs, and the sizes of their raw rows, which tell what will be written."""
+    history = raw.read_covering(lookbacks)
+    sizes = dated(lake.scratch.table(snapshot_sizes(history)))
+    rows = refine_snapshots(history, lookbacks, lake.rules, IndexSizes.of(sizes))
+    return rows, join_spread(sizes, lookbacks.where("wanted"), SNAPSHOT, "left_semi")
 
 
 def _replace_days(
