@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from foliolake.functions.dates import days_from
 from foliolake.operators.cleaning import typed
+from foliolake.operators.index_sizes import IndexSizes
 from foliolake.operators.joins import join_spread
 from foliolake.operators.moments import pool, statistics, summarise
 from foliolake.operators.refining import METRIC_NAMES
@@ -16,6 +17,7 @@ from foliolake.registry import query
 from foliolake.schemas import DAY, HOLDING, SNAPSHOT
 from foliolake.sources.lake import Lake
 from foliolake.sources.parquet_table import ParquetTable
+from foliolake.sources.scratch import Scratch
 from foliolake.sources.tables import read_table
 
 _HOLDING_DAY = [*HOLDING, DAY]
@@ -38,32 +40,12 @@ def build_metric_versions(raw: DataFrame, redeliveries: DataFrame, lake: Lake) -
     A raw row counts from its landing until its day is first redelivered, and a redelivered row until the next
     delivery. Rows are folded by their period first, so a holding's day holds one entry per landing in its lookback.
     """
-    days = lake.rules.lookback_days
-    periods = lake.scratch.table(_periods(*(typed(rows, lake.rules.number_format) for rows in (raw, redeliveries))))
-
-    def over_lookback(rows: DataFrame) -> DataFrame:
-        later = F.posexplode(days_from(F.col(DAY), days)).alias("back", "seen_from")
-        return rows.select("*", later).withColumns({"is_own": F.col("back") == 0, DAY: F.col("seen_from")})
-
-    # The weights differ as a multiset wherever the rows that come and go at one time leave some weight unbalanced.
-    edges = F.array(*[F.struct(F.col(end).alias("at"), F.lit(step).alias("step")) for end, step in _STEPS.items()])
-    moves = periods.select(*_HOLDING_DAY, "percentual_part", F.inline(edges)).dropna()
-    changes = (
-        over_lookback(moves)
-        .groupBy(*_HOLDING_DAY, "at", "percentual_part")
-        .agg(F.sum("step").alias("step"))
-        .where(F.col("step") != 0)
-        .groupBy(*_HOLDING_DAY)
-        .agg(F.collect_set("at").alias("changes"))
-    )
-    summaries = periods.groupBy(*_HOLDING_DAY, *_STEPS).agg(summarise("percentual_part").alias("weights"))
-    parts = (
-        over_lookback(summaries)
-        .groupBy(*_HOLDING_DAY)
-        .agg(F.collect_list(F.struct(*_STEPS, "is_own", "weights")).alias("parts"))
-        .where(F.array_contains("parts.is_own", True))
-    )
-    return metric_versions(lake).overwrite(_versions(parts.join(changes, _HOLDING_DAY, "left")))
+    days, rows = lake.rules.lookback_days, [typed(each, lake.rules.number_format) for each in (raw, redeliveries)]
+    periods = lake.scratch.table(_periods(*rows, lake.scratch))
+    exchanges = lake.scratch.table(_exchanges(periods, days, lake.scratch))
+    entries = periods.unionByName(exchanges, allowMissingColumns=True)
+    versions = IndexSizes.of(entries).apply(entries, lambda some: _versions(_lookbacks(some, days)))
+    return metric_versions(lake).overwrite(versions)
 
 
 def metrics_known_at(lake: Lake, instant: datetime) -> DataFrame:
@@ -75,33 +57,71 @@ def _covers(period: Column, instant: Column) -> Column:
     return (period["known_from"] <= instant) & F.coalesce(instant < period["known_to"], F.lit(True))
 
 
-def _periods(raw: DataFrame, redeliveries: DataFrame) -> DataFrame:
+def _periods(raw: DataFrame, redeliveries: DataFrame, scratch: Scratch) -> DataFrame:
     """Every row that ever counted, with the period in which it did."""
     landings = redeliveries.select(*SNAPSHOT, "landed_at").distinct()
     in_order = Window.partitionBy(*SNAPSHOT).orderBy("landed_at")
     successors = landings.withColumn("known_to", F.lead("landed_at").over(in_order))
-    first = landings.groupBy(*SNAPSHOT).agg(F.min("landed_at").alias("known_to"))
+    first = scratch.table(landings.groupBy(*SNAPSHOT).agg(F.min("landed_at").alias("known_to")))
     corrections = join_spread(redeliveries, successors, [*SNAPSHOT, "landed_at"])
     rows = join_spread(raw, first, SNAPSHOT, "left").unionByName(corrections, allowMissingColumns=True)
     periods = rows.select(*_HOLDING_DAY, "percentual_part", F.col("landed_at").alias("known_from"), "known_to")
     return periods.where(F.col("ticker").isNotNull() & _covers(F.struct(*_STEPS), F.col("known_from")))
 
 
+def _exchanges(periods: DataFrame, days: int, scratch: Scratch) -> DataFrame:
+    """The times at which rows of an index go, as ``changed_at`` of each holding's day whose weights then differ.
+
+    They differ as a multiset wherever the rows that come and go leave some weight unbalanced. At all other
+    times rows only come, so nothing can balance them and they need not be looked at one by one.
+    """
+    ends = scratch.table(periods.select("bucket", F.col("known_to").alias("at")).dropna().distinct())
+    edges = F.array(*[F.struct(F.col(end).alias("at"), F.lit(step).alias("step")) for end, step in _STEPS.items()])
+    moves = periods.select(*_HOLDING_DAY, "percentual_part", F.inline(edges)).dropna()
+
+    def unbalanced(rows: DataFrame) -> DataFrame:
+        balances = rows.groupBy(*_HOLDING_DAY, "at", "percentual_part").agg(F.sum("step").alias("step"))
+        return balances.where(F.col("step") != 0)
+
+    own = unbalanced(join_spread(moves, ends, ends.columns, "left_semi"))
+    seen = unbalanced(own.withColumn(DAY, F.explode(days_from(F.col(DAY), days))))
+    return seen.select(*_HOLDING_DAY, F.col("at").alias("changed_at")).distinct()
+
+
+def _lookbacks(entries: DataFrame, days: int) -> DataFrame:
+    """Each holding's day with its ``own`` periods, the ``parts`` of its whole lookback and its ``changes``."""
+    lookback = Window.partitionBy(*HOLDING).orderBy(F.unix_date(DAY)).rangeBetween(1 - days, 0)
+    part = F.when(F.col("known_from").isNotNull(), F.struct(*_STEPS, "weights"))
+    return (
+        entries.groupBy(*_HOLDING_DAY, *_STEPS, "changed_at")
+        .agg(summarise("percentual_part").alias("weights"))
+        .groupBy(*_HOLDING_DAY)
+        .agg(F.collect_list(part).alias("own"), F.collect_list("changed_at").alias("changes"))
+        .where(F.size("own") > 0)
+        .withColumn("parts", F.flatten(F.collect_list("own").over(lookback)))
+    )
+
+
 def _versions(days: DataFrame) -> DataFrame:
     """Cut each holding's day wherever it appears or disappears, or its weights change while it is there."""
     at, history = F.col("at"), Window.partitionBy(*_HOLDING_DAY).orderBy("at")
     instants = F.array_distinct(F.array_compact(F.concat("parts.known_from", "parts.known_to")))
     is_present = F.col("is_present")
-    has_changed = F.coalesce(F.array_contains("changes", at), F.lit(False))
+
+    def has_weights_with(end: str) -> Column:
+        return F.exists("parts", lambda part: part[end].eqNullSafe(at) & part["weights"].isNotNull())
+
+    has_changed = F.array_contains("changes", at) | (has_weights_with("known_from") & ~has_weights_with("known_to"))
     starts_version = (is_present != F.lag(is_present, 1, False).over(history)) | (is_present & F.col("has_changed"))
     return (
         days.withColumn("at", F.explode(instants))
+        .where(at >= F.array_min("own.known_from"))
         .withColumn("current", F.filter("parts", lambda part: _covers(part, at)))
         .select(
             *_HOLDING_DAY,
             at,
             has_changed.alias("has_changed"),
-            F.array_contains("current.is_own", True).alias("is_present"),
+            F.exists("own", lambda part: _covers(part, at)).alias("is_present"),
             pool(F.col("current.weights")).alias("weights"),
         )
         .withColumn("starts_version", starts_version)

@@ -7,10 +7,11 @@ import pytest
 from foliolake.operators.index_sizes import IndexSizes
 from foliolake.operators.refining import lookback_snapshots, refine_range, refine_snapshots
 from foliolake.plans.refine import publish_snapshots
+from foliolake.plans.versions import build_metric_versions, metric_versions
 from foliolake.session import scoped_settings
 from foliolake.sources.parquet_table import ParquetTable
 from foliolake.sources.tables import read_table
-from tests.builders import frame, june, load, raw, rows_of
+from tests.builders import at, frame, june, load, raw, rows_of
 from tests.comparing import assert_same_table
 
 SNAPSHOTS = "bucket STRING, data_pregao DATE"
@@ -59,3 +60,17 @@ def test_the_figures_do_not_depend_on_which_indexes_are_large(spark, odd_data):
     assert_same_table(refine_range(rows, sizes=sizes), refine_range(rows))
     chosen = lookback_snapshots(frame(spark, SNAPSHOTS, [("alpha", june(12)), ("beta", june(12)), (None, june(12))]))
     assert_same_table(refine_snapshots(rows, chosen, sizes=sizes), refine_snapshots(rows, chosen))
+
+
+def test_versions_take_one_shuffle_and_ignore_weights_that_only_change_days(spark, lake, written):
+    first, second = "2024-06-12T18:00", "2024-07-01T18:00"
+    rows = [raw(day, "A", weight, landed=first) for day, weight in {10: "1", 11: "2", 12: "6"}.items()]
+    swapped = [raw(10, "A", "2", landed=second), raw(11, "A", "1", landed=second)]
+    build_metric_versions(frame(spark, "raw_snapshots", rows), frame(spark, "raw_snapshots", swapped), lake)
+    assert shuffle_keys(written["metric_versions"], "percentual_part") == ["bucket"]
+    assert rows_of(metric_versions(lake).read(), "data_pregao", "known_from", "media_movel_part_7d") == [
+        (june(10), at(first), 1.0),
+        (june(10), at(second), 2.0),
+        (june(11), at(first), 1.5),
+        (june(12), at(first), 3.0),
+    ]
