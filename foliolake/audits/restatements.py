@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foliolake.operators.cleaning import dated
 from foliolake.operators.deliveries import newest_deliveries, newest_rows
+from foliolake.operators.index_sizes import IndexSizes
 from foliolake.operators.joins import join_spread
 from foliolake.operators.refining import METRIC_NAMES, Rules, dependent_snapshots, lookback_snapshots, refine_snapshots
 from foliolake.registry import query
@@ -72,34 +71,33 @@ def unpaired_rows(published: DataFrame, expected: DataFrame, tolerance: float =
     Equal expected rows have equal metrics, so counting pairs needs no matching of single rows.
     """
     exact, metrics = [*SNAPSHOT, "dt", *_OWN_VALUES, *_TOTALS], list(METRIC_NAMES.values())
-    due = expected.groupBy(*exact).agg(
-        F.count("*").alias("n_expected"), *[F.max(name).alias(f"due_{name}") for name in metrics]
-    )
+    is_due, n_copies, n_paired = F.col("is_due"), F.col("count"), F.sum(F.least("n_expected", "n_fitting"))
+    due = {f"due_{name}": F.max(F.when(is_due, F.col(name))).over(Window.partitionBy(*exact)) for name in metrics}
     mean_agrees, deviation_agrees = (
         F.equal_null(name, f"due_{name}") | (F.abs(F.col(name) - F.col(f"due_{name}")) <= tolerance) for name in metrics
     )
-    fitting = (
-        join_spread(published.groupBy(*exact, *metrics).count(), due, exact)
-        .where(mean_agrees & deviation_agrees)
-        .groupBy(*exact)
-        .agg(F.least(F.sum("count"), F.max("n_expected")).alias("n_paired"))
-    )
-    counts = [
-        due.select(*SNAPSHOT, "n_expected"),
-        published.select(*SNAPSHOT, F.lit(1).alias("n_published")),
-        fitting.select(*SNAPSHOT, "n_paired"),
-    ]
-    n_expected, n_published, n_paired = (F.coalesce(F.sum(each.columns[-1]), F.lit(0)) for each in counts)
-    return (
-        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counts)
-        .groupBy(*SNAPSHOT)
-        .agg(
-            n_expected.alias("n_expected"),
-            n_published.alias("n_published"),
-            (n_expected - n_paired).alias("n_missing"),
-            (n_published - n_paired).alias("n_surplus"),
+    kinds = {"n_expected": is_due, "n_published": ~is_due, "n_fitting": ~is_due & mean_agrees & deviation_agrees}
+
+    def pair_off(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy(*exact, *metrics, "is_due")
+            .count()
+            .withColumns(due)
+            .groupBy(*exact)
+            .agg(*[F.sum(F.when(is_of_kind, n_copies).otherwise(0)).alias(name) for name, is_of_kind in kinds.items()])
+            .groupBy(*SNAPSHOT)
+            .agg(
+                F.sum("n_expected").alias("n_expected"),
+                F.sum("n_published").alias("n_published"),
+                (F.sum("n_expected") - n_paired).alias("n_missing"),
+                (F.sum("n_published") - n_paired).alias("n_surplus"),
+            )
         )
+
+    both = published.select(*exact, *metrics, F.lit(False).alias("is_due")).union(
+        expected.select(*exact, *metrics, F.lit(True).alias("is_due"))
     )
+    return IndexSizes.of(both).apply(both, pair_off)
 
 
 def correction_impact(redeliveries: DataFrame, raw: DataFrame, scratch: Scratch, rules: Rules = Rules()) -> DataFrame:

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from foliolake.audits.restatements import differing_snapshots, unpaired_rows
 from foliolake.functions.dates import parse_day
+from foliolake.operators.cleaning import dated
 from foliolake.operators.deliveries import newest_deliveries, newest_rows, newest_undated_rows
+from foliolake.operators.index_sizes import IndexSizes
 from foliolake.operators.joins import join_spread
 from foliolake.operators.refining import refine_range
 from foliolake.plans.refine import publish_snapshots, with_output_rows
@@ -18,8 +20,8 @@ from foliolake.registry import query
 from foliolake.schemas import DAY, SNAPSHOT, SUCCEEDED
 from foliolake.sources.lake import Lake
 from foliolake.sources.parquet_table import ParquetTable
-from foliolake.sources.scratch import Scratch
-from foliolake.sources.snapshots import SnapshotSource
+from foliolake.sources.scratch import SnapshotScratch
+from foliolake.sources.snapshots import SnapshotSource, snapshot_sizes
 from foliolake.sources.tables import SnapshotExport, read_table
 
 log = logging.getLogger(__name__)
@@ -92,11 +94,17 @@ def reconcile(raw: SnapshotSource, lake: Lake) -> DataFrame:
     Published days without raw rows are removed, and sound days are left alone. Returns every bucket and day
     with its ``n_expected``, ``n_published``, ``n_missing`` and ``n_surplus`` rows before the repair.
     """
-    expected = lake.scratch.table(refine_range(raw.read(), rules=lake.rules))
-    findings = Scratch(lake.spark).table(unpaired_rows(lake.refined.read().where(raw.speaks_for()), expected))
+    history = raw.read()
+    sizes = dated(lake.scratch.table(snapshot_sizes(history)))
+    expected = lake.scratch.table(refine_range(history, rules=lake.rules, sizes=IndexSizes.of(sizes)))
+    published = lake.refined.read().where(raw.speaks_for())
+    findings = SnapshotScratch(lake.spark).table(unpaired_rows(published, expected))
     faulty = findings.where(F.col("n_missing") + F.col("n_surplus") > 0).select(*SNAPSHOT)
     if not faulty.isEmpty():
-        lake.refined.replace_snapshots(join_spread(expected, faulty, SNAPSHOT, "left_semi"), faulty)
+        # A table of their own tells Spark how few they are, which can spare the rows a shuffle.
+        faulty = lake.scratch.table(faulty)
+        rows, like = (join_spread(each, faulty, SNAPSHOT, "left_semi") for each in (expected, sizes))
+        lake.refined.replace_snapshots(rows, faulty, like)
     return findings
 
 

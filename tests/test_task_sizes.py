@@ -3,7 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from foliolake.audits.restatements import unpaired_rows
+from foliolake.operators import index_sizes
 from foliolake.operators.index_sizes import IndexSizes
 from foliolake.operators.refining import lookback_snapshots, refine_range, refine_snapshots
 from foliolake.plans.refine import publish_snapshots
@@ -74,3 +77,14 @@ def test_versions_take_one_shuffle_and_ignore_weights_that_only_change_days(spar
         (june(11), at(first), 1.5),
         (june(12), at(first), 3.0),
     ]
+
+
+def test_both_sides_of_a_reconciliation_share_one_shuffle(spark, scratch, monkeypatch):
+    expected = scratch.table(refine_range(frame(spark, "raw_snapshots", [raw(12, "A"), raw(12, "A"), raw(12, "B")])))
+    moved = F.col("media_movel_part_7d") + F.when(F.col("ticker") == "A", 1e-7).otherwise(1e-5)
+    published = expected.withColumn("media_movel_part_7d", moved)
+    findings = unpaired_rows(published, expected)
+    assert shuffle_keys(findings, "ticker") == ["bucket"]
+    assert rows_of(findings) == [("alpha", june(12), 3, 3, 1, 1)]
+    monkeypatch.setattr(index_sizes, "ROWS_PER_TASK", 1)
+    assert rows_of(unpaired_rows(published, expected)) == rows_of(findings)
