@@ -88,3 +88,11 @@ def test_both_sides_of_a_reconciliation_share_one_shuffle(spark, scratch, monkey
     assert rows_of(findings) == [("alpha", june(12), 3, 3, 1, 1)]
     monkeypatch.setattr(index_sizes, "ROWS_PER_TASK", 1)
     assert rows_of(unpaired_rows(published, expected)) == rows_of(findings)
+
+
+def test_the_rows_that_a_correction_keeps_are_sized_by_snapshot(lake, monkeypatch):
+    load(lake, [raw(12, ticker, bucket=bucket) for ticker in "ABC" for bucket in ("alpha", "beta")])
+    counts, deal = [], lake.raw._dealt
+    monkeypatch.setattr(lake.raw, "_dealt", lambda rows, parts: counts.append(parts[1].count()) or deal(rows, parts))
+    assert load(lake, [raw(12, "NEW")]).raw.read().count() == 4
+    assert counts == [1]
