@@ -13,8 +13,9 @@ from foliolake.plans.refine import publish_snapshots
 from foliolake.plans.versions import build_metric_versions, metric_versions
 from foliolake.session import scoped_settings
 from foliolake.sources.parquet_table import ParquetTable
-from foliolake.sources.tables import read_table
-from tests.builders import at, frame, june, load, raw, rows_of
+from foliolake.sources.tables import SnapshotExport, read_table
+from foliolake.streaming.layers import refine_on_arrival
+from tests.builders import at, frame, june, load, raw, rows_of, write_table
 from tests.comparing import assert_same_table
 
 SNAPSHOTS = "bucket STRING, data_pregao DATE"
@@ -96,3 +97,16 @@ def test_the_rows_that_a_correction_keeps_are_sized_by_snapshot(lake, monkeypatc
     monkeypatch.setattr(lake.raw, "_dealt", lambda rows, parts: counts.append(parts[1].count()) or deal(rows, parts))
     assert load(lake, [raw(12, "NEW")]).raw.read().count() == 4
     assert counts == [1]
+
+
+def test_arriving_files_of_small_indexes_take_one_shuffle(spark, lake, tmp_path, monkeypatch):
+    keys, write = [], ParquetTable._write
+
+    def note_and_write(table, rows, *rest):
+        keys.append(shuffle_keys(rows, "codigo"))
+        return write(table, rows, *rest)
+
+    monkeypatch.setattr(ParquetTable, "_write", note_and_write)
+    write_table(tmp_path, "raw_snapshots", [raw(11, "A"), raw(12, "A")])
+    refine_on_arrival(SnapshotExport(spark, str(tmp_path)), lake).awaitTermination()
+    assert keys == [["bucket"]]
