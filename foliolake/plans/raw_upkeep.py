@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foliolake.functions.dates import parse_day
 from foliolake.functions.numbers import NumberFormat, parse_decimal, parse_integer
 from foliolake.operators.cleaning import dated, typed
+from foliolake.operators.index_sizes import IndexSizes
 from foliolake.operators.joins import join_spread
 from foliolake.registry import query
 from foliolake.schemas import DAY, RAW_ROWS, RAW_VALUES, SNAPSHOT
+from foliolake.sources.file_cuts import with_sizes
 from foliolake.sources.lake import Lake
 from foliolake.sources.parquet_table import ParquetTable
 from foliolake.sources.tables import read_table
@@ -27,18 +29,29 @@ def compact(raw: DataFrame, lake: Lake) -> DataFrame:
     file of its newest delivery. Returns, per bucket and day, how many rows went and why.
     """
     rows = dated(raw)
-    files = rows.groupBy(*SNAPSHOT, "landed_at", "file_name").count()
-    newest = files.groupBy(*SNAPSHOT, "landed_at").agg(F.min("file_name").alias("file_name"), F.sum("count").alias("n"))
-    newest = newest.groupBy(*SNAPSHOT).agg(F.max(F.struct("landed_at", "file_name", "n")).alias("newest"))
+    delivery, n_bytes = [*SNAPSHOT, "landed_at"], F.sum("n_bytes").alias("n_bytes")
+    files = with_sizes(rows).groupBy(*delivery, "file_name").agg(F.count("*").alias("count"), n_bytes)
+    files = lake.scratch.table(files)
+    newest = files.groupBy(*delivery).agg(F.min("file_name").alias("file_name"), F.sum("count").alias("n"), n_bytes)
+    newest = newest.groupBy(*SNAPSHOT).agg(F.max(F.struct("landed_at", "file_name", "n", "n_bytes")).alias("newest"))
     sizes = files.groupBy(*SNAPSHOT).agg(
         F.count_distinct("file_name").alias("files_before"), F.sum("count").alias("rows_before")
     )
     days = lake.scratch.table(sizes.join(newest.select(*SNAPSHOT, "newest.*"), SNAPSHOT))
 
-    delivery = [*SNAPSHOT, "landed_at"]
-    distinct = rows.select(*delivery, "dt", *RAW_VALUES).distinct()
-    kept = join_spread(distinct, days.select(*delivery, "file_name"), delivery)
-    lake.raw.replace_snapshots(kept, days)
+    def kept_together(some: DataFrame) -> DataFrame:
+        snapshot = Window.partitionBy(*SNAPSHOT)
+        newest_rows = some.withColumn("last", F.max("landed_at").over(snapshot)).where("landed_at <=> last")
+        named = newest_rows.withColumn("file_name", F.min("file_name").over(snapshot))
+        return named.select(*delivery, "dt", *RAW_VALUES, "file_name").distinct()
+
+    def kept_spread(some: DataFrame) -> DataFrame:
+        distinct = some.select(*delivery, "dt", *RAW_VALUES).distinct()
+        return join_spread(distinct, days.where(indexes.is_large()).select(*delivery, "file_name"), delivery)
+
+    indexes = IndexSizes.of(days.withColumnRenamed("rows_before", "n_rows"))
+    like = days.withColumn("dt", F.col(DAY).cast("string"))
+    lake.raw.replace_snapshots(indexes.apply(rows, kept_together, kept_spread), days, like)
 
     written = dated(lake.raw.read()).groupBy(*SNAPSHOT).agg(F.count("*").alias("rows_after"))
     return days.join(written, SNAPSHOT).select(

@@ -9,6 +9,7 @@ from foliolake.audits.restatements import unpaired_rows
 from foliolake.operators import index_sizes
 from foliolake.operators.index_sizes import IndexSizes
 from foliolake.operators.refining import lookback_snapshots, refine_range, refine_snapshots
+from foliolake.plans.raw_upkeep import compact
 from foliolake.plans.refine import publish_snapshots
 from foliolake.plans.versions import build_metric_versions, metric_versions
 from foliolake.session import scoped_settings
@@ -110,3 +111,11 @@ def test_arriving_files_of_small_indexes_take_one_shuffle(spark, lake, tmp_path,
     write_table(tmp_path, "raw_snapshots", [raw(11, "A"), raw(12, "A")])
     refine_on_arrival(SnapshotExport(spark, str(tmp_path)), lake).awaitTermination()
     assert keys == [["bucket"]]
+
+
+def test_compaction_of_small_indexes_takes_one_shuffle(spark, lake, tmp_path, written):
+    rows = [raw(12, "OLD", landed="2024-06-12T10:00"), raw(12, "A", file="c.parquet"), raw(12, "A", file="b.parquet")]
+    write_table(tmp_path, "raw_snapshots", rows)
+    compact(read_table(spark, str(tmp_path), "raw_snapshots"), lake)
+    assert shuffle_keys(written["raw"], "codigo") == ["bucket"]
+    assert rows_of(lake.raw.read(), "codigo", "file_name") == [("A", "b.parquet")]
