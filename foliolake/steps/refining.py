@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from foliolake.functions.dates import lookback_start, parse_day, with_lookback
 from foliolake.functions.numbers import NumberFormat, parse_decimal, parse_integer
 from foliolake.operators.cleaning import between_days, dated, renamed, typed
+from foliolake.operators.index_sizes import IndexSizes
 from foliolake.operators.joins import join_spread
 from foliolake.operators.refining import (
     METRIC_NAMES,
@@ -101,7 +102,8 @@ def process_date_filter(spark: SparkSession, data_dir: str, day: date = DEFAULT_
 def refine_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refined rows of every bucket and day in the run log, computed in one pass but not published."""
     runs = read_table(spark, data_dir, "refine_runs").select("bucket", F.col("job_date").alias("dt"))
-    return refine_snapshots(_raw(spark, data_dir), Scratch(spark).table(lookback_snapshots(dated(runs.distinct()))))
+    raw, lookbacks = _raw(spark, data_dir), Scratch(spark).table(lookback_snapshots(dated(runs.distinct())))
+    return refine_snapshots(raw, lookbacks, sizes=IndexSizes.of(raw))
 
 
 @query

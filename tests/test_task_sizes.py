@@ -15,6 +15,7 @@ from foliolake.plans.versions import build_metric_versions, metric_versions
 from foliolake.session import scoped_settings
 from foliolake.sources.parquet_table import ParquetTable
 from foliolake.sources.tables import SnapshotExport, read_table
+from foliolake.steps.refining import refine_dates
 from foliolake.streaming.layers import refine_on_arrival
 from tests.builders import at, frame, june, load, raw, rows_of, write_table
 from tests.comparing import assert_same_table
@@ -119,3 +120,7 @@ def test_compaction_of_small_indexes_takes_one_shuffle(spark, lake, tmp_path, wr
     compact(read_table(spark, str(tmp_path), "raw_snapshots"), lake)
     assert shuffle_keys(written["raw"], "codigo") == ["bucket"]
     assert rows_of(lake.raw.read(), "codigo", "file_name") == [("A", "b.parquet")]
+
+
+def test_logged_days_of_small_indexes_take_one_shuffle(spark, odd_data):
+    assert shuffle_keys(refine_dates(spark, odd_data), "codigo") == ["bucket"]
