@@ -114,7 +114,10 @@ def backfill(raw: SnapshotSource, lake: Lake, first: date | None = None, last: d
     rows_per_day = dict(sizes.groupBy(parse_day(F.col("dt"))).sum("n_rows").collect())
     days = [day for day in rows_per_day if in_range(day)]
     published = [day for day in lake.refined.days() if in_range(day)]
-    rows, like = refine_range(everything, first, last, lake.rules), dated(sizes)
+    # A range with a first day also reads the days before it, which the sizes leave out.
+    start = first and with_lookback([first], lake.rules.lookback_days)[0]
+    read = between_days(everything, start, last) if start else sizes
+    rows, like = refine_range(everything, first, last, lake.rules, IndexSizes.of(read)), dated(sizes)
     output_rows = _replace_days(raw, lake, rows, like, {*days, *published})
 
     summary = BackfillSummary(len(days), output_rows, rows_per_day.get(None, 0))

@@ -10,7 +10,7 @@ from foliolake.operators import index_sizes
 from foliolake.operators.index_sizes import IndexSizes
 from foliolake.operators.refining import lookback_snapshots, refine_range, refine_snapshots
 from foliolake.plans.raw_upkeep import compact
-from foliolake.plans.refine import publish_snapshots
+from foliolake.plans.refine import backfill, publish_snapshots
 from foliolake.plans.versions import build_metric_versions, metric_versions
 from foliolake.session import scoped_settings
 from foliolake.sources.parquet_table import ParquetTable
@@ -124,3 +124,9 @@ def test_compaction_of_small_indexes_takes_one_shuffle(spark, lake, tmp_path, wr
 
 def test_logged_days_of_small_indexes_take_one_shuffle(spark, odd_data):
     assert shuffle_keys(refine_dates(spark, odd_data), "codigo") == ["bucket"]
+
+
+def test_a_backfill_of_small_indexes_takes_one_shuffle(lake, written):
+    backfill(load(lake, [raw(11, "A", "1"), raw(12, "A", "2")]).raw, lake, first=june(12))
+    assert shuffle_keys(written["refined"], "codigo") == ["bucket"]
+    assert rows_of(lake.refined.read(), "media_movel_part_7d") == [(1.5,)]
