@@ -12,7 +12,7 @@ from foliolake.operators.refining import lookback_snapshots, refine_range, refin
 from foliolake.plans.raw_upkeep import compact
 from foliolake.plans.refine import backfill, publish_snapshots
 from foliolake.plans.versions import build_metric_versions, metric_versions
-from foliolake.session import scoped_settings
+from foliolake.session import scoped_settings, write_settings
 from foliolake.sources.parquet_table import ParquetTable
 from foliolake.sources.tables import SnapshotExport, read_table
 from foliolake.steps.refining import refine_dates
@@ -114,6 +114,20 @@ def test_arriving_files_of_small_indexes_take_one_shuffle(spark, lake, tmp_path,
     assert keys == [["bucket"]]
 
 
+def test_a_write_has_small_tasks_and_keeps_smaller_ones(spark, lake, monkeypatch):
+    split, seen, commit = "spark.sql.files.maxPartitionBytes", [], type(spark.range(0).write).parquet
+
+    def note_and_write(writer, *rest):
+        seen.append(spark.conf.get(split))
+        return commit(writer, *rest)
+
+    monkeypatch.setattr(type(spark.range(0).write), "parquet", note_and_write)
+    lake.table("rows", "id BIGINT").append(lake.scratch.table(spark.range(3)))
+    assert seen == [str(8 << 20)] * 2
+    with scoped_settings(spark, {split: "20KB"}):
+        assert write_settings(spark)[split] == str(20 << 10)
+
+
 def test_compaction_of_small_indexes_takes_one_shuffle(spark, lake, tmp_path, written):
     rows = [raw(12, "OLD", landed="2024-06-12T10:00"), raw(12, "A", file="c.parquet"), raw(12, "A", file="b.parquet")]
     write_table(tmp_path, "raw_snapshots", rows)
