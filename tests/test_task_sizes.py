@@ -13,11 +13,12 @@ from foliolake.plans.raw_upkeep import compact
 from foliolake.plans.refine import backfill, publish_snapshots
 from foliolake.plans.versions import build_metric_versions, metric_versions
 from foliolake.session import scoped_settings, write_settings
+from foliolake.sources import file_cuts
 from foliolake.sources.parquet_table import ParquetTable
 from foliolake.sources.tables import SnapshotExport, read_table
 from foliolake.steps.refining import refine_dates
 from foliolake.streaming.layers import refine_on_arrival
-from tests.builders import at, frame, june, load, raw, rows_of, write_table
+from tests.builders import at, data_files, frame, june, load, raw, rows_of, write_table
 from tests.comparing import assert_same_table
 
 SNAPSHOTS = "bucket STRING, data_pregao DATE"
@@ -144,3 +145,11 @@ def test_a_backfill_of_small_indexes_takes_one_shuffle(lake, written):
     backfill(load(lake, [raw(11, "A", "1"), raw(12, "A", "2")]).raw, lake, first=june(12))
     assert shuffle_keys(written["refined"], "codigo") == ["bucket"]
     assert rows_of(lake.refined.read(), "media_movel_part_7d") == [(1.5,)]
+
+
+def test_files_share_a_task_only_up_to_its_size(spark, lake, monkeypatch):
+    n_days = spark.sparkContext.defaultParallelism + 2
+    monkeypatch.setattr(file_cuts, "TASK_BYTES", 1)
+    load(lake, [raw(june(1).replace(year=1900 + number), "A") for number in range(n_days)])
+    # A file's name is "part-" and the number of the task that wrote it.
+    assert len({re.search(r"part-(\d+)", file)[1] for file in data_files(lake.raw.path)}) == n_days
