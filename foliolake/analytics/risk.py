@@ -8,8 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foliolake.analytics.composition import heaviest
-from foliolake.analytics.panel import DECIMALS, calendar_frame, in_sequence, read_weights, snapshot_days, ticker_rows
+from foliolake.analytics.panel import (
+    DECIMALS,
+    calendar_frame,
+    daily_weights,
+    in_sequence,
+    read_weights,
+    snapshot_days,
+    ticker_rows,
+)
 from foliolake.functions.dates import week_start
+from foliolake.operators.index_sizes import IndexSizes
 from foliolake.operators.joins import join_spread
 from foliolake.operators.moments import group_statistics
 from foliolake.operators.ranking import with_rank_counts
@@ -17,7 +26,7 @@ from foliolake.operators.refining import rolling_weights
 from foliolake.operators.top_k import top_k
 from foliolake.registry import query
 from foliolake.schemas import DAY, HOLDING, SNAPSHOT
-from foliolake.sources.scratch import Scratch
+from foliolake.sources.scratch import Scratch, SnapshotScratch
 from foliolake.sources.tables import read_raw
 
 
@@ -153,7 +162,15 @@ def weight_band_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def ewma_weight_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each constituent's weight and volatility, smoothed exponentially with a span of seven days seen."""
-    return exponentially_smoothed(read_weights(spark, data_dir))
+    raw = read_raw(spark, data_dir)
+    sizes = IndexSizes.of(raw)
+
+    def smooth_large(rows: DataFrame) -> DataFrame:
+        # Folded first, so that a holding brings its task one row per day at most.
+        weights = SnapshotScratch(spark).table(daily_weights(rows))
+        return exponentially_smoothed(weights.repartition(sizes.n_tasks, *HOLDING))
+
+    return sizes.apply(raw, lambda rows: exponentially_smoothed(daily_weights(rows)), smooth_large)
 
 
 @query

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from foliolake.analytics.risk import ewma_weight_volatility
 from foliolake.audits.restatements import unpaired_rows
 from foliolake.operators import index_sizes
 from foliolake.operators.index_sizes import IndexSizes
@@ -12,6 +13,7 @@ from foliolake.operators.refining import lookback_snapshots, refine_range, refin
 from foliolake.plans.raw_upkeep import compact
 from foliolake.plans.refine import backfill, publish_snapshots
 from foliolake.plans.versions import build_metric_versions, metric_versions
+from foliolake.registry import all_queries
 from foliolake.session import scoped_settings, write_settings
 from foliolake.sources import file_cuts
 from foliolake.sources.parquet_table import ParquetTable
@@ -19,7 +21,7 @@ from foliolake.sources.tables import SnapshotExport, read_table
 from foliolake.steps.refining import refine_dates
 from foliolake.streaming.layers import refine_on_arrival
 from tests.builders import at, data_files, frame, june, load, raw, rows_of, write_table
-from tests.comparing import assert_same_table
+from tests.comparing import assert_same_table, evaluate_definition
 
 SNAPSHOTS = "bucket STRING, data_pregao DATE"
 
@@ -55,6 +57,14 @@ def written(monkeypatch):
     return given
 
 
+@pytest.fixture
+def alpha_is_large(spark, odd_data, monkeypatch):
+    rows = read_table(spark, odd_data, "raw_snapshots")
+    monkeypatch.setattr(index_sizes, "ROWS_PER_TASK", rows.where("bucket = 'alpha'").count() * 3 // 4)
+    assert "alpha" in IndexSizes.of(rows).large
+    assert len(IndexSizes.of(rows).large) < rows.select("bucket").distinct().count()
+
+
 def test_requested_days_of_small_indexes_take_one_shuffle(spark, lake, written):
     load(lake, [raw(11, "A", "1"), raw(12, "A", "2"), raw(12, "A", bucket="beta")])
     publish_snapshots(lake.raw, lake, frame(spark, SNAPSHOTS, [("alpha", june(12))]))
@@ -153,3 +163,12 @@ def test_files_share_a_task_only_up_to_its_size(spark, lake, monkeypatch):
     load(lake, [raw(june(1).replace(year=1900 + number), "A") for number in range(n_days)])
     # A file's name is "part-" and the number of the task that wrote it.
     assert len({re.search(r"part-(\d+)", file)[1] for file in data_files(lake.raw.path)}) == n_days
+
+
+def test_smoothing_of_small_indexes_takes_one_shuffle(spark, odd_data):
+    assert shuffle_keys(ewma_weight_volatility(spark, odd_data), "codigo") == ["bucket"]
+
+
+@pytest.mark.parametrize("name", ["point_in_time_metrics", "compact_raw_layer", "ewma_weight_volatility"])
+def test_a_large_index_beside_small_ones(spark, odd_data, alpha_is_large, name):
+    assert_same_table(all_queries()[name](spark, odd_data), evaluate_definition(name, odd_data))
