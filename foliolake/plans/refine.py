@@ -86,7 +86,8 @@ def publish_snapshots(raw: SnapshotSource, lake: Lake, snapshots: DataFrame, cas
     With ``cascade``, the later days whose lookback holds one of them are republished too. Returns each
     republished pair once; one without raw rows ends up with no refined rows.
     """
-    pairs, days = snapshots.select(*SNAPSHOT).where(raw.speaks_for()), lake.rules.lookback_days
+    # With an index's days in one task, their copies for each day of the lookback are merged without a shuffle.
+    pairs, days = snapshots.select(*SNAPSHOT).where(raw.speaks_for()).repartition("bucket"), lake.rules.lookback_days
     lookbacks = lake.scratch.table(lookback_snapshots(dependent_snapshots(pairs, days) if cascade else pairs, days))
     wanted, (rows, like) = lookbacks.where("wanted").drop("wanted"), _refined(raw, lake, lookbacks)
     lake.refined.replace_snapshots(rows, wanted, like)
