@@ -11,15 +11,27 @@ from foliolake.registry import query
 from foliolake.sources.lake import Lake
 from foliolake.sources.tables import SnapshotExport
 
+# Two distinct counts in one aggregate would make three wide copies of every row. Days are bits of a number
+# instead, and only the tickers are shuffled one by one.
 MONTHLY_CLASS_REPORT = """
-    SELECT bucket, trunc(data_pregao, 'month') AS month_start, tipo_acao,
-           count(*) AS n_rows,
-           count(DISTINCT data_pregao) AS n_days,
-           count(DISTINCT ticker) AS n_tickers,
-           avg(media_movel_part_7d) AS mean_moving_average,
-           max(volatilidade_part_7d) AS max_volatility
-    FROM refined
-    GROUP BY ALL
+    SELECT totals.bucket, totals.month_start, totals.tipo_acao,
+           n_rows, n_days, n_tickers, mean_moving_average, max_volatility
+    FROM (
+        SELECT bucket, trunc(data_pregao, 'month') AS month_start, tipo_acao,
+               count(*) AS n_rows,
+               bigint(bit_count(bit_or(shiftleft(1L, day(data_pregao))))) AS n_days,
+               avg(media_movel_part_7d) AS mean_moving_average,
+               max(volatilidade_part_7d) AS max_volatility
+        FROM refined
+        GROUP BY ALL
+    ) AS totals
+    JOIN (
+        SELECT bucket, trunc(data_pregao, 'month') AS month_start, tipo_acao, count(DISTINCT ticker) AS n_tickers
+        FROM refined
+        GROUP BY ALL
+    ) AS tickers
+    ON totals.bucket <=> tickers.bucket AND totals.month_start <=> tickers.month_start
+       AND totals.tipo_acao <=> tickers.tipo_acao
 """
 
 HEAVY_HOLDINGS = """
