@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliolake.operators.cleaning import dated, distinct_days
-from foliolake.operators.joins import join_spread
+from foliolake.operators.joins import join_spread, rows_with_keys
 from foliolake.plans.refine import publish_snapshots
 from foliolake.plans.repair import apply_redeliveries, replace_raw_days
 from foliolake.registry import query
@@ -69,7 +69,7 @@ def roll_back(lake: Lake, version: int, buckets: Sequence[str] = ()) -> DataFram
         raise ValueError(f"Version {version} is not one of those from 0 to {last}")
     changed = lake.scratch.table(changed_snapshots(layer, version, last, buckets))
     if days := distinct_days(changed):
-        earlier = join_spread(layer.read_version(version, days), changed, _KEY, "left_semi")
+        earlier = rows_with_keys(layer.read_version(version, days), changed.select(*_KEY))
         log.info("Restored %d raw rows of version %d", layer.replace_snapshots(earlier, changed), version)
     return publish_snapshots(lake.history, lake, changed, cascade=True)
 
