@@ -34,15 +34,26 @@ MONTHLY_CLASS_REPORT = """
        AND totals.tipo_acao <=> tickers.tipo_acao
 """
 
+# A distinct count would shuffle every holding's days twice. They are bits of one number per 64 days instead.
 HEAVY_HOLDINGS = """
     SELECT bucket, ticker,
-           count(DISTINCT data_pregao) AS n_days,
-           min(data_pregao) AS first_day,
-           max(data_pregao) AS last_day,
-           max(media_movel_part_7d) AS max_moving_average,
-           avg(volatilidade_part_7d) AS mean_volatility
-    FROM refined
-    WHERE ticker IS NOT NULL AND percentual_part >= :min_weight
+           sum(bit_count(days)) AS n_days,
+           min(first_day) AS first_day,
+           max(last_day) AS last_day,
+           max(max_moving_average) AS max_moving_average,
+           try_divide(sum(total_volatility), sum(n_volatilities)) AS mean_volatility
+    FROM (
+        SELECT bucket, ticker, shiftright(unix_date(data_pregao), 6) AS period,
+               bit_or(shiftleft(1L, unix_date(data_pregao) & 63)) AS days,
+               min(data_pregao) AS first_day,
+               max(data_pregao) AS last_day,
+               max(media_movel_part_7d) AS max_moving_average,
+               sum(volatilidade_part_7d) AS total_volatility,
+               count(volatilidade_part_7d) AS n_volatilities
+        FROM refined
+        WHERE ticker IS NOT NULL AND percentual_part >= :min_weight
+        GROUP BY ALL
+    )
     GROUP BY bucket, ticker
 """
 
