@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from foliolake.functions.dates import parse_day, with_lookback
 from foliolake.operators.cleaning import between_days, dated, distinct_days
 from foliolake.operators.index_sizes import IndexSizes
-from foliolake.operators.joins import join_spread
+from foliolake.operators.joins import join_spread, split_by_keys
 from foliolake.operators.refining import dependent_snapshots, lookback_snapshots, refine_range, refine_snapshots
 from foliolake.registry import query
 from foliolake.schemas import DAY, SNAPSHOT, SUCCEEDED
 from foliolake.sources.lake import Lake
-from foliolake.sources.snapshots import SnapshotSource, snapshot_sizes
+from foliolake.sources.snapshots import SnapshotSource, raw_keys, snapshot_sizes
 from foliolake.sources.tables import SnapshotExport
 
 log = logging.getLogger(__name__)
@@ -135,7 +135,8 @@ def publish_latest_only(raw: SnapshotSource, lake: Lake) -> None:
 
 def _refined(raw: SnapshotSource, lake: Lake, lookbacks: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The refined rows of the wanted pairs, and the sizes of their raw rows, which tell what will be written."""
-    history = raw.read_covering(lookbacks)
+    # The files also hold other snapshots, often many more, which are dropped before any row is shuffled.
+    history, _ = split_by_keys(raw.read_covering(lookbacks), raw_keys(lookbacks))
     sizes = dated(lake.scratch.table(snapshot_sizes(history)))
     rows = refine_snapshots(history, lookbacks, lake.rules, IndexSizes.of(sizes))
     return rows, join_spread(sizes, lookbacks.where("wanted"), SNAPSHOT, "left_semi")
