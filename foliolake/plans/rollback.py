@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliolake.operators.cleaning import dated, distinct_days
-from foliolake.operators.joins import join_spread, rows_with_keys
+from foliolake.operators.joins import rows_with_keys
 from foliolake.plans.refine import publish_snapshots
 from foliolake.plans.repair import apply_redeliveries, replace_raw_days
 from foliolake.registry import query
@@ -47,7 +47,7 @@ def row_changes(layer: RawLayer, since: int, until: int | None = None, buckets:
     after = layer.read_version(until, days).withColumn("gain", F.lit(1))
     change = F.when(gain > 0, "added").otherwise("removed")
     return (
-        join_spread(before.union(after), changed, _KEY, "left_semi")
+        rows_with_keys(before.union(after), changed.select(*_KEY))
         .groupBy(*layer.columns)
         .agg(F.sum(gain).alias("gain"))
         .where(gain != 0)
