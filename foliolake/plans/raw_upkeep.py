@@ -89,7 +89,7 @@ def clean_rows(lake: Lake) -> ParquetTable:
         bucket STRING, {DAY} DATE, file_name STRING, landed_at TIMESTAMP_NTZ, ticker STRING,
         nome_empresa STRING, tipo_acao STRING, percentual_part DOUBLE, qtd_teorica BIGINT
     """
-    return lake.table("clean_rows", schema, {DAY: F.col(DAY)})
+    return lake.table_by_bucket("clean_rows", schema, {DAY: F.col(DAY)})
 
 
 def quarantine(lake: Lake) -> ParquetTable:
@@ -101,7 +101,7 @@ def validate(raw: DataFrame, lake: Lake) -> dict[str, int]:
     """Split the raw rows between the clean table and the quarantine; count the rejections per reason."""
     checked = with_rejection_reason(raw, lake.rules.number_format)
     rejected = quarantine(lake)
-    clean_rows(lake).overwrite(typed(checked.where(F.col("reason").isNull()), lake.rules.number_format))
+    clean_rows(lake).overwrite(typed(checked.where(F.col("reason").isNull()), lake.rules.number_format), dated(raw))
     rejected.overwrite(checked.where(F.col("reason").isNotNull()))
     reasons = dict(sorted(rejected.read().groupBy("reason").count().collect()))
     log.info("Quarantined rows by reason: %s. They are kept in %s", reasons, rejected.path)
