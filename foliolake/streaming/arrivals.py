@@ -62,8 +62,9 @@ def watch_arrivals(
 
     def handle(lake: Lake, batch: DataFrame, batch_id: int) -> None:
         changed = lake.scratch.table(dated(batch).select(*SNAPSHOT).distinct())
-        rows = _parquet_rows(join_spread(dated(source.read_covering(changed)), changed, SNAPSHOT, "left_semi"))
-        totals = _file_totals(rows.withColumn("n_rows", F.lit(1)))
+        # Counted first, so that the join shuffles a row per file and not the files' rows.
+        rows = _parquet_rows(dated(source.read_covering(changed)))
+        totals = join_spread(_file_totals(rows.withColumn("n_rows", F.lit(1))), changed, SNAPSHOT, "left_semi")
         file_register(lake).replace_keys(totals.withColumn("batch_id", F.lit(None).cast("bigint")), changed)
 
     return start_stream(source.changes(files_per_batch), lake, "watch_files", handle, interval)
