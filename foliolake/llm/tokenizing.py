@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import string
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -10,15 +12,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-from foliolake.llm.arrays import binary_rows, bounds_of, flat_values, split_words
+from foliolake.llm.arrays import binary_rows, bounds_of, flat_values, list_rows, split_words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 TOKEN_ID = np.dtype("<u4")
 
 _CACHED_WORDS = 1_000_000
+_SLOT_BITS = 22
 _WORDS_PER_CALL = 256
+_BYTE_MASKS = np.array([(1 << 8 * length) - 1 for length in range(9)], np.uint64)
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
 _STOPS = [".", ","]
 _PROBE = "The  QUICK\tfox's 12 Éclairs, naïve.\r\n\nYes, ok.. x-ray 語。 (END). "
 
@@ -46,6 +51,8 @@ class Encoder:
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._slots = np.full(1 << _SLOT_BITS, -1, np.int32)
+        self._for_ascii = self._bare_model() if suffix else self._tokenizer
         probe = pa.array([_PROBE])
         self._by_word = bool(suffix) and np.array_equal(self._word_by_word(probe)[0], self._whole(probe)[0])
 
@@ -54,12 +61,22 @@ class Encoder:
         ids, bounds = self._word_by_word(texts) if self._by_word else self._whole(texts)
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
-    def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _bare_model(self) -> Tokenizer:
+        """For words of a to z, the model without the steps before it, if those leave such words as they are."""
+        bare, tokenizer = Tokenizer(self._tokenizer.model), self._tokenizer
+        bare.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(" ")
+        words = [string.ascii_lowercase * 8, *map("".join, product(string.ascii_lowercase, repeat=2))]
+        probe = pa.array([" ".join(words)])
+        adds_words = any(token.content.isalpha() for token in tokenizer.get_added_tokens_decoder().values())
+        agrees = not adds_words and np.array_equal(self._whole(probe, bare)[0], self._whole(probe)[0])
+        return bare if agrees else tokenizer
+
+    def _whole(self, texts: pa.Array, tokenizer: Tokenizer | None = None) -> tuple[np.ndarray, np.ndarray]:
         ids: list[int] = []
         lengths = []
         for first in range(0, len(texts), _WORDS_PER_CALL):
             some = texts[first : first + _WORDS_PER_CALL].to_pylist()
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+            for encoding in (tokenizer or self._tokenizer).encode_batch_fast(some, add_special_tokens=False):
                 ids += encoding.ids
                 lengths.append(len(encoding))
         return np.array(ids, TOKEN_ID), bounds_of(np.array(lengths, np.int64))
@@ -79,26 +96,47 @@ class Encoder:
         return ids, word_bounds[bounds]
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        """Each word's ids as bytes. Words seen before are not encoded again."""
+        """Each word's ids as bytes. Words seen before are seldom encoded again."""
         if len(self._known) > _CACHED_WORDS:
             self._known, self._known_ids = self._known[:0], self._known_ids[:0]
-        encoded = pa.concat_arrays([self._known, words]).dictionary_encode()
-        new = encoded.dictionary[len(self._known) :]
+            self._slots.fill(-1)
+        # A slot names the last word that hashed to it, so the cost does not grow with the number of known words.
+        slots = _hashes(words) >> np.uint64(64 - _SLOT_BITS)
+        places = self._slots[slots]
+        is_known = pc.equal(self._known.take(pa.array(places, mask=places < 0)), words).fill_null(False)
+        missing = np.flatnonzero(~is_known.to_numpy(zero_copy_only=False))
+        encoded = words.take(missing).dictionary_encode()
+        new = encoded.dictionary
         is_plain = pc.utf8_is_alpha(new).to_numpy(zero_copy_only=False)
-        plain, others = self._plain_words(new.filter(is_plain)), binary_rows(*self._whole(new.filter(~is_plain)))
-        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
-        indices = encoded.indices[len(self._known) :]
-        self._known = encoded.dictionary
-        self._known_ids = pa.concat_arrays([self._known_ids, pa.concat_arrays([plain, others]).take(places)])
-        return self._known_ids.take(indices)
-
-    def _plain_words(self, words: pa.Array) -> pa.Array:
+        is_ascii = pc.and_(pc.ascii_is_alpha(new), pc.ascii_is_lower(new)).to_numpy(zero_copy_only=False)
+        kinds = [np.flatnonzero(kind) for kind in (is_ascii, is_plain & ~is_ascii, ~is_plain)]
+        ascii_words, plain, others = map(new.take, kinds)
+        new_places = np.empty(len(new), np.int32)
+        new_places[np.concatenate(kinds)] = len(self._known) + np.arange(len(new))
+        self._slots[slots[missing]] = places[missing] = new_places[encoded.indices.to_numpy()]
+        new_ids = [self._plain_words(ascii_words, self._for_ascii), self._plain_words(plain, self._tokenizer)]
+        self._known = pa.concat_arrays([self._known, ascii_words, plain, others])
+        self._known_ids = pa.concat_arrays([self._known_ids, *new_ids, binary_rows(*self._whole(others))])
+        return self._known_ids.take(places)
+
+    def _plain_words(self, words: pa.Array, tokenizer: Tokenizer) -> pa.Array:
         """Words of letters, encoded many at a time and told apart by the ids that end a word."""
         encoded = [pa.array([], pa.binary())]
         for first in range(0, len(words), _WORDS_PER_CALL):
             some = words[first : first + _WORDS_PER_CALL]
-            ids, _ = self._whole(pa.array([" ".join(some.to_pylist())]))
+            ids, _ = self._whole(pc.binary_join(list_rows(some, np.array([0, len(some)])), " "), tokenizer)
             bounds = np.append(0, np.flatnonzero(self._ends_word[ids]) + 1)
             is_one_each = len(bounds) == len(some) + 1
             encoded.append(binary_rows(ids, bounds) if is_one_each else binary_rows(*self._whole(some)))
         return pa.concat_arrays(encoded)
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word's length and its first and last eight bytes."""
+    data, bounds = flat_values(words, np.uint8)
+    windows = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
+    starts, lengths = bounds[:-1], np.diff(bounds)
+    mask = _BYTE_MASKS[np.minimum(lengths, 8)]
+    first, last = windows[starts] & mask, windows[starts + np.maximum(lengths - 8, 0)] & mask
+    mixed = (first * _MIXER + last + lengths.astype(np.uint64)) * _MIXER
+    return (mixed ^ (mixed >> np.uint64(32))) * _MIXER

@@ -81,3 +81,23 @@ def test_an_empty_corpus_has_no_shards_and_no_folder_is_overwritten(spark, tmp_p
     assert write_token_shards(documents(spark, []), tmp_path / "none").documents().isEmpty()
     with pytest.raises(FileExistsError):
         write_token_shards(documents(spark, []), tmp_path / "none")
+
+
+def test_words_that_share_a_slot_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr(tokenizing, "_SLOT_BITS", 2)
+    crowded = Encoder(tokenizer_file().read_text(encoding="utf-8"))
+    for text in (prose(0, 200), prose(1, 200), prose(0, 200), "Éclair éclair, 12 x-ray"):
+        assert encoded(crowded, [text]) == [[*plain_ids(text), 7]]
+
+
+def test_known_words_are_not_encoded_again_and_ascii_words_are_not_normalized(monkeypatch):
+    fresh, calls, whole = Encoder(tokenizer_file().read_text(encoding="utf-8")), [], Encoder._whole
+
+    def recording(self, texts, tokenizer=None):
+        calls.extend((text, (tokenizer or self._tokenizer).normalizer is not None) for text in texts.to_pylist())
+        return whole(self, texts, tokenizer)
+
+    monkeypatch.setattr(Encoder, "_whole", recording)
+    for text in ("Lighthouse keepers, señor.", "keepers. señor lighthouse"):
+        assert encoded(fresh, [text]) == [[*plain_ids(text), 7]]
+    assert calls == [("lighthouse keepers", False), ("señor", True)]
